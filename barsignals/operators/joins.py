@@ -1,0 +1,17 @@
+"""A join that stays balanced when a few keys hold most of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 1024
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The inner join of `rows` with `lookup`, which has one row per `key`.
+
+    The rows of one key are spread over many tasks by a hash of `spread_by`, which varies among them. A lookup row
+    is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
