@@ -2,7 +2,7 @@
 
 A definition states in DuckDB's dialect what a job returns, as directly as SQL allows: row-by-row recursion, all
 pairs, no thought for scale. It serves as documentation and as an independent check in the tests. The files lie
-in the `sql` folder beside the jobs; a first line `-- uses: a, b` names the files that one builds on.
+in the `sql` folder beside the jobs; a first line `-- uses: a, b as c` names the files that one builds on.
 """
 
 import inspect
@@ -46,7 +46,10 @@ def sql_definition(name: str) -> str | None:
         text = _sql_text(part)
         uses = re.match(r"-- uses: (.*)", text)
         for used in uses.group(1).split(", ") if uses else []:
-            include(used)
+            source, _, alias = used.partition(" as ")
+            include(source)
+            if alias:
+                parts[alias] = f"SELECT * FROM {source}\n"
         parts.setdefault(part, text)
 
     include(name)

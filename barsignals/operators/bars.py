@@ -98,15 +98,14 @@ def roll_up_days(bars: DataFrame) -> DataFrame:
     )
 
 
-def last_two_closes(closes: DataFrame, key: str) -> DataFrame:
-    """The rows of each key's two latest values of `bar_date`. Each task drops the others before the shuffle."""
-    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("bar_date")))
-    return closes.withColumn("age", age).where("age <= 2").drop("age")
-
-
 def latest_change(closes: DataFrame, key: str) -> DataFrame:
-    """For each key with two or more daily closes: the last two, and the percent change between them."""
-    ends = last_two_closes(closes, key).groupBy(key).agg(
+    """For each key with two or more daily closes: the last two, and the percent change between them.
+
+    Each task drops all but its last two closes of a key before the shuffle.
+    """
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("bar_date")))
+    last_two = closes.withColumn("age", age).where("age <= 2")
+    ends = last_two.groupBy(key).agg(
         F.max("bar_date").alias("bar_date"),
         F.max_by("close", "bar_date").alias("price"),
         F.min("bar_date").alias("previous_date"),

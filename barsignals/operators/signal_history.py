@@ -78,7 +78,7 @@ def verdict_streaks(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """The stretches of consecutive run dates on which a ticker kept the same buy or sell signal."""
     marked = signal_values(signals).withColumn("verdict", rules.verdict(settings))
     signalled = marked.where(F.col("verdict") != rules.NO_VERDICT).join(run_calendar(signals), "trade_date")
-    numbered = Series(signalled, ("ticker",), ("trade_date",)).numbered().rows
+    numbered = Series(signalled, ("ticker", "verdict"), ("trade_date",)).numbered().rows
     # The two counters keep their distance exactly as long as no run date is skipped.
     streaks = numbered.groupBy("ticker", "verdict", F.col("run_no") - F.col(ROW_NO)).agg(
         F.min("trade_date").alias("start_date"),

@@ -1,0 +1,4 @@
+-- uses: daily_closes, intraday_closes
+SELECT * FROM daily_closes
+UNION ALL
+SELECT * FROM intraday_closes

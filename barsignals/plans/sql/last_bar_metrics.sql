@@ -1,0 +1,4 @@
+-- uses: rounded_indicators
+SELECT * EXCLUDE (n, close)
+FROM rounded_indicators
+WHERE n = bars AND bars >= 260

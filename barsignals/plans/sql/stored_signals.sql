@@ -1,0 +1,6 @@
+-- The stored rows with NaN as null.
+SELECT ticker, trade_date,
+       if(isnan(price), NULL, price) AS price, if(isnan(stoch_k), NULL, stoch_k) AS stoch_k,
+       if(isnan(macd_black), NULL, macd_black) AS macd_black, if(isnan(macd_red), NULL, macd_red) AS macd_red,
+       if(isnan(nvi_black), NULL, nvi_black) AS nvi_black, if(isnan(nvi_red), NULL, nvi_red) AS nvi_red
+FROM daily_signals

@@ -142,9 +142,6 @@ LIVE_VERDICTS = Layout(
     "live_verdicts", f"ticker string, bar_ts timestamp_ntz, {SIGNAL_FIELDS}, verdict string", key=("ticker",)
 )
 
-INDEX_CLOSES = Layout(
-    "index_closes", "index_ticker string, bar_date date, close double", key=("index_ticker", "bar_date")
-)
 LIVE_PULSE = Layout(
     "live_pulse",
     "index_ticker string, index_name string, bar_date date, price double, change_pct double",

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignals.sources.locations import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_results: ContextVar[list[Location] | None] = ContextVar("temporary_results", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -40,9 +45,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
+    if (written := _temporary_results.get()) is not None:
+        written.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what `materialize` writes within the block when it ends, so a long-running job leaves nothing behind."""
+    written: list[Location] = []
+    token = _temporary_results.set(written)
+    try:
+        yield
+    finally:
+        _temporary_results.reset(token)
+        for folder in written:
+            folder.delete()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. They keep their lineage, so lost parts are computed again."""

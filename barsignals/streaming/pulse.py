@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals.operators.bars import last_two_closes
 from barsignals.operators.board import index_changes, index_closes
-from barsignals.operators.upsert import replace_rows
 from barsignals.sources import layouts
 from barsignals.sources.inputs import read_table
-from barsignals.sources.scratch import output_folder
+from barsignals.sources.scratch import materialize, output_folder
 from barsignals.sources.tables import Step
 from barsignals.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -21,14 +19,12 @@ def stream_index_pulse(
     watermark, and no quote is ever too late.
     """
     output = output_folder(spark, output_dir)
-    closes, pulse = layouts.INDEX_CLOSES.within(spark, output), layouts.LIVE_PULSE.within(spark, output)
+    pulse = layouts.LIVE_PULSE.within(spark, output)
 
-    def newest_closes(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return last_two_closes(replace_rows(stored, changed, closes.layout.key), "index_ticker")
+    def publish(closes: DataFrame, step: Step) -> None:
+        indices = read_table(spark, data_dir, "world_indices")
+        pulse.replace(index_changes(materialize(closes, "index-closes"), indices), step)
 
-    def apply_batch(changed: DataFrame, step: Step) -> None:
-        closes.merge(changed, newest_closes, step)
-        pulse.replace(index_changes(closes.read(), read_table(spark, data_dir, "world_indices")), step)
-
-    run_stream(index_closes(pace.read(spark, data_dir, "index_quotes")), apply_batch, output, "index_pulse", pace)
+    closes = index_closes(pace.read(spark, data_dir, "index_quotes"))
+    run_stream(closes, publish, output, "index_pulse", pace, output_mode="complete")
     return pulse.read()

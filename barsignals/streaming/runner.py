@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignals.session import session_options
 from barsignals.sources.inputs import stream_table
 from barsignals.sources.locations import Location
+from barsignals.sources.scratch import temporary_results
 from barsignals.sources.tables import Step
 
 STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
@@ -37,9 +38,14 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    rows: DataFrame, apply_batch: Callable[[DataFrame, Step], object], output_dir: str, name: str, pace: Pace
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, Step], None],
+    output_dir: str,
+    name: str,
+    pace: Pace,
+    output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch's new or changed rows to `apply_batch`, until the stream ends.
+    """Hand each micro-batch to `apply_batch`, until the stream ends.
 
     After a stop, Spark hands the last micro-batch over again. `apply_batch` passes the step to every table that
     it changes, and a table ignores a step that it has taken, so each row counts exactly once.
@@ -50,11 +56,11 @@ def run_stream(
 
     def apply_adaptively(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but these are ordinary batch queries.
-        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), temporary_results():
             apply_batch(batch, Step(writer, number))
 
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
-    sink = rows.writeStream.foreachBatch(apply_adaptively).outputMode("update").trigger(**trigger)
+    sink = rows.writeStream.foreachBatch(apply_adaptively).outputMode(output_mode).trigger(**trigger)
     # Unless the session says otherwise, state goes to RocksDB, as that of a backlog needn't fit in memory.
     with session_options(spark, {STATE_STORE_OPTION: spark.conf.get(STATE_STORE_OPTION, None) or ROCKSDB}):
         query = sink.option("checkpointLocation", checkpoint.path).start()
