@@ -1,7 +1,5 @@
 SELECT ticker, trade_date,
-       if(isnan(price), NULL, price) AS price, if(isnan(stoch_k), NULL, stoch_k) AS stoch_k,
-       if(isnan(macd_black), NULL, macd_black) AS macd_black, if(isnan(macd_red), NULL, macd_red) AS macd_red,
-       if(isnan(nvi_black), NULL, nvi_black) AS nvi_black, if(isnan(nvi_red), NULL, nvi_red) AS nvi_red
+       try_cast(replace(COLUMNS('^(price|stoch_k|macd_.*|nvi_.*)$')::VARCHAR, 'nan', '') AS DOUBLE)
 FROM signal_batches
 WHERE ticker IS NOT NULL AND trade_date IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY ticker, trade_date)

@@ -1,6 +1,4 @@
 SELECT row_id, ticker, trade_date,
-       if(isnan(macd_black), NULL, macd_black) AS macd_black, if(isnan(macd_red), NULL, macd_red) AS macd_red,
-       if(isnan(nvi_black), NULL, nvi_black) AS nvi_black, if(isnan(nvi_red), NULL, nvi_red) AS nvi_red,
-       if(isnan(stoch_k), NULL, stoch_k) AS stoch_k
+       try_cast(replace(COLUMNS('^(price|stoch_k|macd_.*|nvi_.*)$')::VARCHAR, 'nan', '') AS DOUBLE)
 FROM (SELECT * FROM signal_batches UNION ALL BY NAME SELECT * FROM daily_signals)
 WHERE ticker IS NOT NULL AND trade_date IS NOT NULL

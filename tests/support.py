@@ -54,7 +54,7 @@ def query(data_dir: str, sql: str) -> pa.Table:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
