@@ -1,37 +1,36 @@
-"""Splitting CSV downloads that are held one per row.
+"""Splitting CSV downloads that are held one per row, as Spark SQL text.
 
 Each download has a header of its own and is checked on its own, which Spark's CSV reader can't do: it applies
 one schema to all of its input.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "'\N{ZERO WIDTH NO-BREAK SPACE}'"
+QUOTE = "'\"'"
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, {BYTE_ORDER_MARK}), substr({text}, 2), {text})"
 
 
-def lines(text: Column) -> Column:
+def lines(text: str) -> str:
     """The non-empty lines of a text, which end at LF or CRLF. A null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), "")
+    return rf"array_remove(split(coalesce({text}, ''), '\r?\n'), '')"
 
 
-def has_open_quote(line: Column) -> Column:
+def has_open_quote(line: str) -> str:
     """Whether a line has an odd number of double quotes, as one that was cut off may."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return f"(octet_length({line}) - octet_length(replace({line}, {QUOTE}))) % 2 = 1"
 
 
-def quoted_fields(line: Column) -> Column:
+def quoted_fields(line: str) -> str:
     """A line split at the commas outside double quotes. The fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    outside_quotes = f"regexp_extract_all({line} || ',', r'{FIELD_AND_COMMA}', 1)"
+    return f"if(contains({line}, {QUOTE}), {outside_quotes}, split({line}, ','))"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """A field without its enclosing quotes, and with the doubled quotes inside them single again."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', {QUOTE}), {field})"""

@@ -1,9 +1,7 @@
-"""Indicator lengths, and the arithmetic that the per-bar and the last-bar operators share.
-
-Formulas are Spark SQL text over other SQL text, which reads like the mathematics and keeps plans cheap to build.
-"""
+"""Indicator lengths, and the arithmetic, as Spark SQL text, that the per-bar and the last-bar operators share."""
 
 import math
+from collections.abc import Callable
 
 # The screen's indicators: MACD (12, 26, 9), RSI 2 and 14, stochastic RSI (14, 14, 3, 3), and the negative
 # volume index from 100 with its 255-bar average.
@@ -16,11 +14,6 @@ NVI_START, NVI_AVERAGE = 100.0, 255
 NEGLIGIBLE = 1e-18
 
 
-def double(number: float) -> str:
-    """A double literal. Without the suffix, Spark SQL reads 0.5 as a decimal."""
-    return f"{float(number)!r}D"
-
-
 def ema_decay(length: int) -> float:
     """The share of an exponential moving average that outlives one bar."""
     return 1 - ema_gain(length)
@@ -54,14 +47,20 @@ def nvi_factor(change: str, volume: str, previous_volume: str) -> str:
 
 def relative_strength(rises: str, falls: str) -> str:
     """RSI from the decayed sums of rises and falls; null if the price never moved."""
-    return f"100 * try_divide({rises}, {rises} + {falls})"
+    return f"100D * try_divide({rises}, {rises} + {falls})"
 
 
 def stochastic(value: str, low: str, high: str) -> str:
     """Where `value` lies in its range, from 0 to 100; 0 if the range is no more than rounding noise."""
-    return f"if({high} - {low} < 1e-9, 0D, 100 * (({value} - {low}) / ({high} - {low})))"
+    return f"if({high} - {low} < 1e-9, 0D, 100D * (({value} - {low}) / ({high} - {low})))"
+
+
+def stochastic_lines(raw: Callable[[int], str]) -> dict[str, str]:
+    """%K, the mean of the last few raw stochastics, and %D, that of the last few %K. `raw` gives them by age."""
+    k_lines = [_mean([raw(age + back) for back in range(STOCH_K)]) for age in range(STOCH_D)]
+    return {"stoch_k": k_lines[0], "stoch_d": _mean(k_lines)}
 
 
-def mean(values: list[str]) -> str:
+def _mean(values: list[str]) -> str:
     """The mean of a few values; null if any of them is."""
-    return f"({' + '.join(values)}) / {len(values)}"
+    return f"({' + '.join(values)}) / {len(values)}D"

@@ -1,27 +1,23 @@
 """The indicators as small states that are advanced over an array of bars.
 
-This form gives the values at the last bar only, without the sorts and window passes that a value per bar needs.
-The states can be stored and advanced later, which is what incremental jobs and streams do. A bar is a struct
-with `close` and `volume`; arrays are in time order.
+This form gives the values at the last bar only, without the sort and the window passes that a value per bar needs.
+The states can be stored and advanced later, which is what incremental jobs and streams do.
+
+Spark folds an array into one number many times faster than into a struct. So each indicator takes the bulk
+of the bars as a few separate sums, and goes bar by bar with its whole state only where it must.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from barsignals.functions import formulas
-from barsignals.functions.formulas import (
-    MACD_FAST,
-    MACD_SIGNAL,
-    MACD_SLOW,
-    NVI_AVERAGE,
-    NVI_START,
-    RSI_LONG,
-    RSI_SHORT,
-    STOCH_D,
-    STOCH_K,
-    STOCH_RANGE,
-    double,
-)
+from barsignals.functions.formulas import MACD_FAST, MACD_SIGNAL, MACD_SLOW, NVI_AVERAGE, STOCH_RANGE
+from barsignals.functions.sql import double, struct
+
+# Decayed sums below this are close to underflowing.
+NEARLY_SPENT = double(1e-200)
+# The volume index is averaged over this many bars at a time, so that undoing their decay can't overflow.
+NVI_STRETCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -29,119 +25,167 @@ class Recurrence:
     """One indicator, in Spark SQL text.
 
     Attributes:
-        state: Name of the column that holds the state.
-        start: The state before any bar.
-        advance: Takes a state and an array of bars, and gives the state after them.
-        readings: The indicator's values by name, read from the state column.
+        start: The state's columns, with their values before any bar.
+        steps: Successive projections that advance the state. Besides it, they see `bars` and `price`, the number
+            and the last close of the bars so far, and the arrays `new_bars` and `closes`, in time order.
+        readings: The indicator's values by name, from the state and `bars`.
         memory: The number of newest bars that decide the readings to the last digit, or None if all bars do.
     """
 
-    state: str
-    start: str
-    advance: Callable[[str, str], str]
+    start: Mapping[str, str]
+    steps: Sequence[Mapping[str, str]]
     readings: Mapping[str, str]
     memory: int | None = None
 
 
-def _struct(**fields: str) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
-
-
-def _ema_step(average: str, value: str, length: int, number: str) -> str:
-    """An average after its `number`th value. The first `length` values only add up to the mean that seeds it."""
-    gain, decay = double(formulas.ema_gain(length)), double(formulas.ema_decay(length))
-    return f"if({number} > {length}, {gain} * ({value}) + {decay} * {average}, {average} + ({value}) / {length})"
-
-
 def _macd() -> Recurrence:
-    """The stored signal line runs one bar behind, so that a step needn't work out the two averages twice."""
-
-    def signal(state: str) -> str:
-        line, number = f"{state}.fast - {state}.slow", f"{state}.bars - {MACD_SLOW - 1}"
-        return f"if({state}.bars < {MACD_SLOW}, 0D, {_ema_step(f'{state}.signal', line, MACD_SIGNAL, number)})"
+    """Once seeded, an average of an average is a fixed blend of two plain ones.
 
-    step = _struct(
-        bars="s.bars + 1",
-        fast=_ema_step("s.fast", "x", MACD_FAST, "s.bars + 1"),
-        slow=_ema_step("s.slow", "x", MACD_SLOW, "s.bars + 1"),
-        signal=signal("s"),
-    )
+    The signal line therefore follows from the fast and the slow average and a third one, of its own length.
+    """
+    seeded_at = MACD_SLOW + MACD_SIGNAL - 1
+    fast, slow = _seeded_step("s.fast", "x", MACD_FAST), _seeded_step("s.slow", "x", MACD_SLOW)
+    signal = _seeded_step("s.signal", f"({fast} - {slow})", MACD_SIGNAL, from_bar=MACD_SLOW)
+    state = struct(bars="bars", fast="ema_fast", slow="ema_slow", signal="macd_signal")
+    step = struct(bars="s.bars + 1L", fast=fast, slow=slow, signal=signal)
+    seeding, later = _split("closes", f"{seeded_at} - bars")
+
+    fast_share, slow_share = (double(_blend(length, MACD_SIGNAL)) for length in (MACD_FAST, MACD_SLOW))
+    third = f"({fast_share} * seeded.fast - {slow_share} * seeded.slow - seeded.signal) / ({fast_share} - {slow_share})"
+    blended = f"{fast_share} * (ema_fast - ema_third) - {slow_share} * (ema_slow - ema_third)"
     return Recurrence(
-        state="macd_state",
-        start=_struct(bars="0L", fast="0D", slow="0D", signal="0D"),
-        advance=lambda state, bars: f"aggregate({bars}.close, {state}, (s, x) -> {step})",
+        start={"ema_fast": "0D", "ema_slow": "0D", "macd_signal": "0D"},
+        steps=[
+            {"seeded": f"aggregate({seeding}, {state}, (s, x) -> {step})", "later_closes": later},
+            {
+                "ema_fast": _ema("seeded.fast", "later_closes", MACD_FAST),
+                "ema_slow": _ema("seeded.slow", "later_closes", MACD_SLOW),
+                "ema_third": _ema(third, "later_closes", MACD_SIGNAL),
+            },
+            {"macd_signal": f"if(size(later_closes) = 0, seeded.signal, {blended})"},
+        ],
         readings={
-            "macd_black": f"if(macd_state.bars >= {MACD_SLOW}, macd_state.fast - macd_state.slow, NULL)",
-            "macd_red": f"if(macd_state.bars >= {MACD_SLOW + MACD_SIGNAL - 1}, {signal('macd_state')}, NULL)",
+            "macd_black": f"if(bars >= {MACD_SLOW}, ema_fast - ema_slow, NULL)",
+            "macd_red": f"if(bars >= {seeded_at}, macd_signal, NULL)",
         },
         memory=sum(length + formulas.memory(formulas.ema_decay(length)) for length in (MACD_SLOW, MACD_SIGNAL)),
     )
 
 
-def _nvi() -> Recurrence:
-    """The stored average runs one bar behind, so that a step needn't work out the index twice."""
+def _rsi(length: int, kept: int = 1) -> Recurrence:
+    """The state holds the decayed sums of rises and falls at each of the last `kept` bars, newest first."""
+    state, older, newest, sums = (f"rsi_{length}_{name}" for name in ("sums", "older", "newest", "older_sums"))
+    decay = double(formulas.wilder_decay(length))
+
+    def rises(total: str) -> str:
+        return f"{decay} * {total} + if(move > 0D, move, 0D)"
+
+    def falls(total: str) -> str:
+        return f"{decay} * {total} - if(move < 0D, move, 0D)"
 
-    def average(state: str) -> str:
-        return f"if({state}.bars = 0, 0D, {_ema_step(f'{state}.average', f'{state}.level', NVI_AVERAGE, f'{state}.bars')})"
+    def is_spent(pair: str) -> str:
+        return f"{pair}.rises + {pair}.falls < {NEARLY_SPENT}"
 
-    factor = formulas.nvi_factor(formulas.rate_of_change("b.close", "s.close"), "b.volume", "s.volume")
-    step = _struct(
-        bars="s.bars + 1", close="b.close", volume="b.volume", level=f"s.level * {factor}", average=average("s")
+    def step(pair: str) -> str:
+        """A flat stretch shrinks both sums alike. Stop before they underflow, or their ratio would be lost."""
+        decayed = struct(rises=rises(f"{pair}.rises"), falls=falls(f"{pair}.falls"))
+        return f"if(move = 0D AND {is_spent(pair)}, {pair}, {decayed})"
+
+    separately = struct(
+        rises=f"aggregate({older}, {state}[0].rises, (t, move) -> {rises('t')})",
+        falls=f"aggregate({older}, {state}[0].falls, (t, move) -> {falls('t')})",
     )
+    after_older = f"if({is_spent(sums)}, aggregate({older}, {state}[0], (s, move) -> {step('s')}), {sums})"
+    after_newest = f"""aggregate(
+        {newest},
+        concat(array({after_older}), slice({state}, 2, {kept})),
+        (recent, move) -> concat(array({step("recent[0]")}), recent),
+        recent -> slice(recent, 1, {kept}))"""
     return Recurrence(
-        state="nvi_state",
-        start=_struct(bars="0L", close="double(NULL)", volume="bigint(NULL)", level=double(NVI_START), average="0D"),
-        advance=lambda state, bars: f"aggregate({bars}, {state}, (s, b) -> {step})",
-        readings={
-            "nvi_black": "nvi_state.level",
-            "nvi_red": f"if(nvi_state.bars >= {NVI_AVERAGE}, {average('nvi_state')}, NULL)",
-        },
+        start={state: f"array({struct(rises='0D', falls='0D')})"},
+        steps=[
+            {"moves": "transform(closes, (x, i) -> x - if(i = 0, price, closes[i - 1]))"},
+            dict(zip((older, newest), _split("moves", f"size(moves) - {kept}"))),
+            {sums: separately},
+            {state: after_newest},
+        ],
+        readings={f"rsi_{length}": f"{_recent_rsi(length)}[0]"},
     )
 
 
-def _rsi(length: int, with_stochastic: bool = False) -> Recurrence:
-    """The state holds the decayed sums of rises and falls at each of the last few bars, newest first."""
-    state = f"rsi_{length}_state"
-    kept = STOCH_RANGE + STOCH_K + STOCH_D - 2 if with_stochastic else 1
-    decay = double(formulas.wilder_decay(length))
+def _stoch_rsi(length: int) -> Recurrence:
+    raw_values = formulas.STOCH_K + formulas.STOCH_D - 1
+    ranges = f"transform(sequence(1, {raw_values}), at -> array_compact(slice(rsi, at, {STOCH_RANGE})))"
+    stochastic = formulas.stochastic("w[0]", "array_min(w)", "array_max(w)")
+    raw = _let("rsi", _recent_rsi(length), f"transform({ranges}, w -> if(size(w) = {STOCH_RANGE}, {stochastic}, NULL))")
+    lines = formulas.stochastic_lines(lambda age: f"raw[{age}]")
+    rsi = _rsi(length, kept=STOCH_RANGE + raw_values - 1)
+    return replace(rsi, readings={**rsi.readings, **{name: _let("raw", raw, line) for name, line in lines.items()}})
+
+
+def _nvi() -> Recurrence:
+    """The index is a running product of factors, so a sum of its levels is one fold over them, by Horner's rule."""
+
+    def factor(close: str, volume: str) -> str:
+        return formulas.nvi_factor(formulas.rate_of_change("b.close", close), "b.volume", volume)
 
-    def step(sums: str) -> str:
-        decayed = _struct(
-            bars=f"{sums}.bars + 1",
-            close="x",
-            rises=f"{decay} * {sums}.rises + greatest(x - {sums}.close, 0D)",
-            falls=f"{decay} * {sums}.falls + greatest({sums}.close - x, 0D)",
+    def after(state: str, factors: str, gain: float, decay: float) -> str:
+        levels = f"{state}.level * aggregate(reverse({factors}), 0D, (t, f) -> (t + 1D) * f / {double(decay)})"
+        return struct(
+            level=f"aggregate({factors}, {state}.level, (t, f) -> t * f)",
+            average=f"({state}.average + {double(gain)} * {levels}) * pow({double(decay)}, size({factors}))",
         )
-        # A flat stretch shrinks both sums alike. Stop before they underflow, or their ratio would be lost.
-        spent = f"{sums}.bars > {length} AND {sums}.rises + {sums}.falls < 1e-200"
-        return f"if(x = {sums}.close AND {spent}, {sums}, {decayed})"
-
-    def advance(recent: str, bars: str) -> str:
-        older = f"greatest(size({bars}) - {kept}, 0)"
-        after_older = f"aggregate(slice({bars}.close, 1, {older}), {recent}[0], (s, x) -> {step('s')})"
-        return f"""aggregate(
-            slice({bars}.close, {older} + 1, {kept}),
-            concat(array({after_older}), slice({recent}, 2, {kept})),
-            (r, x) -> concat(array({step("r[0]")}), r),
-            r -> slice(r, 1, {kept}))"""
-
-    values = f"transform({state}, s -> if(s.bars > {length}, {formulas.relative_strength('s.rises', 's.falls')}, NULL))"
+
+    first, other = factor("price", "volume"), factor("new_bars[i - 1].close", "new_bars[i - 1].volume")
+    seeded = after("nvi", "seed_factors", gain=1 / NVI_AVERAGE, decay=1)
+    stretch = f"slice(later_factors, at + 1, {NVI_STRETCH})"
+    step = after("s", stretch, formulas.ema_gain(NVI_AVERAGE), formulas.ema_decay(NVI_AVERAGE))
     return Recurrence(
-        state=state,
-        start=f"array({_struct(bars='0L', close='double(NULL)', rises='0D', falls='0D')})",
-        advance=advance,
-        readings={f"rsi_{length}": f"{values}[0]", **(_stochastic_lines(values) if with_stochastic else {})},
+        start={"nvi": struct(level=double(formulas.NVI_START), average="0D"), "volume": "bigint(NULL)"},
+        steps=[
+            {"factors": f"transform(new_bars, (b, i) -> if(i = 0, {first}, {other}))"},
+            dict(zip(("seed_factors", "later_factors"), _split("factors", f"{NVI_AVERAGE} - bars"))),
+            {
+                "nvi": f"aggregate(sequence(0, size(later_factors), {NVI_STRETCH}), {seeded}, (s, at) -> {step})",
+                "volume": "coalesce(try_element_at(new_bars, -1).volume, volume)",
+            },
+        ],
+        readings={"nvi_black": "nvi.level", "nvi_red": f"if(bars >= {NVI_AVERAGE}, nvi.average, NULL)"},
     )
 
 
-def _stochastic_lines(values: str) -> dict[str, str]:
-    """%K and %D from an array of RSI values, newest first."""
-    ages = f"sequence(0, {STOCH_K + STOCH_D - 2})"
-    ranges = f"transform({ages}, age -> array_compact(slice(rsi, age + 1, {STOCH_RANGE})))"
-    stochastic = formulas.stochastic("w[0]", "array_min(w)", "array_max(w)")
-    raw = _let("rsi", values, f"transform({ranges}, w -> if(size(w) = {STOCH_RANGE}, {stochastic}, NULL))")
-    k_lines = [formulas.mean([f"raw[{age + back}]" for back in range(STOCH_K)]) for age in range(STOCH_D)]
-    return {"stoch_k": _let("raw", raw, k_lines[0]), "stoch_d": _let("raw", raw, formulas.mean(k_lines))}
+def _ema(average: str, values: str, length: int) -> str:
+    """A seeded average after an array of further values."""
+    return f"aggregate({values}, {average}, (t, x) -> {_ema_step('t', 'x', length)})"
+
+
+def _ema_step(average: str, value: str, length: int) -> str:
+    return f"{double(formulas.ema_gain(length))} * {value} + {double(formulas.ema_decay(length))} * {average}"
+
+
+def _seeded_step(average: str, value: str, length: int, from_bar: int = 1) -> str:
+    """An average after the bar that follows `s.bars` others. Its first `length` values add up to their mean."""
+    return f"""CASE WHEN s.bars < {from_bar - 1}L THEN 0D
+        WHEN s.bars < {from_bar - 1 + length}L THEN {average} + {value} / {double(length)}
+        ELSE {_ema_step(average, value, length)} END"""
+
+
+def _blend(inner: int, outer: int) -> float:
+    """EMA(outer) of EMA(inner) is this share of EMA(inner), and for the rest EMA(outer) of the same values."""
+    inner_decay = formulas.ema_decay(inner)
+    return formulas.ema_gain(outer) * inner_decay / (inner_decay - formulas.ema_decay(outer))
+
+
+def _recent_rsi(length: int) -> str:
+    """The RSI at each bar that the state keeps, newest first."""
+    strength = formulas.relative_strength("s.rises", "s.falls")
+    return f"transform(rsi_{length}_sums, (s, age) -> if(bars - age > {length}, {strength}, NULL))"
+
+
+def _split(values: str, count: str) -> tuple[str, str]:
+    """The first `count` values of an array, none if that is negative, and the others."""
+    first = f"int(greatest({count}, 0))"
+    return f"slice({values}, 1, {first})", f"slice({values}, {first} + 1, size({values}))"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -150,7 +194,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 MACD = _macd()
-SHORT_RSI = _rsi(RSI_SHORT)
-STOCH_RSI = _rsi(RSI_LONG, with_stochastic=True)
+SHORT_RSI = _rsi(formulas.RSI_SHORT)
+STOCH_RSI = _stoch_rsi(formulas.RSI_LONG)
 NVI = _nvi()
 ALL_INDICATORS = (MACD, SHORT_RSI, STOCH_RSI, NVI)

@@ -11,13 +11,6 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
 
 
-def floor_to_minutes(time: str, minutes: int) -> Column:
-    """The start of the interval of that many minutes, counted from midnight, in which `time` falls."""
-    midnight = f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
-    length = f"INTERVAL {minutes} MINUTES"
-    return F.expr(f"{midnight} + (({time} - {midnight}) DIV {length}) * {length}")
-
-
 def as_event_time(time: str) -> Column:
     """`time` read as UTC. Watermarks need a zoned timestamp, and a plain cast would follow daylight saving."""
     return F.timestamp_seconds(seconds_between(EPOCH, time))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.numbers import percent_change
 from barsignals.operators.calendar import Span
-from barsignals.operators.series import Series
+from barsignals.operators.history import History
 from barsignals.sources.schemas import BAR_VALUES, DAILY, INTRADAY
 
 
@@ -44,9 +44,6 @@ class Deliveries:
     def within(self, span: Span) -> Deliveries:
         return self.where(span.covers(self.time))
 
-    def of(self, tickers: DataFrame) -> Deliveries:
-        return replace(self, rows=self.rows.join(tickers.select("ticker"), "ticker", "left_semi"))
-
     def is_complete(self) -> Column:
         """Whether a row has no null, NaN or infinite value."""
         checks = [f"{name} IS NOT NULL" for name in self.rows.columns]
@@ -64,10 +61,14 @@ class Deliveries:
         latest = [F.expr(f"max_by({name}, row_id) AS {name}") for name in values]
         return self.complete().groupBy("ticker", self.time).agg(*latest)
 
-    def closes(self) -> Series:
-        """Each ticker's current bars as a series with `close` and `volume`."""
-        bars = self.current(self.close, "volume").withColumnRenamed(self.close, "close")
-        return Series(bars, ("ticker",), (self.time,), sized_by=self.rows)
+    def current_closes(self) -> DataFrame:
+        """The `close` and `volume` of every current bar."""
+        return self.current(self.close, "volume").withColumnRenamed(self.close, "close")
+
+    def closes(self) -> History:
+        """The same bars as one series per ticker."""
+        versions = self.complete().selectExpr("ticker", self.time, "row_id", f"{self.close} AS close", "volume")
+        return History(versions, ("ticker",), (self.time,), version="row_id", sized_by=self.rows)
 
     def latest_day(self) -> date | None:
         """The last day on which any ticker has a complete bar."""

@@ -7,7 +7,7 @@ logarithm of the largest component, even for a chain, and the number of edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.operators.joins import salted_lookup
+from barsignals.operators.skew import salted_lookup
 from barsignals.sources.scratch import materialize
 
 
@@ -28,14 +28,14 @@ def _large_star(graph: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of it and its neighbours."""
     nodes_themselves = graph.selectExpr("root AS node", "root")
     least = graph.union(nodes_themselves).groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
-    moved = salted_lookup(graph.withColumnRenamed("root", "centre"), least, "centre", spread_by="node")
+    moved = salted_lookup(graph.withColumnRenamed("root", "centre"), least, "centre", salt_from="node")
     return moved.selectExpr("node", "least AS root").distinct()
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = graph.groupBy("node").agg(F.min("root").alias("least"))
-    moved = salted_lookup(graph, least, "node", spread_by="root")
+    moved = salted_lookup(graph, least, "node", salt_from="root")
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

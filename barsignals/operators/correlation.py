@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from barsignals.functions import formulas
 from barsignals.operators.components import connected_components
-from barsignals.operators.joins import salted_lookup
 from barsignals.operators.series import PACKED, Series
+from barsignals.operators.skew import salted_lookup
 from barsignals.sources.scratch import materialize
 
 MIN_INDEX_DAYS = 20
@@ -73,7 +73,7 @@ def comovement_links(
     members = lists.selectExpr(
         "list_id", f"int(ceil(size(tickers) / {block_tickers})) AS blocks", "explode(array_distinct(tickers)) AS ticker"
     )
-    blocked = salted_lookup(members, returns, "ticker", spread_by="list_id").selectExpr(
+    blocked = salted_lookup(members, returns, "ticker", salt_from="list_id").selectExpr(
         "*", "int(pmod(xxhash64(ticker), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
     tiled = blocked.selectExpr(
@@ -96,7 +96,7 @@ def group_tickers(tickers: DataFrame, links: DataFrame) -> DataFrame:
     followers = connected_components(links).toDF("ticker", "group_ticker")
     sizes = followers.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("ticker", F.col("group_ticker"))
-    grouped = salted_lookup(followers, sizes, "group_ticker", spread_by="ticker").unionByName(leaders)
+    grouped = salted_lookup(followers, sizes, "group_ticker", salt_from="ticker").unionByName(leaders)
     return tickers.join(grouped, "ticker", "left").selectExpr(
         "ticker", "coalesce(group_ticker, ticker) AS group_ticker", "coalesce(group_size, 1) AS group_size"
     )

@@ -9,12 +9,15 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from barsignals.functions import formulas
-from barsignals.functions.formulas import RSI_LONG, RSI_SHORT, STOCH_D, STOCH_K, STOCH_RANGE, double
+from barsignals.functions.formulas import RSI_LONG, RSI_SHORT, STOCH_D, STOCH_K, STOCH_RANGE
 from barsignals.functions.numbers import finite_or_null
+from barsignals.functions.sql import double
 from barsignals.operators.series import LAST_KNOWN, PRODUCT, ROW_NO, Series
-from barsignals.operators.smoothing import DecayedSum, ema, with_decayed_sums, with_rolling
+from barsignals.operators.smoothing import DecayedSum, ema, reach, with_decayed_sums, with_rolling
 
 INDICATOR_VALUES = ("macd_black", "macd_red", "rsi_2", "rsi_14", "stoch_k", "stoch_d", "nvi_black", "nvi_red")
+RSI_LENGTHS = (RSI_SHORT, RSI_LONG)
+NVI_AVERAGE = ema("nvi_black", formulas.NVI_AVERAGE)
 
 
 class MacdLengths(NamedTuple):
@@ -22,13 +25,22 @@ class MacdLengths(NamedTuple):
     slow: int = formulas.MACD_SLOW
     signal: int = formulas.MACD_SIGNAL
 
+    def averages(self) -> dict[str, DecayedSum]:
+        return _close_averages([self.fast, self.slow])
+
+    def line(self) -> str:
+        return f"ema_{self.fast} - ema_{self.slow}"
+
+    def signal_of(self, line: str) -> DecayedSum:
+        return ema(line, self.signal, from_row=max(self.fast, self.slow))
+
 
 SCREEN_MACD = MacdLengths()
 
 
 def with_emas(bars: Series, lengths: Sequence[int]) -> Series:
     """Add `ema_<length>` of the close for each length."""
-    return with_decayed_sums(bars, **{f"ema_{length}": ema("close", length) for length in lengths})
+    return with_decayed_sums(bars, **_close_averages(lengths))
 
 
 def with_macd(bars: Series, lengths: MacdLengths = SCREEN_MACD) -> Series:
@@ -38,50 +50,35 @@ def with_macd(bars: Series, lengths: MacdLengths = SCREEN_MACD) -> Series:
 
 def with_macd_variants(bars: Series, variants: Mapping[str, MacdLengths]) -> Series:
     """Add `<name>_black` and `<name>_red` for each variant, working out the averages they share once."""
-    averages = {f"ema_{n}": ema("close", n) for fast, slow, _ in variants.values() for n in (fast, slow)}
-    lines = {f"{name}_black": f"ema_{fast} - ema_{slow}" for name, (fast, slow, _) in variants.items()}
-    signals = {
-        f"{name}_red": ema(f"{name}_black", signal, from_row=max(fast, slow))
-        for name, (fast, slow, signal) in variants.items()
-    }
+    averages = {name: total for lengths in variants.values() for name, total in lengths.averages().items()}
+    lines = {f"{name}_black": lengths.line() for name, lengths in variants.items()}
+    signals = {f"{name}_red": lengths.signal_of(f"{name}_black") for name, lengths in variants.items()}
 
     def compute(near: Series) -> Series:
         return with_decayed_sums(with_decayed_sums(near, **averages).with_columns(**lines), **signals)
 
-    behind = sum(max(total.block_rows for total in sums.values()) for sums in (averages, signals))
-    return bars.numbered().nearby(compute, behind)
+    return bars.numbered().nearby(compute, behind=reach(averages) + reach(signals))
 
 
 def with_moves(bars: Series) -> Series:
-    """Add `gain` and `loss`, the rise and the fall from the previous close; null on the first bar."""
-    return bars.shifted(-1, previous_close="close").with_columns(
+    """Add what changed since the previous bar: `gain`, `loss` and the rate of change `roc`; null on the first."""
+    return bars.shifted(-1, previous_close="close", previous_volume="volume").with_columns(
         gain="if(close <= previous_close, 0D, close - previous_close)",
         loss="if(close >= previous_close, 0D, previous_close - close)",
+        roc=formulas.rate_of_change("close", "previous_close"),
     )
 
 
 def with_wilder_averages(bars: Series, length: int = RSI_LONG) -> Series:
     """Add `avg_gain` and `avg_loss`, means of all moves so far whose weights decay by 1 - 1/length a bar."""
-    decay = formulas.wilder_decay(length)
-    weights = f"(1 - pow({double(decay)}, {ROW_NO} - 1)) * {length}"
-    summed = with_decayed_sums(with_moves(bars), **_move_sums(length))
-    return summed.with_columns(avg_gain=f"rises_{length} / ({weights})", avg_loss=f"falls_{length} / ({weights})")
+    weights = f"((1 - pow({double(formulas.wilder_decay(length))}, {ROW_NO} - 1)) * {length})"
+    summed = _with_summed_moves(bars, [length])
+    return summed.with_columns(avg_gain=f"rises_{length} / {weights}", avg_loss=f"falls_{length} / {weights}")
 
 
-def with_rsi(bars: Series, lengths: Sequence[int] = (RSI_SHORT, RSI_LONG)) -> Series:
-    """Add `rsi_<length>` for each length: the rises' share of all recent moves, from 0 to 100.
-
-    A flat bar shrinks rises and falls alike, so it repeats the RSI before it. Carrying that value forward keeps
-    it exact through flat stretches so long that the sums themselves underflow.
-    """
-    sums = {name: total for length in lengths for name, total in _move_sums(length).items()}
-    behind = 1 + max(total.block_rows for total in sums.values())
-    summed = bars.numbered().nearby(lambda near: with_decayed_sums(with_moves(near), **sums), behind)
-    at_moves = {
-        f"rsi_{n}": f"if(gain + loss > 0 OR {ROW_NO} = {n + 1}, {formulas.relative_strength(f'rises_{n}', f'falls_{n}')}, NULL)"
-        for n in lengths
-    }
-    return summed.running(LAST_KNOWN, **at_moves)
+def with_rsi(bars: Series, lengths: Sequence[int] = RSI_LENGTHS) -> Series:
+    """Add `rsi_<length>` for each length: the rises' share of all recent moves, from 0 to 100."""
+    return _with_strengths(_with_summed_moves(bars, lengths), lengths)
 
 
 def with_stochastic(bars: Series, value: str = f"rsi_{RSI_LONG}") -> Series:
@@ -90,8 +87,8 @@ def with_stochastic(bars: Series, value: str = f"rsi_{RSI_LONG}") -> Series:
     def compute(near: Series) -> Series:
         ranged = with_rolling(near, low=("min", value, STOCH_RANGE), high=("max", value, STOCH_RANGE))
         raw = ranged.with_columns(stoch_raw=formulas.stochastic(value, "low", "high"))
-        smoothed = with_rolling(raw, stoch_k=("avg", "stoch_raw", STOCH_K))
-        return with_rolling(smoothed, stoch_d=("avg", "stoch_k", STOCH_D))
+        lines = formulas.stochastic_lines(lambda age: f"lag(stoch_raw, {age}) {near.over()}" if age else "stoch_raw")
+        return raw.with_columns(**lines)
 
     return bars.nearby(compute, behind=STOCH_RANGE + STOCH_K + STOCH_D)
 
@@ -102,24 +99,57 @@ def with_stoch_rsi(bars: Series) -> Series:
 
 
 def with_nvi(bars: Series) -> Series:
-    """Add the rate of change `roc`, the negative volume index `nvi_black` and its average `nvi_red`."""
-    changes = bars.shifted(-1, previous_close="close", previous_volume="volume").with_columns(
-        roc=formulas.rate_of_change("close", "previous_close")
-    )
-    grown = changes.numbered().running(PRODUCT, growth=formulas.nvi_factor("roc", "volume", "previous_volume"))
-    index = grown.with_columns(nvi_black=f"{double(formulas.NVI_START)} * growth")
-    averaged = with_decayed_sums(index, nvi_red=ema("nvi_black", formulas.NVI_AVERAGE))
-    return averaged.with_rows(averaged.rows.withColumns(finite_or_null("nvi_black", "nvi_red")))
+    """Add the negative volume index `nvi_black` and its average `nvi_red`."""
+    index = _with_volume_index(with_moves(bars.numbered()))
+    return _only_finite(with_decayed_sums(index, nvi_red=NVI_AVERAGE), "nvi_black", "nvi_red")
 
 
 def with_all_indicators(bars: Series) -> Series:
-    """Add all of `INDICATOR_VALUES`."""
-    return with_stochastic(with_rsi(with_macd(with_nvi(bars))))
+    """Add all of `INDICATOR_VALUES`. Their sums are taken side by side, in half the passes that a chain needs."""
+    index = _with_volume_index(with_moves(bars.numbered()))
+    sums = {**SCREEN_MACD.averages(), **_move_sums(RSI_LENGTHS), "nvi_red": NVI_AVERAGE}
+    signal = {"macd_red": SCREEN_MACD.signal_of("macd_black")}
+
+    def compute(near: Series) -> Series:
+        return with_decayed_sums(with_decayed_sums(near, **sums).with_columns(macd_black=SCREEN_MACD.line()), **signal)
+
+    summed = index.nearby(compute, behind=reach(sums) + reach(signal))
+    return _only_finite(with_stochastic(_with_strengths(summed, RSI_LENGTHS)), *INDICATOR_VALUES)
+
 
+def _close_averages(lengths: Sequence[int]) -> dict[str, DecayedSum]:
+    return {f"ema_{length}": ema("close", length) for length in lengths}
 
-def _move_sums(length: int) -> dict[str, DecayedSum]:
-    decay = formulas.wilder_decay(length)
+
+def _move_sums(lengths: Sequence[int]) -> dict[str, DecayedSum]:
     return {
-        f"rises_{length}": DecayedSum("gain", decay, first_row=length + 1),
-        f"falls_{length}": DecayedSum("loss", decay, first_row=length + 1),
+        f"{name}_{length}": DecayedSum(move, formulas.wilder_decay(length), first_row=length + 1)
+        for length in lengths
+        for name, move in (("rises", "gain"), ("falls", "loss"))
     }
+
+
+def _with_summed_moves(bars: Series, lengths: Sequence[int]) -> Series:
+    sums = _move_sums(lengths)
+    return bars.numbered().nearby(lambda near: with_decayed_sums(with_moves(near), **sums), behind=1 + reach(sums))
+
+
+def _with_strengths(summed: Series, lengths: Sequence[int]) -> Series:
+    """A flat bar shrinks rises and falls alike, so it repeats the RSI before it.
+
+    Where a flat stretch could be so long that the sums underflow, that value is carried forward instead.
+    """
+    strengths = {n: formulas.relative_strength(f"rises_{n}", f"falls_{n}") for n in lengths}
+    if all(total.spans(summed.most_rows) for total in _move_sums(lengths).values()):
+        return summed.with_columns(**{f"rsi_{n}": strength for n, strength in strengths.items()})
+    at_moves = {f"rsi_{n}": f"if(gain + loss > 0 OR {ROW_NO} = {n + 1}, {strengths[n]}, NULL)" for n in lengths}
+    return summed.running(LAST_KNOWN, **at_moves)
+
+
+def _with_volume_index(moves: Series) -> Series:
+    grown = moves.running(PRODUCT, growth=formulas.nvi_factor("roc", "volume", "previous_volume"))
+    return grown.with_columns(nvi_black=f"{double(formulas.NVI_START)} * growth")
+
+
+def _only_finite(bars: Series, *names: str) -> Series:
+    return bars.with_rows(bars.rows.withColumns(finite_or_null(*names)))

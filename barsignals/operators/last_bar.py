@@ -1,71 +1,83 @@
 """Indicator values at each series' last bar, which is all that the screen reads."""
 
+from collections import ChainMap
 from collections.abc import Sequence
+from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignals.functions import sql
 from barsignals.functions.numbers import finite_or_null
 from barsignals.functions.recurrences import ALL_INDICATORS, Recurrence
+from barsignals.operators.history import History
 from barsignals.operators.indicators import with_all_indicators
-from barsignals.operators.series import PACKED, LongSeries, Series
+from barsignals.operators.series import PACKED, LongSeries
 
 BAR_FIELDS = ("close", "volume")
 
 
-def start_states(rows: DataFrame, indicators: Sequence[Recurrence]) -> DataFrame:
-    """Add each indicator's state after the bars in the array column `packed`."""
-    return rows.withColumns({each.state: F.expr(each.advance(each.start, PACKED)) for each in indicators})
-
-
-def advance_states(rows: DataFrame, indicators: Sequence[Recurrence], bars: str = PACKED) -> DataFrame:
-    """Advance the state columns over an array of later bars. A null state starts afresh."""
-    return rows.withColumns(
-        {each.state: F.expr(each.advance(f"coalesce({each.state}, {each.start})", bars)) for each in indicators}
+def advance_states(rows: DataFrame, indicators: Sequence[Recurrence], time: str, bars: str = PACKED) -> DataFrame:
+    """Advance each row's state over an array of later bars. A state that is missing or null starts afresh.
+
+    Besides the indicators' own columns, a state has the number of `bars`, and the last one's `time` and `price`.
+    """
+    start = ChainMap({"bars": "0L", "price": "double(NULL)", time: "NULL"}, *(each.start for each in indicators))
+    started = {name: f"coalesce({name}, {value})" if name in rows.columns else value for name, value in start.items()}
+    states = rows.withColumns(sql.columns(**started, new_bars=bars))
+    states = states.selectExpr("*", sql.computed_once(closes="new_bars.close"))
+    for steps in zip_longest(*(each.steps for each in indicators), fillvalue={}):
+        states = states.withColumns(sql.columns(**ChainMap(*steps)))
+    return states.selectExpr(
+        *(name for name in dict.fromkeys([*rows.columns, *start]) if name not in ("bars", "price", time)),
+        "bars + size(closes) AS bars",
+        "coalesce(try_element_at(closes, -1), price) AS price",
+        f"coalesce(try_element_at(new_bars, -1).{time}, {time}) AS {time}",
     )
 
 
 def with_readings(states: DataFrame, indicators: Sequence[Recurrence]) -> DataFrame:
     """Add the indicators' values, read from their state columns."""
-    readings = {name: F.expr(value) for each in indicators for name, value in each.readings.items()}
-    return states.withColumns(readings).withColumns(finite_or_null(*readings))
+    readings = {name: value for each in indicators for name, value in each.readings.items()}
+    return states.selectExpr("*", sql.computed_once(**readings)).withColumns(finite_or_null(*readings))
 
 
 def reading_names(indicators: Sequence[Recurrence]) -> list[str]:
     return [name for each in indicators for name in each.readings]
 
 
-def last_states(bars: Series, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
-    """Per series: the last bar's time and `price`, the number of `bars`, and the indicators' states."""
-    return bars.apply(lambda series: _last_states(series, indicators))
+def last_states(bars: History, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
+    """Each series' state after its last bar. Unless the bars are daily, the indicators must have a `memory`."""
+    (time,) = bars.order
+    return bars.summarize(
+        short=lambda packed: advance_states(packed, indicators, time).drop(PACKED),
+        long=partial(_states_from_newest_bars, indicators=indicators),
+    )
 
 
-def last_readings(bars: Series, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
+def last_readings(bars: History, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
     """Per series: the last bar's time and `price`, the number of `bars`, and the indicators' unrounded values."""
-    names = reading_names(indicators)
-
-    def compute(series: Series) -> DataFrame:
-        (time,) = series.order
-        if isinstance(series, LongSeries) and _memory(indicators) is None:
-            at_last_bar = [F.max_by(name, time).alias(name) for name in names]
-            last = with_all_indicators(series).rows.groupBy(*series.keys).agg(*_last_bar(time), *at_last_bar)
-        else:
-            last = with_readings(_last_states(series, indicators), indicators)
-        return last.select(*series.keys, time, "bars", "price", *names)
-
-    return bars.apply(compute)
-
-
-def _last_states(series: Series, indicators: Sequence[Recurrence]) -> DataFrame:
-    (time,) = series.order
-    packed = series.packed(BAR_FIELDS, *_last_bar(time), needed=_memory(indicators))
-    return start_states(packed, indicators).drop(PACKED)
+    (time,) = bars.order
+    columns = (*bars.keys, time, "bars", "price", *reading_names(indicators))
+    return bars.summarize(
+        short=lambda packed: with_readings(advance_states(packed, indicators, time), indicators).select(*columns),
+        long=lambda series: long_readings(series, indicators).select(*columns),
+    )
 
 
-def _last_bar(time: str) -> list[Column]:
-    return [F.max(time).alias(time), F.count("*").alias("bars"), F.max_by("close", time).alias("price")]
+def long_readings(bars: LongSeries, indicators: Sequence[Recurrence]) -> DataFrame:
+    """The values at the last bar of long series: from their newest bars if that is exact, or else bar by bar."""
+    if all(each.memory for each in indicators):
+        return with_readings(_states_from_newest_bars(bars, indicators), indicators)
+    (time,) = bars.order
+    last_values = [F.max_by(name, time).alias(name) for name in ("price", *reading_names(indicators))]
+    every_bar = with_all_indicators(bars).rows.withColumnRenamed("close", "price")
+    return every_bar.groupBy(*bars.keys).agg(F.max(time).alias(time), F.count("*").alias("bars"), *last_values)
 
 
-def _memory(indicators: Sequence[Recurrence]) -> int | None:
+def _states_from_newest_bars(bars: LongSeries, indicators: Sequence[Recurrence]) -> DataFrame:
+    (time,) = bars.order
     memories = [each.memory for each in indicators]
-    return None if None in memories else max(memories)
+    newest = bars.packed(BAR_FIELDS, F.count("*").alias("all_bars"), needed=max(memories) if all(memories) else None)
+    return advance_states(newest, indicators, time).drop(PACKED, "bars").withColumnRenamed("all_bars", "bars")

@@ -5,7 +5,7 @@ and each run picks its own lookback out of that one array, inside the task.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.numbers import in_cents
 from barsignals.functions.recurrences import Recurrence
+from barsignals.functions.sql import computed_once
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.calendar import NO_DAYS, Span
-from barsignals.operators.last_bar import last_readings, reading_names, start_states, with_readings
+from barsignals.operators.history import History
+from barsignals.operators.last_bar import advance_states, long_readings, reading_names, with_readings
 from barsignals.operators.screen import DAILY_INDICATORS, DAILY_VALUES, INTRADAY_INDICATORS, INTRADAY_VALUES
-from barsignals.operators.series import PACKED, LongSeries, Series
+from barsignals.operators.series import PACKED, LongSeries
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.schemas import SIGNAL_KEY, SIGNAL_VALUES
 
 # About a quarter of sessions. It bounds the work of a task, and what a stopped backfill has to do again.
 RUNS_PER_BATCH = 64
+RUN_KEY = ("as_of", *SIGNAL_KEY)
 
 
 @dataclass(frozen=True)
@@ -69,11 +72,10 @@ def signal_rows_of_runs(
     daily: Deliveries, intraday: Deliveries, runs: Sequence[Run], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The signal rows of one batch of runs for all tickers, each with `as_of`: its run's `known_on` or trade date."""
-    keys = ["as_of", *SIGNAL_KEY]
     trend = _readings(daily, runs, settings.daily_months, DAILY_INDICATORS, settings.min_bars)
     momentum = _readings(intraday, runs, settings.intraday_months, INTRADAY_INDICATORS, settings.min_bars)
-    both = trend.select(*keys, *DAILY_VALUES).join(momentum.select(*keys, *INTRADAY_VALUES), keys)
-    return both.withColumns(in_cents(*SIGNAL_VALUES)).select(*keys, *SIGNAL_VALUES)
+    both = trend.select(*RUN_KEY, *DAILY_VALUES).join(momentum.select(*RUN_KEY, *INTRADAY_VALUES), list(RUN_KEY))
+    return both.withColumns(in_cents(*SIGNAL_VALUES)).select(*RUN_KEY, *SIGNAL_VALUES)
 
 
 def _readings(
@@ -92,36 +94,25 @@ def _readings(
     )
     run_type = f"struct<as_of: date, trade_date: date, span_start: {time_type}, span_end: {time_type}>"
     each_run = f"inline(CAST(array({listed}) AS array<{run_type}>))"
+    columns = (*RUN_KEY, "price", *reading_names(indicators))
 
     def is_seen(bar: str) -> str:
         in_span = f"{bar}{deliveries.time} < span_end AND {bar}{deliveries.time} >= span_start"
         return f"{in_span} AND {bar}known_from <= as_of AND {bar}known_until > as_of" if days_known else in_span
 
-    def compute(series: Series) -> DataFrame:
-        if isinstance(series, LongSeries):
-            seen = series.rows.selectExpr("*", each_run).where(is_seen(""))
-            per_run = replace(series, rows=seen, keys=("as_of", *SIGNAL_KEY), order=(deliveries.time,))
-            readings = last_readings(per_run, indicators).where(F.col("bars") >= min_bars)
-        else:
-            enough = f"filter(array(filter({PACKED}, b -> {is_seen('b.')})), seen -> size(seen) >= {min_bars})"
-            per_run = _pack(series).selectExpr("*", each_run)
-            seen = per_run.selectExpr("as_of", *SIGNAL_KEY, f"explode({enough}) AS {PACKED}")
-            states = start_states(seen, indicators).withColumn("price", F.element_at(PACKED, -1)["close"])
-            readings = with_readings(states, indicators)
-        return readings.select("as_of", *SIGNAL_KEY, "price", *reading_names(indicators))
+    def from_arrays(packed: DataFrame) -> DataFrame:
+        seen = computed_once(**{PACKED: f"filter({PACKED}, b -> {is_seen('b.')})"})
+        per_run = packed.selectExpr("*", each_run).selectExpr(*RUN_KEY, seen).where(F.size(PACKED) >= min_bars)
+        return with_readings(advance_states(per_run, indicators, deliveries.time), indicators).select(*columns)
 
-    return bars.apply(compute)
+    def from_rows(series: LongSeries) -> DataFrame:
+        per_run = LongSeries(series.rows.selectExpr("*", each_run).where(is_seen("")), RUN_KEY, (deliveries.time,))
+        return long_readings(per_run, indicators).where(F.col("bars") >= min_bars).select(*columns)
 
+    return bars.summarize(from_arrays, from_rows)
 
-def _pack(series: Series) -> DataFrame:
-    """Every run goes over the packed bars again, so Spark is kept from merging partitions by their size in bytes."""
-    spark = series.rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    fields = [name for name in series.rows.columns if name not in (*series.keys, *series.order)]
-    return series.with_rows(series.rows.repartition(tasks, *series.keys)).packed(fields)
 
-
-def _versions(deliveries: Deliveries, first_day: date, last_day: date) -> Series:
+def _versions(deliveries: Deliveries, first_day: date, last_day: date) -> History:
     """The versions of each bar that were current on some day of a range, from `known_from` up to `known_until`.
 
     A bar keeps at most one version per day of the range, however often it was delivered.
@@ -140,4 +131,4 @@ def _versions(deliveries: Deliveries, first_day: date, last_day: date) -> Series
     newer = Window.partitionBy("ticker", time).orderBy(F.desc("row_id")).rowsBetween(Window.unboundedPreceding, -1)
     known_until = F.coalesce(F.min("known_from").over(newer), F.date_add(F.lit(last_day), 1))
     current = per_day.withColumn("known_until", known_until).where("known_from < known_until").drop("row_id")
-    return Series(current, ("ticker",), (time, "known_from"), sized_by=deliveries.rows)
+    return History(current, ("ticker",), (time, "known_from"), sized_by=deliveries.rows)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators.bars import Deliveries, roll_up_days
 from barsignals.operators.calendar import market_clock
-from barsignals.operators.series import Series
+from barsignals.operators.history import History
 from barsignals.sources.schemas import BAR_VALUES
 from barsignals.sources.scratch import materialize
 
@@ -35,9 +35,8 @@ def account_for_rows(deliveries: Deliveries) -> DataFrame:
 def find_gaps(intraday: Deliveries) -> DataFrame:
     """Pairs of a ticker's consecutive bars between which other tickers have bars, and how many times those are."""
     times = intraday.complete().select("ticker", "bar_ts")
-    clock = materialize(market_clock(times), "market-clock")
-    bars = Series(times.distinct().join(clock, "bar_ts"), ("ticker",), ("bar_ts",), sized_by=intraday.rows)
-    steps = bars.select(
+    clocked = times.join(materialize(market_clock(times), "market-clock"), "bar_ts")
+    steps = History(clocked, ("ticker",), ("bar_ts",), version="bar_ts", sized_by=intraday.rows).select(
         lambda series: series.shifted(-1, before_ts="bar_ts", before_no="time_no"),
         "ticker",
         "before_ts",
@@ -52,12 +51,12 @@ def find_revisions(daily: Deliveries) -> DataFrame:
     versions = daily.complete().selectExpr(
         "row_id", "ticker", "bar_date", "fetched_at", f"{daily.close} AS new_close", "volume AS new_volume"
     )
-    per_bar = Series(versions.distinct(), ("ticker", "bar_date"), ("row_id",), sized_by=daily.rows)
-    compared = per_bar.select(
-        lambda series: series.shifted(-1, old_close="new_close", old_volume="new_volume"),
-        *("row_id", "ticker", "bar_date", "fetched_at", "old_close", "new_close", "old_volume", "new_volume"),
+    compared = History(versions, ("ticker",), ("bar_date", "row_id"), version="row_id", sized_by=daily.rows).select(
+        lambda series: series.shifted(-1, old_date="bar_date", old_close="new_close", old_volume="new_volume"),
+        *("row_id", "ticker", "bar_date", "fetched_at", "old_date", "old_close", "new_close", "old_volume", "new_volume"),
     )
-    return compared.where("old_close != new_close OR old_volume != new_volume")
+    revised = compared.where("old_date = bar_date AND (old_close != new_close OR old_volume != new_volume)")
+    return revised.drop("old_date")
 
 
 def compare_with_daily(intraday: Deliveries, daily: Deliveries) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.recurrences import ALL_INDICATORS
 from barsignals.operators.bars import Deliveries
-from barsignals.operators.last_bar import BAR_FIELDS, advance_states, last_states
+from barsignals.operators.last_bar import advance_states, last_states
 from barsignals.operators.series import PACKED
 from barsignals.sources.scratch import materialize
 
@@ -18,21 +18,12 @@ def roll_forward(states: DataFrame, new: Deliveries, history: Deliveries) -> Dat
     harmless to apply the same deliveries twice.
     """
     past_changed = f"""exists({PACKED}, b ->
-        b.bar_date < bar_date OR (b.bar_date = bar_date AND (b.close != price OR b.volume != nvi_state.volume)))"""
-    arrivals = new.closes().packed(BAR_FIELDS).join(states, "ticker", "left")
+        b.bar_date < bar_date OR (b.bar_date = bar_date AND (b.close != price OR b.volume != volume)))"""
+    arrivals = new.closes().packed().join(states, "ticker", "left")
     arrivals = materialize(arrivals.withColumn("revised", F.expr(f"coalesce({past_changed}, false)")), "arrivals")
 
-    later = arrivals.where("NOT revised").withColumn(
-        PACKED, F.expr(f"filter({PACKED}, b -> bar_date IS NULL OR b.bar_date > bar_date)")
-    )
-    newest = F.try_element_at(PACKED, F.lit(-1))
-    advanced = advance_states(later, ALL_INDICATORS).withColumns(
-        {
-            "bar_date": F.coalesce(newest["bar_date"], "bar_date"),
-            "price": F.coalesce(newest["close"], "price"),
-            "bars": F.coalesce("bars", F.lit(0)) + F.size(PACKED),
-        }
-    )
+    later_bars = f"filter({PACKED}, b -> bar_date IS NULL OR b.bar_date > bar_date)"
+    advanced = advance_states(arrivals.where("NOT revised"), ALL_INDICATORS, "bar_date", later_bars)
 
     revised = materialize(arrivals.where("revised").select("ticker"), "revised-tickers")
     recomputed = last_states(history.closes()).join(revised, "ticker", "left_semi")

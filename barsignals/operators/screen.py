@@ -13,9 +13,9 @@ from barsignals.functions.numbers import in_cents
 from barsignals.functions.recurrences import ALL_INDICATORS, MACD, NVI, STOCH_RSI, Recurrence
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.calendar import Span
+from barsignals.operators.history import History
 from barsignals.operators.indicators import INDICATOR_VALUES
 from barsignals.operators.last_bar import last_readings, reading_names
-from barsignals.operators.series import Series
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.schemas import SIGNAL_KEY, SIGNAL_VALUES
 
@@ -25,7 +25,7 @@ DAILY_INDICATORS, DAILY_VALUES = (STOCH_RSI, NVI), ("price", "stoch_k", "nvi_bla
 INTRADAY_INDICATORS, INTRADAY_VALUES = (MACD,), ("macd_black", "macd_red")
 
 
-def rounded_metrics(bars: Series, min_bars: int, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
+def rounded_metrics(bars: History, min_bars: int, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
     """The last-bar values, to two decimals, of the series that have at least `min_bars` bars."""
     readings = last_readings(bars, indicators).where(F.col("bars") >= min_bars)
     return readings.withColumns(in_cents("price", *reading_names(indicators)))

@@ -1,34 +1,30 @@
-"""Ordered rows per key, safe against one key holding a large share of the table.
+"""Ordered rows per key, and the three operations that indicators are written in.
 
-A window partitioned by ticker gives a ticker's whole history to one task. That is right for nearly every ticker
-and fatal for the one that holds a third of all trades. `Series.apply` finds such series with a cheap count and
-runs the same computation over them as a `LongSeries`, which spreads each over many tasks:
+* `numbered` counts a series' rows;
+* `nearby` runs windows whose values depend on a limited stretch of rows;
+* `running` accumulates from the first row on.
 
-* `numbered` ranks rows through a range partitioning;
-* `nearby` cuts the series into overlapping pieces, for values that depend on a limited stretch of rows;
-* `running` accumulates within each piece and carries the pieces' totals forward.
-
-Indicators are written once, against these three operations, and give the same values either way.
+For a `Series` these are plain windows partitioned by the key. A `LongSeries` gives the same values without ever
+putting a whole series in one task: it ranks rows through a range partitioning, cuts the series into overlapping
+pieces, and carries the pieces' totals forward.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsignals.functions import sql
+from barsignals.operators.skew import piece_rows
 from barsignals.sources.scratch import materialize
 
-# Session option: the most rows of one series that a single task is given.
-PIECE_ROWS_OPTION = "spark.barsignals.series.pieceRows"
-DEFAULT_PIECE_ROWS = 100_000
-# With more long series than this, it is cheaper to treat all series as long than to list them.
-MAX_LISTED_KEYS = 10_000
-
 ROW_NO = "row_no"
 PACKED = "packed"
+SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _PIECE = "_piece"
 
 
@@ -42,49 +38,33 @@ class Accumulator:
 
 PRODUCT = Accumulator(F.product, lambda earlier, later: F.coalesce(earlier, F.lit(1.0)) * later)
 MAXIMUM = Accumulator(F.max, F.greatest)
-LAST_KNOWN = Accumulator(lambda value: F.last(value, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
+LAST_KNOWN = Accumulator(partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per value of `keys`, each short enough for one task.
 
+    Series come from a `History`, which checks their length, or have one row a day, which the calendar bounds.
+
     Attributes:
         rows: The rows. Keys are never null.
         keys: The columns that tell the series apart.
         order: The columns that order a series. No two of its rows are equal in all of them.
-        sized_by: A frame that is cheaper to count than `rows`, such as the raw table they were cleaned from. It
-            has at least as many rows for a value of the first key as any series under that value.
+        most_rows: No series has more rows than this. None if unknown.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sized_by: DataFrame | None = None
-
-    def apply(self, compute: Callable[[Series], DataFrame]) -> DataFrame:
-        """`compute` over all series, however long. Series ordered by date are short, as the calendar bounds them."""
-        types = dict(self.rows.dtypes)
-        if all(types[name] == "date" for name in self.order):
-            return compute(self)
-        piece_rows = int(self.rows.sparkSession.conf.get(PIECE_ROWS_OPTION, str(DEFAULT_PIECE_ROWS)))
-        is_long = self._find_long(piece_rows)
-        if is_long is None:
-            return compute(self)
-        short = Series(self.rows.where(~is_long), self.keys, self.order)
-        long = LongSeries(self.rows.where(is_long), self.keys, self.order, piece_rows=piece_rows)
-        return compute(short).unionByName(compute(long))
-
-    def select(self, extend: Callable[[Series], Series], *columns: Column | str) -> DataFrame:
-        """Some columns of the rows after `extend` has added to them, for all series however long."""
-        return self.apply(lambda series: extend(series).rows.select(*columns))
+    most_rows: int | None = None
 
     def with_rows(self, rows: DataFrame) -> Series:
         return replace(self, rows=rows)
 
     def with_columns(self, **expressions: str) -> Series:
         """Add or replace columns, given as SQL text. Window expressions belong inside `nearby`."""
-        return self.with_rows(self.rows.withColumns({name: F.expr(text) for name, text in expressions.items()}))
+        return self.with_rows(self.rows.withColumns(sql.columns(**expressions)))
 
     def over(self, frame: str = "") -> str:
         """The SQL window clause of one series."""
@@ -111,7 +91,7 @@ class Series:
 
     def running(self, accumulator: Accumulator, **values: str) -> Series:
         """Add columns that accumulate values from the first row through the current one."""
-        so_far = _so_far(self.keys, self.order)
+        so_far = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         totals = {name: accumulator.aggregate(F.expr(value)).over(so_far) for name, value in values.items()}
         return self.with_rows(self.rows.withColumns(totals))
 
@@ -121,31 +101,20 @@ class Series:
         A caller whose result depends only on the newest rows says how many are `needed`; only then can a long
         series be packed.
         """
-        rows = F.sort_array(F.collect_list(F.struct(*self.order, *fields)))
-        return self.rows.groupBy(*self.keys).agg(rows.alias(PACKED), *totals)
+        rows = F.expr(f"sort_array(collect_list(struct({', '.join((*self.order, *fields))}))) AS {PACKED}")
+        return self.rows.groupBy(*self.keys).agg(rows, *totals)
 
     def _numbered(self) -> Series:
-        return self.with_columns(**{ROW_NO: f"bigint(row_number() {self.over()})"})
-
-    def _find_long(self, limit: int) -> Column | None:
-        """A condition on the first key that holds for every series of more than `limit` rows; None if none is."""
-        rows = self.rows
-        if self.sized_by is not None:
-            may_be_long = _crowded(self.sized_by, self.keys[:1], limit)
-            if may_be_long is None:
-                return None
-            rows = rows.where(may_be_long)
-        return _crowded(rows, self.keys, limit)
+        return self.with_columns(**{ROW_NO: f"row_number() {self.over()}"})
 
 
 @dataclass(frozen=True)
 class LongSeries(Series):
-    """Series of any length. No task gets more than `piece_rows` rows of one, plus the overlap asked for."""
-
-    piece_rows: int = DEFAULT_PIECE_ROWS
+    """Series of any length. No window gets more than a piece of one, plus the overlap asked for."""
 
-    def apply(self, compute: Callable[[Series], DataFrame]) -> DataFrame:
-        return compute(self)
+    @cached_property
+    def piece_rows(self) -> int:
+        return piece_rows(self.rows.sparkSession)
 
     def over(self, frame: str = "") -> str:
         raise TypeError("a window over a long series would run in one task; use it inside `nearby`")
@@ -190,24 +159,11 @@ class LongSeries(Series):
         stored = materialize(ranged.withColumns(marks), "ranges")
 
         keys = [*self.keys, "_range"]
-        ranges = stored.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        shift = F.sum("_rows").over(_so_far(self.keys, ("_range",))) - F.col("_last")
-        shifts = materialize(ranges.select(*keys, shift.alias("_shift")), "shifts")
-        numbered = stored.join(shifts, keys).withColumn(ROW_NO, F.col("_serial") + F.col("_shift"))
+        sizes = stored.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        ranges = Series(sizes, self.keys, ("_range",))
+        shifts = ranges.rows.selectExpr(*keys, f"sum(_rows) {ranges.over(SO_FAR)} - _last AS _shift")
+        numbered = stored.join(materialize(shifts, "shifts"), keys).withColumn(ROW_NO, F.expr("_serial + _shift"))
         return self.with_rows(numbered.drop(*marks, "_shift"))
 
     def _piece_of(self, row_no: str) -> str:
         return f"({row_no} - 1) DIV {self.piece_rows}"
-
-
-def _crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
-    first_key = F.col(keys[0])
-    crowded = rows.where(first_key.isNotNull()).groupBy(*keys).count().where(F.col("count") > limit)
-    values = [row[0] for row in crowded.select(first_key).take(MAX_LISTED_KEYS + 1)]
-    if not values:
-        return None
-    return first_key.isin(sorted(set(values))) if len(values) <= MAX_LISTED_KEYS else F.lit(True)
-
-
-def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,21 +1,22 @@
 """Exponential and moving-window smoothing on every row of a series, as window expressions.
 
 The recurrence y[t] = x[t] + q * y[t-1] isn't a window function, but its closed form is a running sum:
-y[t] = q^t * sum(x[i] / q^i). Over a long series 1 / q^i overflows, so the sum starts anew in every block of
-rows, and each block adds the decayed total of the block before. Blocks are so long that anything older is lost
+y[t] = q^t * sum(x[i] / q^i). Over a long series 1 / q^i would overflow. There the sum starts anew in every block
+of rows, and each block adds the decayed total of the block before; blocks are so long that anything older is lost
 in rounding. All windows here want the same sort order, so any number of smoothers share one shuffle and one sort.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from barsignals.functions import formulas
-from barsignals.functions.formulas import double
-from barsignals.operators.series import ROW_NO, Series
+from barsignals.functions.sql import double
+from barsignals.operators.series import ROW_NO, SO_FAR, Series
 
 # Block lengths, longest first. Each divides the one before, so the blocks nest.
 BLOCK_ROWS = (86_400, 7_200, 600)
-# The scale within a block stays below 1e290, which leaves the values ample room below the largest double.
+# The scale 1 / q^i stays below 1e290, which leaves the values ample room below the largest double.
 MAX_SCALE_DIGITS = 290
 _BLOCK_COLUMNS = tuple(f"_block_{rows}" for rows in BLOCK_ROWS)
 
@@ -35,10 +36,14 @@ class DecayedSum:
     def block_rows(self) -> int:
         """The shortest block over which the sum forgets."""
         long_enough = [rows for rows in BLOCK_ROWS if rows >= formulas.memory(self.decay)]
-        if not long_enough or long_enough[-1] * -math.log10(self.decay) > MAX_SCALE_DIGITS:
+        if not long_enough or not self.spans(long_enough[-1]):
             raise ValueError(f"no block length suits a decay of {self.decay}")
         return long_enough[-1]
 
+    def spans(self, rows: int | None) -> bool:
+        """Whether the weights of that many rows, if it is known, stay within the range of a double."""
+        return rows is not None and rows * -math.log10(self.decay) <= MAX_SCALE_DIGITS
+
 
 def ema(value: str, length: int, from_row: int = 1) -> DecayedSum:
     """Exponential moving average of the values from `from_row` on, seeded with the mean of the first `length`."""
@@ -47,15 +52,24 @@ def ema(value: str, length: int, from_row: int = 1) -> DecayedSum:
     # A seed value is scaled up by the decay it will undergo until the seed is complete.
     term = (
         f"CASE WHEN {ROW_NO} > {seeded} THEN {double(formulas.ema_gain(length))} * {value} "
-        f"WHEN {ROW_NO} >= {from_row} THEN {value} / {length} * pow({double(decay)}, {ROW_NO} - {seeded}) END"
+        f"WHEN {ROW_NO} >= {from_row} THEN {value} / {double(length)} * pow({double(decay)}, {ROW_NO} - {seeded}) END"
     )
     return DecayedSum(term, decay, first_row=seeded)
 
 
+def reach(sums: Mapping[str, DecayedSum]) -> int:
+    """How many earlier rows the sums depend on."""
+    return max(total.block_rows for total in sums.values())
+
+
 def with_decayed_sums(series: Series, **sums: DecayedSum) -> Series:
     """Add one column per sum. Sums added in one call are worked out in the same passes over the rows."""
-    behind = max(total.block_rows for total in sums.values())
-    return series.numbered().nearby(lambda near: _sum_in_blocks(_in_blocks(near), sums), behind)
+
+    def compute(near: Series) -> Series:
+        needs_blocks = not all(total.spans(near.most_rows) for total in sums.values())
+        return _sum_in_blocks(_in_blocks(near), sums) if needs_blocks else _sum_at_once(near, sums)
+
+    return series.numbered().nearby(compute, behind=reach(sums))
 
 
 def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:
@@ -74,27 +88,47 @@ def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:
     return series.nearby(compute, behind=max(rows for _, _, rows in windows.values()) - 1)
 
 
-def _in_blocks(series: Series) -> Series:
-    """The same order, spelled out by blocks, so that Spark sees that windows by block need no further sort."""
-    order = (*_BLOCK_COLUMNS, ROW_NO)
-    if series.order == order:
-        return series
-    blocks = {name: f"({ROW_NO} - 1) DIV {rows}" for name, rows in zip(_BLOCK_COLUMNS, BLOCK_ROWS)}
-    return replace(series.with_columns(**blocks), order=order)
+def _sum_at_once(series: Series, sums: Mapping[str, DecayedSum]) -> Series:
+    scale_of, scales, whole = _scale_columns(sums), {}, {}
+    for name, total in sums.items():
+        scale = scale_of[total.decay]
+        scales[scale] = f"pow({double(total.decay)}, 1 - {ROW_NO})"
+        whole[name] = _unscaled(total, f"{_scaled_sum(total, scale)} {series.over(SO_FAR)}", scale)
+    return series.with_columns(**scales).with_columns(**whole)
 
 
-def _sum_in_blocks(series: Series, sums: dict[str, DecayedSum]) -> Series:
-    scale_of = {decay: f"_scale_{n}" for n, decay in enumerate(sorted({total.decay for total in sums.values()}))}
+def _sum_in_blocks(series: Series, sums: Mapping[str, DecayedSum]) -> Series:
     earlier_rows = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    scales, within_block, whole = {}, {}, {}
+    scale_of, scales, within_block, whole = _scale_columns(sums), {}, {}, {}
     for name, total in sums.items():
         rows, scale = total.block_rows, scale_of[total.decay]
         depth = BLOCK_ROWS.index(rows) + 1
         block = replace(series, keys=(*series.keys, *series.order[:depth]), order=series.order[depth:])
         scales[scale] = f"pow({double(total.decay)}, -(({ROW_NO} - 1) % {rows}))"
-        within_block[name] = f"sum(coalesce({total.term}, 0D) * {scale}) {block.over('ROWS UNBOUNDED PRECEDING')}"
+        within_block[name] = f"{_scaled_sum(total, scale)} {block.over(SO_FAR)}"
         block_before = f"coalesce(last(if({ROW_NO} % {rows} = 0, {name}, NULL), true) {earlier_rows}, 0D)"
-        carried = f"{block_before} * {double(total.decay**rows)}"
-        whole[name] = f"if({ROW_NO} >= {total.first_row}, ({name} + {carried}) / {scale}, NULL)"
+        whole[name] = _unscaled(total, f"({name} + {block_before} * {double(total.decay**rows)})", scale)
     summed = series.with_columns(**scales).with_columns(**within_block).with_columns(**whole)
     return summed.with_rows(summed.rows.drop(*scales))
+
+
+def _in_blocks(series: Series) -> Series:
+    """The same order, spelled out by blocks, so that Spark sees that windows by block need no further sort."""
+    order = (*_BLOCK_COLUMNS, ROW_NO)
+    if series.order == order:
+        return series
+    blocks = {name: f"({ROW_NO} - 1) DIV {rows}" for name, rows in zip(_BLOCK_COLUMNS, BLOCK_ROWS)}
+    return replace(series.with_columns(**blocks), order=order)
+
+
+def _scale_columns(sums: Mapping[str, DecayedSum]) -> dict[float, str]:
+    """Sums with the same decay share a scale."""
+    return {decay: f"_scale_{n}" for n, decay in enumerate(sorted({total.decay for total in sums.values()}))}
+
+
+def _scaled_sum(total: DecayedSum, scale: str) -> str:
+    return f"sum(coalesce({total.term}, 0D) * {scale})"
+
+
+def _unscaled(total: DecayedSum, scaled: str, scale: str) -> str:
+    return f"if({ROW_NO} >= {total.first_row}, {scaled} / {scale}, NULL)"

@@ -9,6 +9,7 @@ from barsignals.functions import rules
 from barsignals.functions.numbers import percent_change
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.board import daily_health, passing, rank_picks
+from barsignals.operators.history import History
 from barsignals.operators.series import PRODUCT, ROW_NO, Series
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.schemas import SIGNAL_KEY
@@ -25,7 +26,8 @@ def with_forward_returns(signals: DataFrame, daily: Deliveries, horizons: Sequen
 
     Horizons count the ticker's own bars. Bars from before the first signal can't matter and aren't shuffled.
     """
-    bars = daily.where(F.col("bar_date") >= signals.select(F.min("trade_date")).scalar()).closes()
+    recent = daily.where(F.col("bar_date") >= signals.select(F.min("trade_date")).scalar())
+    bars = Series(recent.current_closes(), ("ticker",), ("bar_date",))
     outcomes = []
     for horizon in horizons:
         exit_close, exit_date = f"exit_close_{horizon}", f"exit_date_{horizon}"
@@ -51,7 +53,7 @@ def hit_rates(signals: DataFrame, daily: Deliveries, settings: Settings = DEFAUL
     known = materialize(outcomes.where("gain IS NOT NULL"), "signal-returns")
 
     groups = ("side", "health", "horizon")
-    ranked = Series(known, groups, ("gain", *SIGNAL_KEY)).select(Series.numbered, *groups, "gain", ROW_NO)
+    ranked = History(known, groups, ("gain", *SIGNAL_KEY)).select(Series.numbered, *groups, "gain", ROW_NO)
     # Spark's own median holds a whole group in one task's memory, so the middle rows are found by rank instead.
     # There are at most 18 groups.
     sized = ranked.join(F.broadcast(known.groupBy(*groups).agg(F.count("*").alias("signals"))), list(groups))

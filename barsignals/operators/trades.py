@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions.numbers import is_finite
-from barsignals.functions.times import floor_to_minutes, seconds_between
+from barsignals.functions.times import seconds_between
 from barsignals.settings import DEFAULTS, Settings
 
 QUARTER_HOUR = 15
@@ -32,7 +32,7 @@ def is_late(settings: Settings = DEFAULTS) -> Column:
 
 def bar_start(minutes: int = QUARTER_HOUR) -> Column:
     """`bar_ts`, the start of a trade's bar. A trade on an edge belongs to the bar that starts there."""
-    return floor_to_minutes("traded_at", minutes).alias("bar_ts")
+    return F.window("traded_at", f"{minutes} minutes").start.alias("bar_ts")
 
 
 def bar_day() -> Column:

@@ -9,12 +9,13 @@ from barsignals.functions import rules
 from barsignals.functions.numbers import in_cents, percent_change
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.board import signal_values
+from barsignals.operators.history import History
 from barsignals.operators.indicators import MacdLengths, with_macd, with_macd_variants, with_nvi
 from barsignals.operators.series import LAST_KNOWN, ROW_NO, Series
 from barsignals.settings import DEFAULTS, Settings
 
 
-def macd_crossings(bars: Series) -> DataFrame:
+def macd_crossings(bars: History) -> DataFrame:
     """The bars at which the MACD line comes out on the other side of its signal line. Touching it is no crossing."""
 
     def with_directions(series: Series) -> Series:
@@ -29,7 +30,7 @@ def macd_crossings(bars: Series) -> DataFrame:
 
 def health_regimes(daily: Deliveries) -> DataFrame:
     """The unbroken runs of a ticker's daily bars with equal health, and the price change over each."""
-    index = with_nvi(daily.closes())
+    index = with_nvi(daily.closes().series())
     rated = index.rows.where("nvi_red IS NOT NULL").withColumns(in_cents("nvi_black", "nvi_red"))
     flagged = index.with_rows(rated.withColumn("health", rules.health())).shifted(-1, before="health")
     marked = flagged.running(LAST_KNOWN, first_row=f"if(health <=> before, NULL, {ROW_NO})")
@@ -51,7 +52,7 @@ def verdicts_per_bar(intraday: Deliveries, signals: DataFrame, settings: Setting
     return known.select("ticker", "bar_ts", "signal_date", *values, rules.verdict(settings).alias("verdict"))
 
 
-def compare_macd_lengths(bars: Series, candidates: Sequence[MacdLengths]) -> DataFrame:
+def compare_macd_lengths(bars: History, candidates: Sequence[MacdLengths]) -> DataFrame:
     """Per ticker and set of lengths: the bars with the line above its signal, and what the next bar did.
 
     All candidates are columns of one pass over the bars; they become rows only after the aggregation.

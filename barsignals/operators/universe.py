@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsignals.operators.history import History
 from barsignals.operators.series import ROW_NO, Series
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.symbol_lists import is_usable, parse_downloads
@@ -59,8 +60,8 @@ def membership_history(downloads: DataFrame, settings: Settings = DEFAULTS) -> D
     Consecutive downloads are compared as arrays, so only the tickers that join or leave become rows.
     """
     parsed = parse_downloads(downloads, settings).where(is_usable())
-    usable = Series(parsed, ("list_id",), ("fetched_at", "download_id"), sized_by=downloads)
-    changes = Series(usable.apply(_joins_and_leaves), ("list_id", "ticker"), ("download_no",), sized_by=downloads)
+    usable = History(parsed, ("list_id",), ("fetched_at", "download_id"), sized_by=downloads)
+    changes = History(usable.apply(_joins_and_leaves), ("list_id", "ticker"), ("download_no",), sized_by=downloads)
     paired = changes.select(
         lambda series: series.shifted(1, valid_to="fetched_at", end_no="download_no"),
         "list_id",
@@ -68,7 +69,7 @@ def membership_history(downloads: DataFrame, settings: Settings = DEFAULTS) -> D
         F.col("download_id").alias("first_download_id"),
         F.col("fetched_at").alias("valid_from"),
         "valid_to",
-        F.expr("end_no - download_no AS downloads"),
+        F.expr("bigint(end_no - download_no) AS downloads"),
         "joins",
     )
     return paired.where("joins").drop("joins")

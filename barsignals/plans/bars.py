@@ -57,7 +57,7 @@ def intraday_bars_clean(spark: SparkSession, data_dir: str, output_dir: str | No
 def bars_lookback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The closes and volumes that the screen sees: three years of daily and one month of 15-minute bars."""
     screen = Screen.over(*both_bar_sizes(spark, data_dir), settings)
-    sizes = [bars.closes().rows.select(*bars.sized_key(), "close", "volume") for bars in (screen.daily, screen.intraday)]
+    sizes = [bars.current_closes().select(*bars.sized_key(), "close", "volume") for bars in (screen.daily, screen.intraday)]
     return reduce(DataFrame.union, sizes).withColumnRenamed("close", "close_px")
 
 
@@ -100,7 +100,7 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's last close and its percent change from the close before."""
-    return latest_change(daily_bars(spark, data_dir).closes().rows, "ticker")
+    return latest_change(daily_bars(spark, data_dir).current_closes(), "ticker")
 
 
 def feed_delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

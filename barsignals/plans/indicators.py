@@ -9,6 +9,7 @@ from barsignals.functions import formulas
 from barsignals.functions.recurrences import ALL_INDICATORS, MACD, SHORT_RSI, STOCH_RSI
 from barsignals.operators import indicators, trades
 from barsignals.operators.calendar import Span
+from barsignals.operators.history import History
 from barsignals.operators.last_bar import last_readings, last_states, with_readings
 from barsignals.operators.roll_forward import roll_forward
 from barsignals.operators.screen import METRICS, rounded_metrics
@@ -26,7 +27,7 @@ DAILY_KEY = ("ticker", "bar_date")
 
 def ema_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential moving averages of the daily close at the four lengths that the screen uses."""
-    averages = indicators.with_emas(daily_bars(spark, data_dir).closes(), EMA_LENGTHS)
+    averages = indicators.with_emas(_daily_closes(spark, data_dir), EMA_LENGTHS)
     return averages.rows.select(*DAILY_KEY, *(f"ema_{length}" for length in EMA_LENGTHS))
 
 
@@ -38,13 +39,13 @@ def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wilder_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gains and losses with their 14-bar smoothed averages, the parts of RSI."""
-    averages = indicators.with_wilder_averages(daily_bars(spark, data_dir).closes())
+    averages = indicators.with_wilder_averages(_daily_closes(spark, data_dir))
     return averages.rows.select(*DAILY_KEY, "gain", "loss", "avg_gain", "avg_loss")
 
 
 def rsi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength index of lengths 2 and 14 on every daily bar."""
-    return indicators.with_rsi(daily_bars(spark, data_dir).closes()).rows.select(*DAILY_KEY, "rsi_2", "rsi_14")
+    return indicators.with_rsi(_daily_closes(spark, data_dir)).rows.select(*DAILY_KEY, "rsi_2", "rsi_14")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +56,18 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_14": ("min", "close", 14),
         "max_14": ("max", "close", 14),
     }
-    return with_rolling(daily_bars(spark, data_dir).closes(), **windows).rows.select(*DAILY_KEY, *windows)
+    return with_rolling(_daily_closes(spark, data_dir), **windows).rows.select(*DAILY_KEY, *windows)
 
 
 def stoch_rsi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stochastic RSI with its %K and %D lines on every daily bar."""
-    lines = indicators.with_stoch_rsi(daily_bars(spark, data_dir).closes())
+    lines = indicators.with_stoch_rsi(_daily_closes(spark, data_dir))
     return lines.rows.select(*DAILY_KEY, "stoch_raw", "stoch_k", "stoch_d")
 
 
 def nvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative volume index and its 255-bar average on every daily bar."""
-    lines = indicators.with_nvi(daily_bars(spark, data_dir).closes())
+    lines = indicators.with_nvi(_daily_closes(spark, data_dir))
     return lines.rows.select(*DAILY_KEY, "roc", "nvi_black", "nvi_red")
 
 
@@ -105,8 +106,8 @@ def indicator_roll_forward(spark: SparkSession, data_dir: str, output_dir: str |
 def tick_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD trade by trade. The busiest tickers' series are spread over many tasks."""
     ticks = read_table(spark, data_dir, "trade_ticks")
-    prices = trades.distinct_trades(ticks).withColumnRenamed("price", "close")
-    series = Series(prices, ("ticker",), ("traded_at", "trade_id"), sized_by=ticks)
+    prices = trades.valid_trades(ticks).selectExpr("ticker", "traded_at", "trade_id", "price AS close")
+    series = History(prices, ("ticker",), ("traded_at", "trade_id"), version="trade_id", sized_by=ticks)
     return series.select(indicators.with_macd, "trade_id", "ticker", "macd_black", "macd_red")
 
 
@@ -129,7 +130,7 @@ def metrics_from_ticks(spark: SparkSession, data_dir: str, settings: Settings =
     ticks = read_table(spark, data_dir, "trade_ticks")
     bars = trades.build_bars(trades.distinct_trades(ticks), trades.bar_start(minutes))
     closes = bars.selectExpr("ticker", "bar_ts", "close_px AS close", "volume")
-    series = Series(closes, ("ticker",), ("bar_ts",), sized_by=ticks)
+    series = History(closes, ("ticker",), ("bar_ts",), sized_by=ticks)
     return rounded_metrics(series, settings.min_bars).select("ticker", "bar_ts", "bars", *METRICS)
 
 
@@ -137,3 +138,7 @@ def quick_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """A preview of each ticker's latest daily momentum values: no lookback to find, no volumes, no rounding."""
     readings = last_readings(daily_bars(spark, data_dir).closes(), (MACD, SHORT_RSI, STOCH_RSI))
     return readings.where(F.col("bars") >= settings.min_bars).drop("bars")
+
+
+def _daily_closes(spark: SparkSession, data_dir: str) -> Series:
+    return daily_bars(spark, data_dir).closes().series()

@@ -84,14 +84,14 @@ def index_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each ticker follows each world index shown next to the screen."""
     closes = index_closes(read_table(spark, data_dir, "index_quotes"))
     shown = closes.join(read_table(spark, data_dir, "world_indices"), "index_ticker", "left_semi")
-    return correlation.sensitivity_to_indices(daily_bars(spark, data_dir).closes(), shown)
+    return correlation.sensitivity_to_indices(daily_bars(spark, data_dir).closes().series(), shown)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of tickers that move together, so that a list of ten picks isn't ten times the same bet."""
     daily = daily_bars(spark, data_dir)
     lists = latest_lists(read_table(spark, data_dir, "symbol_lists"), settings)
-    links = correlation.comovement_links(daily.closes(), lists)
+    links = correlation.comovement_links(daily.closes().series(), lists)
     return correlation.group_tickers(daily.complete().select("ticker").distinct(), links)
 
 
@@ -107,6 +107,6 @@ def rebound_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     daily = daily_bars(spark, data_dir)
     cutoff = Span.looking_back(daily.latest_day(), HELD_OUT_MONTHS).start
-    examples = materialize(learning.rebound_examples(daily.closes(), cutoff), "rebound-examples")
+    examples = materialize(learning.rebound_examples(daily.closes().series(), cutoff), "rebound-examples")
     probability = learning.fit_rebound_probability(examples.where(F.col("fold") == learning.TRAIN))
     return examples.select("ticker", "bar_date", "fold", "label", probability.alias("probability"))

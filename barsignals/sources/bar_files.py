@@ -5,10 +5,11 @@ Depending on its version, the vendor's client adds a second header line that rep
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.functions import csv_text
+from barsignals.functions.sql import columns, computed_once
 from barsignals.sources.schemas import BAR_VALUES, DAILY, PRICES
 
 # The vendor's format: its column names in lower case, and the exact forms of its values.
@@ -29,38 +30,35 @@ def parse_lines(files: DataFrame) -> DataFrame:
     A file without data lines gives one row whose `line` is null; its `fault` is 'empty', 'bad_header' or, if
     there is a header and nothing else, null. `line_no` counts a file's non-empty lines from 1.
     """
-    split = files.select(*FILE, csv_text.lines(F.col("csv_text")).alias("lines"))
-    header = F.translate(F.get("lines", 0), string.ascii_uppercase, string.ascii_lowercase)
+    split = files.selectExpr(*FILE, computed_once(lines=csv_text.lines("csv_text")))
+    header = f"split(translate(get(lines, 0), '{string.ascii_uppercase}', '{string.ascii_lowercase}'), ',')"
     # The first column is the time whatever it is called, so it takes no part in the search for names.
-    named = split.withColumn("header", F.split(header, ",")).withColumn("names", F.expr("slice(header, 2, size(header))"))
-    places = {f"{name}_at": F.array_position("names", HEADERS[name]).cast("int") for name in BAR_VALUES}
-    described = named.withColumns(places).withColumns(
-        {
-            "fault": F.when(F.size("lines") == 0, "empty").when(F.least(*places) == 0, "bad_header"),
-            "header_levels": F.when(F.get("lines", 1).startswith(SECOND_HEADER), 2).otherwise(1),
-            "width": F.size("header"),
-        }
+    places = {
+        f"{name}_at": f"int(array_position(slice(header, 2, size(header)), '{HEADERS[name]}'))" for name in BAR_VALUES
+    }
+    described = split.selectExpr("*", f"{header} AS header").withColumns(columns(**places)).withColumns(
+        columns(
+            fault=f"CASE WHEN size(lines) = 0 THEN 'empty' WHEN least({', '.join(places)}) = 0 THEN 'bad_header' END",
+            header_levels=f"if(startswith(get(lines, 1), '{SECOND_HEADER}'), 2, 1)",
+            width="size(header)",
+        )
     )
 
-    data_lines = F.expr("if(fault IS NULL, slice(lines, header_levels + 1, size(lines)), NULL)")
-    lines = described.select(
-        *FILE, "fault", "header_levels", "width", *places, F.posexplode_outer(data_lines).alias("offset", "line")
-    ).withColumn("fields", F.split("line", ","))
-
-    time = F.get("fields", 0)
-    typed = lines.withColumns(
-        {
-            "line_no": F.col("offset") + F.col("header_levels") + 1,
-            "bar_ts": F.when(F.col("bar_size") == DAILY, _typed(time, DATE_FORM, "timestamp_ntz")).otherwise(
-                _typed(time, TIME_FORM, "timestamp_ntz")
-            ),
-            **{name: _typed(F.get("fields", f"{name}_at"), PRICE_FORM, "double") for name in PRICES},
-            "volume": _typed(F.get("fields", "volume_at"), VOLUME_FORM, "bigint"),
-        }
+    file = (*FILE, "fault", "header_levels")
+    data_lines = "if(fault IS NULL, slice(lines, header_levels + 1, size(lines)), NULL)"
+    lines = described.selectExpr(*file, "width", *places, f"posexplode_outer({data_lines}) AS (place, line)")
+    time = "get(fields, 0)"
+    values = computed_once(
+        bar_ts=f"""if(bar_size = '{DAILY}',
+            {_typed(time, DATE_FORM, "timestamp_ntz")}, {_typed(time, TIME_FORM, "timestamp_ntz")})""",
+        **{name: _typed(f"get(fields, {name}_at)", PRICE_FORM, "double") for name in PRICES},
+        volume=_typed("get(fields, volume_at)", VOLUME_FORM, "bigint"),
+        fits_header="size(fields) = width",
     )
-    filled = " AND ".join(f"{name} IS NOT NULL" for name in ("bar_ts", *BAR_VALUES))
-    good = F.expr(f"{filled} AND size(fields) = width").alias("good")
-    return typed.select(*FILE, "fault", "header_levels", "line_no", "line", "bar_ts", *BAR_VALUES, good)
+    typed = lines.selectExpr("*", "split(line, ',') AS fields").selectExpr("*", values)
+    good = " AND ".join(["fits_header", *(f"{name} IS NOT NULL" for name in ("bar_ts", *BAR_VALUES))])
+    line_no = "place + header_levels + 1 AS line_no"
+    return typed.selectExpr(*file, line_no, "line", "bar_ts", *BAR_VALUES, f"{good} AS good")
 
 
 def newest_bars(lines: DataFrame) -> DataFrame:
@@ -94,6 +92,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return bad_lines.unionByName(bad_files, allowMissingColumns=True)
 
 
-def _typed(text: Column, form: str, data_type: str) -> Column:
+def _typed(text: str, form: str, data_type: str) -> str:
     """`text` as a value of that type; null unless all of it has the form and the value exists."""
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
+    return rf"if({text} RLIKE r'\A{form}\z', try_cast({text} AS {data_type}), NULL)"

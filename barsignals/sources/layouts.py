@@ -6,25 +6,29 @@ from barsignals.sources.schemas import DAILY, INPUT_SCHEMAS, PRICE_FIELDS, SIGNA
 from barsignals.sources.tables import Layout
 
 
+def _year(time: str) -> str:
+    return f"year({time})"
+
+
 def _month(time: str) -> str:
-    return f"CAST(trunc(CAST({time} AS DATE), 'month') AS STRING)"
+    return f"{_year(time)} * 100 + month({time})"
 
 
-def _year(time: str) -> str:
-    return f"CAST(trunc(CAST({time} AS DATE), 'year') AS STRING)"
+def _day(time: str) -> str:
+    return f"({_month(time)}) * 100L + day({time})"
 
 
 _BAR = f"{PRICE_FIELDS}, volume bigint"
 _SIZED_KEY = ("ticker", "bar_size", "bar_ts")
 _SIZED_FIELDS = "ticker string, bar_size string, bar_ts timestamp_ntz"
-_SIZED_PERIOD = f"if(bar_size = '{DAILY}', 'daily-' || {_year('bar_ts')}, 'intraday-' || {_month('bar_ts')})"
+_SIZED_PERIOD = f"if(bar_size = '{DAILY}', {_year('bar_ts')}, {_month('bar_ts')})"
 # The table versions whose upserts added a row and last wrote it; null for a row that the table started with.
 _VERSIONS = "created_in bigint, changed_in bigint"
 _PICK = "price double, stoch_k double, nvi_black double, macd_black double"
 _TRADE = "struct<traded_at: timestamp_ntz, trade_id: bigint, price: double>"
-_MACD_STATE = "macd_state struct<bars: bigint, fast: double, slow: double, signal: double>"
-_NVI_STATE = "nvi_state struct<bars: bigint, close: double, volume: bigint, level: double, average: double>"
-_RSI_SUMS = "array<struct<bars: bigint, close: double, rises: double, falls: double>>"
+_MACD_STATE = "ema_fast double, ema_slow double, macd_signal double"
+_NVI_STATE = "nvi struct<level: double, average: double>, volume bigint"
+_RSI_SUMS = "array<struct<rises: double, falls: double>>"
 
 LIST_ENTRIES = Layout(
     "list_entries",
@@ -85,7 +89,7 @@ LIVE_BARS = Layout(
     f"ticker string, bar_ts timestamp_ntz, first_trade {_TRADE}, last_trade {_TRADE}, high_px double, "
     "low_px double, volume bigint, trades bigint",
     key=("ticker", "bar_ts"),
-    period="CAST(CAST(bar_ts AS DATE) AS STRING)",
+    period=_day("bar_ts"),
 )
 SESSION_BARS = replace(LIVE_BARS, name="session_bars")
 
@@ -98,8 +102,8 @@ INDICATOR_HISTORY = Layout(
 )
 INDICATOR_STATES = Layout(
     "indicator_states",
-    f"ticker string, bar_date date, bars bigint, price double, {_MACD_STATE}, rsi_2_state {_RSI_SUMS}, "
-    f"rsi_14_state {_RSI_SUMS}, {_NVI_STATE}, fetched_on date",
+    f"ticker string, bar_date date, bars bigint, price double, {_MACD_STATE}, rsi_2_sums {_RSI_SUMS}, "
+    f"rsi_14_sums {_RSI_SUMS}, {_NVI_STATE}, fetched_on date",
     key=("ticker",),
 )
 OPENING_MACD = Layout(

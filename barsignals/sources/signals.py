@@ -33,7 +33,7 @@ def signals_location(spark: SparkSession, data_dir: str, output_dir: str | None
 def signals_table(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
     """The signals table in `output_dir`, which starts as a copy of the input table. The input is never changed."""
     first_rows = read_table(spark, data_dir, "daily_signals").withColumns(nan_as_null(*SIGNAL_VALUES))
-    return SIGNALS.within(spark, output_dir).seed(first_rows)
+    return SIGNALS.within(spark, output_dir, origin=first_rows)
 
 
 def read_latest_signals(spark: SparkSession, location: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions import csv_text
+from barsignals.functions.sql import computed_once
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.inputs import read_table
 from barsignals.sources.locations import Location
@@ -41,34 +42,33 @@ def parse_downloads(downloads: DataFrame, settings: Settings = DEFAULTS) -> Data
     an open quote or more fields than the header), 'missing_symbol' (a data line without a symbol), 'ok'.
     One bad line fails the whole download. Nothing is trimmed and case matters. No shuffle is needed.
     """
-    # Each step goes through `inline`, which Catalyst doesn't look into. With plain projections it would copy
-    # the work of earlier steps into the per-line lambdas and into every filter on the outcome.
     kept = [name for name in downloads.columns if name not in ("http_status", "csv_text")]
-    text = csv_text.without_byte_order_mark(F.col("csv_text"))
-    split = downloads.select(*kept, "http_status", _columns(lines=csv_text.lines(text)))
-
-    header = F.transform(csv_text.quoted_fields(F.get("lines", 0)), csv_text.unquote)
-    described = split.select(
-        "*", _columns(width=F.size(header), symbol_at=F.array_position(header, SYMBOL_HEADER).cast("int"))
+    header = f"transform({csv_text.quoted_fields('get(lines, 0)')}, name -> {csv_text.unquote('name')})"
+    symbol = csv_text.unquote("get(fields, symbol_at - 1)")
+    outcome = f"""CASE
+        WHEN http_status IS NULL OR http_status >= {FIRST_HTTP_ERROR} THEN 'http_error'
+        WHEN size(lines) = 0 THEN 'empty'
+        WHEN symbol_at = 0 THEN 'no_symbol_column'
+        WHEN exists(lines, line -> {csv_text.has_open_quote("line")}) THEN 'malformed'
+        WHEN exists(records, fields -> size(fields) > width) THEN 'malformed'
+        WHEN exists(symbols, symbol -> symbol IS NULL OR symbol = '') THEN 'missing_symbol'
+        ELSE '{USABLE}' END"""
+    steps = (
+        computed_once(lines=csv_text.lines(csv_text.without_byte_order_mark("csv_text"))),
+        computed_once(
+            width=f"size({header})",
+            symbol_at=f"int(array_position({header}, '{SYMBOL_HEADER}'))",
+            records=f"transform(slice(lines, 2, size(lines)), line -> {csv_text.quoted_fields('line')})",
+        ),
+        computed_once(symbols=f"transform(records, fields -> {symbol})"),
+        computed_once(outcome=outcome),
     )
-
-    data_lines = F.slice("lines", 2, F.size("lines"))
-    records = described.select("*", _columns(records=F.transform(data_lines, csv_text.quoted_fields)))
-
-    symbols = F.transform("records", lambda fields: csv_text.unquote(F.get(fields, F.col("symbol_at") - 1)))
-    too_wide = F.exists("records", lambda fields: F.size(fields) > F.col("width"))
-    outcome = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") >= FIRST_HTTP_ERROR), "http_error")
-        .when(F.size("lines") == 0, "empty")
-        .when(F.col("symbol_at") == 0, "no_symbol_column")
-        .when(F.exists("lines", csv_text.has_open_quote) | too_wide, "malformed")
-        .when(F.exists("symbols", lambda symbol: symbol.isNull() | (symbol == "")), "missing_symbol")
-        .otherwise(USABLE)
+    parsed = downloads.withColumn("suffix", F.lit(settings.exchange_suffix))
+    for step in steps:
+        parsed = parsed.selectExpr("*", step)
+    return parsed.selectExpr(
+        *kept, "outcome", f"if(outcome = '{USABLE}', transform(symbols, symbol -> symbol || suffix), NULL) AS tickers"
     )
-    checked = records.select("*", _columns(symbols=symbols)).select(*kept, "symbols", _columns(outcome=outcome))
-
-    tickers = F.transform("symbols", lambda symbol: F.concat(symbol, F.lit(settings.exchange_suffix)))
-    return checked.select(*kept, "outcome", F.when(is_usable(), tickers).alias("tickers"))
 
 
 def is_usable() -> Column:
@@ -80,7 +80,3 @@ def list_entries(parsed: DataFrame) -> DataFrame:
     """One row per data line of the usable downloads, numbered from 1."""
     entries = parsed.select("download_id", "list_id", "fetched_at", F.posexplode("tickers").alias("entry_no", "ticker"))
     return entries.withColumn("entry_no", F.col("entry_no") + 1)
-
-
-def _columns(**values: Column) -> Column:
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

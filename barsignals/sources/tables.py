@@ -4,7 +4,7 @@ Overwriting a Parquet folder or partition deletes the old rows before the new on
 stops half way loses data. Here every write goes to a new folder, and then one small commit file lists the folders
 that make up the table:
 
-    <table>/data/<write>/period=2025-09/part-....parquet
+    <table>/data/<write>/period=202509/part-....parquet
     <table>/_commits/0000000007.json
 
 Readers follow the newest commit. A write that stops early leaves files that no commit names. Nothing is ever
@@ -48,8 +48,8 @@ class Layout:
     period: str | None = None
     sort_by: tuple[str, ...] = ()
 
-    def within(self, spark: SparkSession, output_dir: str) -> Table:
-        return Table(spark, f"{output_dir}/{self.name}", self)
+    def within(self, spark: SparkSession, output_dir: str, origin: DataFrame | None = None) -> Table:
+        return Table(spark, f"{output_dir}/{self.name}", self, origin)
 
 
 @dataclass(frozen=True)
@@ -77,13 +77,17 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Table:
-    """A table as of the commit that was newest when it was opened, or that it last wrote itself."""
+    """A table as of the commit that was newest when it was opened, or that it last wrote itself.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    Before its first commit, it holds the rows of `origin`. They are copied along with the first change.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, origin: DataFrame | None = None):
         self.spark = spark
         self.path = str(path)
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
+        self._origin = origin
         self._commits = Location(spark, f"{path}/_commits")
         names = [name for name in self._commits.names() if name.endswith(".json")]
         self.commit = Commit(**json.loads((self._commits / names[-1]).read_text())) if names else Commit()
@@ -98,13 +102,16 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> dict[str, int]:
         """The periods that `rows` fall in, with the number of rows in each."""
-        return dict(rows.groupBy(self._period()).count().collect())
+        return {str(period): count for period, count in rows.groupBy(self._period()).count().collect()}
 
     def has_taken(self, step: Step | None) -> bool:
         return step is not None and self.commit.steps.get(step.writer, -1) >= step.number
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The rows of some periods, or of all. Later writes don't change the returned frame."""
+        if self._awaits_origin():
+            origin = self._origin.to(self.schema)
+            return origin if periods is None else origin.where(self._falls_in(periods))
         chosen = self.periods if periods is None else periods
         paths = [f"{self.path}/{folder}" for period in chosen for folder in self.commit.folders.get(period, [])]
         if not paths:
@@ -124,9 +131,8 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> Table:
         """Add `rows` without reading or rewriting the stored ones."""
         if not self.has_taken(step):
-            stored = self.commit.folders
-            grown = {period: stored.get(period, []) + added for period, added in self._write(rows).items()}
-            self._publish(stored | grown, step)
+            stored, added = self.commit.folders, self._write(self._with_origin(rows, except_in=[]))
+            self._publish(stored | {period: stored.get(period, []) + added[period] for period in added}, step)
         return self
 
     def merge(
@@ -142,7 +148,8 @@ class Table:
             if not touched or self.has_taken(step):
                 return 0
             untouched = {name: folders for name, folders in self.commit.folders.items() if name not in touched}
-            self._publish(untouched | self._write(combine(self.read(touched), rows)), step)
+            merged = self._with_origin(combine(self.read(touched), rows), except_in=touched)
+            self._publish(untouched | self._write(merged), step)
         return sum(touched.values())
 
     def compact(self) -> Table:
@@ -158,6 +165,17 @@ class Table:
     def _period(self) -> Column:
         return F.lit(WHOLE_TABLE) if self.layout.period is None else F.expr(self.layout.period)
 
+    def _falls_in(self, periods: Iterable[str]) -> Column:
+        return self._period().cast("string").isin(list(periods))
+
+    def _awaits_origin(self) -> bool:
+        return self._origin is not None and not self.exists
+
+    def _with_origin(self, rows: DataFrame, except_in: Iterable[str]) -> DataFrame:
+        if not self._awaits_origin():
+            return rows
+        return rows.to(self.schema).union(self.read().where(~self._falls_in(except_in)))
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"data/{self.commit.version + 1:010d}-{uuid.uuid4().hex}"
         target = Location(self.spark, f"{self.path}/{folder}")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from barsignals.functions import rules
 from barsignals.functions.numbers import in_cents
 from barsignals.functions.recurrences import MACD
+from barsignals.functions.sql import columns
 from barsignals.operators import board, trades
 from barsignals.operators.bars import Deliveries
+from barsignals.operators.history import History
 from barsignals.operators.last_bar import advance_states, last_states, with_readings
 from barsignals.operators.series import MAXIMUM, PACKED, Series
 from barsignals.operators.upsert import replace_rows
@@ -34,7 +36,7 @@ def stream_macd(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         table.replace(_take_deliveries(table.read(), Deliveries.intraday(batch)), step)
 
     run_stream(pace.read(spark, data_dir, "intraday_bars"), apply_batch, output, "macd", pace)
-    return table.read().drop("row_id", MACD.state)
+    return table.read().drop("row_id", *MACD.start)
 
 
 def stream_live_verdicts(
@@ -74,21 +76,19 @@ def _take_deliveries(saved: DataFrame, deliveries: Deliveries) -> DataFrame:
     # Rows come in the order of their ids, so one at or below the highest id taken so far is a copy.
     is_new = F.coalesce(F.col("row_id") > saved.select(F.max("row_id")).scalar(), F.lit(True))
     delivered = deliveries.complete().where(is_new).selectExpr("ticker", "row_id", "bar_ts", "close_px AS close")
-    timeline = delivered.distinct().union(saved.select("ticker", "row_id", "bar_ts", "price"))
-    accepted = Series(timeline, ("ticker",), ("row_id",), sized_by=deliveries.rows).apply(_accepted_bars)
+    timeline = delivered.union(saved.select("ticker", "row_id", "bar_ts", "price"))
+    accepted = History(timeline, ("ticker",), ("row_id",), "row_id", sized_by=deliveries.rows).apply(_accepted_bars)
 
-    earlier = saved.selectExpr("ticker", "bars - 1 AS settled_bars", "late_rows AS late_before", MACD.state)
+    earlier = saved.selectExpr("ticker", "bars - 1 AS bars", "late_rows AS late_before", *MACD.start)
     counted = accepted.join(earlier, "ticker", "left").withColumns(
-        {
-            "bars": F.expr("bars + coalesce(settled_bars, 0)"),
-            "late_rows": F.expr("late_rows + coalesce(late_before, 0)"),
-            "bar_ts": F.element_at(PACKED, -1)["bar_ts"],
-            "price": F.element_at(PACKED, -1)["close"],
-        }
+        columns(all_bars="accepted + coalesce(bars, 0)", late_rows="late_rows + coalesce(late_before, 0)")
+    )
+    settled = advance_states(counted, [MACD], "bar_ts", f"slice({PACKED}, 1, size({PACKED}) - 1)")
+    settled = settled.withColumn("settled", F.struct(*MACD.start))
+    current = with_readings(advance_states(settled, [MACD], "bar_ts", f"slice({PACKED}, -1, 1)"), [MACD])
+    return current.selectExpr(
+        "ticker", "bar_ts", "all_bars AS bars", "late_rows", "price", *MACD.readings, "row_id", "settled.*"
     )
-    settled = advance_states(counted, [MACD], f"slice({PACKED}, 1, size({PACKED}) - 1)")
-    current = advance_states(settled.withColumn("settled", F.col(MACD.state)), [MACD], f"slice({PACKED}, -1, 1)")
-    return with_readings(current, [MACD]).withColumn(MACD.state, F.col("settled"))
 
 
 def _accepted_bars(timeline: Series) -> DataFrame:
@@ -99,7 +99,7 @@ def _accepted_bars(timeline: Series) -> DataFrame:
         F.expr("max_by(close, if(is_late, NULL, row_id)) AS close"),
         F.expr("count_if(is_late) AS late_rows"),
     )
-    totals = map(F.expr, ("count(*) AS bars", "sum(late_rows) AS late_rows", "max(row_id) AS row_id"))
+    totals = map(F.expr, ("count(*) AS accepted", "sum(late_rows) AS late_rows", "max(row_id) AS row_id"))
     return timeline.with_rows(bars).packed(["bar_ts", "close"], *totals, needed=MACD.memory + 1)
 
 
@@ -113,8 +113,5 @@ def _live_verdicts(signals: DataFrame, opening: DataFrame, partial_bars: DataFra
     after_stored = f"filter(coalesce({PACKED}, array()), b -> bar_ts IS NULL OR b.bar_ts > bar_ts)"
     extended = joined.withColumn(PACKED, F.expr(after_stored))
     long_enough = extended.where(f"coalesce(bars, 0) + size({PACKED}) >= {settings.min_bars}")
-
-    newest = F.try_element_at(PACKED, F.lit(-1))
-    last_bar = {"bar_ts": F.coalesce(newest["bar_ts"], "bar_ts"), "price": F.coalesce(newest["close"], "price")}
-    readings = with_readings(advance_states(long_enough, [MACD]), [MACD])
-    return readings.withColumns({**last_bar, **in_cents(*MACD.readings)}).withColumn("verdict", rules.verdict(settings))
+    readings = with_readings(advance_states(long_enough, [MACD], "bar_ts"), [MACD])
+    return readings.withColumns(in_cents(*MACD.readings)).withColumn("verdict", rules.verdict(settings))

@@ -12,8 +12,17 @@ from barsignals.sources.locations import Location
 from barsignals.sources.scratch import temporary_results
 from barsignals.sources.tables import Step
 
-STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# These apply where the session doesn't set them.
+STREAM_OPTIONS = {
+    # The state of a backlog needn't fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result here waits for a watermark, so old state can go with the next rows instead of in a batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -61,8 +70,7 @@ def run_stream(
 
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
     sink = rows.writeStream.foreachBatch(apply_adaptively).outputMode(output_mode).trigger(**trigger)
-    # Unless the session says otherwise, state goes to RocksDB, as that of a backlog needn't fit in memory.
-    with session_options(spark, {STATE_STORE_OPTION: spark.conf.get(STATE_STORE_OPTION, None) or ROCKSDB}):
+    with session_options(spark, {name: spark.conf.get(name, value) for name, value in STREAM_OPTIONS.items()}):
         query = sink.option("checkpointLocation", checkpoint.path).start()
     try:
         query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions import rules
 from barsignals.operators import board
-from barsignals.operators.series import Series
+from barsignals.operators.history import History
 from barsignals.operators.signal_history import verdicts
 from barsignals.operators.upsert import has_key, last_sent, replace_rows, upsert
 from barsignals.settings import DEFAULTS, Settings
@@ -90,7 +90,7 @@ def _changed_verdicts(sent: DataFrame, known: DataFrame, settings: Settings) ->
     """A key's known verdict goes in front of its sent rows, as a row whose `row_id` is null."""
     arrivals = sent.select("row_id", *SIGNAL_KEY, rules.verdict(settings).alias("verdict"))
     earlier = known.join(sent.select(*SIGNAL_KEY).distinct(), list(SIGNAL_KEY), "left_semi")
-    timeline = Series(arrivals.unionByName(earlier, allowMissingColumns=True), SIGNAL_KEY, ("row_id",), sized_by=sent)
+    timeline = History(arrivals.unionByName(earlier, allowMissingColumns=True), SIGNAL_KEY, ("row_id",), sized_by=sent)
     previous = F.coalesce("before", F.lit(rules.NO_VERDICT)).alias("previous_verdict")
     steps = timeline.select(lambda series: series.shifted(-1, before="verdict"), "row_id", *SIGNAL_KEY, previous, "verdict")
     return steps.where("row_id IS NOT NULL AND previous_verdict != verdict")

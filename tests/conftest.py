@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from barsignals.operators.series import PIECE_ROWS_OPTION
+from barsignals.operators.skew import PIECE_ROWS_OPTION
 from barsignals.session import build_session, session_options
 from tests.odd_market import odd_market_tables
 from tests.support import write_tables
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.memory": "4g",
+        # On tiny tables, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
