@@ -1,14 +1,7 @@
-"""All jobs by name, and their plain-SQL definitions.
-
-A definition states in DuckDB's dialect what a job returns, as directly as SQL allows: row-by-row recursion, all
-pairs, no thought for scale. It serves as documentation and as an independent check in the tests. The files lie
-in the `sql` folder beside the jobs; a first line `-- uses: a, b as c` names the files that one builds on.
-"""
+"""All jobs by name."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
@@ -19,44 +12,27 @@ from barsignals.streaming import screen as live_screen
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (screen, board, symbols, bars, indicators, upserts, research, live_bars, live_screen, signals, momentum, pulse)
-SQL_FOLDERS = (files("barsignals.plans") / "sql", files("barsignals.streaming") / "sql")
+BATCH_MODULES = (screen, board, symbols, bars, indicators, upserts, research)
+STREAMING_MODULES = (live_bars, live_screen, signals, momentum, pulse)
 
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules that starts from a session and the folder of input tables."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in (*BATCH_MODULES, *STREAMING_MODULES)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and parameters(member)[:2] == ["spark", "data_dir"]
     }
 
 
-def sql_definition(name: str) -> str | None:
-    """One self-contained query over the input tables that gives a job's result; None if it has no fixed result."""
-    if _sql_text(name) is None:
-        return None
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = _sql_text(part)
-        uses = re.match(r"-- uses: (.*)", text)
-        for used in uses.group(1).split(", ") if uses else []:
-            source, _, alias = used.partition(" as ")
-            include(source)
-            if alias:
-                parts[alias] = f"SELECT * FROM {source}\n"
-        parts.setdefault(part, text)
-
-    include(name)
-    steps = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def parameters(job: Job) -> list[str]:
+    return list(inspect.signature(job).parameters)
 
 
-def _sql_text(name: str) -> str | None:
-    found = [folder / f"{name}.sql" for folder in SQL_FOLDERS if (folder / f"{name}.sql").is_file()]
-    return found[0].read_text(encoding="utf-8") if found else None
+def purpose(job: Job) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(job).partition("\n")[0]

@@ -5,6 +5,7 @@ out NaN on its greater side.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,31 +21,52 @@ STABLE, WEAK = "STABLE", "WEAK"
 
 
 @dataclass(frozen=True)
-class Rule:
+class Condition:
+    """That one value, a column or a number, is above another."""
+
+    greater: str | int
+    lesser: str | int
+
+    @property
+    def holds(self) -> Column:
+        return F.expr(f"{self.greater} > {self.lesser} AND NOT isnan({self.greater})")
+
+    @property
+    def shortfall(self) -> Column:
+        """How far the value that should be greater is below the other."""
+        return F.expr(f"{self.lesser} - {self.greater}")
+
+
+class Rule(NamedTuple):
     """The three conditions of one side."""
 
-    stoch: Column
-    macd: Column
-    nvi: Column
+    stoch: Condition
+    macd: Condition
+    nvi: Condition
+
+    @property
+    def leans(self) -> Column:
+        """Whether a row would pass at a suitable stochastic."""
+        return self.macd.holds & self.nvi.holds
 
     @property
     def passes(self) -> Column:
-        return self.stoch & self.macd & self.nvi
+        return self.stoch.holds & self.leans
 
 
 def rule(side: str, settings: Settings = DEFAULTS) -> Rule:
     """Buy what is oversold while momentum and quiet-day money point up; sell in the opposite case."""
     if side == BUY:
         return Rule(
-            stoch=F.expr(f"stoch_k < {settings.buy_below}"),
-            macd=_above("macd_black", "macd_red"),
-            nvi=_above("nvi_black", "nvi_red"),
+            stoch=Condition(settings.buy_below, "stoch_k"),
+            macd=Condition("macd_black", "macd_red"),
+            nvi=Condition("nvi_black", "nvi_red"),
         )
     if side == SELL:
         return Rule(
-            stoch=_above("stoch_k", settings.sell_above),
-            macd=_above("macd_red", "macd_black"),
-            nvi=_above("nvi_red", "nvi_black"),
+            stoch=Condition("stoch_k", settings.sell_above),
+            macd=Condition("macd_red", "macd_black"),
+            nvi=Condition("nvi_red", "nvi_black"),
         )
     raise ValueError(f"side must be one of {SIDES}, not {side!r}")
 
@@ -56,8 +78,7 @@ def passing_side(settings: Settings = DEFAULTS) -> Column:
 
 def leaning_side() -> Column:
     """The side whose MACD and volume conditions a row passes, whatever its stochastic, or null."""
-    buy, sell = rule(BUY), rule(SELL)
-    return F.when(buy.macd & buy.nvi, BUY).when(sell.macd & sell.nvi, SELL)
+    return F.when(rule(BUY).leans, BUY).when(rule(SELL).leans, SELL)
 
 
 def verdict(settings: Settings = DEFAULTS) -> Column:
@@ -68,7 +89,7 @@ def verdict(settings: Settings = DEFAULTS) -> Column:
 
 def health() -> Column:
     """STABLE while the volume index is above its average, else WEAK."""
-    return F.when(_above("nvi_black", "nvi_red"), STABLE).otherwise(WEAK)
+    return F.when(Condition("nvi_black", "nvi_red").holds, STABLE).otherwise(WEAK)
 
 
 def by_side(buy: object, sell: object) -> Column:
@@ -79,7 +100,3 @@ def by_side(buy: object, sell: object) -> Column:
 def each_side() -> Column:
     """Repeats a row once per side, in a column `side`."""
     return F.explode(F.lit(list(SIDES))).alias("side")
-
-
-def _above(value: str, other: object) -> Column:
-    return F.expr(f"{value} > {other} AND NOT isnan({value})")

@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions.numbers import percent_change
+from barsignals.functions.sql import double
 from barsignals.operators.calendar import Span
 from barsignals.operators.history import History
+from barsignals.operators.series import Series
 from barsignals.sources.schemas import BAR_VALUES, DAILY, INTRADAY
 
+# From this step in the adjustment factor on, a split is likelier than a dividend.
+SPLIT_RATIO = double(1.2)
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -44,6 +49,9 @@ class Deliveries:
     def within(self, span: Span) -> Deliveries:
         return self.where(span.covers(self.time))
 
+    def of(self, tickers: DataFrame) -> Deliveries:
+        return replace(self, rows=self.rows.join(tickers, "ticker", "left_semi"))
+
     def is_complete(self) -> Column:
         """Whether a row has no null, NaN or infinite value."""
         checks = [f"{name} IS NOT NULL" for name in self.rows.columns]
@@ -87,6 +95,23 @@ def adjusted_bars(daily: Deliveries) -> DataFrame:
     return bars.selectExpr("ticker", "bar_date", *scaled, "adj_close AS close_px", "volume", "factor")
 
 
+def implied_actions(daily: Deliveries) -> DataFrame:
+    """The days on which a ticker's adjustment factor steps by more than rounding to cents can explain.
+
+    `ratio` is the step. A small rise is a 'dividend', with its amount per share, and a large one a 'split'. A
+    large fall is a 'reverse_split'. A small one is 'unexplained', as when only part of a history was sent anew.
+    """
+    priced = daily.current("close_px", "adj_close").where("close_px > 0 AND adj_close > 0")
+    bars = Series(priced, ("ticker",), ("bar_date",)).shifted(-1, close_before="close_px", adjusted_before="adj_close")
+    steps = bars.with_columns(ratio="try_divide(adj_close / close_px, adjusted_before / close_before)").with_columns(
+        action=f"""CASE WHEN ratio >= {SPLIT_RATIO} THEN 'split' WHEN ratio > 1 THEN 'dividend'
+            WHEN ratio <= 1 / {SPLIT_RATIO} THEN 'reverse_split' ELSE 'unexplained' END"""
+    )
+    dividend = "if(action = 'dividend', close_before * (1 - 1 / ratio), NULL) AS dividend"
+    beyond_rounding = steps.rows.where("abs(ln(ratio)) > 0.01D / adj_close + 0.01D / adjusted_before")
+    return beyond_rounding.selectExpr("ticker", "bar_date AS ex_date", "action", "ratio", dividend)
+
+
 def roll_up_days(bars: DataFrame) -> DataFrame:
     """Intraday bars as one bar per ticker and day, with the number of `bars` it was made of."""
     return bars.groupBy("ticker", F.col("bar_ts").cast("date").alias("bar_date")).agg(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions import labels, rules
@@ -68,12 +68,38 @@ def rank_picks(candidates: DataFrame, *groups: str, settings: Settings = DEFAULT
 
     Spark keeps only a list's worth of rows per group in each task before it shuffles, so groups may be any size.
     """
-    best_first = Window.partitionBy(*groups, "side").orderBy(rules.by_side(F.col("stoch_k"), -F.col("stoch_k")), "ticker")
-    ranked = candidates.withColumn("pick_rank", F.row_number().over(best_first))
+    ranked = candidates.withColumn("pick_rank", _rank_within(*groups))
     picks = ranked.where(F.col("pick_rank") <= settings.picks_per_side)
     return picks.select(*groups, "side", "pick_rank", "ticker", *PICK_VALUES).withColumns(nan_as_null(*PICK_VALUES))
 
 
+def best_of_each_group(candidates: DataFrame, followers: DataFrame) -> DataFrame:
+    """A day's `passing` rows, but on each side only the best of the tickers that share a `group_ticker`.
+
+    `followers` gives the group of every ticker that isn't its group's first or only one.
+    """
+    grouped = candidates.join(followers, "ticker", "left")
+    ranked = grouped.withColumn("group_rank", _rank_within(F.coalesce("group_ticker", "ticker")))
+    return ranked.where("group_rank = 1").select(candidates.columns)
+
+
+def nearly_passing(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows that meet all but one condition of a `side`, with the `missing` one and its `shortfall`, if known."""
+
+    def unmet(side: str) -> Column:
+        conditions = [
+            F.when(condition.holds, None).otherwise(
+                F.struct(F.lit(name).alias("missing"), condition.shortfall.alias("shortfall"))
+            )
+            for name, condition in rules.rule(side, settings)._asdict().items()
+        ]
+        return F.struct(F.lit(side).alias("side"), F.array_compact(F.array(*conditions)).alias("unmet"))
+
+    sides = signal_values(signals).select(*SIGNAL_KEY, "price", F.inline(F.array(*map(unmet, rules.SIDES))))
+    misses = sides.where("size(unmet) = 1").select(*SIGNAL_KEY, "price", "side", F.inline("unmet"))
+    return misses.withColumns(finite_or_null("shortfall"))
+
+
 def daily_health(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per trade date, the proxy ticker's volume index and `health`. Without its row, the market counts as bullish."""
     is_proxy = F.col("ticker") == settings.health_proxy
@@ -121,3 +147,9 @@ def index_changes(closes: DataFrame, indices: DataFrame) -> DataFrame:
         labels.level_label(F.col("price")).alias("price_label"),
         labels.change_label(F.col("change_pct")).alias("change_label"),
     )
+
+
+def _rank_within(*groups: Column | str) -> Column:
+    """A passing row's place in its side's list."""
+    best_first = rules.by_side(F.col("stoch_k"), -F.col("stoch_k"))
+    return F.row_number().over(Window.partitionBy(*groups, "side").orderBy(best_first, "ticker"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.functions import formulas
-from barsignals.operators.components import connected_components
 from barsignals.operators.series import PACKED, Series
 from barsignals.operators.skew import salted_lookup
 from barsignals.sources.scratch import materialize
@@ -91,9 +90,11 @@ def comovement_links(
     return tiles.applyInArrow(lambda tile: link(tile), "ticker string, linked_ticker string")
 
 
-def group_tickers(tickers: DataFrame, links: DataFrame) -> DataFrame:
-    """Each of the distinct tickers with its group's first ticker and size. An unlinked ticker is a group of one."""
-    followers = connected_components(links).toDF("ticker", "group_ticker")
+def group_tickers(tickers: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each of the distinct tickers with its group's first ticker and size.
+
+    `followers` gives the `group_ticker` of every ticker that isn't its group's first or only one.
+    """
     sizes = followers.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("ticker", F.col("group_ticker"))
     grouped = salted_lookup(followers, sizes, "group_ticker", salt_from="ticker").unionByName(leaders)

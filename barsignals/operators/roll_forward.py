@@ -26,6 +26,6 @@ def roll_forward(states: DataFrame, new: Deliveries, history: Deliveries) -> Dat
     advanced = advance_states(arrivals.where("NOT revised"), ALL_INDICATORS, "bar_date", later_bars)
 
     revised = materialize(arrivals.where("revised").select("ticker"), "revised-tickers")
-    recomputed = last_states(history.closes()).join(revised, "ticker", "left_semi")
+    recomputed = last_states(history.of(revised).closes())
     untouched = states.join(arrivals, "ticker", "left_anti")
     return untouched.unionByName(advanced.select(states.columns)).unionByName(recomputed)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -60,6 +60,10 @@ class Screen:
             settings,
         )
 
+    def narrowed_to(self, tickers: DataFrame) -> Screen:
+        """The same run for a small part of the market. Other tickers' bars are dropped as they are read."""
+        return replace(self, daily=self.daily.of(tickers), intraday=self.intraday.of(tickers))
+
     def full_record(self, tickers: DataFrame) -> DataFrame:
         """All values of both sizes side by side, for those of the tickers that have enough bars of both."""
         daily, intraday = (
@@ -102,27 +106,6 @@ class Screen:
         tickers: DataFrame | None,
         min_bars: int | None = None,
     ) -> DataFrame:
-        """Spark moves the semi-join down to the scan if the tickers are few enough to broadcast.
-
-        Otherwise it runs on one row per ticker, on the partitioning that the indicators left behind.
-        """
+        """The semi-join runs on one row per ticker, on the partitioning that the indicators leave behind."""
         metrics = rounded_metrics(deliveries.closes(), min_bars or self.settings.min_bars, indicators)
         return metrics if tickers is None else metrics.join(tickers, "ticker", "left_semi")
-
-
-def history_coverage(daily: Deliveries, intraday: Deliveries, settings: Settings = DEFAULTS) -> DataFrame:
-    """For every ticker with any delivery: its bars within the lookbacks, the latest ones, and if they suffice."""
-    run_date = daily.latest_day()
-
-    def coverage(bars: Deliveries, months: int, latest: str) -> DataFrame:
-        kept = F.when(bars.is_complete() & Span.looking_back(run_date, months).covers(bars.time), F.col(bars.time))
-        return bars.rows.groupBy("ticker").agg(
-            F.count_distinct(kept).alias(f"bars_{bars.size}"), F.max(kept).alias(latest)
-        )
-
-    both = coverage(daily, settings.daily_months, "last_date").join(
-        coverage(intraday, settings.intraday_months, "last_ts"), "ticker", "full"
-    )
-    eligible = F.least("bars_1d", "bars_15m") >= settings.min_bars
-    counted = both.fillna(0, ["bars_1d", "bars_15m"])
-    return counted.select("ticker", "bars_1d", "bars_15m", "last_date", "last_ts", eligible.alias("eligible"))

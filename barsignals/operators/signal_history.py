@@ -26,8 +26,8 @@ def count_passes(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     tallies = []
     for side in rules.SIDES:
         rule = rules.rule(side, settings)
-        conditions = {"stoch_passes": rule.stoch, "macd_passes": rule.macd, "nvi_passes": rule.nvi, "signals": rule.passes}
-        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+        counts = [F.count_if(condition.holds).alias(f"{name}_passes") for name, condition in rule._asdict().items()]
+        counts.append(F.count_if(rule.passes).alias("signals"))
         tallies.append(F.struct(F.lit(side).alias("side"), F.count("*").alias("tickers"), *counts))
     days = signals.groupBy("trade_date").agg(F.array(*tallies).alias("sides"))
     state = F.when(F.col("signals") == 0, rules.NO_TRADE).otherwise("TRADE")

@@ -4,11 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals.operators import quality, trades
-from barsignals.operators.bars import adjusted_bars, latest_change
-from barsignals.operators.screen import Screen, history_coverage
+from barsignals.operators import coverage, quality, trades
+from barsignals.operators.bars import adjusted_bars, implied_actions, latest_change
+from barsignals.operators.screen import Screen
 from barsignals.operators.upsert import upsert
-from barsignals.plans.loading import both_bar_sizes, daily_bars, intraday_bars
+from barsignals.plans.loading import both_bar_sizes, daily_bars, intraday_bars, listed_tickers
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import bar_files, layouts
 from barsignals.sources.inputs import read_table
@@ -63,7 +63,13 @@ def bars_lookback(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def history_guard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which tickers, listed or not, have enough recent history to be screened, and how fresh it is."""
-    return history_coverage(*both_bar_sizes(spark, data_dir), settings)
+    return coverage.history_coverage(*both_bar_sizes(spark, data_dir), settings)
+
+
+def download_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What to ask the rate-limited vendor for before the next run, in place of every listed ticker's history."""
+    tickers = listed_tickers(spark, data_dir, settings)
+    return coverage.needed_downloads(tickers, *both_bar_sizes(spark, data_dir), settings)
 
 
 def tick_bars_15m(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,6 +104,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_revisions(daily_bars(spark, data_dir))
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dividends and splits that the adjusted closes imply, to check them against the exchange's notices."""
+    return implied_actions(daily_bars(spark, data_dir))
+
+
 def latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's last close and its percent change from the close before."""
     return latest_change(daily_bars(spark, data_dir).current_closes(), "ticker")

@@ -73,10 +73,18 @@ def top_picks_by_list(
 ) -> DataFrame:
     """The latest day's buy and sell lists within each symbol list."""
     candidates = board.passing(board.latest_day(read_signals(spark, data_dir, output_dir)), settings)
-    members = universe.list_members(universe.latest_lists(read_table(spark, data_dir, "symbol_lists"), settings), settings)
+    lists = universe.latest_lists(read_table(spark, data_dir, "symbol_lists"), settings)
+    members = universe.list_members(lists, settings)
     return board.rank_picks(members.join(candidates, "ticker"), "list_id", settings=settings)
 
 
+def near_misses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A watch list: the latest day's tickers that fail only one condition of a side, and by how much."""
+    return board.nearly_passing(board.latest_day(read_signals(spark, data_dir, output_dir)), settings)
+
+
 def market_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

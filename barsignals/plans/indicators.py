@@ -19,7 +19,7 @@ from barsignals.plans.loading import both_bar_sizes, daily_bars, intraday_bars
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import layouts
 from barsignals.sources.inputs import read_table
-from barsignals.sources.scratch import output_folder
+from barsignals.sources.scratch import materialize, output_folder
 
 EMA_LENGTHS = (formulas.MACD_SIGNAL, formulas.MACD_FAST, formulas.MACD_SLOW, formulas.NVI_AVERAGE)
 DAILY_KEY = ("ticker", "bar_date")
@@ -125,12 +125,14 @@ def metrics_15m(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return rounded_metrics(recent.closes(), settings.min_bars).select("ticker", "bar_ts", *METRICS)
 
 
-def metrics_from_ticks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, minutes: int = 1) -> DataFrame:
+def metrics_from_ticks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, minutes: int = 1
+) -> DataFrame:
     """The nine rounded screen values at a bar size that isn't delivered, on bars built from the trade feed."""
     ticks = read_table(spark, data_dir, "trade_ticks")
     bars = trades.build_bars(trades.distinct_trades(ticks), trades.bar_start(minutes))
-    closes = bars.selectExpr("ticker", "bar_ts", "close_px AS close", "volume")
-    series = History(closes, ("ticker",), ("bar_ts",), sized_by=ticks)
+    closes = materialize(bars.selectExpr("ticker", "bar_ts", "close_px AS close", "volume"), "trade-bars")
+    series = History(closes, ("ticker",), ("bar_ts",))
     return rounded_metrics(series, settings.min_bars).select("ticker", "bar_ts", "bars", *METRICS)
 
 

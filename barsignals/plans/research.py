@@ -8,9 +8,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.operators import correlation, learning, track_record, turning_points
-from barsignals.operators.board import index_closes
+from barsignals.operators import board, correlation, learning, track_record, turning_points
 from barsignals.operators.calendar import Span
+from barsignals.operators.components import connected_components
 from barsignals.operators.indicators import MacdLengths
 from barsignals.operators.universe import latest_lists
 from barsignals.plans.loading import daily_bars, intraday_bars
@@ -82,17 +82,24 @@ def walk_forward_thresholds(
 
 def index_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each ticker follows each world index shown next to the screen."""
-    closes = index_closes(read_table(spark, data_dir, "index_quotes"))
+    closes = board.index_closes(read_table(spark, data_dir, "index_quotes"))
     shown = closes.join(read_table(spark, data_dir, "world_indices"), "index_ticker", "left_semi")
     return correlation.sensitivity_to_indices(daily_bars(spark, data_dir).closes().series(), shown)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of tickers that move together, so that a list of ten picks isn't ten times the same bet."""
-    daily = daily_bars(spark, data_dir)
-    lists = latest_lists(read_table(spark, data_dir, "symbol_lists"), settings)
-    links = correlation.comovement_links(daily.closes().series(), lists)
-    return correlation.group_tickers(daily.complete().select("ticker").distinct(), links)
+    tickers = daily_bars(spark, data_dir).complete().select("ticker").distinct()
+    return correlation.group_tickers(tickers, _followers(spark, data_dir, settings))
+
+
+def diversified_picks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The latest day's buy and sell lists with at most one ticker from each group that moves together."""
+    candidates = board.passing(board.latest_day(read_signals(spark, data_dir, output_dir)), settings)
+    distinct_bets = board.best_of_each_group(candidates, _followers(spark, data_dir, settings))
+    return board.rank_picks(distinct_bets, "trade_date", settings=settings)
 
 
 def signal_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,3 +117,10 @@ def rebound_model(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(learning.rebound_examples(daily.closes().series(), cutoff), "rebound-examples")
     probability = learning.fit_rebound_probability(examples.where(F.col("fold") == learning.TRAIN))
     return examples.select("ticker", "bar_date", "fold", "label", probability.alias("probability"))
+
+
+def _followers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Every ticker that moves together with an earlier one, and the first ticker of its group."""
+    lists = latest_lists(read_table(spark, data_dir, "symbol_lists"), settings)
+    links = correlation.comovement_links(daily_bars(spark, data_dir).closes().series(), lists)
+    return connected_components(links).toDF("ticker", "group_ticker")

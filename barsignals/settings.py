@@ -1,6 +1,10 @@
 """What a desk may tune about the screen."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+import tomllib
+from dataclasses import dataclass, fields
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -33,5 +37,21 @@ class Settings:
     picks_per_side: int = 10
     max_trade_delay_minutes: int = 30
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value, kind = getattr(self, field.name), type(field.default)
+            if type(value) is not kind:
+                raise ValueError(f"{field.name} must be of type {kind.__name__}, not {value!r}")
+            if kind is int and value < 1:
+                raise ValueError(f"{field.name} must be at least 1, not {value}")
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> Settings:
+        """Settings from a TOML file that names those to change."""
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        if unknown := values.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
 
 DEFAULTS = Settings()

@@ -10,7 +10,7 @@ from barsignals.operators.upsert import upsert
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import layouts
 from barsignals.sources.schemas import DAILY, INTRADAY
-from barsignals.sources.scratch import cached, materialize, output_folder
+from barsignals.sources.scratch import materialize, output_folder
 from barsignals.sources.tables import Step
 from barsignals.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -41,14 +41,13 @@ def stream_screen_refresh(
         return signals.read(signals.periods[-1:]).where(F.col("trade_date") == screen.run_date)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        with cached(batch) as arrived:
-            is_daily = F.col("bar_size") == DAILY
-            daily_log.append(arrived.where(is_daily).withColumn("bar_date", F.col("bar_ts").cast("date")), step)
-            intraday_log.append(arrived.where(~is_daily), step)
-            screen = current_screen()
-            is_new_day = rows_of(screen).isEmpty()
-            tickers = None if is_new_day else materialize(arrived.select("ticker").distinct(), "fresh-tickers")
-            upsert(signals, screen.signal_rows(tickers), step)
+        is_daily = F.col("bar_size") == DAILY
+        daily_log.append(batch.where(is_daily).withColumn("bar_date", F.col("bar_ts").cast("date")), step)
+        intraday_log.append(batch.where(~is_daily), step)
+        screen = current_screen()
+        if not rows_of(screen).isEmpty():
+            screen = screen.narrowed_to(materialize(batch.select("ticker").distinct(), "fresh-tickers"))
+        upsert(signals, screen.signal_rows(), step)
 
     daily_feed = _narrowed(Deliveries.daily(pace.read(spark, data_dir, "daily_bars")))
     intraday_feed = _narrowed(Deliveries.intraday(pace.read(spark, data_dir, "intraday_bars")))

@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from barsignals.operators.skew import PIECE_ROWS_OPTION
-from barsignals.session import build_session, session_options
+from barsignals.session import build_session
 from tests.odd_market import odd_market_tables
 from tests.support import write_tables
 
@@ -36,8 +35,6 @@ def odd_market(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd-market"), **odd_market_tables())
 
 
-@pytest.fixture
-def small_pieces(spark):
-    """Makes every series of more than 150 rows a long one, spread over several ranges."""
-    with session_options(spark, {PIECE_ROWS_OPTION: "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty-market"))

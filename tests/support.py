@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals.catalog import sql_definition
+from barsignals.definitions import sql_definition
+from barsignals.operators.skew import PIECE_ROWS_OPTION
 from barsignals.sources.schemas import INPUT_SCHEMAS
 
 NAN, INF = math.nan, math.inf
+# Makes every series of more than 150 rows a long one, spread over several ranges.
+SMALL_PIECES = {PIECE_ROWS_OPTION: "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -23,6 +26,14 @@ ARROW_TYPES = {
 }
 
 
+def new_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session with options of its own on the same cluster."""
+    session = spark.newSession()
+    for name, value in options.items():
+        session.conf.set(name, value)
+    return session
+
+
 def arrow_table(ddl: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as dicts that leave out their nulls."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(", "))])
