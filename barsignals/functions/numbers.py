@@ -30,11 +30,6 @@ def in_cents(*names: str) -> dict[str, Column]:
     return {name: F.expr(f"rint({name} * 100) / 100 + 0") for name in names}
 
 
-def relative_change(value: Column, base: Column) -> Column:
-    """The change from `base` to `value` as a fraction; null if `base` is 0."""
-    return F.try_divide(value - base, base)
-
-
 def percent_change(value: Column, base: Column) -> Column:
     """The change from `base` to `value` in percent; null if `base` is 0, and never -0.0."""
     return F.try_divide(100 * (value - base), base) + 0.0

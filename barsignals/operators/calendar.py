@@ -44,11 +44,8 @@ def run_calendar(signals: DataFrame) -> DataFrame:
     """
     dates = signals.select("trade_date").distinct().agg(F.sort_array(F.collect_list("trade_date")).alias("dates"))
     numbered = dates.select("dates", F.posexplode("dates").alias("run_no", "trade_date"))
-    return F.broadcast(
-        numbered.selectExpr(
-            "trade_date", "run_no", "get(dates, run_no + 1) AS next_date", "bigint(size(dates) - run_no - 1) AS later_runs"
-        )
-    )
+    later = ("get(dates, run_no + 1) AS next_date", "bigint(size(dates) - run_no - 1) AS later_runs")
+    return F.broadcast(numbered.selectExpr("trade_date", "run_no", *later))
 
 
 def market_clock(times: DataFrame) -> DataFrame:

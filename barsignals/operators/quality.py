@@ -53,7 +53,8 @@ def find_revisions(daily: Deliveries) -> DataFrame:
     )
     compared = History(versions, ("ticker",), ("bar_date", "row_id"), version="row_id", sized_by=daily.rows).select(
         lambda series: series.shifted(-1, old_date="bar_date", old_close="new_close", old_volume="new_volume"),
-        *("row_id", "ticker", "bar_date", "fetched_at", "old_date", "old_close", "new_close", "old_volume", "new_volume"),
+        *("row_id", "ticker", "bar_date", "fetched_at"),
+        *("old_date", "old_close", "new_close", "old_volume", "new_volume"),
     )
     revised = compared.where("old_date = bar_date AND (old_close != new_close OR old_volume != new_volume)")
     return revised.drop("old_date")

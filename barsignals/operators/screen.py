@@ -64,27 +64,25 @@ class Screen:
         """The same run for a small part of the market. Other tickers' bars are dropped as they are read."""
         return replace(self, daily=self.daily.of(tickers), intraday=self.intraday.of(tickers))
 
-    def full_record(self, tickers: DataFrame) -> DataFrame:
-        """All values of both sizes side by side, for those of the tickers that have enough bars of both."""
+    def full_record(self) -> DataFrame:
+        """All values of both sizes side by side, for the tickers that have enough bars of both."""
         daily, intraday = (
-            self._metrics(bars, ALL_INDICATORS, tickers).selectExpr(
+            rounded_metrics(bars.closes(), self.settings.min_bars).selectExpr(
                 "ticker", *(f"{name} AS {name}_{bars.size}" for name in METRICS)
             )
             for bars in (self.daily, self.intraday)
         )
         return daily.join(intraday, "ticker")
 
-    def signal_rows(self, tickers: DataFrame | None = None) -> DataFrame:
-        """The rows to store for the given tickers, or for all. A null value doesn't drop a ticker."""
-        daily = self._metrics(self.daily, DAILY_INDICATORS, tickers).select("ticker", *DAILY_VALUES)
-        intraday = self._metrics(self.intraday, INTRADAY_INDICATORS, tickers).select("ticker", *INTRADAY_VALUES)
-        dated = daily.join(intraday, "ticker").withColumn("trade_date", F.lit(self.run_date).cast("date"))
-        return dated.select(*SIGNAL_KEY, *SIGNAL_VALUES)
+    def signal_rows(self) -> DataFrame:
+        """The rows to store for the tickers that have enough bars of both sizes. A null value doesn't drop one."""
+        daily, intraday = self._stored_metrics(self.settings.min_bars)
+        both = daily.select("ticker", *DAILY_VALUES).join(intraday.select("ticker", *INTRADAY_VALUES), "ticker")
+        return both.withColumn("trade_date", F.lit(self.run_date).cast("date")).select(*SIGNAL_KEY, *SIGNAL_VALUES)
 
     def status(self, tickers: DataFrame) -> DataFrame:
         """For each of the distinct tickers: its bars of each size, and 'ok' or the first thing that is wrong."""
-        daily = self._metrics(self.daily, DAILY_INDICATORS, tickers, min_bars=1)
-        intraday = self._metrics(self.intraday, INTRADAY_INDICATORS, tickers, min_bars=1)
+        daily, intraday = self._stored_metrics(min_bars=1)
         known = (
             tickers.join(daily.selectExpr("ticker", "bars AS bars_1d", *DAILY_VALUES), "ticker", "left")
             .join(intraday.selectExpr("ticker", "bars AS bars_15m", *INTRADAY_VALUES), "ticker", "left")
@@ -99,13 +97,8 @@ class Screen:
             ELSE 'ok' END"""
         return known.selectExpr("ticker", "bars_1d", "bars_15m", f"{status} AS status")
 
-    def _metrics(
-        self,
-        deliveries: Deliveries,
-        indicators: Sequence[Recurrence],
-        tickers: DataFrame | None,
-        min_bars: int | None = None,
-    ) -> DataFrame:
-        """The semi-join runs on one row per ticker, on the partitioning that the indicators leave behind."""
-        metrics = rounded_metrics(deliveries.closes(), min_bars or self.settings.min_bars, indicators)
-        return metrics if tickers is None else metrics.join(tickers, "ticker", "left_semi")
+    def _stored_metrics(self, min_bars: int) -> tuple[DataFrame, DataFrame]:
+        return (
+            rounded_metrics(self.daily.closes(), min_bars, DAILY_INDICATORS),
+            rounded_metrics(self.intraday.closes(), min_bars, INTRADAY_INDICATORS),
+        )

@@ -49,9 +49,9 @@ def dropped_tickers(signals: DataFrame, universe: DataFrame) -> DataFrame:
         F.max("trade_date").alias("trade_date"), F.max_by("price", "trade_date").alias("last_price")
     )
     dropped = last_rows.join(run_calendar(signals), "trade_date").where("later_runs > 0")
-    return dropped.join(universe.withColumn("listed", F.lit(True)), "ticker", "left").selectExpr(
-        "ticker", "trade_date AS last_date", "last_price", "later_runs AS missed_runs", "listed IS NOT NULL AS in_universe"
-    )
+    flagged = dropped.join(universe.withColumn("listed", F.lit(True)), "ticker", "left")
+    missed, is_listed = "later_runs AS missed_runs", "listed IS NOT NULL AS in_universe"
+    return flagged.selectExpr("ticker", "trade_date AS last_date", "last_price", missed, is_listed)
 
 
 def verdict_changes(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

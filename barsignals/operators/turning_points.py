@@ -47,7 +47,8 @@ def verdicts_per_bar(intraday: Deliveries, signals: DataFrame, settings: Setting
     """The verdict at every 15-minute bar, from its MACD and the ticker's last stored row before its day."""
     day = F.col("bar_ts").cast("date").alias("day")
     bars = intraday.closes().select(_with_rounded_macd, "ticker", "bar_ts", day, "macd_black", "macd_red")
-    known = bars.join(_signals_before(intraday.rows.select("ticker", day).distinct(), signals), ["ticker", "day"], "left")
+    days = intraday.rows.select("ticker", day).distinct()
+    known = bars.join(_signals_before(days, signals), ["ticker", "day"], "left")
     values = ("macd_black", "macd_red", "stoch_k", "nvi_black", "nvi_red")
     return known.select("ticker", "bar_ts", "signal_date", *values, rules.verdict(settings).alias("verdict"))
 

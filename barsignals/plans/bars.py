@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsignals.operators import coverage, quality, trades
 from barsignals.operators.bars import adjusted_bars, implied_actions, latest_change
@@ -57,8 +58,9 @@ def intraday_bars_clean(spark: SparkSession, data_dir: str, output_dir: str | No
 def bars_lookback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The closes and volumes that the screen sees: three years of daily and one month of 15-minute bars."""
     screen = Screen.over(*both_bar_sizes(spark, data_dir), settings)
-    sizes = [bars.current_closes().select(*bars.sized_key(), "close", "volume") for bars in (screen.daily, screen.intraday)]
-    return reduce(DataFrame.union, sizes).withColumnRenamed("close", "close_px")
+    values = (F.col("close").alias("close_px"), "volume")
+    sizes = [bars.current_closes().select(*bars.sized_key(), *values) for bars in (screen.daily, screen.intraday)]
+    return reduce(DataFrame.union, sizes)
 
 
 def history_guard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

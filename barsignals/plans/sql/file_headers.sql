@@ -1,5 +1,6 @@
 SELECT file_id, ticker, bar_size, lines, len(header) AS width,
-       list_transform(['open', 'high', 'low', 'close', 'volume'], lambda name: list_position(header[2:], name) + 1) AS places,
+       list_transform(['open', 'high', 'low', 'close', 'volume'],
+                      lambda name: list_position(header[2:], name) + 1) AS places,
        if(starts_with(lines[2], 'Ticker,'), 2, 1) AS header_levels,
        CASE WHEN coalesce(len(lines), 0) = 0 THEN 'empty' WHEN list_count(places) < 5 THEN 'bad_header' END AS fault
 FROM (

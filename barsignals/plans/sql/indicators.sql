@@ -26,7 +26,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
            up2 / 2 + greatest(move, 0), down2 / 2 + greatest(-move, 0),
            up14 * 13 / 14 + greatest(move, 0), down14 * 13 / 14 + greatest(-move, 0), weight14 * 13 / 14 + 1,
            if(quieter AND roc IS NOT NULL, nvi * (1 + roc), nvi) AS new_nvi,
-           if(b.n > 255, 2 / 256 * new_nvi + (1 - 2 / 256) * nvi_average, (nvi_average + new_nvi) / if(b.n = 255, 255, 1))
+           if(b.n > 255, 2 / 256 * new_nvi + (1 - 2 / 256) * nvi_average,
+              (nvi_average + new_nvi) / if(b.n = 255, 255, 1))
     FROM steps s JOIN numbered b ON b.id = s.id AND b.n = s.n + 1
 ), lines AS (
     SELECT id, ticker, part, place, n, bars, close AS price, roc,

@@ -10,7 +10,8 @@ WITH batches AS (
 ), effects AS (
     SELECT batch_id,
            EXISTS (FROM daily_signals s WHERE s.ticker = c.ticker AND s.trade_date = c.trade_date)
-           OR EXISTS (FROM committed e WHERE e.ticker = c.ticker AND e.trade_date = c.trade_date AND e.batch_id < c.batch_id)
+           OR EXISTS (FROM committed e
+                      WHERE e.ticker = c.ticker AND e.trade_date = c.trade_date AND e.batch_id < c.batch_id)
            AS updates
     FROM committed c
 )

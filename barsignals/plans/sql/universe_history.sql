@@ -6,7 +6,8 @@ WITH usable AS (
     WINDOW w AS (PARTITION BY list_id ORDER BY fetched_at, download_id)
 ), held AS (
     SELECT *, download_no - row_number() OVER (PARTITION BY list_id, ticker ORDER BY download_no) AS stretch
-    FROM (SELECT DISTINCT download_id, list_id, fetched_at, ticker FROM symbol_list_ingest) JOIN usable USING (download_id)
+    FROM (SELECT DISTINCT download_id, list_id, fetched_at, ticker FROM symbol_list_ingest)
+    JOIN usable USING (download_id)
 )
 SELECT list_id, ticker, first(download_id ORDER BY download_no) AS first_download_id, min(fetched_at) AS valid_from,
        last(next_fetch ORDER BY download_no) AS valid_to, count(*) AS downloads

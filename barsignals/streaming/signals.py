@@ -49,7 +49,8 @@ def stream_top_picks(
     """
     output = output_folder(spark, output_dir)
     stored = board.latest_day(read_table(spark, data_dir, "daily_signals"))
-    current, picks = layouts.CURRENT_SIGNALS.within(spark, output).seed(stored), layouts.LIVE_PICKS.within(spark, output)
+    current = layouts.CURRENT_SIGNALS.within(spark, output, origin=stored)
+    picks = layouts.LIVE_PICKS.within(spark, output)
 
     def ranked() -> DataFrame:
         return board.rank_picks(board.passing(current.read(), settings), "trade_date", settings=settings)
@@ -92,5 +93,6 @@ def _changed_verdicts(sent: DataFrame, known: DataFrame, settings: Settings) ->
     earlier = known.join(sent.select(*SIGNAL_KEY).distinct(), list(SIGNAL_KEY), "left_semi")
     timeline = History(arrivals.unionByName(earlier, allowMissingColumns=True), SIGNAL_KEY, ("row_id",), sized_by=sent)
     previous = F.coalesce("before", F.lit(rules.NO_VERDICT)).alias("previous_verdict")
-    steps = timeline.select(lambda series: series.shifted(-1, before="verdict"), "row_id", *SIGNAL_KEY, previous, "verdict")
+    columns = ("row_id", *SIGNAL_KEY, previous, "verdict")
+    steps = timeline.select(lambda series: series.shifted(-1, before="verdict"), *columns)
     return steps.where("row_id IS NOT NULL AND previous_verdict != verdict")

@@ -59,8 +59,8 @@ def _deliver(bars: list[dict], chance: random.Random) -> list[dict]:
             closes = {name: bar[name] + 0.25 for name in ("close_px", "adj_close") if name in bar}
             versions.append(bar | closes | {"fetched_at": later, "volume": bar["volume"] + 100})
         elif 0.02 < fate < 0.04:
-            hole = chance.choice([{"volume": None}, {chance.choice(["open_px", "close_px"]): chance.choice(BAD_NUMBERS)}])
-            versions.append(bar | hole | {"fetched_at": later})
+            bad_price = {chance.choice(["open_px", "close_px"]): chance.choice(BAD_NUMBERS)}
+            versions.append(bar | chance.choice([{"volume": None}, bad_price]) | {"fetched_at": later})
         elif 0.04 < fate < 0.05:
             versions.append(bar | {"fetched_at": later})
     numbered = [row | {"row_id": n} for n, row in enumerate(sorted(versions, key=lambda row: row["fetched_at"]))]
@@ -87,7 +87,8 @@ def _daily_bars(chance: random.Random) -> list[dict]:
 
 
 def _intraday_bars(chance: random.Random) -> list[dict]:
-    clock = [datetime.combine(day, time(9, 15)) + timedelta(minutes=15 * n) for day in SESSIONS[-25:] for n in range(15)]
+    openings = [datetime.combine(day, time(9, 15)) for day in SESSIONS[-25:]]
+    clock = [opening + timedelta(minutes=15 * n) for opening in openings for n in range(15)]
     times = {ticker: [start for start in clock if chance.random() > 0.03] for ticker in [*TICKERS, "SHORT.NS"]}
     times |= {"JUST.NS": clock[-260:], "THIN.NS": clock[-259:], "INTRADAYONLY.NS": clock[::12]}
     times["ZORVANE.NS"] += [datetime(2025, 3, 31, 23, 59, 59, 999999), datetime(2025, 4, 1)]
@@ -132,11 +133,12 @@ def _bar_files() -> list[dict]:
         *("2025-04-01,1,2,3,4", "2025-04-01,1,204.5,2,3,4,5", "2025-04-01,NaN,2,3,4,5", "2025-04-01,1e3,2,3,4,5"),
         *("2025-04-01,1.,2,3,4,5", "2025-04-01,1,2,3,4,5.0", "2025-04-01,1,2,3,4,9223372036854775808", "Ticker,,,,,"),
     ]
+    odd_times = ["2025-03-09 02:30:00", "2025-04-01 24:00:00", "2025-04-01"]
     files = [
         ("ZORVANE.NS", "1d", plain + "2025-03-31,1,2,3,4,5\n2025-04-01,1,2,3,4,5\n\n2025-04-01,-1.5,2,3,4,6\n"),
         ("ZORVANE.NS", "1d", two_level + "2025-03-31,9223372036854775807,4.25,3,2,1,ignored\r\n"),
         ("ZORVANE.NS", "1d", plain + "\n".join(bad_lines)),
-        ("ZORVANE.NS", "15m", plain + "2025-03-09 02:30:00,1,2,3,4,5\n2025-04-01 24:00:00,1,2,3,4,5\n2025-04-01,1,2,3,4,5"),
+        ("ZORVANE.NS", "15m", plain + "\n".join(f"{start},1,2,3,4,5" for start in odd_times)),
         ("ZORVANE.NS", "15m", plain + "2025-04-01 00:00:00,1,2,3,4,-5\n2025-04-01 09:15:00,1,2,3,4,5\r"),
         ("NEWER.NS", "1d", plain + "2019-12-31,007,2,3,4,5"),
         *(("TWIN.NS", "1d", text) for text in (None, "", "\r\n\n", plain, two_level, "Too many requests")),
@@ -201,9 +203,8 @@ def _signal_batches(chance: random.Random) -> list[dict]:
         day = chance.choice([SESSIONS[-40], LAST_DAY, LAST_DAY + timedelta(days=1)])
         keys = [(ticker, day) for ticker in chance.sample(_signal_tickers(), 25)]
         keys += {3: [(None, day)], 6: [("TWIN.NS", None), keys[0]], 9: [keys[0]] * 200}.get(batch_id, [])
-        rows += [
-            {"batch_id": batch_id, "ticker": ticker, "trade_date": day, **_signal_values(chance)} for ticker, day in keys
-        ]
+        for ticker, trade_date in keys:
+            rows.append({"batch_id": batch_id, "ticker": ticker, "trade_date": trade_date, **_signal_values(chance)})
     return [row | {"row_id": n, "sent_at": _evening(LAST_DAY)} for n, row in enumerate(rows)]
 
 

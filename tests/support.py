@@ -1,12 +1,16 @@
 """Writing small input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import os
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.definitions import sql_definition
@@ -26,6 +30,10 @@ ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for whatever ends a job before its time."""
+
+
 def new_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
     """A session with options of its own on the same cluster."""
     session = spark.newSession()
@@ -34,6 +42,17 @@ def new_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession
     return session
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable[..., object]) -> Iterator[dict[tuple, Future]]:
+    """The body of a fixture that starts `run` for the parameters of every selected test that uses the fixture.
+
+    On small tables a job spends its time planning, on one core, so several at once take hardly longer than one.
+    """
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {tuple(parameters.values()): pool.submit(run, **parameters) for parameters in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(ddl: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as dicts that leave out their nulls."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(", "))])
@@ -46,10 +65,13 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping | Sequence]) ->
 
 
 def land(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table, clearly newer than those before it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    number = len(list(table.iterdir()))
+    file = table / f"part-{number:03d}.parquet"
+    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), file)
+    os.utime(file, (time.time() + number,) * 2)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -93,6 +115,6 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
     """Compare a job's result with its SQL definition, and return the number of rows."""
     actual, expected = result.toArrow(), query(data_dir, sql_definition(name))
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
     return actual.num_rows
