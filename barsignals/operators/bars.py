@@ -15,6 +15,8 @@ from barsignals.operators.history import History
 from barsignals.operators.series import Series
 from barsignals.sources.schemas import BAR_VALUES, DAILY, INTRADAY
 
+# These describe a delivery rather than its bar, and are always filled.
+DELIVERY_COLUMNS = ("row_id", "fetched_at")
 # From this step in the adjustment factor on, a split is likelier than a dividend.
 SPLIT_RATIO = double(1.2)
 
@@ -43,6 +45,14 @@ class Deliveries:
     def intraday(cls, rows: DataFrame) -> Deliveries:
         return cls(rows, INTRADAY, "bar_ts", "close_px")
 
+    @classmethod
+    def from_store(cls, bars: DataFrame) -> tuple[Deliveries, Deliveries]:
+        """The daily and the 15-minute closes in a table of clean, adjusted bars of both sizes."""
+        values = ("ticker", "close_px", "volume", "0L AS row_id")
+        daily = bars.where(F.col("bar_size") == DAILY).selectExpr(*values, "date(bar_ts) AS bar_date")
+        intraday = bars.where(F.col("bar_size") == INTRADAY).selectExpr(*values, "bar_ts")
+        return cls(daily, DAILY, "bar_date", "close_px"), cls.intraday(intraday)
+
     def where(self, condition: Column) -> Deliveries:
         return replace(self, rows=self.rows.where(condition))
 
@@ -53,8 +63,8 @@ class Deliveries:
         return replace(self, rows=self.rows.join(tickers, "ticker", "left_semi"))
 
     def is_complete(self) -> Column:
-        """Whether a row has no null, NaN or infinite value."""
-        checks = [f"{name} IS NOT NULL" for name in self.rows.columns]
+        """Whether a row's bar has no null, NaN or infinite value."""
+        checks = [f"{name} IS NOT NULL" for name in self.rows.columns if name not in DELIVERY_COLUMNS]
         checks += [f"abs({name}) < double('infinity')" for name, kind in self.rows.dtypes if kind == "double"]
         return F.expr(" AND ".join(checks))
 
@@ -79,7 +89,13 @@ class Deliveries:
         return History(versions, ("ticker",), (self.time,), version="row_id", sized_by=self.rows)
 
     def latest_day(self) -> date | None:
-        """The last day on which any ticker has a complete bar."""
+        """The last day on which any ticker has a complete bar.
+
+        Nearly always that is the last day with any bar at all, which can be found from a single column.
+        """
+        day = self.rows.agg(F.max(self.time).cast("date")).first()[0]
+        if day is None or not self.within(Span.looking_back(day, months=0)).complete().isEmpty():
+            return day
         return self.complete().agg(F.max(self.time).cast("date")).first()[0]
 
     def sized_key(self) -> list[Column]:

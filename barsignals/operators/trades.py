@@ -7,6 +7,7 @@ from barsignals.functions.numbers import is_finite
 from barsignals.functions.times import seconds_between
 from barsignals.settings import DEFAULTS, Settings
 
+TRADE = ("trade_id", "ticker", "traded_at", "price", "quantity")
 QUARTER_HOUR = 15
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The quantile sketch misses a rank by at most 1/accuracy of the rows.
@@ -22,7 +23,7 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """Each valid trade once."""
-    return valid_trades(ticks).select("trade_id", "ticker", "traded_at", "price", "quantity").distinct()
+    return valid_trades(ticks).select(*TRADE).distinct()
 
 
 def is_late(settings: Settings = DEFAULTS) -> Column:

@@ -27,6 +27,8 @@ from barsignals.sources.scratch import cached
 
 PERIOD = "period"
 WHOLE_TABLE = "all"
+# A stream appends a folder with every micro-batch. A period with this many is rewritten as one.
+MAX_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -129,10 +131,14 @@ class Table:
         return self if self.exists else self.replace(rows)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> Table:
-        """Add `rows` without reading or rewriting the stored ones."""
-        if not self.has_taken(step):
-            stored, added = self.commit.folders, self._write(self._with_origin(rows, except_in=[]))
-            self._publish(stored | {period: stored.get(period, []) + added[period] for period in added}, step)
+        """Add `rows`. Stored rows are rewritten with them only if their period has gathered too many folders."""
+        if self.has_taken(step):
+            return self
+        kept = {period: folders for period, folders in self.commit.folders.items() if len(folders) < MAX_FOLDERS}
+        if scattered := self.commit.folders.keys() - kept.keys():
+            rows = rows.to(self.schema).union(self.read(scattered))
+        added = self._write(self._with_origin(rows, except_in=[]))
+        self._publish(kept | {period: kept.get(period, []) + added[period] for period in added}, step)
         return self
 
     def merge(
@@ -152,10 +158,6 @@ class Table:
             self._publish(untouched | self._write(merged), step)
         return sum(touched.values())
 
-    def compact(self) -> Table:
-        """Rewrite the table in files of a good size, after many small appends."""
-        return self.replace(self.read().repartitionByRange(self._period(), *self.layout.key))
-
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't need. They may go once no reader or writer is at work."""
         used = {folder.split("/")[1] for folders in self.commit.folders.values() for folder in folders}

@@ -14,16 +14,20 @@ from barsignals.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def timely_trades(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each valid trade of a stream once, unless it arrived too late.
+    """Each valid trade of a stream once, unless it arrived too late. The stream must run in update mode.
 
     Lateness is a matter of the trade's own two times, so it doesn't depend on how the stream is cut. The
-    watermark only bounds how long ids are remembered. It follows arrival time, the order of the feed: on trade
+    watermark only bounds how long trades are remembered. It follows arrival time, the order of the feed: on trade
     time, one trade stamped far in the future would shut out all the others.
+
+    `dropDuplicates` would send every copy of a trade to one task. An aggregation merges them before the shuffle,
+    and a trade is new if all its sightings fall in one micro-batch.
     """
     timely = trades.valid_trades(ticks).where(~trades.is_late(settings))
-    arrivals = timely.withColumn("arrival", as_event_time("received_at"))
-    watched = arrivals.withWatermark("arrival", f"{settings.max_trade_delay_minutes} minutes")
-    return watched.dropDuplicates(["trade_id", "arrival"])
+    sightings = timely.withColumns({"arrival": as_event_time("received_at"), "batch_time": F.current_timestamp()})
+    watched = sightings.withWatermark("arrival", f"{settings.max_trade_delay_minutes} minutes")
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return watched.groupBy(*trades.TRADE, "arrival").agg(is_new).where("is_new").select(*trades.TRADE)
 
 
 def stream_bars_15m(
@@ -43,7 +47,8 @@ def stream_bars_15m(
     def apply_batch(batch: DataFrame, step: Step) -> None:
         bars.merge(trades.partial_bars(batch, trades.bar_start()), trades.combine_partial_bars, step)
 
-    run_stream(timely_trades(pace.read(spark, data_dir, "trade_ticks"), settings), apply_batch, output, "bars", pace)
+    feed = timely_trades(pace.read(spark, data_dir, "trade_ticks"), settings)
+    run_stream(feed, apply_batch, output, "bars", pace, output_mode="update")
     return trades.finish_bars(bars.read())
 
 

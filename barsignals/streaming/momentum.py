@@ -67,7 +67,7 @@ def stream_live_verdicts(
 
     verdicts.replace(_live_verdicts(signals, opening, bars.read(), settings))
     feed = timely_trades(pace.read(spark, data_dir, "trade_ticks"), settings)
-    run_stream(feed, apply_batch, output, "live_verdicts", pace)
+    run_stream(feed, apply_batch, output, "live_verdicts", pace, output_mode="update")
     return verdicts.read()
 
 

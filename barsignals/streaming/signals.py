@@ -75,7 +75,7 @@ def stream_signal_alerts(
     """Append an alert, exactly once, whenever a sent row changes a ticker's verdict for its day."""
     output = output_folder(spark, output_dir)
     stored = verdicts(read_table(spark, data_dir, "daily_signals"), settings)
-    known, alerts = layouts.SENT_VERDICTS.within(spark, output).seed(stored), layouts.ALERTS.within(spark, output)
+    known, alerts = layouts.SENT_VERDICTS.within(spark, output, origin=stored), layouts.ALERTS.within(spark, output)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         # Alerts come first: after a stop between the two writes, the verdicts they rest on are still there.

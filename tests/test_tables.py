@@ -68,11 +68,14 @@ def test_the_origin_is_copied_with_the_first_change_and_only_then(spark, tmp_pat
     assert stored(spark, tmp_path) == [*FIRST_ROWS[:2], (2025, "b", 9), (2026, "c", 4)]
 
 
-def test_compacting_keeps_the_rows_and_frees_the_earlier_writes(spark, table, tmp_path):
-    table.append(frame(spark, COLUMNS, [(2025, "c", 4)]))
-    assert table.unused_folders() == []
-    assert len(table.compact().unused_folders()) == 2
-    assert stored(spark, tmp_path) == [*FIRST_ROWS, (2025, "c", 4)]
+def test_many_appends_are_compacted_which_frees_their_folders(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("barsignals.sources.tables.MAX_FOLDERS", 2)
+    appended = [(2026, "c", amount) for amount in range(3)]
+    for row in appended:
+        assert table.unused_folders() == []
+        table.append(frame(spark, COLUMNS, [row]))
+    assert len(table.unused_folders()) == 2
+    assert stored(spark, tmp_path) == FIRST_ROWS + appended
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_a_block_removes_only_its_own(spark):
