@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Span:
-    """The days from `start` up to, but without, `end`."""
+    """The days from `start` through `end`."""
 
     start: date
     end: date
@@ -23,18 +23,18 @@ class Span:
         if day is None:
             return NO_DAYS
         year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
-        start = date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
-        return cls(start, day + timedelta(days=1))
+        start = date(year, month + 1, min(day.day, monthrange(year, month + 1)[1])) if year > 0 else date.min
+        return cls(start, day)
 
     def __contains__(self, day: date) -> bool:
-        return self.start <= day < self.end
+        return self.start <= day <= self.end
 
     def covers(self, time: str) -> Column:
         """Whether a date or timestamp column falls in the span. The bounds are literals, so scans can skip by them."""
-        return F.expr(f"{time} >= DATE'{self.start}' AND {time} < DATE'{self.end}'")
+        return F.expr(f"{time} >= DATE'{self.start}' AND {time} < DATE'{self.end}' + 1")
 
 
-NO_DAYS = Span(date(1970, 1, 1), date(1970, 1, 1))
+NO_DAYS = Span(date(1970, 1, 2), date(1970, 1, 1))
 
 
 def run_calendar(signals: DataFrame) -> DataFrame:

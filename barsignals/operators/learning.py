@@ -1,5 +1,6 @@
 """Models learned from the screen's own measures, with Spark MLlib."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -42,7 +43,7 @@ def standardized_setups(signals: DataFrame) -> DataFrame:
     ).first()
     return measured.withColumns(
         {
-            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            name: (F.col(name) - mean) / spread if spread and math.isfinite(spread) else F.lit(0.0)
             for name, (mean, spread) in zip(SETUP_MEASURES, moments)
         }
     )

@@ -36,6 +36,10 @@ class Run:
     trade_date: date
     known_on: date | None = None
 
+    @property
+    def as_of(self) -> date:
+        return self.known_on or self.trade_date
+
 
 def session_runs(daily: Deliveries) -> list[Run]:
     """One run per day on which any ticker has a daily bar, with hindsight."""
@@ -71,7 +75,7 @@ def in_batches(runs: Sequence[Run], size: int = RUNS_PER_BATCH) -> Iterator[Sequ
 def signal_rows_of_runs(
     daily: Deliveries, intraday: Deliveries, runs: Sequence[Run], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The signal rows of one batch of runs for all tickers, each with `as_of`: its run's `known_on` or trade date."""
+    """The signal rows of one batch of runs for all tickers, each with its run's `as_of`."""
     trend = _readings(daily, runs, settings.daily_months, DAILY_INDICATORS, settings.min_bars)
     momentum = _readings(intraday, runs, settings.intraday_months, INTRADAY_INDICATORS, settings.min_bars)
     both = trend.select(*RUN_KEY, *DAILY_VALUES).join(momentum.select(*RUN_KEY, *INTRADAY_VALUES), list(RUN_KEY))
@@ -89,7 +93,7 @@ def _readings(
 
     time_type = dict(bars.rows.dtypes)[deliveries.time]
     listed = ", ".join(
-        f"struct(DATE'{run.known_on or run.trade_date}', DATE'{run.trade_date}', DATE'{span.start}', DATE'{span.end}')"
+        f"struct(DATE'{run.as_of}', DATE'{run.trade_date}', DATE'{span.start}', DATE'{span.end}' + 1)"
         for run, span in zip(runs, spans)
     )
     run_type = f"struct<as_of: date, trade_date: date, span_start: {time_type}, span_end: {time_type}>"

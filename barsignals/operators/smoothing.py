@@ -16,8 +16,9 @@ from barsignals.operators.series import ROW_NO, SO_FAR, Series
 
 # Block lengths, longest first. Each divides the one before, so the blocks nest.
 BLOCK_ROWS = (86_400, 7_200, 600)
-# The scale 1 / q^i stays below 1e290, which leaves the values ample room below the largest double.
+# The scale grows by at most 290 digits from about 1e-145, so even an absurd price times the scale is a double.
 MAX_SCALE_DIGITS = 290
+FIRST_SCALE = double(2.0**-480)
 _BLOCK_COLUMNS = tuple(f"_block_{rows}" for rows in BLOCK_ROWS)
 
 
@@ -92,7 +93,7 @@ def _sum_at_once(series: Series, sums: Mapping[str, DecayedSum]) -> Series:
     scale_of, scales, whole = _scale_columns(sums), {}, {}
     for name, total in sums.items():
         scale = scale_of[total.decay]
-        scales[scale] = f"pow({double(total.decay)}, 1 - {ROW_NO})"
+        scales[scale] = f"{FIRST_SCALE} * pow({double(total.decay)}, 1 - {ROW_NO})"
         whole[name] = _unscaled(total, f"{_scaled_sum(total, scale)} {series.over(SO_FAR)}", scale)
     return series.with_columns(**scales).with_columns(**whole)
 
@@ -104,7 +105,7 @@ def _sum_in_blocks(series: Series, sums: Mapping[str, DecayedSum]) -> Series:
         rows, scale = total.block_rows, scale_of[total.decay]
         depth = BLOCK_ROWS.index(rows) + 1
         block = replace(series, keys=(*series.keys, *series.order[:depth]), order=series.order[depth:])
-        scales[scale] = f"pow({double(total.decay)}, -(({ROW_NO} - 1) % {rows}))"
+        scales[scale] = f"{FIRST_SCALE} * pow({double(total.decay)}, -(({ROW_NO} - 1) % {rows}))"
         within_block[name] = f"{_scaled_sum(total, scale)} {block.over(SO_FAR)}"
         block_before = f"coalesce(last(if({ROW_NO} % {rows} = 0, {name}, NULL), true) {earlier_rows}, 0D)"
         whole[name] = _unscaled(total, f"({name} + {block_before} * {double(total.decay**rows)})", scale)

@@ -67,8 +67,10 @@ def test_thresholds_come_from_the_settings(spark):
         (date(2025, 3, 31), 1, date(2025, 2, 28)),
         (date(2024, 2, 29), 36, date(2021, 2, 28)),
         (date(2025, 1, 15), 1, date(2024, 12, 15)),
+        (date.min, 36, date.min),
+        (date.max, 1, date(9999, 11, 30)),
     ],
 )
 def test_lookbacks_count_calendar_months_and_include_both_ends(day, months, start):
     span = Span.looking_back(day, months)
-    assert span.start == start and start in span and day in span and span.end not in span
+    assert span == Span(start, day) and start in span and day in span
