@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from barsignals.functions.sql import double
 from barsignals.operators.calendar import Span
 from barsignals.operators.history import History
 from barsignals.operators.series import Series
+from barsignals.operators.skew import Census, in_one_shuffle, take_census
 from barsignals.sources.schemas import BAR_VALUES, DAILY, INTRADAY
 
 # These describe a delivery rather than its bar, and are always filled.
@@ -71,6 +74,14 @@ class Deliveries:
     def complete(self) -> DataFrame:
         return self.rows.where(self.is_complete())
 
+    @cached_property
+    def census(self) -> Census:
+        return take_census(self.rows, "ticker")
+
+    def per_ticker(self, steps: Callable[[Deliveries], DataFrame]) -> DataFrame:
+        """Run steps that all group by ticker, and maybe more, in one shuffle."""
+        return in_one_shuffle(self.rows, "ticker", lambda rows: steps(replace(self, rows=rows)), self.census)
+
     def current(self, *values: str) -> DataFrame:
         """The latest complete version of every bar, so an incomplete re-delivery never erases a good bar.
 
@@ -86,7 +97,7 @@ class Deliveries:
     def closes(self) -> History:
         """The same bars as one series per ticker."""
         versions = self.complete().selectExpr("ticker", self.time, "row_id", f"{self.close} AS close", "volume")
-        return History(versions, ("ticker",), (self.time,), version="row_id", sized_by=self.rows)
+        return History(versions, ("ticker",), (self.time,), version="row_id", census=self.census)
 
     def latest_day(self) -> date | None:
         """The last day on which any ticker has a complete bar.

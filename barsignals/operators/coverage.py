@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignals.functions.sql import columns
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.calendar import Span
+from barsignals.operators.skew import in_one_shuffle
 from barsignals.settings import DEFAULTS, Settings
 
 
@@ -15,10 +17,8 @@ def history_coverage(daily: Deliveries, intraday: Deliveries, settings: Settings
     run_date = daily.latest_day()
 
     def coverage(bars: Deliveries, months: int, latest: str) -> DataFrame:
-        kept = F.when(bars.is_complete() & Span.looking_back(run_date, months).covers(bars.time), F.col(bars.time))
-        return bars.rows.groupBy("ticker").agg(
-            F.count_distinct(kept).alias(f"bars_{bars.size}"), F.max(kept).alias(latest)
-        )
+        held = _held(bars, Span.looking_back(run_date, months))
+        return held.selectExpr("ticker", f"bars AS bars_{bars.size}", f"last_bar AS {latest}")
 
     both = coverage(daily, settings.daily_months, "last_date").join(
         coverage(intraday, settings.intraday_months, "last_ts"), "ticker", "full"
@@ -44,12 +44,7 @@ def needed_downloads(
 
 def _requests(tickers: DataFrame, bars: Deliveries, run_date: date | None, months: int, min_bars: int) -> DataFrame:
     span = Span.looking_back(run_date, months)
-    delivered = bars.within(span).rows.groupBy("ticker", bars.time).agg(F.bool_or(bars.is_complete()).alias("usable"))
-    held = delivered.groupBy("ticker").agg(
-        F.expr("count_if(usable) AS bars"),
-        F.expr(f"date(max(if(usable, {bars.time}, NULL))) AS last_day"),
-        F.expr(f"date(min(if(usable, NULL, {bars.time}))) AS first_hole"),
-    )
+    held = _held(bars, span).withColumns(columns(last_day="date(last_bar)", first_hole="date(first_hole)"))
     is_short = F.col("bars") < min_bars
     reason = (
         F.when(F.col("bars") == 0, "no_bars")
@@ -61,3 +56,19 @@ def _requests(tickers: DataFrame, bars: Deliveries, run_date: date | None, month
     known = tickers.join(held, "ticker", "left").fillna(0, ["bars"]).withColumn("bar_size", F.lit(bars.size))
     requests = known.select("ticker", "bar_size", "bars", reason.alias("reason"), fetch_from.alias("fetch_from"))
     return requests.where("reason IS NOT NULL")
+
+
+def _held(bars: Deliveries, span: Span) -> DataFrame:
+    """Per ticker with any delivery: its `bars` in the span, the `last_bar`, and the `first_hole` among them."""
+
+    def count(times: DataFrame) -> DataFrame:
+        per_time = times.groupBy("ticker", "at").agg(F.bool_or("complete").alias("complete"))
+        return per_time.groupBy("ticker").agg(
+            F.expr("count(at) FILTER (WHERE complete) AS bars"),
+            F.expr("max(at) FILTER (WHERE complete) AS last_bar"),
+            F.expr("min(at) FILTER (WHERE NOT complete) AS first_hole"),
+        )
+
+    time_in_span = F.when(span.covers(bars.time), F.col(bars.time))
+    delivered = bars.rows.select("ticker", time_in_span.alias("at"), bars.is_complete().alias("complete"))
+    return in_one_shuffle(delivered, "ticker", count, bars.census)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions import sql
 from barsignals.operators.series import PACKED, LongSeries, Series
-from barsignals.operators.skew import spread_by, take_census
+from barsignals.operators.skew import Census, spread_by, take_census
 
 
 class _Split(NamedTuple):
@@ -36,15 +36,15 @@ class History:
         order: The columns that give a row's place in its series.
         version: Of several rows in one place, the one with the greatest value in this column counts, once.
             None if no two rows share a place.
-        sized_by: A frame that is cheaper to count than `rows`, such as the raw table they were filtered from. It
-            has at least as many rows for a value of the first key as any series under that value.
+        census: Of the first key. It may be taken of something larger that is cheaper to count, such as the raw
+            table that `rows` were filtered from. By default, `rows` themselves are counted.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     version: str | None = None
-    sized_by: DataFrame | None = None
+    census: Census | None = None
 
     def apply(self, compute: Callable[[Series], DataFrame]) -> DataFrame:
         """`compute` over all series, short or long."""
@@ -79,7 +79,7 @@ class History:
         return self._split()
 
     def _split(self) -> _Split:
-        census = take_census(self.rows if self.sized_by is None else self.sized_by, self.keys[0])
+        census = self.census or take_census(self.rows, self.keys[0])
         if census.is_crowded is None:
             return _Split(spread_by(self.rows, self.keys, census.other_rows), census.most_rows)
         others, crowded = self.rows.where(~census.is_crowded), self._collapsed(self.rows.where(census.is_crowded))

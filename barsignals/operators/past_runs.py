@@ -7,6 +7,7 @@ and each run picks its own lookback out of that one array, inside the task.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -89,7 +90,11 @@ def _readings(
     spans = [Span.looking_back(run.trade_date, months) for run in runs]
     needed = deliveries.within(Span(min(s.start for s in spans), max(s.end for s in spans)) if runs else NO_DAYS)
     days_known = [run.known_on for run in runs if run.known_on]
-    bars = _versions(needed, min(days_known), max(days_known)) if days_known else needed.closes()
+    if days_known:
+        versions = needed.per_ticker(partial(_versions, first_day=min(days_known), last_day=max(days_known)))
+        bars = History(versions, ("ticker",), (deliveries.time, "known_from"), census=needed.census)
+    else:
+        bars = needed.closes()
 
     time_type = dict(bars.rows.dtypes)[deliveries.time]
     listed = ", ".join(
@@ -116,7 +121,7 @@ def _readings(
     return bars.summarize(from_arrays, from_rows)
 
 
-def _versions(deliveries: Deliveries, first_day: date, last_day: date) -> History:
+def _versions(deliveries: Deliveries, first_day: date, last_day: date) -> DataFrame:
     """The versions of each bar that were current on some day of a range, from `known_from` up to `known_until`.
 
     A bar keeps at most one version per day of the range, however often it was delivered.
@@ -134,5 +139,4 @@ def _versions(deliveries: Deliveries, first_day: date, last_day: date) -> Histor
     )
     newer = Window.partitionBy("ticker", time).orderBy(F.desc("row_id")).rowsBetween(Window.unboundedPreceding, -1)
     known_until = F.coalesce(F.min("known_from").over(newer), F.date_add(F.lit(last_day), 1))
-    current = per_day.withColumn("known_until", known_until).where("known_from < known_until").drop("row_id")
-    return History(current, ("ticker",), (time, "known_from"), sized_by=deliveries.rows)
+    return per_day.withColumn("known_until", known_until).where("known_from < known_until").drop("row_id")

@@ -6,37 +6,44 @@ from pyspark.sql import functions as F
 from barsignals.operators.bars import Deliveries, roll_up_days
 from barsignals.operators.calendar import market_clock
 from barsignals.operators.history import History
+from barsignals.operators.skew import in_one_shuffle
 from barsignals.sources.schemas import BAR_VALUES
 from barsignals.sources.scratch import materialize
 
+# Bars like these are complete, so cleaning lets them through.
+ODD_BAR = "high_px < low_px OR close_px <= 0 OR volume < 0"
+
 
 def account_for_rows(deliveries: Deliveries) -> DataFrame:
     """Per ticker, how its rows split into copies, incomplete rows, superseded versions and bars, odd or not."""
-    flagged = deliveries.rows.withColumns(
-        {"complete": deliveries.is_complete(), "odd": F.expr("high_px < low_px OR close_px <= 0 OR volume < 0")}
-    )
-    versions = flagged.groupBy("ticker", deliveries.time, "row_id", "complete", "odd").count()
-    bars = versions.groupBy("ticker", deliveries.time).agg(
-        F.expr("sum(count) AS delivered"),
-        F.expr("count(*) AS versions"),
-        F.expr("count_if(complete) AS complete_versions"),
-        F.expr("max_by(odd, if(complete, row_id, NULL)) AS odd"),
-    )
-    return bars.groupBy("ticker", F.lit(deliveries.size).alias("bar_size")).agg(
-        F.expr("sum(delivered) AS total_rows"),
-        F.expr("sum(delivered - versions) AS repeated_rows"),
-        F.expr("sum(versions - complete_versions) AS incomplete_rows"),
-        F.expr("sum(greatest(complete_versions - 1, 0)) AS superseded_rows"),
-        F.expr("count_if(complete_versions > 0) AS bars"),
-        F.expr("count_if(odd) AS odd_bars"),
-    )
+    flags = (deliveries.is_complete().alias("complete"), F.expr(f"{ODD_BAR} AS odd"))
+
+    def account(flagged: DataFrame) -> DataFrame:
+        versions = flagged.groupBy(flagged.columns).count()
+        bars = versions.groupBy("ticker", deliveries.time).agg(
+            F.expr("sum(count) AS delivered"),
+            F.expr("count(*) AS versions"),
+            F.expr("count_if(complete) AS complete_versions"),
+            F.expr("max_by(odd, if(complete, row_id, NULL)) AS odd"),
+        )
+        return bars.groupBy("ticker", F.lit(deliveries.size).alias("bar_size")).agg(
+            F.expr("sum(delivered) AS total_rows"),
+            F.expr("sum(delivered - versions) AS repeated_rows"),
+            F.expr("sum(versions - complete_versions) AS incomplete_rows"),
+            F.expr("sum(greatest(complete_versions - 1, 0)) AS superseded_rows"),
+            F.expr("count_if(complete_versions > 0) AS bars"),
+            F.expr("count_if(odd) AS odd_bars"),
+        )
+
+    rows = deliveries.rows.select("ticker", deliveries.time, "row_id", *flags)
+    return in_one_shuffle(rows, "ticker", account, deliveries.census)
 
 
 def find_gaps(intraday: Deliveries) -> DataFrame:
     """Pairs of a ticker's consecutive bars between which other tickers have bars, and how many times those are."""
     times = intraday.complete().select("ticker", "bar_ts")
     clocked = times.join(materialize(market_clock(times), "market-clock"), "bar_ts")
-    steps = History(clocked, ("ticker",), ("bar_ts",), version="bar_ts", sized_by=intraday.rows).select(
+    steps = History(clocked, ("ticker",), ("bar_ts",), version="bar_ts", census=intraday.census).select(
         lambda series: series.shifted(-1, before_ts="bar_ts", before_no="time_no"),
         "ticker",
         "before_ts",
@@ -51,7 +58,7 @@ def find_revisions(daily: Deliveries) -> DataFrame:
     versions = daily.complete().selectExpr(
         "row_id", "ticker", "bar_date", "fetched_at", f"{daily.close} AS new_close", "volume AS new_volume"
     )
-    compared = History(versions, ("ticker",), ("bar_date", "row_id"), version="row_id", sized_by=daily.rows).select(
+    compared = History(versions, ("ticker",), ("bar_date", "row_id"), version="row_id", census=daily.census).select(
         lambda series: series.shifted(-1, old_date="bar_date", old_close="new_close", old_volume="new_volume"),
         *("row_id", "ticker", "bar_date", "fetched_at"),
         *("old_date", "old_close", "new_close", "old_volume", "new_volume"),
@@ -65,6 +72,7 @@ def compare_with_daily(intraday: Deliveries, daily: Deliveries) -> DataFrame:
     first_day = intraday.rows.select(F.min("bar_ts").cast("date")).scalar()
     days = daily.where(F.col("bar_date") >= first_day).current("close_px", "volume")
     days = days.withColumnsRenamed({"close_px": "daily_close", "volume": "daily_volume"})
-    compared = roll_up_days(intraday.current(*BAR_VALUES)).join(days, ["ticker", "bar_date"], "left")
+    rolled_up = intraday.per_ticker(lambda bars: roll_up_days(bars.current(*BAR_VALUES)))
+    compared = rolled_up.join(days, ["ticker", "bar_date"], "left")
     gaps = {"close_gap": F.expr("close_px - daily_close"), "volume_gap": F.try_subtract("volume", "daily_volume")}
     return compared.withColumns(gaps).drop("daily_close", "daily_volume")

@@ -1,6 +1,6 @@
 """Keeping a key that holds a large share of a table out of a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +59,17 @@ def spread_by(rows: DataFrame, keys: Sequence[str], count: int | None) -> DataFr
     return rows.repartition(max(min(cores, count // MIN_TASK_ROWS), count // MAX_TASK_ROWS + 1), *keys)
 
 
+def in_one_shuffle(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame], census: Census) -> DataFrame:
+    """Run aggregations that all group by `key`, and maybe more, after one shuffle instead of one each.
+
+    Crowded keys keep Spark's own plan, which merges their rows before every shuffle.
+    """
+    if census.is_crowded is None:
+        return steps(spread_by(rows, [key], census.other_rows))
+    others = spread_by(rows.where(~census.is_crowded), [key], census.other_rows)
+    return steps(others).union(steps(rows.where(census.is_crowded)))
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_from: str) -> DataFrame:
     """The inner join of `rows` with `lookup`, which has one row per `key`.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.numbers import is_finite
 from barsignals.functions.times import seconds_between
+from barsignals.operators.skew import in_one_shuffle, take_census
 from barsignals.settings import DEFAULTS, Settings
 
 TRADE = ("trade_id", "ticker", "traded_at", "price", "quantity")
@@ -21,11 +22,6 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
     return ticks.dropna().where(is_finite("price")).where("price > 0 AND quantity > 0")
 
 
-def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Each valid trade once."""
-    return valid_trades(ticks).select(*TRADE).distinct()
-
-
 def is_late(settings: Settings = DEFAULTS) -> Column:
     """Whether a trade arrived too long after it was made to count in a live bar."""
     return F.expr(f"received_at - traded_at > INTERVAL {settings.max_trade_delay_minutes} MINUTES")
@@ -77,20 +73,29 @@ def finish_bars(partial: DataFrame) -> DataFrame:
     return partial.selectExpr(ticker, time, *prices, "volume", "trades")
 
 
-def build_bars(trades: DataFrame, interval: Column) -> DataFrame:
-    """One bar per ticker and interval with trades. A busy ticker's trades are summed up before the shuffle."""
-    return finish_bars(partial_bars(trades, interval))
+def build_bars(ticks: DataFrame, interval: Column) -> DataFrame:
+    """One bar per ticker and interval with valid trades, each of which counts once."""
+
+    def build(trades: DataFrame) -> DataFrame:
+        return finish_bars(partial_bars(trades.distinct(), interval))
+
+    return in_one_shuffle(valid_trades(ticks).select(*TRADE), "ticker", build, take_census(ticks, "ticker"))
 
 
 def delay_quantiles(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per ticker: exact counts of trades and late trades, and approximate quantiles of the delay in seconds."""
-    arrivals = ticks.select("trade_id", "ticker", "traded_at", "received_at").dropna().distinct()
     delay = seconds_between("traded_at", "received_at").cast("double")
-    sketched = arrivals.groupBy("ticker").agg(
-        F.count("*").alias("trades"),
-        F.count_if(is_late(settings)).alias("late_trades"),
-        F.percentile_approx(delay, list(DELAY_QUANTILES.values()), DELAY_ACCURACY).alias("quantiles"),
-    )
+
+    def sketch(arrivals: DataFrame) -> DataFrame:
+        per_ticker = arrivals.distinct().groupBy("ticker")
+        return per_ticker.agg(
+            F.count("*").alias("trades"),
+            F.count_if(is_late(settings)).alias("late_trades"),
+            F.percentile_approx(delay, list(DELAY_QUANTILES.values()), DELAY_ACCURACY).alias("quantiles"),
+        )
+
+    timed = ticks.select("trade_id", "ticker", "traded_at", "received_at").dropna()
+    sketched = in_one_shuffle(timed, "ticker", sketch, take_census(ticks, "ticker"))
     named = {name: F.col("quantiles")[place] for place, name in enumerate(DELAY_QUANTILES)}
     return sketched.withColumns(named).drop("quantiles")
 

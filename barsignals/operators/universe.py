@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators.history import History
 from barsignals.operators.series import ROW_NO, Series
+from barsignals.operators.skew import take_census
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.symbol_lists import is_usable, parse_downloads
 
@@ -60,8 +61,9 @@ def membership_history(downloads: DataFrame, settings: Settings = DEFAULTS) -> D
     Consecutive downloads are compared as arrays, so only the tickers that join or leave become rows.
     """
     parsed = parse_downloads(downloads, settings).where(is_usable())
-    usable = History(parsed, ("list_id",), ("fetched_at", "download_id"), sized_by=downloads)
-    changes = History(usable.apply(_joins_and_leaves), ("list_id", "ticker"), ("download_no",), sized_by=downloads)
+    census = take_census(downloads, "list_id")
+    usable = History(parsed, ("list_id",), ("fetched_at", "download_id"), census=census)
+    changes = History(usable.apply(_joins_and_leaves), ("list_id", "ticker"), ("download_no",), census=census)
     paired = changes.select(
         lambda series: series.shifted(1, valid_to="fetched_at", end_no="download_no"),
         "list_id",

@@ -76,13 +76,13 @@ def download_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def tick_bars_15m(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write 15-minute bars built from the trade feed, late trades included."""
-    bars = trades.build_bars(trades.distinct_trades(read_table(spark, data_dir, "trade_ticks")), trades.bar_start())
+    bars = trades.build_bars(read_table(spark, data_dir, "trade_ticks"), trades.bar_start())
     return layouts.INTRADAY_TRADE_BARS.within(spark, output_folder(spark, output_dir)).replace(bars).read()
 
 
 def tick_bars_1d(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write daily bars built from the trade feed, late trades included."""
-    bars = trades.build_bars(trades.distinct_trades(read_table(spark, data_dir, "trade_ticks")), trades.bar_day())
+    bars = trades.build_bars(read_table(spark, data_dir, "trade_ticks"), trades.bar_day())
     return layouts.DAILY_TRADE_BARS.within(spark, output_folder(spark, output_dir)).replace(bars).read()
 
 
@@ -108,12 +108,12 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividends and splits that the adjusted closes imply, to check them against the exchange's notices."""
-    return implied_actions(daily_bars(spark, data_dir))
+    return daily_bars(spark, data_dir).per_ticker(implied_actions)
 
 
 def latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's last close and its percent change from the close before."""
-    return latest_change(daily_bars(spark, data_dir).current_closes(), "ticker")
+    return daily_bars(spark, data_dir).per_ticker(lambda bars: latest_change(bars.current_closes(), "ticker"))
 
 
 def feed_delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,6 +14,7 @@ from barsignals.operators.last_bar import last_readings, last_states, with_readi
 from barsignals.operators.roll_forward import roll_forward
 from barsignals.operators.screen import METRICS, rounded_metrics
 from barsignals.operators.series import Series
+from barsignals.operators.skew import take_census
 from barsignals.operators.smoothing import with_rolling
 from barsignals.plans.loading import both_bar_sizes, daily_bars, intraday_bars
 from barsignals.settings import DEFAULTS, Settings
@@ -107,7 +108,8 @@ def tick_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD trade by trade. The busiest tickers' series are spread over many tasks."""
     ticks = read_table(spark, data_dir, "trade_ticks")
     prices = trades.valid_trades(ticks).selectExpr("ticker", "traded_at", "trade_id", "price AS close")
-    series = History(prices, ("ticker",), ("traded_at", "trade_id"), version="trade_id", sized_by=ticks)
+    census = take_census(ticks, "ticker")
+    series = History(prices, ("ticker",), ("traded_at", "trade_id"), version="trade_id", census=census)
     return series.select(indicators.with_macd, "trade_id", "ticker", "macd_black", "macd_red")
 
 
@@ -130,7 +132,7 @@ def metrics_from_ticks(
 ) -> DataFrame:
     """The nine rounded screen values at a bar size that isn't delivered, on bars built from the trade feed."""
     ticks = read_table(spark, data_dir, "trade_ticks")
-    bars = trades.build_bars(trades.distinct_trades(ticks), trades.bar_start(minutes))
+    bars = trades.build_bars(ticks, trades.bar_start(minutes))
     closes = materialize(bars.selectExpr("ticker", "bar_ts", "close_px AS close", "volume"), "trade-bars")
     series = History(closes, ("ticker",), ("bar_ts",))
     return rounded_metrics(series, settings.min_bars).select("ticker", "bar_ts", "bars", *METRICS)

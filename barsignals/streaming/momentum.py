@@ -77,7 +77,7 @@ def _take_deliveries(saved: DataFrame, deliveries: Deliveries) -> DataFrame:
     is_new = F.coalesce(F.col("row_id") > saved.select(F.max("row_id")).scalar(), F.lit(True))
     delivered = deliveries.complete().where(is_new).selectExpr("ticker", "row_id", "bar_ts", "close_px AS close")
     timeline = delivered.union(saved.select("ticker", "row_id", "bar_ts", "price"))
-    accepted = History(timeline, ("ticker",), ("row_id",), "row_id", sized_by=deliveries.rows).apply(_accepted_bars)
+    accepted = History(timeline, ("ticker",), ("row_id",), version="row_id").apply(_accepted_bars)
 
     earlier = saved.selectExpr("ticker", "bars - 1 AS bars", "late_rows AS late_before", *MACD.start)
     counted = accepted.join(earlier, "ticker", "left").withColumns(

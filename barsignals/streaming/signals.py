@@ -91,7 +91,7 @@ def _changed_verdicts(sent: DataFrame, known: DataFrame, settings: Settings) ->
     """A key's known verdict goes in front of its sent rows, as a row whose `row_id` is null."""
     arrivals = sent.select("row_id", *SIGNAL_KEY, rules.verdict(settings).alias("verdict"))
     earlier = known.join(sent.select(*SIGNAL_KEY).distinct(), list(SIGNAL_KEY), "left_semi")
-    timeline = History(arrivals.unionByName(earlier, allowMissingColumns=True), SIGNAL_KEY, ("row_id",), sized_by=sent)
+    timeline = History(arrivals.unionByName(earlier, allowMissingColumns=True), SIGNAL_KEY, ("row_id",))
     previous = F.coalesce("before", F.lit(rules.NO_VERDICT)).alias("previous_verdict")
     columns = ("row_id", *SIGNAL_KEY, previous, "verdict")
     steps = timeline.select(lambda series: series.shifted(-1, before="verdict"), *columns)

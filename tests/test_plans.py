@@ -28,6 +28,11 @@ def test_cleaning_and_all_windows_share_one_shuffle_and_one_sort(plan_of, job):
     assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (1, 1)
 
 
+@pytest.mark.parametrize("job", [bars.feed_delay_quantiles, bars.latest_price_change, bars.corporate_actions])
+def test_chains_of_aggregations_per_ticker_share_one_shuffle(plan_of, job):
+    assert nodes(plan_of(job), "Exchange") == 1
+
+
 def test_last_bar_values_take_one_shuffle_and_no_window(plan_of):
     plan = plan_of(indicators.metrics_1d)
     assert (nodes(plan, "Exchange"), nodes(plan, "Window")) == (1, 0)
@@ -49,7 +54,7 @@ def test_a_list_of_picks_is_a_top_k_with_its_threshold_in_the_scan(plan_of):
     assert nodes(plan, "TakeOrderedAndProject") == 1 and "LessThan(stoch_k,40.0)" in plan
 
 
-@pytest.mark.parametrize("job", [board.top_picks_by_day, bars.latest_price_change])
+@pytest.mark.parametrize("job", [board.top_picks_by_day, board.top_picks_by_list, board.index_pulse])
 def test_ranked_groups_are_cut_before_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
 
