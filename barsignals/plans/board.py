@@ -1,6 +1,7 @@
 """The read side: what a dashboard shows of the stored signals and the world indices.
 
-With `output_dir`, these read the signals table that the jobs keep there; without it, the input table.
+With `output_dir`, these read the signals table that the jobs keep there; without it, the input table. Views of
+the latest day log an empty or unreadable table as having no data, and give no rows.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from barsignals.operators import board, signal_history, universe
 from barsignals.plans.loading import listed_tickers
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.inputs import read_table
-from barsignals.sources.signals import read_latest_signals, read_signals, signals_location
+from barsignals.sources.signals import latest_signals, read_signals
 
 # The searches that are run when none are given.
 SAVED_SEARCHES = ("", "zor", "Fund", "bank|mira", "^k.*n[.]ns$", "&", r"^\d", "qqq")
@@ -21,11 +22,8 @@ SAVED_SEARCHES = ("", "zor", "Fund", "bank|mira", "^k.*n[.]ns$", "&", r"^\d", "q
 def signal_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The latest day's best buy and sell candidates, with verdicts, price labels and market health.
-
-    An empty or unreadable table is logged as having no data, and gives no rows.
-    """
-    return board.build_board(read_latest_signals(spark, signals_location(spark, data_dir, output_dir)), settings)
+    """The latest day's best buy and sell candidates, with verdicts, price labels and market health."""
+    return board.build_board(latest_signals(spark, data_dir, output_dir), settings)
 
 
 def index_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,28 +34,28 @@ def index_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest day's signals under their display names, with the update label."""
-    return board.display_rows(board.latest_day(read_signals(spark, data_dir, output_dir)))
+    return board.display_rows(latest_signals(spark, data_dir, output_dir))
 
 
 def symbol_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, searches: Sequence[str] = SAVED_SEARCHES
 ) -> DataFrame:
     """Search the latest day's signals by ticker text or pattern."""
-    return board.search(board.latest_day(read_signals(spark, data_dir, output_dir)), searches)
+    return board.search(latest_signals(spark, data_dir, output_dir), searches)
 
 
 def top_buy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The latest day's buy list alone, the most oversold first."""
-    return board.top_of_side(board.latest_day(read_signals(spark, data_dir, output_dir)), rules.BUY, settings)
+    return board.top_of_side(latest_signals(spark, data_dir, output_dir), rules.BUY, settings)
 
 
 def top_sell(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The latest day's sell list alone, the most overbought first."""
-    return board.top_of_side(board.latest_day(read_signals(spark, data_dir, output_dir)), rules.SELL, settings)
+    return board.top_of_side(latest_signals(spark, data_dir, output_dir), rules.SELL, settings)
 
 
 def top_picks_by_day(
@@ -72,7 +70,7 @@ def top_picks_by_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The latest day's buy and sell lists within each symbol list."""
-    candidates = board.passing(board.latest_day(read_signals(spark, data_dir, output_dir)), settings)
+    candidates = board.passing(latest_signals(spark, data_dir, output_dir), settings)
     lists = universe.latest_lists(read_table(spark, data_dir, "symbol_lists"), settings)
     members = universe.list_members(lists, settings)
     return board.rank_picks(members.join(candidates, "ticker"), "list_id", settings=settings)
@@ -82,7 +80,7 @@ def near_misses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A watch list: the latest day's tickers that fail only one condition of a side, and by how much."""
-    return board.nearly_passing(board.latest_day(read_signals(spark, data_dir, output_dir)), settings)
+    return board.nearly_passing(latest_signals(spark, data_dir, output_dir), settings)
 
 
 def market_health(

@@ -17,7 +17,7 @@ from barsignals.plans.loading import daily_bars, intraday_bars
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.inputs import read_table
 from barsignals.sources.scratch import materialize
-from barsignals.sources.signals import read_signals
+from barsignals.sources.signals import latest_signals, read_signals
 
 MACD_CANDIDATES = tuple(MacdLengths(*lengths) for lengths in product((8, 12, 16), (21, 26, 34), (5, 9)))
 HELD_OUT_MONTHS = 6
@@ -97,7 +97,7 @@ def diversified_picks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The latest day's buy and sell lists with at most one ticker from each group that moves together."""
-    candidates = board.passing(board.latest_day(read_signals(spark, data_dir, output_dir)), settings)
+    candidates = board.passing(latest_signals(spark, data_dir, output_dir), settings)
     distinct_bets = board.best_of_each_group(candidates, _followers(spark, data_dir, settings))
     return board.rank_picks(distinct_bets, "trade_date", settings=settings)
 

@@ -24,10 +24,10 @@ def read_signals(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return table.read() if table and table.exists else read_table(spark, data_dir, "daily_signals")
 
 
-def signals_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
-    """Where the rows of `read_signals` are."""
+def latest_signals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The latest trade date's rows of `read_signals`."""
     table = SIGNALS.within(spark, output_dir) if output_dir else None
-    return table.path if table and table.exists else table_path(data_dir, "daily_signals")
+    return read_latest_day(spark, table.path if table and table.exists else table_path(data_dir, "daily_signals"))
 
 
 def signals_table(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
@@ -36,7 +36,7 @@ def signals_table(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
     return SIGNALS.within(spark, output_dir, origin=first_rows)
 
 
-def read_latest_signals(spark: SparkSession, location: str) -> DataFrame:
+def read_latest_day(spark: SparkSession, location: str) -> DataFrame:
     """The latest trade date's rows of a signals table or of plain Parquet files.
 
     A table that is missing, unreadable or empty is reported as having no data, and gives no rows.

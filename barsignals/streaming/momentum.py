@@ -17,7 +17,7 @@ from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import layouts
 from barsignals.sources.inputs import read_table
 from barsignals.sources.scratch import cached, output_folder
-from barsignals.sources.signals import read_signals
+from barsignals.sources.signals import latest_signals
 from barsignals.sources.tables import Step
 from barsignals.streaming.bars import timely_trades
 from barsignals.streaming.runner import CATCH_UP, Pace, run_stream
@@ -48,13 +48,13 @@ def stream_live_verdicts(
 ) -> DataFrame:
     """The live screen: extend the stored 15-minute bars with the trade feed and give each ticker a new verdict.
 
-    The stored bars are reduced to one MACD state per ticker when the job first starts. Each micro-batch then
+    The stored bars are reduced to one MACD state per ticker whenever the job starts. Each micro-batch then
     updates the tickers that traded, from that state and the live bars after it.
     """
     output = output_folder(spark, output_dir)
     stored_bars = Deliveries.intraday(read_table(spark, data_dir, "intraday_bars")).closes()
-    opening = layouts.OPENING_MACD.within(spark, output).seed(last_states(stored_bars, [MACD])).read()
-    signals = board.signal_values(board.latest_day(read_signals(spark, data_dir, output)))
+    opening = layouts.OPENING_MACD.within(spark, output).replace(last_states(stored_bars, [MACD])).read()
+    signals = board.signal_values(latest_signals(spark, data_dir, output))
     bars, verdicts = layouts.SESSION_BARS.within(spark, output), layouts.LIVE_VERDICTS.within(spark, output)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
