@@ -24,8 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser(list(jobs))
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:<24} {catalog.purpose(job)}")
+        print("\n".join(f"{name:<24} {catalog.purpose(job)}" for name, job in jobs.items()))
         return 0
 
     try:

@@ -116,7 +116,8 @@ def build_board(day: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     sides = daily_health(day, settings).select("trade_date", "health", rules.each_side())
     picks = rank_picks(passing(day, settings), "trade_date", settings=settings)
     side_verdict = rules.by_side(rules.VERDICTS[rules.BUY], rules.VERDICTS[rules.SELL])
-    return sides.join(picks, ["trade_date", "side"], "left").select(
+    listed = sides.join(picks, ["trade_date", "side"], "left").orderBy("side", "pick_rank")
+    return listed.select(
         "side",
         F.coalesce("pick_rank", F.lit(0)).alias("pick_rank"),
         "ticker",

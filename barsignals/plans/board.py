@@ -29,7 +29,7 @@ def signal_board(
 def index_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest level and daily percent change of each world index, with display labels."""
     closes = board.index_closes(read_table(spark, data_dir, "index_quotes"))
-    return board.index_changes(closes, read_table(spark, data_dir, "world_indices"))
+    return board.index_changes(closes, read_table(spark, data_dir, "world_indices")).orderBy("display_order")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -65,13 +65,13 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping | Sequence]) ->
 
 
 def land(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one file to an input table, clearly newer than those before it."""
+    """Add one file to an input table, whole at once and clearly newer than those before it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
-    file = table / f"part-{number:03d}.parquet"
-    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), file)
-    os.utime(file, (time.time() + number,) * 2)
+    number, draft = len(list(table.iterdir())), table / "_draft"
+    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), draft)
+    os.utime(draft, (time.time() + number,) * 2)
+    draft.rename(table / f"part-{number:03d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -20,7 +20,7 @@ def test_the_board_lists_ten_with_ties_by_ticker_and_marks_an_empty_side(spark,
     tied = [signal(f"T{n:02d}.NS", 10.0, 1.0) for n in reversed(range(12))]
     others = [signal("ZORVANE.NS", 5.0, 1.0), signal("OLD.NS", 99.0, -1.0, trade_date=YESTERDAY)]
     board = signal_board(spark, write_tables(tmp_path, daily_signals=tied + others))
-    assert sorted(tuples(board.select("side", "pick_rank", "ticker", "verdict", "price_label", "health"))) == [
+    assert tuples(board.select("side", "pick_rank", "ticker", "verdict", "price_label", "health")) == [
         ("BUY", 1, "ZORVANE.NS", "REBOUND", "₹52.5", "STABLE"),
         *(("BUY", n + 2, f"T{n:02d}.NS", "REBOUND", "₹52.5", "STABLE") for n in range(9)),
         ("SELL", 0, None, "NO_TRADE", None, "STABLE"),

@@ -1,16 +1,19 @@
 """A stream's result doesn't depend on how its input is cut, or on where it is stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barsignals.catalog import all_jobs, parameters
+from barsignals.sources import layouts
 from barsignals.sources.tables import Table
 from barsignals.streaming.runner import Pace
 from tests.odd_market import odd_market_tables
-from tests.support import Stopped, assert_matches_definition, land, new_session, side_by_side
+from tests.support import Stopped, assert_matches_definition, land, new_session, side_by_side, write_tables
 
 JOBS = all_jobs()
 FEEDS = {
@@ -77,6 +80,28 @@ def troubled_runs(request, spark, tmp_path_factory, stops_after_every_write):
     yield from side_by_side(request, run)
 
 
+def test_a_stream_that_keeps_running_publishes_files_as_they_land(spark, odd_market, tmp_path):
+    session, market, output_dir = new_session(spark, {}), odd_market_tables(), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path, world_indices=market["world_indices"])
+
+    def published(version: int) -> Table:
+        deadline = time.monotonic() + 120
+        while (table := layouts.LIVE_PULSE.within(spark, output_dir)).commit.version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+        return table
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_index_pulse"], session, data_dir, output_dir, Pace(every="1 second"))
+        try:
+            assert published(1).read().isEmpty()
+            land(tmp_path, "index_quotes", market["index_quotes"])
+            assert assert_matches_definition(published(2).read(), "stream_index_pulse", odd_market) > 0
+        finally:
+            for query in session.streams.active:
+                query.stop()
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "pace" in parameters(job)])
 def test_a_stream_in_pieces_and_with_stops_matches_its_definition(troubled_runs, odd_market, name):
     result, stops = troubled_runs[(name,)].result()
