@@ -2,12 +2,17 @@
 
 A definition states in DuckDB's dialect what a job returns, as directly as SQL allows: row-by-row recursion, all
 pairs, no thought for scale. It serves as documentation and as an independent check in the tests; no job runs it.
-The files lie in the `sql` folder beside the jobs. A first line `-- uses: a, b as c` names those that one builds on.
+The files lie in the `sql` folder beside the jobs, and the steps that they share in `sql/parts`. A first line
+`-- uses: a, b as c` names the files that one builds on, and the names under which their rows are passed on.
 """
 
 from importlib.resources import files
 
-SQL_FOLDERS = (files("barsignals.plans") / "sql", files("barsignals.streaming") / "sql")
+SQL_FOLDERS = [
+    files(package) / folder
+    for package in ("barsignals.plans", "barsignals.streaming")
+    for folder in ("sql", "sql/parts")
+]
 USES = "-- uses: "
 
 
