@@ -50,13 +50,13 @@ def take_census(rows: DataFrame, key: str) -> Census:
 def spread_by(rows: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
     """Shuffle about `count` rows by key for a stage that does much work per row.
 
-    Adaptive execution sizes partitions by their bytes and would leave cores idle, so it decides only if the
-    count is unknown.
+    Adaptive execution sizes partitions by their bytes and would leave cores idle, so it decides only if the rows
+    are few or their number is unknown.
     """
-    if count is None:
-        return rows.repartition(*keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(min(cores, count // MIN_TASK_ROWS), count // MAX_TASK_ROWS + 1), *keys)
+    if count is None or count < cores * MIN_TASK_ROWS:
+        return rows.repartition(*keys)
+    return rows.repartition(max(cores, count // MAX_TASK_ROWS + 1), *keys)
 
 
 def in_one_shuffle(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame], census: Census) -> DataFrame:

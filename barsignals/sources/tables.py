@@ -117,7 +117,8 @@ class Table:
         chosen = self.periods if periods is None else periods
         paths = [f"{self.path}/{folder}" for period in chosen for folder in self.commit.folders.get(period, [])]
         if not paths:
-            return self.spark.range(0).limit(0).select().to(self.schema)
+            # The limit tells Catalyst that there are no rows, so it drops the joins and unions with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> Table:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from barsignals.operators.history import History
 from barsignals.operators.series import MAXIMUM, Series
-from barsignals.operators.skew import MAX_LISTED_KEYS, MAX_TASK_ROWS, salted_lookup, spread_by, take_census
+from barsignals.operators.skew import (
+    MAX_LISTED_KEYS,
+    MAX_TASK_ROWS,
+    MIN_TASK_ROWS,
+    salted_lookup,
+    spread_by,
+    take_census,
+)
 from tests.support import SMALL_PIECES, new_session, tuples
 
 
@@ -69,7 +76,8 @@ def test_series_that_may_be_long_are_not_handed_out_unchecked(lopsided):
 
 
 def test_the_number_of_tasks_grows_with_the_rows(lopsided):
-    assert spread_by(lopsided, ["ticker"], count=3000).rdd.getNumPartitions() == 1
+    cores = lopsided.sparkSession.sparkContext.defaultParallelism
+    assert spread_by(lopsided, ["ticker"], count=cores * MIN_TASK_ROWS).rdd.getNumPartitions() == cores
     assert spread_by(lopsided, ["ticker"], count=300 * MAX_TASK_ROWS).rdd.getNumPartitions() > 300
 
 
