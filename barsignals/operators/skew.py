@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Session option: the most rows of one key that a single task is given.
 PIECE_ROWS_OPTION = "spark.barsignals.pieceRows"
-DEFAULT_PIECE_ROWS = 100_000
+DEFAULT_PIECE_ROWS = 50_000
 # With more crowded keys than this, it is cheaper to treat all keys as crowded than to list them.
 MAX_LISTED_KEYS = 1_000
 # Fewer rows than this aren't worth a task, and more would make it spill or run for minutes.

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tiny tables, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Lets the tests' many sessions share generated classes.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

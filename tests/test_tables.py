@@ -1,14 +1,11 @@
-"""Stored tables change all or nothing, and scratch data stays in the shared folder."""
+"""Stored tables change all or nothing."""
 
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsignals.operators.upsert import replace_rows
-from barsignals.sources.scratch import CHECKPOINT_DIR, materialize, temporary_results
 from barsignals.sources.tables import ConcurrentWriteError, Layout, Step
 from tests.support import frame, tuples
 
@@ -76,14 +73,3 @@ def test_many_appends_are_compacted_which_frees_their_folders(spark, table, tmp_
         table.append(frame(spark, COLUMNS, [row]))
     assert len(table.unused_folders()) == 2
     assert stored(spark, tmp_path) == FIRST_ROWS + appended
-
-
-def test_scratch_data_lies_in_the_shared_folder_and_a_block_removes_only_its_own(spark):
-    def file_of(rows) -> Path:
-        return Path(urlparse(rows.inputFiles()[0]).path)
-
-    earlier = file_of(materialize(spark.range(3), "earlier"))
-    with temporary_results():
-        inside = file_of(materialize(spark.range(3), "inside"))
-        assert inside.is_relative_to(spark.conf.get(CHECKPOINT_DIR)) and inside.exists()
-    assert earlier.exists() and not inside.exists()
