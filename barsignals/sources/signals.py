@@ -1,6 +1,8 @@
 """The stored signals: the table that the jobs maintain or, until they have written one, the input table."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions.numbers import nan_as_null
+from barsignals.sources import database
 from barsignals.sources.inputs import read_table, table_path
 from barsignals.sources.layouts import SIGNALS
 from barsignals.sources.schemas import INPUT_SCHEMAS, SIGNAL_VALUES
@@ -36,6 +39,25 @@ def signals_table(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
     return SIGNALS.within(spark, output_dir, origin=first_rows)
 
 
+@contextmanager
+def signals_database(
+    spark: SparkSession, data_dir: str, connection: database.Connection | None = None
+) -> Iterator[database.SignalDatabase]:
+    """The signals table in a database, which starts as a copy of the input table.
+
+    The database is the one given or the one that the environment names. With neither, a local session makes a
+    trial run on an in-memory database, and a cluster session fails before any work is done.
+    """
+    with ExitStack() as trial:
+        if connection is None and not database.is_configured():
+            connection = trial.enter_context(database.trial_database(spark))
+            log.warning("No database is configured; making a trial run on an in-memory one.")
+        signals = database.SignalDatabase(spark, connection or database.Connection.from_environment())
+        if not signals.exists():
+            signals.create(read_table(spark, data_dir, "daily_signals"))
+        yield signals
+
+
 def read_latest_day(spark: SparkSession, location: str) -> DataFrame:
     """The latest trade date's rows of a signals table or of plain Parquet files.
 
