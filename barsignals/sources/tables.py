@@ -39,7 +39,7 @@ class Layout:
         name: The table's folder within a job's output folder.
         schema: Its columns, as DDL. Written rows lose any others, and get nulls for those they lack.
         key: The columns that identify a row.
-        period: SQL over key columns that names a row's calendar period. A merge rewrites only the periods it
+        period: SQL over key columns that numbers a row's calendar period. A merge rewrites only the periods it
             touches, and the calendar bounds their number. Without it the table is a single period.
         sort_by: Order of the rows within a file, so that Parquet statistics let readers skip most of it.
     """
@@ -100,7 +100,8 @@ class Table:
 
     @property
     def periods(self) -> list[str]:
-        return sorted(self.commit.folders)
+        """The stored periods, in numeric order."""
+        return sorted(self.commit.folders, key=lambda period: (len(period), period))
 
     def periods_of(self, rows: DataFrame) -> dict[str, int]:
         """The periods that `rows` fall in, with the number of rows in each."""
