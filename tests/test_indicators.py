@@ -8,7 +8,7 @@ import pytest
 
 from barsignals.functions.recurrences import ALL_INDICATORS, MACD
 from barsignals.operators.history import History
-from barsignals.operators.indicators import INDICATOR_VALUES, with_all_indicators, with_emas
+from barsignals.operators.indicators import INDICATOR_VALUES, with_all_indicators, with_emas, with_macd
 from barsignals.operators.last_bar import advance_states, last_readings, with_readings
 from barsignals.operators.series import Series
 from barsignals.operators.skew import PIECE_ROWS_OPTION
@@ -87,6 +87,14 @@ def test_macd_of_a_long_series_is_exact_from_its_newest_bars(spark, expected):
     assert_same_rows(tuples(result), rows(last_bars, "ticker", "bar_ts", "bars", "close", *MACD.readings), 1e-9)
 
 
+def test_keys_and_times_may_have_any_names_and_prices_any_numeric_type(spark, expected):
+    bars = expected[expected["ticker"] == "WALK700"]
+    columns = ("ticker AS symbol", "bar_ts AS time", "CAST(close AS DECIMAL(9, 2))", "int(volume)", "'main' AS venue")
+    own = History(history(spark, bars).rows.selectExpr(*columns), keys=("symbol",), order=("time",))
+    assert_same_rows(tuples(own.select(with_macd, "time", "macd_red")), rows(bars, "bar_ts", "macd_red"))
+    assert_same_rows(tuples(last_readings(own).select(*INDICATOR_VALUES)), rows(bars.tail(1), *INDICATOR_VALUES))
+
+
 def test_saved_states_can_be_advanced_by_any_number_of_bars(spark, expected):
     states = Series(history(spark, expected).rows, ("ticker",), ("bar_ts",)).packed(["close", "volume"])
     for first, count in [(1, 1), (2, 28), (30, 0), (30, 5), (35, 219), (254, 20_000)]:

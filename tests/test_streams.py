@@ -1,4 +1,4 @@
-"""A stream's result doesn't depend on how its input is cut, or on where it is stopped."""
+"""A stream's result doesn't depend on how its input is cut, where it is stopped, or what it keeps cached."""
 
 import random
 import time
@@ -56,7 +56,15 @@ def stops_after_every_write():
 
 
 @pytest.fixture(scope="module")
-def troubled_runs(request, spark, tmp_path_factory, stops_after_every_write):
+def lost_caches(spark):
+    """Whatever a job caches has to be computed again, as after the loss of an executor."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+        yield
+
+
+@pytest.fixture(scope="module")
+def troubled_runs(request, spark, tmp_path_factory, stops_after_every_write, lost_caches):
     root = tmp_path_factory.mktemp("streams")
 
     def run(name: str):
