@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignals.session import session_options
 from barsignals.sources.locations import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -69,7 +70,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # By default a cache keeps every shuffle partition, however empty, and what is written from it is all small files.
+    with session_options(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
