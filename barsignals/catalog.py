@@ -1,4 +1,4 @@
-"""All jobs by name."""
+"""All jobs by name, and the tables that they write."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from barsignals.plans import bars, board, indicators, research, screen, symbols, upserts
+from barsignals.sources import layouts
+from barsignals.sources.tables import Layout
 from barsignals.streaming import bars as live_bars
 from barsignals.streaming import momentum, pulse, signals
 from barsignals.streaming import screen as live_screen
@@ -29,6 +31,10 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_layouts() -> list[Layout]:
+    return [member for member in vars(layouts).values() if isinstance(member, Layout)]
+
+
 def parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
 

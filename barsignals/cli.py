@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one.
+"""The command line: list the jobs, run one, or find the stored data that none needs any more.
 
 The exit status is 0 on success, 1 if the job reported a failure, such as a screen that gave no rows, and 2 if the
 command or its settings are wrong. The last is found out before Spark starts.
@@ -18,21 +18,28 @@ from barsignals.sources.database import Connection
 from barsignals.sources.scratch import temporary_results
 from barsignals.streaming.runner import Pace
 
+JOBS = catalog.all_jobs()
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    jobs = catalog.all_jobs()
-    parser = _parser(list(jobs))
+    parser = _parser()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        print("\n".join(f"{name:<24} {catalog.purpose(job)}" for name, job in jobs.items()))
+        print("\n".join(f"{name:<24} {catalog.purpose(job)}" for name, job in JOBS.items()))
+        return 0
+    if given.command == "unused":
+        _print_unused_folders(given.output)
         return 0
-
     try:
-        options = _job_options(given, catalog.parameters(jobs[given.job]))
+        options = _job_options(given, catalog.parameters(JOBS[given.job]))
     except (OSError, ValueError) as error:
         parser.error(str(error))
+    return _run(given, options)
+
+
+def _run(given: argparse.Namespace, options: dict[str, object]) -> int:
     with _reporting() as report, temporary_results():
-        result = jobs[given.job](build_session(f"barsignals {given.job}", given.master), given.data, **options)
+        result = JOBS[given.job](build_session(f"barsignals {given.job}", given.master), given.data, **options)
         if given.export:
             result.write.format(given.format).option("header", True).save(given.export)
         elif given.show:
@@ -40,12 +47,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if report.failed else 0
 
 
-def _parser(job_names: list[str]) -> argparse.ArgumentParser:
+def _print_unused_folders(output_dir: str) -> None:
+    spark = build_session("barsignals unused", "local[1]")
+    for layout in catalog.all_layouts():
+        for folder in layout.within(spark, output_dir).unused_folders():
+            print(folder)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsignals", description="A stock screen on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs and what they are for")
+    unused = commands.add_parser("unused", help="name the folders that may be removed while no job is running")
+    unused.add_argument("--output", required=True, metavar="DIR", help="the folder of the jobs' tables")
     run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=job_names, metavar="JOB")
+    run.add_argument("job", choices=list(JOBS), metavar="JOB")
     run.add_argument("--data", required=True, metavar="DIR", help="the folder of the input tables")
     run.add_argument("--output", metavar="DIR", help="the folder of the tables that the jobs maintain")
     run.add_argument("--settings", metavar="FILE", help="a TOML file with parameters of the screen")

@@ -41,14 +41,17 @@ class Recurrence:
 def _macd() -> Recurrence:
     """Once seeded, an average of an average is a fixed blend of two plain ones.
 
-    The signal line therefore follows from the fast and the slow average and a third one, of its own length.
+    The signal line therefore follows from the fast and the slow average and a third one, of its own length:
+
+        signal = fast_share * (fast - third) - slow_share * (slow - third)
+
+    The first bars go one by one until all lines are seeded. `third` then starts at the value that makes this hold.
     """
     seeded_at = MACD_SLOW + MACD_SIGNAL - 1
     fast, slow = _seeded_step("s.fast", "x", MACD_FAST), _seeded_step("s.slow", "x", MACD_SLOW)
     signal = _seeded_step("s.signal", f"({fast} - {slow})", MACD_SIGNAL, from_bar=MACD_SLOW)
     state = struct(bars="bars", fast="ema_fast", slow="ema_slow", signal="macd_signal")
     step = struct(bars="s.bars + 1L", fast=fast, slow=slow, signal=signal)
-    seeding, later = _split("closes", f"{seeded_at} - bars")
 
     fast_share, slow_share = (double(_blend(length, MACD_SIGNAL)) for length in (MACD_FAST, MACD_SLOW))
     third = f"({fast_share} * seeded.fast - {slow_share} * seeded.slow - seeded.signal) / ({fast_share} - {slow_share})"
@@ -56,7 +59,8 @@ def _macd() -> Recurrence:
     return Recurrence(
         start={"ema_fast": "0D", "ema_slow": "0D", "macd_signal": "0D"},
         steps=[
-            {"seeded": f"aggregate({seeding}, {state}, (s, x) -> {step})", "later_closes": later},
+            _split("closes", f"{seeded_at} - bars", first="seed_closes", rest="later_closes"),
+            {"seeded": f"aggregate(seed_closes, {state}, (s, x) -> {step})"},
             {
                 "ema_fast": _ema("seeded.fast", "later_closes", MACD_FAST),
                 "ema_slow": _ema("seeded.slow", "later_closes", MACD_SLOW),
@@ -105,7 +109,7 @@ def _rsi(length: int, kept: int = 1) -> Recurrence:
         start={state: f"array({struct(rises='0D', falls='0D')})"},
         steps=[
             {"moves": "transform(closes, (x, i) -> x - if(i = 0, price, closes[i - 1]))"},
-            dict(zip((older, newest), _split("moves", f"size(moves) - {kept}"))),
+            _split("moves", f"size(moves) - {kept}", first=older, rest=newest),
             {sums: separately},
             {state: after_newest},
         ],
@@ -114,6 +118,7 @@ def _rsi(length: int, kept: int = 1) -> Recurrence:
 
 
 def _stoch_rsi(length: int) -> Recurrence:
+    """An RSI whose state reaches back far enough for the stochastic lines to be read from it."""
     raw_values = formulas.STOCH_K + formulas.STOCH_D - 1
     ranges = f"transform(sequence(1, {raw_values}), at -> array_compact(slice(rsi, at, {STOCH_RANGE})))"
     stochastic = formulas.stochastic("w[0]", "array_min(w)", "array_max(w)")
@@ -124,7 +129,12 @@ def _stoch_rsi(length: int) -> Recurrence:
 
 
 def _nvi() -> Recurrence:
-    """The index is a running product of factors, so a sum of its levels is one fold over them, by Horner's rule."""
+    """The index is a running product of factors. After n of them, with r[i] = factor[i] / decay, its average is
+
+        (average + gain * level * (r[1] + r[1] * r[2] + ...)) * decay^n
+
+    and that sum is one fold, by Horner's rule. The mean that seeds the average is the same without any decay.
+    """
 
     def factor(close: str, volume: str) -> str:
         return formulas.nvi_factor(formulas.rate_of_change("b.close", close), "b.volume", volume)
@@ -144,7 +154,7 @@ def _nvi() -> Recurrence:
         start={"nvi": struct(level=double(formulas.NVI_START), average="0D"), "volume": "bigint(NULL)"},
         steps=[
             {"factors": f"transform(new_bars, (b, i) -> if(i = 0, {first}, {other}))"},
-            dict(zip(("seed_factors", "later_factors"), _split("factors", f"{NVI_AVERAGE} - bars"))),
+            _split("factors", f"{NVI_AVERAGE} - bars", first="seed_factors", rest="later_factors"),
             {
                 "nvi": f"aggregate(sequence(0, size(later_factors), {NVI_STRETCH}), {seeded}, (s, at) -> {step})",
                 "volume": "coalesce(try_element_at(new_bars, -1).volume, volume)",
@@ -182,10 +192,10 @@ def _recent_rsi(length: int) -> str:
     return f"transform(rsi_{length}_sums, (s, age) -> if(bars - age > {length}, {strength}, NULL))"
 
 
-def _split(values: str, count: str) -> tuple[str, str]:
-    """The first `count` values of an array, none if that is negative, and the others."""
-    first = f"int(greatest({count}, 0))"
-    return f"slice({values}, 1, {first})", f"slice({values}, {first} + 1, size({values}))"
+def _split(values: str, count: str, first: str, rest: str) -> dict[str, str]:
+    """A step that names the `first` `count` values of an array, none if that is negative, and the `rest`."""
+    taken = f"int(greatest({count}, 0))"
+    return {first: f"slice({values}, 1, {taken})", rest: f"slice({values}, {taken} + 1, size({values}))"}
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -32,6 +32,14 @@ def test_a_result_is_printed(odd_market, capsys):
     assert "THIN.NS" in capsys.readouterr().out
 
 
+def test_superseded_folders_are_named_but_left_in_place(odd_market, tmp_path, capsys):
+    for _ in range(2):
+        assert cli.main(["run", "tick_bars_1d", "--data", odd_market, "--output", str(tmp_path), "--show", "0"]) == 0
+    assert cli.main(["unused", "--output", str(tmp_path)]) == 0
+    older, _newer = sorted(tmp_path.glob("daily_trade_bars/data/*"))
+    assert capsys.readouterr().out.split() == [str(older)]
+
+
 def test_a_reported_failure_sets_the_exit_status(empty_market, capsys):
     assert cli.main(["run", "signal_board", "--data", empty_market]) == 1
     assert "No data" in capsys.readouterr().err
