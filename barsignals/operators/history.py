@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from barsignals.operators.skew import Census, spread_by, take_census
 
 
 class _Split(NamedTuple):
+    """The rows of the short series, shuffled by key but still with all their versions, and the long series."""
+
     short_rows: DataFrame
     most_rows: int | None
     long: LongSeries | None = None
@@ -80,13 +83,13 @@ class History:
 
     def _split(self) -> _Split:
         census = self.census or take_census(self.rows, self.keys[0])
+        by_key = partial(spread_by, keys=self.keys, count=census.other_rows)
         if census.is_crowded is None:
-            return _Split(spread_by(self.rows, self.keys, census.other_rows), census.most_rows)
+            return _Split(by_key(self.rows), census.most_rows)
         others, crowded = self.rows.where(~census.is_crowded), self._collapsed(self.rows.where(census.is_crowded))
         if self._is_daily():
-            return _Split(spread_by(others.unionByName(crowded), self.keys, count=None), most_rows=None)
-        long = LongSeries(crowded, self.keys, self.order)
-        return _Split(spread_by(others, self.keys, census.other_rows), census.most_rows, long)
+            return _Split(by_key(others.unionByName(crowded)), most_rows=None)
+        return _Split(by_key(others), census.most_rows, LongSeries(crowded, self.keys, self.order))
 
     def _collapsed(self, rows: DataFrame) -> DataFrame:
         """The rows that count, found by an aggregation, which Spark starts before the shuffle."""

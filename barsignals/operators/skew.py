@@ -47,14 +47,13 @@ def take_census(rows: DataFrame, key: str) -> Census:
     return Census(F.col(key).isin(sorted(crowded)) if crowded else None, *others)
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
+def spread_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Shuffle about `count` rows by key for a stage that does much work per row.
 
-    Adaptive execution sizes partitions by their bytes and would leave cores idle, so it decides only if the rows
-    are few or their number is unknown.
+    Adaptive execution sizes partitions by their bytes and would leave cores idle, so it decides only for few rows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if count is None or count < cores * MIN_TASK_ROWS:
+    if count < cores * MIN_TASK_ROWS:
         return rows.repartition(*keys)
     return rows.repartition(max(cores, count // MAX_TASK_ROWS + 1), *keys)
 
