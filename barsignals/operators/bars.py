@@ -63,6 +63,7 @@ class Deliveries:
         return self.where(span.covers(self.time))
 
     def of(self, tickers: DataFrame) -> Deliveries:
+        """Only some tickers' deliveries. If Spark knows that the tickers are few, this takes no shuffle."""
         return replace(self, rows=self.rows.join(tickers, "ticker", "left_semi"))
 
     def is_complete(self) -> Column:

@@ -21,6 +21,8 @@ NVI_AVERAGE = ema("nvi_black", formulas.NVI_AVERAGE)
 
 
 class MacdLengths(NamedTuple):
+    """The lengths of a MACD's three averages, and the columns that make it up."""
+
     fast: int = formulas.MACD_FAST
     slow: int = formulas.MACD_SLOW
     signal: int = formulas.MACD_SIGNAL
