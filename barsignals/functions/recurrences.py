@@ -108,7 +108,7 @@ def _rsi(length: int, kept: int = 1) -> Recurrence:
     return Recurrence(
         start={state: f"array({struct(rises='0D', falls='0D')})"},
         steps=[
-            {"moves": "transform(closes, (x, i) -> x - if(i = 0, price, closes[i - 1]))"},
+            {"moves": f"zip_with(closes, {_previous('closes', 'price')}, (x, before) -> x - before)"},
             _split("moves", f"size(moves) - {kept}", first=older, rest=newest),
             {sums: separately},
             {state: after_newest},
@@ -146,14 +146,15 @@ def _nvi() -> Recurrence:
             average=f"({state}.average + {double(gain)} * {levels}) * pow({double(decay)}, size({factors}))",
         )
 
-    first, other = factor("price", "volume"), factor("new_bars[i - 1].close", "new_bars[i - 1].volume")
+    first, other = factor("price", "volume"), factor("before.close", "before.volume")
+    factors = f"zip_with(new_bars, {_previous('new_bars')}, (b, before) -> if(before IS NULL, {first}, {other}))"
     seeded = after("nvi", "seed_factors", gain=1 / NVI_AVERAGE, decay=1)
     stretch = f"slice(later_factors, at + 1, {NVI_STRETCH})"
     step = after("s", stretch, formulas.ema_gain(NVI_AVERAGE), formulas.ema_decay(NVI_AVERAGE))
     return Recurrence(
         start={"nvi": struct(level=double(formulas.NVI_START), average="0D"), "volume": "bigint(NULL)"},
         steps=[
-            {"factors": f"transform(new_bars, (b, i) -> if(i = 0, {first}, {other}))"},
+            {"factors": factors},
             _split("factors", f"{NVI_AVERAGE} - bars", first="seed_factors", rest="later_factors"),
             {
                 "nvi": f"aggregate(sequence(0, size(later_factors), {NVI_STRETCH}), {seeded}, (s, at) -> {step})",
@@ -192,6 +193,11 @@ def _recent_rsi(length: int) -> str:
     return f"transform(rsi_{length}_sums, (s, age) -> if(bars - age > {length}, {strength}, NULL))"
 
 
+def _previous(values: str, before_first: str = "NULL") -> str:
+    """For each value of an array, the one before it."""
+    return f"slice(concat(array({before_first}), {values}), 1, size({values}))"
+
+
 def _split(values: str, count: str, first: str, rest: str) -> dict[str, str]:
     """A step that names the `first` `count` values of an array, none if that is negative, and the `rest`."""
     taken = f"int(greatest({count}, 0))"

@@ -25,8 +25,7 @@ def advance_states(rows: DataFrame, indicators: Sequence[Recurrence], time: str,
     """
     start = ChainMap({"bars": "0L", "price": "double(NULL)", time: "NULL"}, *(each.start for each in indicators))
     started = {name: f"coalesce({name}, {value})" if name in rows.columns else value for name, value in start.items()}
-    states = rows.withColumns(sql.columns(**started, new_bars=bars))
-    states = states.selectExpr("*", sql.computed_once(closes="new_bars.close"))
+    states = rows.withColumns(sql.columns(**started, new_bars=bars)).withColumn("closes", F.col("new_bars.close"))
     for steps in zip_longest(*(each.steps for each in indicators), fillvalue={}):
         states = states.withColumns(sql.columns(**ChainMap(*steps)))
     return states.selectExpr(
