@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,21 +44,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     That cuts their lineage, and it tells Spark their true size, so it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    if (written := _temporary_results.get()) is not None:
-        written.append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _materialize(_temporary_results.get(), rows, purpose)
 
 
 @contextmanager
-def temporary_results() -> Iterator[None]:
-    """Remove what `materialize` writes within the block when it ends, so a long-running job leaves nothing behind."""
+def temporary_results() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what `materialize` writes within the block when it ends, so a long-running job leaves nothing behind.
+
+    A lazy result may read such files, so use it up inside the block. The block is given a `materialize` of its own
+    for results that have to outlive it; those belong to the enclosing block.
+    """
+    keep = partial(_materialize, _temporary_results.get())
     written: list[Location] = []
     token = _temporary_results.set(written)
     try:
-        yield
+        yield keep
     finally:
         _temporary_results.reset(token)
         for folder in written:
@@ -77,3 +78,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _materialize(written: list[Location] | None, rows: DataFrame, purpose: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    if written is not None:
+        written.append(Location(spark, path))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
