@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignals.operators.skew import piece_rows
 from barsignals.session import session_options
-from barsignals.sources.scratch import temporary_results
+from barsignals.sources.scratch import materialize, temporary_results
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,7 +17,8 @@ BROADCAST_BYTES_OPTION = "spark.barsignals.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 # What a row of a few numbers takes in a broadcast hash table.
 ROW_BYTES = 96
-SALTS = 256
+# The most crowded keys are salted. Any other holds less than one part in this many of the rows.
+MAX_SALTED_KEYS = 100_000
 
 WORKSPACE_OPTIONS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -38,6 +40,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(_doc_id(docs).alias("doc_id"), _text(docs).alias("text"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just `key`, which is `doc_key`, and `text`, which is never null."""
+    return docs.select(doc_key(docs).alias("key"), _text(docs).alias("text"))
+
+
 def doc_key(docs: DataFrame) -> Column:
     """Tells rows apart even where ids are null or repeated. It is never null, and the same whenever it is computed."""
     return F.struct(_doc_id(docs).alias("doc_id"), F.xxhash64(_text(docs)).alias("text_hash"))
@@ -60,16 +67,20 @@ def broadcast_if_small(table: DataFrame, extra_bytes: Column | int = 0) -> DataF
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, salt: Column | str, how: str = "inner", extra_bytes: Column | int = 0
 ) -> DataFrame:
-    """Join `rows`, of which very many may share a key, with a stored table that has few rows for each key.
+    """Join `rows`, of which very many may share a key, with a stored table that has one row for each key.
 
-    A small table is broadcast. Otherwise a key's rows are spread over tasks by a hash of `salt`, and the table's
-    rows are copied only for the salts that their key really has.
+    A small table is broadcast. Otherwise the table's column `fanout` tells how many rows each key will meet. Those
+    of a crowded key are spread over as many tasks as they need by a hash of `salt`, and its table row is copied.
     """
+    values = table.drop("fanout")
     if is_small(table, extra_bytes):
-        return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(values), key, how)
+    tasks = table.select(key, F.ceil(F.col("fanout") / piece_rows(table.sparkSession)).alias("_tasks"))
+    crowded = tasks.where("_tasks > 1").orderBy(F.desc("_tasks"), key).limit(MAX_SALTED_KEYS)
+    crowded, salts = F.broadcast(materialize(crowded, "crowded-keys")), F.coalesce("_tasks", F.lit(1))
+    salted = rows.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt), salts))
+    copies = values.join(crowded, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_tasks").join(copies.drop("_tasks"), [key, "_salt"], how).drop("_salt")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -7,11 +7,23 @@ show how well the model does on texts that it has not seen.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignals.llm.decontamination import find_contamination
+from barsignals.llm.html_extraction import extract_main_text
 from barsignals.llm.language_id import fit_language_profiles, identify_languages
 from barsignals.llm.language_model import fit_language_model, score_texts
+from barsignals.llm.line_templates import drop_template_lines
+from barsignals.llm.near_duplicates import MinHashOptions, find_near_duplicates
 from barsignals.llm.quality_classifier import fit_quality_model, score_quality
 from barsignals.llm.quality_rules import judge_by_rules
+from barsignals.llm.token_store import open_token_store, write_token_store
+from barsignals.llm.vocabularies import read_vocabulary
+from barsignals.llm.word_bpe import decode_ids, encode_texts
 from barsignals.sources.inputs import table_path
+from barsignals.sources.scratch import output_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +57,50 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(found.select("doc_id", "lang_pred", "score", F.size("mixture").alias("n_languages")), held_out)
 
 
+def stored_token_checksums(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as a token store, then read each document back by its key: its place, length and checksum."""
+    path = f"{output_folder(spark, output_dir)}/token_store"
+    docs = read_corpus_table(spark, data_dir, "documents")
+    write_token_store(docs, path, read_vocabulary(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    store = open_token_store(spark, path)
+    return store.read(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def word_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document and decode it again: its number of tokens, and digests of the ids and of their text."""
+    vocabulary = read_vocabulary(WORD_TOKENIZER, tokenizer_dir)
+    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
+        }
+    )
+    return decode_ids(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def template_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose templates recur across the corpus, and how many those were."""
+    return drop_template_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), MinHashOptions(shingle_words=4))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds go by a checksum of the id, so a document stays in its fold as the corpus grows. Null ids are in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
