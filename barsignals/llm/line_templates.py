@@ -3,7 +3,8 @@
 Lines go down a tree of fixed depth: first by their number of tokens, then by their leading tokens (He et al.,
 "Drain", 2017). In a leaf, a token is constant if enough of the leaf's lines have it in the same place. All other
 tokens, and all with a digit, are variable fields, and a line's template is what remains. So "Posted by Ann on 3 May"
-and "Posted by Bo on 14 May" can both become "Posted by * on * May".
+and "Posted by Bo on 14 May" can both become "Posted by * on * May". The tokens that most of a leaf's lines have make
+its main template, which every line joins that is similar enough.
 
 Constants come from counts instead of from comparing each line with those before it. So the templates don't depend
 on the order of the input, and a leaf of any size is parsed by partial aggregation, without meeting in one task.
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm import arrays
@@ -84,26 +85,32 @@ def _lines_in_shared_leaves(texts: DataFrame, options: TemplateOptions) -> DataF
 
 
 def _with_templates(lines: DataFrame, options: TemplateOptions) -> DataFrame:
-    """`key`, `line_no` and a hash of the `template`. The share that a constant needs bounds a leaf's list of them."""
+    """`key`, `line_no` and a hash of the `template`: the leaf's main one if the line is like it, else its own."""
     variants = lines.groupBy("leaf", "leaf_size", "line", "cells").agg(
         F.count_distinct("key.text_hash").alias("texts"), F.count("*").alias("uses")
     )
-    constants = (
+    # The share that a constant needs bounds a leaf's list of them.
+    leaves = (
         variants.select("leaf", "leaf_size", "texts", "uses", F.explode("cells").alias("cell"))
         .groupBy("leaf", "leaf_size", "cell")
         .agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
         .where(f"texts >= {options.min_texts} AND texts >= {options.constant_share} * leaf_size")
         .groupBy("leaf")
-        .agg(F.collect_list("cell").alias("constants"), F.max("uses").alias("fanout"))
+        .agg(
+            F.expr("collect_list(cell) AS constants"),
+            F.expr("collect_list(cell) FILTER (WHERE 2 * texts > leaf_size) AS main"),
+            F.expr("max(uses) AS fanout"),
+        )
     )
-    parsed = lookup(lines, materialize(constants, "constants"), "leaf", "key", "left", 4 * F.size("constants"))
-    fits = F.expr(
-        f"size(fixed) + n_tokens - size(cells) >= {options.min_similarity} * n_tokens "
-        f"AND size(fixed) >= {options.min_constants} * n_tokens"
-    )
-    template = F.when(fits, F.xxhash64("leaf", "fixed")).otherwise(F.col("line")).alias("template")
-    fixed = parsed.withColumn("fixed", F.array_intersect("cells", "constants"))
-    return materialize(fixed.select("key", "line_no", template), "templates")
+    parsed = lookup(lines, materialize(leaves, "constants"), "leaf", "key", "left", 8 * F.size("constants"))
+    matched = parsed.withColumns({name: F.array_intersect("cells", name) for name in ("main", "constants")})
+
+    def fits(tokens: str) -> Column:
+        with_numbers = f"size({tokens}) + n_tokens - size(cells) >= {options.min_similarity} * n_tokens"
+        return F.expr(f"{with_numbers} AND size({tokens}) >= {options.min_constants} * n_tokens")
+
+    template = F.when(fits("main"), F.col("leaf")).when(fits("constants"), F.xxhash64("leaf", "constants"))
+    return materialize(matched.select("key", "line_no", F.coalesce(template, "line").alias("template")), "templates")
 
 
 def _parse(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
