@@ -1,6 +1,5 @@
 """Indicator lengths, and the arithmetic, as Spark SQL text, that the per-bar and the last-bar operators share."""
 
-import math
 from collections.abc import Callable
 
 # The screen's indicators: MACD (12, 26, 9), RSI 2 and 14, stochastic RSI (14, 14, 3, 3), and the negative
@@ -10,9 +9,6 @@ RSI_SHORT, RSI_LONG = 2, 14
 STOCH_RANGE, STOCH_K, STOCH_D = 14, 3, 3
 NVI_START, NVI_AVERAGE = 100.0, 255
 
-# A weight that is lost when added to 1 in double precision, with a factor of 100 to spare.
-NEGLIGIBLE = 1e-18
-
 
 def ema_decay(length: int) -> float:
     """The share of an exponential moving average that outlives one bar."""
@@ -29,13 +25,6 @@ def wilder_decay(length: int) -> float:
     return 1 - 1 / length
 
 
-def memory(decay: float) -> int:
-    """The number of bars after which a value no longer shows in a sum that decays at this rate."""
-    if not 0 < decay < 1:
-        raise ValueError("a smoothing length must be at least 2")
-    return math.ceil(math.log(NEGLIGIBLE) / math.log(decay))
-
-
 def rate_of_change(close: str, previous: str) -> str:
     return f"try_divide({close} - {previous}, {previous})"
 

@@ -18,6 +18,9 @@ from barsignals.functions.sql import double, struct
 NEARLY_SPENT = double(1e-200)
 # The volume index is averaged over this many bars at a time, so that undoing their decay can't overflow.
 NVI_STRETCH = 10_000
+# From this bar on, all lines of the MACD are seeded.
+MACD_SEEDED_AT = MACD_SLOW + MACD_SIGNAL - 1
+_MACD_AVERAGES = {"ema_fast": MACD_FAST, "ema_slow": MACD_SLOW, "ema_third": MACD_SIGNAL}
 
 
 @dataclass(frozen=True)
@@ -29,13 +32,29 @@ class Recurrence:
         steps: Successive projections that advance the state. Besides it, they see `bars` and `price`, the number
             and the last close of the bars so far, and the arrays `new_bars` and `closes`, in time order.
         readings: The indicator's values by name, from the state and `bars`.
-        memory: The number of newest bars that decide the readings to the last digit, or None if all bars do.
     """
 
     start: Mapping[str, str]
     steps: Sequence[Mapping[str, str]]
     readings: Mapping[str, str]
-    memory: int | None = None
+
+
+def macd_stretch(closes: str) -> dict[str, str]:
+    """All that a seeded MACD needs of an array of closes: their number, and their own part of each average."""
+    return {"bars": f"size({closes})"} | {name: _ema("0D", closes, length) for name, length in _MACD_AVERAGES.items()}
+
+
+def macd_leaps(stretches: str) -> list[dict[str, str]]:
+    """Successive projections that advance a seeded state over an array of `macd_stretch` structs, in time order."""
+    averages = {
+        name: f"aggregate({stretches}, {name}, (t, s) -> t * pow({double(formulas.ema_decay(n))}, s.bars) + s.{name})"
+        for name, n in _MACD_AVERAGES.items()
+    }
+    return [
+        {"ema_third": _third_average("ema_fast", "ema_slow", "macd_signal")},
+        averages | {"bars": f"aggregate({stretches}, bars, (n, s) -> n + s.bars)"},
+        {"macd_signal": f"if(size({stretches}) = 0, macd_signal, {_blended_signal()})"},
+    ]
 
 
 def _macd() -> Recurrence:
@@ -47,35 +66,44 @@ def _macd() -> Recurrence:
 
     The first bars go one by one until all lines are seeded. `third` then starts at the value that makes this hold.
     """
-    seeded_at = MACD_SLOW + MACD_SIGNAL - 1
     fast, slow = _seeded_step("s.fast", "x", MACD_FAST), _seeded_step("s.slow", "x", MACD_SLOW)
     signal = _seeded_step("s.signal", f"({fast} - {slow})", MACD_SIGNAL, from_bar=MACD_SLOW)
     state = struct(bars="bars", fast="ema_fast", slow="ema_slow", signal="macd_signal")
     step = struct(bars="s.bars + 1L", fast=fast, slow=slow, signal=signal)
-
-    fast_share, slow_share = (double(_blend(length, MACD_SIGNAL)) for length in (MACD_FAST, MACD_SLOW))
-    third = f"({fast_share} * seeded.fast - {slow_share} * seeded.slow - seeded.signal) / ({fast_share} - {slow_share})"
-    blended = f"{fast_share} * (ema_fast - ema_third) - {slow_share} * (ema_slow - ema_third)"
+    third = _third_average("seeded.fast", "seeded.slow", "seeded.signal")
     return Recurrence(
         start={"ema_fast": "0D", "ema_slow": "0D", "macd_signal": "0D"},
         steps=[
-            _split("closes", f"{seeded_at} - bars", first="seed_closes", rest="later_closes"),
+            _split("closes", f"{MACD_SEEDED_AT} - bars", first="seed_closes", rest="later_closes"),
             {"seeded": f"aggregate(seed_closes, {state}, (s, x) -> {step})"},
             {
                 "ema_fast": _ema("seeded.fast", "later_closes", MACD_FAST),
                 "ema_slow": _ema("seeded.slow", "later_closes", MACD_SLOW),
                 "ema_third": _ema(third, "later_closes", MACD_SIGNAL),
             },
-            {"macd_signal": f"if(size(later_closes) = 0, seeded.signal, {blended})"},
+            {"macd_signal": f"if(size(later_closes) = 0, seeded.signal, {_blended_signal()})"},
         ],
         readings={
             "macd_black": f"if(bars >= {MACD_SLOW}, ema_fast - ema_slow, NULL)",
-            "macd_red": f"if(bars >= {seeded_at}, macd_signal, NULL)",
+            "macd_red": f"if(bars >= {MACD_SEEDED_AT}, macd_signal, NULL)",
         },
-        memory=sum(length + formulas.memory(formulas.ema_decay(length)) for length in (MACD_SLOW, MACD_SIGNAL)),
     )
 
 
+def _third_average(fast: str, slow: str, signal: str) -> str:
+    fast_share, slow_share = _signal_shares()
+    return f"({fast_share} * {fast} - {slow_share} * {slow} - {signal}) / ({fast_share} - {slow_share})"
+
+
+def _blended_signal() -> str:
+    fast_share, slow_share = _signal_shares()
+    return f"{fast_share} * (ema_fast - ema_third) - {slow_share} * (ema_slow - ema_third)"
+
+
+def _signal_shares() -> list[str]:
+    return [double(_blend(length, MACD_SIGNAL)) for length in (MACD_FAST, MACD_SLOW)]
+
+
 def _rsi(length: int, kept: int = 1) -> Recurrence:
     """The state holds the decayed sums of rises and falls at each of the last `kept` bars, newest first."""
     state, older, newest, sums = (f"rsi_{length}_{name}" for name in ("sums", "older", "newest", "older_sums"))

@@ -84,9 +84,10 @@ class History:
     def _split(self) -> _Split:
         census = self.census or take_census(self.rows, self.keys[0])
         by_key = partial(spread_by, keys=self.keys, count=census.other_rows)
-        if census.is_crowded is None:
+        if census.crowded is None:
             return _Split(by_key(self.rows), census.most_rows)
-        others, crowded = self.rows.where(~census.is_crowded), self._collapsed(self.rows.where(census.is_crowded))
+        others, versions = census.split(self.rows)
+        crowded = self._collapsed(versions)
         if self._is_daily():
             return _Split(by_key(others.unionByName(crowded)), most_rows=None)
         return _Split(by_key(others), census.most_rows, LongSeries(crowded, self.keys, self.order))

@@ -13,7 +13,7 @@ from barsignals.functions.formulas import RSI_LONG, RSI_SHORT, STOCH_D, STOCH_K,
 from barsignals.functions.numbers import finite_or_null
 from barsignals.functions.sql import double
 from barsignals.operators.series import LAST_KNOWN, PRODUCT, ROW_NO, Series
-from barsignals.operators.smoothing import DecayedSum, ema, reach, with_decayed_sums, with_rolling
+from barsignals.operators.smoothing import DecayedSum, ema, with_decayed_sums, with_rolling
 
 INDICATOR_VALUES = ("macd_black", "macd_red", "rsi_2", "rsi_14", "stoch_k", "stoch_d", "nvi_black", "nvi_red")
 RSI_LENGTHS = (RSI_SHORT, RSI_LONG)
@@ -55,11 +55,7 @@ def with_macd_variants(bars: Series, variants: Mapping[str, MacdLengths]) -> Ser
     averages = {name: total for lengths in variants.values() for name, total in lengths.averages().items()}
     lines = {f"{name}_black": lengths.line() for name, lengths in variants.items()}
     signals = {f"{name}_red": lengths.signal_of(f"{name}_black") for name, lengths in variants.items()}
-
-    def compute(near: Series) -> Series:
-        return with_decayed_sums(with_decayed_sums(near, **averages).with_columns(**lines), **signals)
-
-    return bars.numbered().nearby(compute, behind=reach(averages) + reach(signals))
+    return with_decayed_sums(with_decayed_sums(bars, **averages).with_columns(**lines), **signals)
 
 
 def with_moves(bars: Series) -> Series:
@@ -110,12 +106,8 @@ def with_all_indicators(bars: Series) -> Series:
     """Add all of `INDICATOR_VALUES`. Their sums are taken side by side, in half the passes that a chain needs."""
     index = _with_volume_index(with_moves(bars.numbered()))
     sums = {**SCREEN_MACD.averages(), **_move_sums(RSI_LENGTHS), "nvi_red": NVI_AVERAGE}
-    signal = {"macd_red": SCREEN_MACD.signal_of("macd_black")}
-
-    def compute(near: Series) -> Series:
-        return with_decayed_sums(with_decayed_sums(near, **sums).with_columns(macd_black=SCREEN_MACD.line()), **signal)
-
-    summed = index.nearby(compute, behind=reach(sums) + reach(signal))
+    with_line = with_decayed_sums(index, **sums).with_columns(macd_black=SCREEN_MACD.line())
+    summed = with_decayed_sums(with_line, macd_red=SCREEN_MACD.signal_of("macd_black"))
     return _only_finite(with_stochastic(_with_strengths(summed, RSI_LENGTHS)), *INDICATOR_VALUES)
 
 
@@ -132,18 +124,15 @@ def _move_sums(lengths: Sequence[int]) -> dict[str, DecayedSum]:
 
 
 def _with_summed_moves(bars: Series, lengths: Sequence[int]) -> Series:
-    sums = _move_sums(lengths)
-    return bars.numbered().nearby(lambda near: with_decayed_sums(with_moves(near), **sums), behind=1 + reach(sums))
+    return with_decayed_sums(with_moves(bars.numbered()), **_move_sums(lengths))
 
 
 def _with_strengths(summed: Series, lengths: Sequence[int]) -> Series:
     """A flat bar shrinks rises and falls alike, so it repeats the RSI before it.
 
-    Where a flat stretch could be so long that the sums underflow, that value is carried forward instead.
+    That value is carried forward, because over a long flat stretch the sums themselves underflow.
     """
     strengths = {n: formulas.relative_strength(f"rises_{n}", f"falls_{n}") for n in lengths}
-    if all(total.spans(summed.most_rows) for total in _move_sums(lengths).values()):
-        return summed.with_columns(**{f"rsi_{n}": strength for n, strength in strengths.items()})
     at_moves = {f"rsi_{n}": f"if(gain + loss > 0 OR {ROW_NO} = {n + 1}, {strengths[n]}, NULL)" for n in lengths}
     return summed.running(LAST_KNOWN, **at_moves)
 

@@ -2,7 +2,6 @@
 
 from collections import ChainMap
 from collections.abc import Sequence
-from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,10 @@ from pyspark.sql import functions as F
 
 from barsignals.functions import sql
 from barsignals.functions.numbers import finite_or_null
-from barsignals.functions.recurrences import ALL_INDICATORS, Recurrence
+from barsignals.functions.recurrences import ALL_INDICATORS, MACD, MACD_SEEDED_AT, Recurrence, macd_leaps, macd_stretch
 from barsignals.operators.history import History
 from barsignals.operators.indicators import with_all_indicators
-from barsignals.operators.series import PACKED, LongSeries
-
-BAR_FIELDS = ("close", "volume")
+from barsignals.operators.series import PACKED, ROW_NO, LongSeries, Series
 
 
 def advance_states(rows: DataFrame, indicators: Sequence[Recurrence], time: str, bars: str = PACKED) -> DataFrame:
@@ -36,6 +33,29 @@ def advance_states(rows: DataFrame, indicators: Sequence[Recurrence], time: str,
     )
 
 
+def advance_long_macd(bars: LongSeries, states: DataFrame | None = None) -> DataFrame:
+    """The MACD states after every bar of long series: from a row of `states` for each, or else afresh.
+
+    The first few bars go one by one, which seeds all lines. Of the others, each piece is reduced to a few sums in a
+    task of its own, and only those sums are folded per series.
+    """
+    (time,), keys, pieces = bars.order, list(bars.keys), bars.pieces()
+    is_early = F.col(ROW_NO) <= MACD_SEEDED_AT
+    early = Series(pieces.rows.where(is_early), bars.keys, bars.order).packed(["close"])
+    early = early if states is None else states.join(early, keys, "left")
+    seeded = advance_states(early, [MACD], time, f"coalesce({PACKED}, array())").drop(PACKED)
+
+    summary = macd_stretch("closes") | {"last_bar": f"element_at({PACKED}, -1)"}
+    later = pieces.with_rows(pieces.rows.where(~is_early)).packed([time, "close"])
+    summaries = later.withColumn("closes", F.col(f"{PACKED}.close")).withColumns(sql.columns(**summary))
+    advanced = seeded.join(Series(summaries, bars.keys, pieces.keys[-1:]).packed(list(summary)), keys, "left")
+    last_bar = f"try_element_at({PACKED}, -1).last_bar"
+    newest = {"price": f"coalesce({last_bar}.close, price)", time: f"coalesce({last_bar}.{time}, {time})"}
+    for step in (*macd_leaps(f"coalesce({PACKED}, array())"), newest):
+        advanced = advanced.withColumns(sql.columns(**step))
+    return advanced.select(seeded.columns)
+
+
 def with_readings(states: DataFrame, indicators: Sequence[Recurrence]) -> DataFrame:
     """Add the indicators' values, read from their state columns."""
     readings = {name: value for each in indicators for name, value in each.readings.items()}
@@ -47,12 +67,13 @@ def reading_names(indicators: Sequence[Recurrence]) -> list[str]:
 
 
 def last_states(bars: History, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
-    """Each series' state after its last bar. Unless the bars are daily, the indicators must have a `memory`."""
-    (time,) = bars.order
-    return bars.summarize(
-        short=lambda packed: advance_states(packed, indicators, time).drop(PACKED),
-        long=partial(_states_from_newest_bars, indicators=indicators),
-    )
+    """Each daily series' state after its last bar."""
+    return advance_states(bars.packed(), indicators, *bars.order).drop(PACKED)
+
+
+def last_macd_states(bars: History) -> DataFrame:
+    """The MACD state after the last bar of each series, however long."""
+    return bars.summarize(lambda packed: advance_states(packed, [MACD], *bars.order).drop(PACKED), advance_long_macd)
 
 
 def last_readings(bars: History, indicators: Sequence[Recurrence] = ALL_INDICATORS) -> DataFrame:
@@ -66,17 +87,10 @@ def last_readings(bars: History, indicators: Sequence[Recurrence] = ALL_INDICATO
 
 
 def long_readings(bars: LongSeries, indicators: Sequence[Recurrence]) -> DataFrame:
-    """The values at the last bar of long series: from their newest bars if that is exact, or else bar by bar."""
-    if all(each.memory for each in indicators):
-        return with_readings(_states_from_newest_bars(bars, indicators), indicators)
+    """The values at the last bar of long series: the MACD alone from its pieces' sums, anything else bar by bar."""
+    if list(indicators) == [MACD]:
+        return with_readings(advance_long_macd(bars), indicators)
     (time,) = bars.order
     last_values = [F.max_by(name, time).alias(name) for name in ("price", *reading_names(indicators))]
     every_bar = with_all_indicators(bars).rows.withColumnRenamed("close", "price")
     return every_bar.groupBy(*bars.keys).agg(F.max(time).alias(time), F.count("*").alias("bars"), *last_values)
-
-
-def _states_from_newest_bars(bars: LongSeries, indicators: Sequence[Recurrence]) -> DataFrame:
-    (time,) = bars.order
-    memories = [each.memory for each in indicators]
-    newest = bars.packed(BAR_FIELDS, F.count("*").alias("all_bars"), needed=max(memories) if all(memories) else None)
-    return advance_states(newest, indicators, time).drop(PACKED, "bars").withColumnRenamed("all_bars", "bars")

@@ -5,8 +5,8 @@
 * `running` accumulates from the first row on.
 
 For a `Series` these are plain windows partitioned by the key. A `LongSeries` gives the same values without ever
-putting a whole series in one task: it ranks rows through a range partitioning, cuts the series into overlapping
-pieces, and carries the pieces' totals forward.
+putting a whole series in one task: it ranks rows through a range partitioning, cuts the series into pieces,
+and carries the state at the end of each piece into the next. Only `nearby` lets pieces overlap.
 """
 
 from __future__ import annotations
@@ -95,12 +95,8 @@ class Series:
         totals = {name: accumulator.aggregate(F.expr(value)).over(so_far) for name, value in values.items()}
         return self.with_rows(self.rows.withColumns(totals))
 
-    def packed(self, fields: Sequence[str], *totals: Column, needed: int | None = None) -> DataFrame:
-        """One row per series: its keys, aggregates over all its rows, and `packed`, its rows in order as structs.
-
-        A caller whose result depends only on the newest rows says how many are `needed`; only then can a long
-        series be packed.
-        """
+    def packed(self, fields: Sequence[str], *totals: Column) -> DataFrame:
+        """One row per series: its keys, aggregates over all its rows, and `packed`, its rows in order as structs."""
         rows = F.expr(f"sort_array(collect_list(struct({', '.join((*self.order, *fields))}))) AS {PACKED}")
         return self.rows.groupBy(*self.keys).agg(rows, *totals)
 
@@ -127,26 +123,38 @@ class LongSeries(Series):
         return self.with_rows(computed.rows.where(f"{_PIECE} = {self._piece_of(ROW_NO)}"))
 
     def running(self, accumulator: Accumulator, **values: str) -> Series:
-        rows, keys = self.numbered().rows, (*self.keys, _PIECE)
-        if _PIECE not in rows.columns:
-            rows = rows.withColumn(_PIECE, F.expr(self._piece_of(ROW_NO)))
-        within = materialize(Series(rows, keys, (ROW_NO,)).running(accumulator, **values).rows, "pieces")
-
-        piece_ends = Series(within.where(f"{ROW_NO} % {self.piece_rows} = 0"), self.keys, (_PIECE,))
         carried = {f"_carried_{name}": name for name in values}
-        carries = piece_ends.running(accumulator, **carried).with_columns(**{_PIECE: f"{_PIECE} + 1"})
-        joined = within.join(materialize(carries.rows.select(*keys, *carried), "carries"), list(keys), "left")
+        joined = self.carrying(
+            within=lambda pieces: pieces.running(accumulator, **values),
+            across=lambda piece_ends: piece_ends.running(accumulator, **carried),
+            carried=list(carried),
+        )
         totals = {name: accumulator.combine(F.col(carry), F.col(name)) for carry, name in carried.items()}
         return self.with_rows(joined.withColumns(totals).drop(*carried))
 
-    def packed(self, fields: Sequence[str], *totals: Column, needed: int | None = None) -> DataFrame:
-        if needed is None:
-            raise TypeError("a long series can't be packed whole")
-        # Spark applies a limit on row_number within each task before it shuffles.
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
-        newest = self.rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= needed)
-        packed = Series(newest, self.keys, self.order).packed(fields)
-        return packed.join(self.rows.groupBy(*self.keys).agg(*totals), list(self.keys)) if totals else packed
+    def pieces(self) -> Series:
+        """Each piece as a series of its own, with its number as the last key. Rows keep their `row_no`."""
+        rows = self.numbered().rows
+        if _PIECE not in rows.columns:
+            rows = rows.withColumn(_PIECE, F.expr(self._piece_of(ROW_NO)))
+        return Series(rows, (*self.keys, _PIECE), (ROW_NO,), self.piece_rows)
+
+    def carrying(
+        self, within: Callable[[Series], Series], across: Callable[[Series], Series], carried: Sequence[str]
+    ) -> DataFrame:
+        """The rows after `within` has worked on each piece alone, with the state that the earlier pieces leave.
+
+        `across` gets the series of the pieces' last rows and adds the columns `carried`. Their values go to the rows
+        of the next piece, and are null in the first.
+        """
+        pieces = self.pieces()
+        rows = materialize(within(pieces).rows, "pieces")
+        piece_ends = Series(rows.where(f"{ROW_NO} % {self.piece_rows} = 0").drop(ROW_NO), self.keys, (_PIECE,))
+        states = across(piece_ends).with_columns(**{_PIECE: f"{_PIECE} + 1"}).rows.select(*pieces.keys, *carried)
+        return rows.join(materialize(states, "carries"), list(pieces.keys), "left")
+
+    def packed(self, fields: Sequence[str], *totals: Column) -> DataFrame:
+        raise TypeError("a long series can't be packed whole; pack its `pieces`")
 
     def _numbered(self) -> Series:
         """Rows get consecutive serials within ranges of the sort order; each range's start is added afterwards.

@@ -8,6 +8,7 @@ from barsignals.functions.numbers import is_finite
 from barsignals.operators.board import signal_values
 from barsignals.operators.calendar import run_calendar
 from barsignals.operators.series import ROW_NO, Series
+from barsignals.operators.skew import spread_join
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.schemas import SIGNAL_KEY
 
@@ -94,8 +95,7 @@ def verdict_streaks(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 def breadth(signals: DataFrame, memberships: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per list and date: health, signals and mean stochastic over the tickers that were its members that day.
 
-    A ticker may be on very many lists. Both sides of the join come straight from a shuffle, so adaptive
-    execution can split such a ticker's memberships over several tasks.
+    A ticker may be on very many lists; its memberships are then spread over several tasks.
     """
     measures = signals.select(
         *SIGNAL_KEY,
@@ -103,7 +103,7 @@ def breadth(signals: DataFrame, memberships: DataFrame, settings: Settings = DEF
         rules.passing_side(settings).alias("side"),
         F.when(is_finite("stoch_k"), F.col("stoch_k")).alias("stoch_k"),
     )
-    member_days = memberships.join(measures, "ticker").where(
+    member_days = spread_join(memberships, measures, "ticker", salt_from="list_id").where(
         "date(valid_from) <= trade_date AND (valid_to IS NULL OR date(valid_to) > trade_date)"
     )
     return member_days.groupBy("list_id", "trade_date").agg(

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session option: the most rows of one key that a single task is given.
-PIECE_ROWS_OPTION = "spark.barsignals.pieceRows"
-DEFAULT_PIECE_ROWS = 50_000
-# With more crowded keys than this, it is cheaper to treat all keys as crowded than to list them.
-MAX_LISTED_KEYS = 1_000
+from barsignals.sources.scratch import materialize
+
 # Fewer rows than this aren't worth a task, and more would make it spill or run for minutes.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+# Session option: the most rows of one key that a single task is given. Several such keys may fall to one task.
+PIECE_ROWS_OPTION = "spark.barsignals.pieceRows"
+DEFAULT_PIECE_ROWS = MAX_TASK_ROWS // 8
+# Up to this many crowded keys are written into a filter, which reaches the scan. More are picked out by a join.
+MAX_LISTED_KEYS = 1_000
 SALTS = 1024
 
 
@@ -21,15 +23,25 @@ class Census:
     """How a table's rows are spread over the values of a key.
 
     Attributes:
-        is_crowded: Holds for every value with more rows than one task should get; None if there is no such value.
+        key: The key's column.
+        crowded: The values with more rows than one task should get, as a list or a stored table; None without any.
         most_rows: The most rows that any other value has.
         other_rows: The rows of all those other values together.
     """
 
-    is_crowded: Column | None
+    key: str
+    crowded: list | DataFrame | None
     most_rows: int = 0
     other_rows: int = 0
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the other values, and those of the crowded ones."""
+        if isinstance(self.crowded, DataFrame):
+            others, crowded = (rows.join(self.crowded, self.key, how) for how in ("left_anti", "left_semi"))
+            return others.select(rows.columns), crowded.select(rows.columns)
+        is_crowded = F.col(self.key).isin(self.crowded)
+        return rows.where(~is_crowded), rows.where(is_crowded)
+
 
 def piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_OPTION, str(DEFAULT_PIECE_ROWS)))
@@ -38,13 +50,14 @@ def piece_rows(spark: SparkSession) -> int:
 def take_census(rows: DataFrame, key: str) -> Census:
     """Count the rows per key. That reads one column and shuffles only counts, far less than it can save."""
     counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    crowded_value = F.expr(f"if(count > {piece_rows(rows.sparkSession)}, {key}, NULL)")
-    groups = counts.groupBy(crowded_value).agg(F.max("count"), F.sum("count")).take(MAX_LISTED_KEYS + 2)
-    crowded = {value: sizes for value, *sizes in groups}
-    others = crowded.pop(None, ())
-    if len(crowded) > MAX_LISTED_KEYS:
-        return Census(F.lit(True))
-    return Census(F.col(key).isin(sorted(crowded)) if crowded else None, *others)
+    crowded_value = F.expr(f"if(count > {piece_rows(rows.sparkSession)}, {key}, NULL) AS {key}")
+    groups = counts.groupBy(crowded_value).agg(F.max("count").alias("most"), F.sum("count").alias("total"))
+    listed = {value: sizes for value, *sizes in groups.take(MAX_LISTED_KEYS + 2)}
+    others = listed.pop(None, ())
+    if len(listed) <= MAX_LISTED_KEYS:
+        return Census(key, sorted(listed) or None, *others)
+    stored = materialize(groups, "census")
+    return Census(key, stored.select(key).dropna(), *(stored.where(F.isnull(key)).drop(key).first() or ()))
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -63,14 +76,24 @@ def in_one_shuffle(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataF
 
     Crowded keys keep Spark's own plan, which merges their rows before every shuffle.
     """
-    if census.is_crowded is None:
+    if census.crowded is None:
         return steps(spread_by(rows, [key], census.other_rows))
-    others = spread_by(rows.where(~census.is_crowded), [key], census.other_rows)
-    return steps(others).union(steps(rows.where(census.is_crowded)))
+    others, crowded = census.split(rows)
+    return steps(spread_by(others, [key], census.other_rows)).union(steps(crowded))
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, salt_from: str) -> DataFrame:
+    """The inner join of `rows` with `lookup`, which has few rows per `key`. Only the crowded keys are salted."""
+    stored = materialize(rows, "join-rows")
+    census = take_census(stored, key)
+    if census.crowded is None:
+        return stored.join(lookup, key)
+    others, crowded = census.split(stored)
+    return others.join(lookup, key).union(salted_lookup(crowded, census.split(lookup)[1], key, salt_from))
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_from: str) -> DataFrame:
-    """The inner join of `rows` with `lookup`, which has one row per `key`.
+    """The inner join of `rows` with `lookup`, which has few rows per `key`.
 
     The rows of one key are spread over many tasks by a hash of `salt_from`, which varies among them. A lookup row
     is copied only for the salts that its key really has, so rare keys cost nothing extra.

@@ -1,24 +1,24 @@
 """Exponential and moving-window smoothing on every row of a series, as window expressions.
 
 The recurrence y[t] = x[t] + q * y[t-1] isn't a window function, but its closed form is a running sum:
-y[t] = q^t * sum(x[i] / q^i). Over a long series 1 / q^i would overflow. There the sum starts anew in every block
-of rows, and each block adds the decayed total of the block before; blocks are so long that anything older is lost
-in rounding. All windows here want the same sort order, so any number of smoothers share one shuffle and one sort.
+y[t] = sum(x[i] * q^(n-i)) / q^(n-t), for any n. The weights stay within the range of a double only over a block of n
+rows. So a longer series is summed block by block, and the recurrence itself, run over the blocks' totals, carries
+the state from each block into the next. The pieces of a `LongSeries` are joined up in the same way. No row is ever
+left out. All windows here want the same sort order, so any number of smoothers share one shuffle and one sort.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from barsignals.functions import formulas
-from barsignals.functions.sql import double
-from barsignals.operators.series import ROW_NO, SO_FAR, Series
+from barsignals.functions.sql import columns, double
+from barsignals.operators.series import ROW_NO, SO_FAR, LongSeries, Series
 
 # Block lengths, longest first. Each divides the one before, so the blocks nest.
-BLOCK_ROWS = (86_400, 7_200, 600)
-# The scale grows by at most 290 digits from about 1e-145, so even an absurd price times the scale is a double.
-MAX_SCALE_DIGITS = 290
-FIRST_SCALE = double(2.0**-480)
+BLOCK_ROWS = (62_500, 2_500, 500, 1)
+# Weights lie between this and 1. So no price overflows with them, and any above 1e-58 keeps all its digits.
+LEAST_WEIGHT = 1e-250
+WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _BLOCK_COLUMNS = tuple(f"_block_{rows}" for rows in BLOCK_ROWS)
 
 
@@ -35,19 +35,14 @@ class DecayedSum:
 
     @property
     def block_rows(self) -> int:
-        """The shortest block over which the sum forgets."""
-        long_enough = [rows for rows in BLOCK_ROWS if rows >= formulas.memory(self.decay)]
-        if not long_enough or not self.spans(long_enough[-1]):
-            raise ValueError(f"no block length suits a decay of {self.decay}")
-        return long_enough[-1]
-
-    def spans(self, rows: int | None) -> bool:
-        """Whether the weights of that many rows, if it is known, stay within the range of a double."""
-        return rows is not None and rows * -math.log10(self.decay) <= MAX_SCALE_DIGITS
+        """The longest block whose weights stay in range."""
+        return next(rows for rows in BLOCK_ROWS if self.decay ** (rows - 1) >= LEAST_WEIGHT)
 
 
 def ema(value: str, length: int, from_row: int = 1) -> DecayedSum:
     """Exponential moving average of the values from `from_row` on, seeded with the mean of the first `length`."""
+    if length < 2:
+        raise ValueError("a smoothing length must be at least 2")
     seeded = from_row + length - 1
     decay = formulas.ema_decay(length)
     # A seed value is scaled up by the decay it will undergo until the seed is complete.
@@ -58,19 +53,11 @@ def ema(value: str, length: int, from_row: int = 1) -> DecayedSum:
     return DecayedSum(term, decay, first_row=seeded)
 
 
-def reach(sums: Mapping[str, DecayedSum]) -> int:
-    """How many earlier rows the sums depend on."""
-    return max(total.block_rows for total in sums.values())
-
-
 def with_decayed_sums(series: Series, **sums: DecayedSum) -> Series:
     """Add one column per sum. Sums added in one call are worked out in the same passes over the rows."""
-
-    def compute(near: Series) -> Series:
-        needs_blocks = not all(total.spans(near.most_rows) for total in sums.values())
-        return _sum_in_blocks(_in_blocks(near), sums) if needs_blocks else _sum_at_once(near, sums)
-
-    return series.numbered().nearby(compute, behind=reach(sums))
+    numbered = series.numbered()
+    summed = _sum_in_pieces(numbered, sums) if isinstance(series, LongSeries) else _sum(numbered, sums)
+    return summed.with_columns(**{name: f"if({ROW_NO} >= {s.first_row}, {name}, NULL)" for name, s in sums.items()})
 
 
 def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:
@@ -89,47 +76,66 @@ def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:
     return series.nearby(compute, behind=max(rows for _, _, rows in windows.values()) - 1)
 
 
-def _sum_at_once(series: Series, sums: Mapping[str, DecayedSum]) -> Series:
-    scale_of, scales, whole = _scale_columns(sums), {}, {}
-    for name, total in sums.items():
-        scale = scale_of[total.decay]
-        scales[scale] = f"{FIRST_SCALE} * pow({double(total.decay)}, 1 - {ROW_NO})"
-        whole[name] = _unscaled(total, f"{_scaled_sum(total, scale)} {series.over(SO_FAR)}", scale)
-    return series.with_columns(**scales).with_columns(**whole)
+def _sum_in_pieces(series: LongSeries, sums: Mapping[str, DecayedSum]) -> Series:
+    """The state at the end of a piece is its own sum, plus the state before it decayed by the piece's length."""
+    length = series.piece_rows
+    place = f"(({ROW_NO} - 1) % {length})"
+    carried = {f"_carried_{name}": DecayedSum(name, total.decay**length) for name, total in sums.items()}
+    joined = series.carrying(
+        within=lambda pieces: _sum(pieces, sums, place),
+        across=lambda piece_ends: _sum(piece_ends.numbered(), carried),
+        carried=list(carried),
+    )
+    whole = {name: _plus_earlier(name, total, carry, place) for carry, (name, total) in zip(carried, sums.items())}
+    return series.with_rows(joined.withColumns(columns(**whole)).drop(*carried))
 
 
-def _sum_in_blocks(series: Series, sums: Mapping[str, DecayedSum]) -> Series:
-    earlier_rows = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    scale_of, scales, within_block, whole = _scale_columns(sums), {}, {}, {}
+def _sum(series: Series, sums: Mapping[str, DecayedSum], place: str = f"({ROW_NO} - 1)") -> Series:
+    """The sums over rows that `place` counts from 0. Where all series are known to fit one block, none is carried."""
+    longer = {name: s for name, s in sums.items() if series.most_rows is None or series.most_rows > s.block_rows}
+    if longer:
+        series = _in_blocks(series, place)
+    weights, within_block = {}, {}
+    for name, total in sums.items():
+        rows, block = total.block_rows, _blocks(series, total) if name in longer else series
+        # Sums with the same decay share their weights.
+        weight = weights.setdefault(f"pow({double(total.decay)}, {rows - 1} - {place} % {rows})", f"_weight_{name}")
+        within_block[name] = f"sum(coalesce({total.term}, 0D) * {weight}) {block.over(SO_FAR)} / {weight}"
+    summed = series.with_columns(**{name: value for value, name in weights.items()}).with_columns(**within_block)
+    summed = summed.with_rows(summed.rows.drop(*weights.values()))
+    return _with_earlier_blocks(summed, longer, place) if longer else summed
+
+
+def _with_earlier_blocks(series: Series, sums: Mapping[str, DecayedSum], place: str) -> Series:
+    """The first row of each block folds the totals of all blocks before it, and hands that state to the others."""
+    totals, states, whole = {}, {}, {}
     for name, total in sums.items():
-        rows, scale = total.block_rows, scale_of[total.decay]
-        depth = BLOCK_ROWS.index(rows) + 1
-        block = replace(series, keys=(*series.keys, *series.order[:depth]), order=series.order[depth:])
-        scales[scale] = f"{FIRST_SCALE} * pow({double(total.decay)}, -(({ROW_NO} - 1) % {rows}))"
-        within_block[name] = f"{_scaled_sum(total, scale)} {block.over(SO_FAR)}"
-        block_before = f"coalesce(last(if({ROW_NO} % {rows} = 0, {name}, NULL), true) {earlier_rows}, 0D)"
-        whole[name] = _unscaled(total, f"({name} + {block_before} * {double(total.decay**rows)})", scale)
-    summed = series.with_columns(**scales).with_columns(**within_block).with_columns(**whole)
-    return summed.with_rows(summed.rows.drop(*scales))
-
-
-def _in_blocks(series: Series) -> Series:
+        rows, earlier = total.block_rows, f"_earlier_{name}"
+        totals[earlier] = f"collect_list(if({place} % {rows} = {rows - 1}, {name}, NULL)) {series.over(WHOLE_SERIES)}"
+        step = f"(state, own) -> state * {double(total.decay**rows)} + own"
+        folded = f"aggregate(slice({earlier}, 1, int({place} DIV {rows})), 0D, {step})"
+        states[earlier] = f"if({place} % {rows} = 0, {folded}, NULL)"
+        state = f"first({earlier}) {_blocks(series, total).over(SO_FAR)}"
+        whole[name] = _plus_earlier(name, total, state, f"{place} % {rows}")
+    carried = series.with_columns(**totals).with_columns(**states).with_columns(**whole)
+    return carried.with_rows(carried.rows.drop(*totals))
+
+
+def _plus_earlier(name: str, total: DecayedSum, state: str, place: str) -> str:
+    """A stretch's own sum at its row `place`, from 0, plus what is left there of the state before the stretch."""
+    return f"{name} + coalesce({state}, 0D) * pow({double(total.decay)}, {place} + 1)"
+
+
+def _in_blocks(series: Series, place: str) -> Series:
     """The same order, spelled out by blocks, so that Spark sees that windows by block need no further sort."""
     order = (*_BLOCK_COLUMNS, ROW_NO)
     if series.order == order:
         return series
-    blocks = {name: f"({ROW_NO} - 1) DIV {rows}" for name, rows in zip(_BLOCK_COLUMNS, BLOCK_ROWS)}
+    blocks = {name: f"{place} DIV {rows}" for name, rows in zip(_BLOCK_COLUMNS, BLOCK_ROWS)}
     return replace(series.with_columns(**blocks), order=order)
 
 
-def _scale_columns(sums: Mapping[str, DecayedSum]) -> dict[float, str]:
-    """Sums with the same decay share a scale."""
-    return {decay: f"_scale_{n}" for n, decay in enumerate(sorted({total.decay for total in sums.values()}))}
-
-
-def _scaled_sum(total: DecayedSum, scale: str) -> str:
-    return f"sum(coalesce({total.term}, 0D) * {scale})"
-
-
-def _unscaled(total: DecayedSum, scaled: str, scale: str) -> str:
-    return f"if({ROW_NO} >= {total.first_row}, {scaled} / {scale}, NULL)"
+def _blocks(series: Series, total: DecayedSum) -> Series:
+    """Each of a sum's blocks as a series of its own."""
+    depth = BLOCK_ROWS.index(total.block_rows) + 1
+    return replace(series, keys=(*series.keys, *series.order[:depth]), order=series.order[depth:])

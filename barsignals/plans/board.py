@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions import rules
 from barsignals.operators import board, signal_history, universe
+from barsignals.operators.skew import spread_join
 from barsignals.plans.loading import listed_tickers
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.inputs import read_table
@@ -73,7 +74,8 @@ def top_picks_by_list(
     candidates = board.passing(latest_signals(spark, data_dir, output_dir), settings)
     lists = universe.latest_lists(read_table(spark, data_dir, "symbol_lists"), settings)
     members = universe.list_members(lists, settings)
-    return board.rank_picks(members.join(candidates, "ticker"), "list_id", settings=settings)
+    # The extra funds are on every list.
+    return board.rank_picks(spread_join(members, candidates, "ticker", "list_id"), "list_id", settings=settings)
 
 
 def near_misses(

@@ -1,5 +1,7 @@
 """The 15-minute MACD carried forward from saved states, without going back over any ticker's history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,17 @@ from barsignals.functions.sql import columns
 from barsignals.operators import board, trades
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.history import History
-from barsignals.operators.last_bar import advance_states, last_states, with_readings
-from barsignals.operators.series import MAXIMUM, PACKED, Series
+from barsignals.operators.last_bar import advance_long_macd, advance_states, last_macd_states, with_readings
+from barsignals.operators.series import MAXIMUM, PACKED, LongSeries, Series
 from barsignals.operators.upsert import replace_rows
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import layouts
 from barsignals.sources.inputs import read_table
-from barsignals.sources.scratch import cached, output_folder
+from barsignals.sources.scratch import cached, materialize, output_folder
 from barsignals.sources.signals import latest_signals
 from barsignals.sources.tables import Step
 from barsignals.streaming.bars import timely_trades
-from barsignals.streaming.runner import CATCH_UP, Pace, run_stream
+from barsignals.streaming.runner import CATCH_UP, Pace, report_out_of_order, run_stream
 
 
 def stream_macd(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -53,7 +55,7 @@ def stream_live_verdicts(
     """
     output = output_folder(spark, output_dir)
     stored_bars = Deliveries.intraday(read_table(spark, data_dir, "intraday_bars")).closes()
-    opening = layouts.OPENING_MACD.within(spark, output).replace(last_states(stored_bars, [MACD])).read()
+    opening = layouts.OPENING_MACD.within(spark, output).replace(last_macd_states(stored_bars)).read()
     signals = board.signal_values(latest_signals(spark, data_dir, output))
     bars, verdicts = layouts.SESSION_BARS.within(spark, output), layouts.LIVE_VERDICTS.within(spark, output)
 
@@ -73,34 +75,41 @@ def stream_live_verdicts(
 
 def _take_deliveries(saved: DataFrame, deliveries: Deliveries) -> DataFrame:
     """The saved rows after one micro-batch. Each ticker's newest bar takes part as its first delivery."""
-    # Rows come in the order of their ids, so one at or below the highest id taken so far is a copy.
-    is_new = F.coalesce(F.col("row_id") > saved.select(F.max("row_id")).scalar(), F.lit(True))
-    delivered = deliveries.complete().where(is_new).selectExpr("ticker", "row_id", "bar_ts", "close_px AS close")
+    delivered = deliveries.complete().selectExpr("ticker", "row_id", "bar_ts", "close_px AS close")
+    # Rows come in the order of their ids, so one with the highest id taken so far is a copy.
+    if (highest := saved.agg(F.max("row_id")).first()[0]) is not None:
+        report_out_of_order(delivered.where(F.col("row_id") < highest).count())
+        delivered = delivered.where(F.col("row_id") > highest)
     timeline = delivered.union(saved.select("ticker", "row_id", "bar_ts", "price"))
-    accepted = History(timeline, ("ticker",), ("row_id",), version="row_id").apply(_accepted_bars)
-
     earlier = saved.selectExpr("ticker", "bars - 1 AS bars", "late_rows AS late_before", *MACD.start)
-    counted = accepted.join(earlier, "ticker", "left").withColumns(
-        columns(all_bars="accepted + coalesce(bars, 0)", late_rows="late_rows + coalesce(late_before, 0)")
-    )
-    settled = advance_states(counted, [MACD], "bar_ts", f"slice({PACKED}, 1, size({PACKED}) - 1)")
-    settled = settled.withColumn("settled", F.struct(*MACD.start))
-    current = with_readings(advance_states(settled, [MACD], "bar_ts", f"slice({PACKED}, -1, 1)"), [MACD])
-    return current.selectExpr(
-        "ticker", "bar_ts", "all_bars AS bars", "late_rows", "price", *MACD.readings, "row_id", "settled.*"
+    settled = History(timeline, ("ticker",), ("row_id",), version="row_id").apply(partial(_settle, earlier))
+    current = advance_states(settled.withColumn("settled", F.struct(*MACD.start)), [MACD], "bar_ts", "array(newest)")
+    late_rows = "late_rows + coalesce(late_before, 0) AS late_rows"
+    return with_readings(current, [MACD]).selectExpr(
+        "ticker", "bar_ts", "bars", late_rows, "price", *MACD.readings, "row_id", "settled.*"
     )
 
 
-def _accepted_bars(timeline: Series) -> DataFrame:
-    """Per ticker, its accepted bars packed. Every row is booked on the bar that was the newest when it came."""
+def _settle(earlier: DataFrame, timeline: Series) -> DataFrame:
+    """Per ticker: its `newest` bar, and its state after all the others that it accepts.
+
+    Every row is booked on the bar that was the newest when it came.
+    """
     arrivals = timeline.running(MAXIMUM, newest_ts="bar_ts").rows.withColumn("is_late", F.expr("bar_ts < newest_ts"))
     bars = arrivals.groupBy("ticker", F.col("newest_ts").alias("bar_ts")).agg(
         F.expr("max(row_id) AS row_id"),
         F.expr("max_by(close, if(is_late, NULL, row_id)) AS close"),
         F.expr("count_if(is_late) AS late_rows"),
     )
-    totals = map(F.expr, ("count(*) AS accepted", "sum(late_rows) AS late_rows", "max(row_id) AS row_id"))
-    return timeline.with_rows(bars).packed(["bar_ts", "close"], *totals, needed=MACD.memory + 1)
+    newest = "struct(max(bar_ts) AS bar_ts, max_by(close, bar_ts) AS close) AS newest"
+    totals = [F.expr(total) for total in (newest, "sum(late_rows) AS late_rows", "max(row_id) AS row_id")]
+    if not isinstance(timeline, LongSeries):
+        packed = timeline.with_rows(bars).packed(["bar_ts", "close"], *totals).join(earlier, "ticker", "left")
+        return advance_states(packed, [MACD], "bar_ts", f"slice({PACKED}, 1, size({PACKED}) - 1)").drop(PACKED)
+    bars = materialize(bars, "accepted-bars")
+    states = materialize(bars.groupBy("ticker").agg(*totals).join(earlier, "ticker", "left"), "earlier-states")
+    closed = bars.join(states, ["ticker", "row_id"], "left_anti")
+    return advance_long_macd(LongSeries(closed, ("ticker",), ("bar_ts",)), states)
 
 
 def _live_verdicts(signals: DataFrame, opening: DataFrame, partial_bars: DataFrame, settings: Settings) -> DataFrame:

@@ -1,10 +1,12 @@
 """Running a stream into tables exactly once."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barsignals.session import session_options
 from barsignals.sources.inputs import stream_table
@@ -12,6 +14,9 @@ from barsignals.sources.locations import Location
 from barsignals.sources.scratch import temporary_results
 from barsignals.sources.tables import Step
 
+log = logging.getLogger(__name__)
+
+REPORT_SECONDS = 10
 # These apply where the session doesn't set them.
 STREAM_OPTIONS = {
     # The state of a backlog needn't fit in memory.
@@ -73,11 +78,27 @@ def run_stream(
     with session_options(spark, {name: spark.conf.get(name, value) for name, value in STREAM_OPTIONS.items()}):
         query = sink.option("checkpointLocation", checkpoint.path).start()
     try:
-        query.awaitTermination()
+        _watch(query)
     finally:
         query.stop()
 
 
+def report_out_of_order(rows: int) -> None:
+    if rows:
+        log.warning("%d rows were skipped because their file landed after files with later rows", rows)
+
+
+def _watch(query: StreamingQuery) -> None:
+    """Wait for the stream to end, and meanwhile report the rows that came from behind its watermark."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(REPORT_SECONDS)
+        for progress in query.recentProgress:
+            if progress.batchId > reported and progress.numInputRows:
+                report_out_of_order(sum(state.numRowsDroppedByWatermark for state in progress.stateOperators))
+                reported = progress.batchId
+
+
 def _writer_id(checkpoint: Location) -> str:
     """Micro-batch numbers count within one checkpoint, so the name that tables know a stream by is kept there."""
     stored = checkpoint / "writer"

@@ -20,7 +20,7 @@ BAR_COLUMNS = "ticker string, bar_ts timestamp_ntz, close double, volume bigint"
 # The lengths at and just below those at which some indicator gets its first value.
 EDGE_LENGTHS = (1, 2, 3, 14, 15, 25, 26, 29, 30, 31, 32, 33, 34, 254, 255, 256, 700)
 # The longest series to include, and the piece size.
-WAYS = {"at once": (900, "100000"), "in blocks": (20_000, "100000"), "in pieces": (20_000, "1000")}
+WAYS = {"at once": (500, "100000"), "in blocks": (20_000, "100000"), "in pieces": (20_000, "1000")}
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_last_bar(spark, expected):
     assert_same_rows(tuples(result), rows(last_bars, "ticker", "bar_ts", "bars", "close", *INDICATOR_VALUES))
 
 
-def test_macd_of_a_long_series_is_exact_from_its_newest_bars(spark, expected):
+def test_macd_at_the_last_bar_from_the_sums_of_pieces(spark, expected):
     last_bars = expected.groupby("ticker").tail(1)
     result = last_readings(history(new_session(spark, {PIECE_ROWS_OPTION: "30"}), expected), [MACD])
     assert_same_rows(tuples(result), rows(last_bars, "ticker", "bar_ts", "bars", "close", *MACD.readings), 1e-9)

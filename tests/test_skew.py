@@ -1,5 +1,6 @@
 """Crowded keys are found and spread out, and the results stay whole."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from barsignals.operators.skew import (
     MIN_TASK_ROWS,
     salted_lookup,
     spread_by,
+    spread_join,
     take_census,
 )
 from tests.support import SMALL_PIECES, new_session, tuples
@@ -31,13 +33,18 @@ def lopsided(session):
 
 def test_census_names_the_crowded_keys_and_sizes_the_rest(lopsided):
     census = take_census(lopsided, "ticker")
-    assert tuples(lopsided.where(census.is_crowded).select("ticker").distinct()) == [("HOT",)]
+    assert tuples(census.split(lopsided)[1].select("ticker").distinct()) == [("HOT",)]
     assert (census.most_rows, census.other_rows) == (100, 2000)
 
 
-def test_with_too_many_crowded_keys_to_list_all_count_as_crowded(session):
-    rows = session.range(151 * (MAX_LISTED_KEYS + 1) + 1).selectExpr("id DIV 151 AS ticker")
-    assert rows.where(~take_census(rows, "ticker").is_crowded).isEmpty()
+def test_with_more_crowded_keys_than_are_listed_the_others_stay_short_series(session):
+    rows = session.range(151 * (MAX_LISTED_KEYS + 1) + 7).selectExpr("id", "id DIV 151 AS ticker")
+    census = take_census(rows, "ticker")
+    assert (census.most_rows, census.other_rows) == (7, 7)
+    kinds = History(rows, ("ticker",), ("id",), census=census).apply(
+        lambda series: series.rows.withColumn("kind", F.lit(type(series).__name__))
+    )
+    assert dict(tuples(kinds.groupBy("kind").count())) == {"Series": 7, "LongSeries": 151 * (MAX_LISTED_KEYS + 1)}
 
 
 def test_no_window_sees_more_than_a_piece_of_a_crowded_key(lopsided):
@@ -85,3 +92,12 @@ def test_salted_lookup_equals_a_plain_join(lopsided):
     lookup = lopsided.where("ticker != '1'").groupBy("ticker").count()
     salted = salted_lookup(lopsided, lookup, "ticker", salt_from="id")
     assert sorted(tuples(salted)) == sorted(tuples(lopsided.join(lookup, "ticker")))
+
+
+def test_a_join_deals_a_crowded_key_over_the_tasks(spark):
+    session = new_session(spark, SMALL_PIECES | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = session.range(900).selectExpr("if(id % 3 = 0, 'HOT', string(id)) AS ticker", "id AS list_id")
+    joined = spread_join(members, members.groupBy("ticker").count(), "ticker", salt_from="list_id")
+    placed = tuples(joined.select("ticker", "list_id", F.spark_partition_id()))
+    assert sorted(list_id for _, list_id, _ in placed) == list(range(900))
+    assert max(Counter(task for ticker, _, task in placed if ticker == "HOT").values()) < 100
