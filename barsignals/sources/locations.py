@@ -35,12 +35,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def delete(self) -> None:
         self._files.delete(self._path, True)
 
     def read_text(self) -> str:
+        """A small file's UTF-8 text, decompressed if its name asks for that, as one ending in `.gz` does."""
+        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
         stream = self._files.open(self._path)
         try:
+            if codec := codecs.getCodec(self._path):
+                stream = codec.createInputStream(stream)
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()

@@ -5,8 +5,10 @@ stops half way loses data. Here every write goes to a new folder, and then one s
 that make up the table:
 
     <table>/data/<write>/period=202509/part-....parquet
+    <table>/data/<write>-patch/period=202509/part-....parquet
     <table>/_commits/0000000007.json
 
+A merge writes only the rows that it changes, as a patch, and they hide older rows with their keys from readers.
 Readers follow the newest commit. A write that stops early leaves files that no commit names. Nothing is ever
 deleted; `Table.unused_folders` tells what a clean-up may remove. A table takes one writer at a time.
 """
@@ -18,7 +20,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,9 @@ PERIOD = "period"
 WHOLE_TABLE = "all"
 # A stream appends a folder with every micro-batch. A period with this many is rewritten as one.
 MAX_FOLDERS = 64
+PATCH = "-patch"
+# This many patches of a period are made one. Once they amount to this share of its other files, it is rewritten.
+MAX_PATCHES, REWRITE_SHARE = 8, 0.25
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class Layout:
         name: The table's folder within a job's output folder.
         schema: Its columns, as DDL. Written rows lose any others, and get nulls for those they lack.
         key: The columns that identify a row.
-        period: SQL over key columns that numbers a row's calendar period. A merge rewrites only the periods it
+        period: SQL over key columns that numbers a row's calendar period. A merge reads only the periods it
             touches, and the calendar bounds their number. Without it the table is a single period.
         sort_by: Order of the rows within a file, so that Parquet statistics let readers skip most of it.
     """
@@ -115,12 +120,13 @@ class Table:
         if self._awaits_origin():
             origin = self._origin.to(self.schema)
             return origin if periods is None else origin.where(self._falls_in(periods))
-        chosen = self.periods if periods is None else periods
-        paths = [f"{self.path}/{folder}" for period in chosen for folder in self.commit.folders.get(period, [])]
-        if not paths:
-            # The limit tells Catalyst that there are no rows, so it drops the joins and unions with them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        chosen = [self._layers(period) for period in (self.periods if periods is None else periods)]
+        rows = self._scan([folder for base, patches in chosen if not patches for folder in base])
+        if all_patches := [folder for _, patches in chosen for folder in patches]:
+            covered = self._scan([folder for base, patches in chosen if patches for folder in base])
+            visible = covered.join(self._scan(all_patches), list(self.layout.key), "left_anti")
+            return rows.unionByName(visible).union(self._newest(all_patches))
+        return rows
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> Table:
         """Make `rows` the whole table."""
@@ -146,7 +152,7 @@ class Table:
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
     ) -> int:
-        """Rewrite the periods that `rows` fall in as `combine(stored, rows)`, and return the number merged.
+        """Write `combine(stored, rows)` in place of the stored rows with the keys of `rows`; return their number.
 
         Without rows, nothing is written. `rows` is read to its end even for a repeated step, because a stateful
         stream saves its state only then.
@@ -155,9 +161,16 @@ class Table:
             touched = self.periods_of(rows)
             if not touched or self.has_taken(step):
                 return 0
-            untouched = {name: folders for name, folders in self.commit.folders.items() if name not in touched}
-            merged = self._with_origin(combine(self.read(touched), rows), except_in=touched)
-            self._publish(untouched | self._write(merged), step)
+            stored, key = self.read(touched), list(self.layout.key)
+            changed = combine(stored.join(rows, key, "left_semi"), rows).to(self.schema)
+            if self.exists:
+                added, kept = self._write(changed, PATCH), self.commit.folders
+                self._publish(kept | {period: kept.get(period, []) + added[period] for period in added}, step)
+            else:
+                whole = changed.unionByName(stored.join(rows, key, "left_anti"))
+                self._publish(self._write(self._with_origin(whole, except_in=touched)), step)
+        for period in touched:
+            self._compact(period)
         return sum(touched.values())
 
     def unused_folders(self) -> list[str]:
@@ -166,6 +179,38 @@ class Table:
         data = Location(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
+    def _layers(self, period: str) -> tuple[list[str], list[str]]:
+        """A period's base folders and its patches. Its oldest folder hides nothing, so it is never a patch."""
+        folders = self.commit.folders.get(period, [])
+        patches = [folder for folder in folders[1:] if PATCH in folder]
+        return [folder for folder in folders if folder not in patches], patches
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            # The limit tells Catalyst that there are no rows, so it drops the joins and unions with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _newest(self, patches: list[str]) -> DataFrame:
+        """Each key's row from the latest of some patches. Their names start with the table's version."""
+        if len({folder.split("/")[1] for folder in patches}) == 1:
+            return self._scan(patches)
+        age = F.row_number().over(Window.partitionBy(*self.layout.key).orderBy(F.desc("file_path")))
+        dated = self._scan(patches).select("*", "_metadata.file_path").withColumn("_age", age)
+        return dated.where("_age = 1").select(self.schema.names)
+
+    def _compact(self, period: str) -> None:
+        base, patches = self._layers(period)
+        if len(patches) < MAX_PATCHES:
+            return
+        root = Location(self.spark, self.path)
+        base_size, patch_size = (sum((root / folder).size() for folder in layer) for layer in (base, patches))
+        if patch_size >= REWRITE_SHARE * base_size:
+            folders = self._write(self.read([period]))[period]
+        else:
+            folders = base + self._write(self._newest(patches), PATCH)[period]
+        self._publish(self.commit.folders | {period: folders}, None)
+
     def _period(self) -> Column:
         return F.lit(WHOLE_TABLE) if self.layout.period is None else F.expr(self.layout.period)
 
@@ -180,8 +225,8 @@ class Table:
             return rows
         return rows.to(self.schema).union(self.read().where(~self._falls_in(except_in)))
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{self.commit.version + 1:010d}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, suffix: str = "") -> dict[str, list[str]]:
+        folder = f"data/{self.commit.version + 1:010d}-{uuid.uuid4().hex}{suffix}"
         target = Location(self.spark, f"{self.path}/{folder}")
         rows = rows.to(self.schema)
         if self.layout.period is None:

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def stored(spark, folder) -> list[tuple]:
     return sorted(tuples(AMOUNTS.within(spark, folder).read()))
 
 
-def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, table, tmp_path):
+def test_a_merge_leaves_other_periods_and_earlier_readers_alone(spark, table, tmp_path):
     old_year, before = table.read(["2024"]).inputFiles(), table.read()
     assert table.merge(frame(spark, COLUMNS, [(2025, "a", 9), (2026, "c", 4)]), by_key) == 2
     assert stored(spark, tmp_path) == [(2024, "a", 1), (2025, "a", 9), (2025, "b", 3), (2026, "c", 4)]
@@ -33,6 +34,25 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, table, tmp_pat
     assert sorted(tuples(before)) == FIRST_ROWS
 
 
+def test_merges_write_what_they_change_until_that_is_a_good_part_of_a_period(spark, tmp_path, monkeypatch):
+    def merge(amount: int, names: int) -> int:
+        """The rows that one micro-batch writes."""
+        before = set(tmp_path.rglob("*.parquet"))
+        sent = frame(spark, COLUMNS, [(2025, str(name), amount) for name in range(names)]).coalesce(1)
+        AMOUNTS.within(spark, tmp_path).merge(sent, by_key, Step("feed", amount))
+        return sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before)
+
+    monkeypatch.setattr("barsignals.sources.tables.MAX_PATCHES", 3)
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("2025 AS year", "string(id) AS name", "0 AS amount")
+    AMOUNTS.within(spark, tmp_path).replace(rows)
+    assert [merge(1, names=30), merge(2, names=20), merge(3, names=10)] == [30, 20, 10 + 30]
+    assert merge(4, names=5) == 5
+    amounts = AMOUNTS.within(spark, tmp_path).read().groupBy("amount").count()
+    assert sorted(tuples(amounts)) == [(0, 99_970), (1, 10), (2, 10), (3, 5), (4, 5)]
+    assert merge(5, names=60_000) == 60_000 + 100_000
+    assert len(AMOUNTS.within(spark, tmp_path).commit.folders["2025"]) == 1
+
+
 def test_a_write_that_fails_half_way_changes_nothing(spark, table, tmp_path):
     def failing(old, new):
         amount = F.when(F.col("year") == 2025, F.raise_error("stopped")).otherwise(0)
