@@ -1,5 +1,9 @@
 """Downloads of an exchange's constituent lists: CSV texts with a header, of which only `Symbol` matters."""
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.inputs import read_table
 from barsignals.sources.locations import Location
 
+log = logging.getLogger(__name__)
+
 SYMBOL_HEADER = "Symbol"
 USABLE = "ok"
 HTTP_OK, FIRST_HTTP_ERROR = 200, 400
@@ -20,12 +26,19 @@ def read_downloads(spark: SparkSession, data_dir: str, list_file: str | None = N
 
 
 def read_list_file(spark: SparkSession, path: str, list_id: int = 0) -> DataFrame:
-    """A list kept as a CSV file, as one download. A missing file counts as a download that got no answer."""
-    if Location(spark, path).is_file():
-        text = spark.read.text(str(path), wholetext=True).agg(F.first("value").alias("csv_text"))
-        answer = text.withColumn("http_status", F.lit(HTTP_OK))
-    else:
-        answer = spark.range(1).selectExpr("string(NULL) AS csv_text", "int(NULL) AS http_status")
+    """A list kept as a small CSV file, as one download. One that can't be read is a download without an answer.
+
+    The file is read at once and by its exact name. Spark's readers would take that as a pattern, and fail only later.
+    """
+    try:
+        text, status = Location(spark, path).read_text(), HTTP_OK
+    except (Py4JJavaError, PySparkException, UnicodeDecodeError) as error:
+        reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
+        log.warning("The list fell back to the default tickers, because %s can't be read: %s", path, reason)
+        text = status = None
+    answer = spark.range(1).select(
+        F.lit(status).cast("int").alias("http_status"), F.lit(text).cast("string").alias("csv_text")
+    )
     return answer.select(
         F.lit(list_id).cast("bigint").alias("download_id"),
         F.lit(list_id).cast("bigint").alias("list_id"),

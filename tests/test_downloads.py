@@ -1,11 +1,15 @@
 """Symbol lists and vendor bar files. All symbols and texts, whole or damaged, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from barsignals.plans.bars import bar_file_ingest, bar_file_report, bar_store_merge
+from barsignals.plans.screen import screen_run
 from barsignals.plans.symbols import symbol_list_checks, symbol_list_ingest, symbol_universe
 from barsignals.settings import DEFAULTS
 from barsignals.sources import layouts
@@ -65,9 +69,10 @@ def test_long_lists_and_long_lines_are_read_whole(spark, tmp_path):
     assert sorted(tuples(checks)) == [(0, 0, "ok", 50_001), (1, 1, "malformed", None)]
 
 
-def test_a_list_can_be_a_csv_file(spark, tmp_path):
-    list_file = tmp_path / "list.csv"
-    list_file.write_text("Symbol\nA\nA\nARGEVOFUND\n")
+@pytest.mark.parametrize("name", ["list.csv", "_list.csv", "list[1].csv", "list.csv.gz"])
+def test_a_list_can_be_a_csv_file(spark, tmp_path, name):
+    list_file, text = tmp_path / name, b"Symbol\nA\nA\nARGEVOFUND\n"
+    list_file.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
     assert sorted(tuples(symbol_universe(spark, str(tmp_path), list_file=str(list_file)).drop("list_id"))) == [
         ("A.NS", "list", 2),
         ("ARGEVOFUND.NS", "list", 1),
@@ -75,13 +80,22 @@ def test_a_list_can_be_a_csv_file(spark, tmp_path):
     ]
 
 
-def test_a_missing_list_file_falls_back_and_is_reported(spark, tmp_path, caplog):
-    universe = symbol_universe(spark, str(tmp_path), list_file=str(tmp_path / "missing.csv"))
+@pytest.mark.parametrize("name", ["missing.csv", "damaged.csv.gz", "damaged.csv", "."])
+def test_an_unreadable_list_file_falls_back_and_is_reported(spark, tmp_path, caplog, name):
+    if name.startswith("damaged"):
+        (tmp_path / name).write_bytes(b"Symbol\n\xff\xfe")
+    universe = symbol_universe(spark, str(tmp_path), list_file=str(tmp_path / name))
     origins = dict.fromkeys(DEFAULTS.fallback_tickers, "fallback") | dict.fromkeys(DEFAULTS.extra_tickers, "extra")
     assert dict(tuples(universe.select("ticker", "origin"))) == origins
     assert "fell back" in caplog.text
 
 
+def test_the_screen_runs_on_the_fallback_if_its_list_file_is_damaged(spark, odd_market, tmp_path, caplog):
+    (tmp_path / "list.csv.gz").write_bytes(gzip.compress(b"Symbol\nTWIN\n")[:-12])
+    written = screen_run(spark, odd_market, list_file=str(tmp_path / "list.csv.gz")).where("outcome != 'kept'")
+    assert ("ZORVANE.NS",) in tuples(written.select("ticker")) and "fell back" in caplog.text
+
+
 def test_bars_are_read_back_exactly_in_any_column_order_and_case(spark, tmp_path):
     chance, names, texts, expected = random.Random(13), ["Open", "High", "Low", "Close", "Volume"], [], []
     for file_id in range(100):
