@@ -62,13 +62,13 @@ BAR_STORE = Layout("bar_store", f"{_SIZED_FIELDS}, {_BAR}, {_VERSIONS}", _SIZED_
 DAILY_DELIVERIES = Layout(
     "daily_deliveries",
     "ticker string, bar_date date, close double, volume bigint, row_id bigint",
-    key=("ticker", "bar_date", "row_id"),
+    key=("ticker", "bar_date"),
     period=_year("bar_date"),
 )
 INTRADAY_DELIVERIES = Layout(
     "intraday_deliveries",
     "ticker string, bar_ts timestamp_ntz, close double, volume bigint, row_id bigint",
-    key=("ticker", "bar_ts", "row_id"),
+    key=("ticker", "bar_ts"),
     period=_month("bar_ts"),
 )
 
@@ -124,11 +124,17 @@ SIGNALS = Layout(
     sort_by=("trade_date",),
 )
 BACKFILLED_SIGNALS = replace(SIGNALS, name="backfilled_signals")
+REPLAYED_SIGNALS = Layout(
+    "replayed_signals",
+    f"as_of date, ticker string, trade_date date, {SIGNAL_FIELDS}",
+    key=("as_of", "ticker"),
+    period=_year("as_of"),
+)
 LIVE_SIGNALS = replace(SIGNALS, name="live_signals")
 REJECTED_SIGNALS = Layout("rejected_signals", INPUT_SCHEMAS["signal_batches"], key=("row_id",))
 BATCH_LOG = Layout(
     "batch_log",
-    "batch_id bigint, sent_rows bigint, outcome string, inserted_rows bigint, updated_rows bigint",
+    "batch_id bigint, sent_rows bigint, outcome string, inserted_rows bigint, updated_rows bigint, logged_in bigint",
     key=("batch_id",),
 )
 SCREEN_STATUS = Layout("screen_status", "ticker string, bars_1d bigint, bars_15m bigint, status string", ("ticker",))

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from barsignals.plans.upserts import signal_batch_commits, signal_database_sync, signal_upsert
 from barsignals.sources import database, layouts
 from barsignals.streaming.signals import stream_signal_upsert
-from tests.support import NAN, land, tuples, write_tables
+from tests.support import NAN, Stopped, land, tuples, write_tables
 
 DAY = date(2025, 3, 31)
 STORED = [{"ticker": ticker, "trade_date": DAY, "price": 1.0} for ticker in ("KEPT.NS", "SENT.NS")]
@@ -66,6 +66,21 @@ def test_no_row_of_a_rolled_back_batch_reaches_the_table(spark, tmp_path):
     ]
 
 
+def test_batches_are_applied_and_logged_once_over_stops_and_reruns(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    data_dir = write_tables(tmp_path / "in", daily_signals=STORED, signal_batches=sent((1, "NEW.NS", 2.0)))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("barsignals.plans.upserts.upsert", stop)
+        signal_batch_commits(spark, data_dir, str(tmp_path))
+    land(tmp_path / "in", "signal_batches", sent((2, "SENT.NS", 3.0), first_id=1))
+    first, second = (sorted(tuples(signal_batch_commits(spark, data_dir, str(tmp_path)))) for _ in range(2))
+    assert first == second == [(1, 1, "committed", 1, 0), (2, 1, "committed", 0, 1)]
+    stored = [("KEPT.NS", 1.0, False), ("NEW.NS", 2.0, False), ("SENT.NS", 3.0, True)]
+    assert prices_and_stamps(layouts.SIGNALS.within(spark, tmp_path).read()) == stored
+
+
 def test_a_database_upsert_commits_whole_or_not_at_all(spark, data_dir, tmp_path):
     with database.trial_database(spark) as connection:
         signals = database.SignalDatabase(spark, connection)
