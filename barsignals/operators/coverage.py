@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from barsignals.functions.sql import columns
 from barsignals.operators.bars import Deliveries
-from barsignals.operators.calendar import Span
+from barsignals.operators.calendar import Span, market_clock
+from barsignals.operators.history import History
 from barsignals.operators.skew import in_one_shuffle
 from barsignals.settings import DEFAULTS, Settings
+from barsignals.sources.scratch import materialize
 
 
 def history_coverage(daily: Deliveries, intraday: Deliveries, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,8 +36,9 @@ def needed_downloads(
     """Per ticker and bar size that lacks something: its `bars`, the `reason`, and the day to `fetch_from`.
 
     The reason is the first that applies. 'no_bars' and 'short' ask for the whole lookback, which has no first day
-    as long as there is no daily bar at all. 'incomplete' (some bar only ever came with holes) and 'stale' (no bar
-    on the run date) ask for no more than they need.
+    as long as there is no daily bar at all. 'incomplete' (some bar only ever came with holes), 'gap' (between two
+    of its bars, other tickers have one that it lacks) and 'stale' (no bar on the run date) ask for all from the first
+    day on which anything is wanting.
     """
     run_date = daily.latest_day()
     daily_requests = _requests(tickers, daily, run_date, settings.daily_months, settings.min_bars)
@@ -50,14 +53,30 @@ def _requests(tickers: DataFrame, bars: Deliveries, run_date: date | None, month
         F.when(F.col("bars") == 0, "no_bars")
         .when(is_short, "short")
         .when(F.col("first_hole").isNotNull(), "incomplete")
+        .when(F.col("first_gap").isNotNull(), "gap")
         .when(F.col("last_day") < run_date, "stale")
     )
-    fetch_from = F.when(is_short, span.start if run_date else None).otherwise(F.least("first_hole", "last_day"))
-    known = tickers.join(held, "ticker", "left").fillna(0, ["bars"]).withColumn("bar_size", F.lit(bars.size))
+    first_wanting = F.least("first_hole", "first_gap", "last_day")
+    fetch_from = F.when(is_short, span.start if run_date else None).otherwise(first_wanting)
+    joined = tickers.join(held, "ticker", "left").join(_first_gaps(bars, span), "ticker", "left")
+    known = joined.fillna(0, ["bars"]).withColumn("bar_size", F.lit(bars.size))
     requests = known.select("ticker", "bar_size", "bars", reason.alias("reason"), fetch_from.alias("fetch_from"))
     return requests.where("reason IS NOT NULL")
 
 
+def _first_gaps(bars: Deliveries, span: Span) -> DataFrame:
+    """Per ticker that skips a bar time of the market within the span: the day of the first, as `first_gap`."""
+    times = bars.within(Span(date.min, span.end)).complete().select(*bars.sized_key())
+    clock = materialize(market_clock(times.where(span.covers("bar_ts"))), "market-clock")
+    # All bars from before the span count as one, at the time before its first.
+    clocked = times.join(clock, "bar_ts", "left").selectExpr("ticker", "coalesce(time_no, 0) AS time_no")
+    steps = History(clocked, ("ticker",), ("time_no",), version="time_no", census=bars.census).select(
+        lambda series: series.shifted(1, next_no="time_no"), "ticker", "time_no", "next_no"
+    )
+    skipped = steps.where("next_no > time_no + 1").groupBy("ticker").agg(F.expr("min(time_no) + 1 AS time_no"))
+    return skipped.join(clock, "time_no").selectExpr("ticker", "date(bar_ts) AS first_gap")
+
+
 def _held(bars: Deliveries, span: Span) -> DataFrame:
     """Per ticker with any delivery: its `bars` in the span, the `last_bar`, and the `first_hole` among them."""
 
