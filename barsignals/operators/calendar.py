@@ -29,6 +29,11 @@ class Span:
     def __contains__(self, day: date) -> bool:
         return self.start <= day <= self.end
 
+    def periods(self, pattern: str) -> list[str]:
+        """The different names that a `strftime` pattern gives its days, such as "%Y%m" for its months."""
+        days = range(self.start.toordinal(), self.end.toordinal() + 1)
+        return sorted({date.fromordinal(day).strftime(pattern) for day in days})
+
     def covers(self, time: str) -> Column:
         """Whether a date or timestamp column falls in the span. The bounds are literals, so scans can skip by them."""
         return F.expr(f"{time} >= DATE'{self.start}' AND {time} < DATE'{self.end}' + 1")

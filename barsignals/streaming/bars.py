@@ -27,7 +27,7 @@ def timely_trades(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     sightings = timely.withColumns({"arrival": as_event_time("received_at"), "batch_time": F.current_timestamp()})
     watched = sightings.withWatermark("arrival", f"{settings.max_trade_delay_minutes} minutes")
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return watched.groupBy(*trades.TRADE, "arrival").agg(is_new).where("is_new").select(*trades.TRADE)
+    return watched.groupBy(*ticks.columns, "arrival").agg(is_new).where("is_new").select(ticks.columns)
 
 
 def stream_bars_15m(

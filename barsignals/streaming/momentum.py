@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions import rules
@@ -18,7 +18,7 @@ from barsignals.operators.upsert import replace_rows
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import layouts
 from barsignals.sources.inputs import read_table
-from barsignals.sources.scratch import cached, materialize, output_folder
+from barsignals.sources.scratch import cached, materialize, output_folder, temporary_results
 from barsignals.sources.signals import latest_signals
 from barsignals.sources.tables import Step
 from barsignals.streaming.bars import timely_trades
@@ -41,6 +41,7 @@ def stream_macd(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return table.read().drop("row_id", *MACD.start)
 
 
+@temporary_results()
 def stream_live_verdicts(
     spark: SparkSession,
     data_dir: str,
@@ -50,27 +51,64 @@ def stream_live_verdicts(
 ) -> DataFrame:
     """The live screen: extend the stored 15-minute bars with the trade feed and give each ticker a new verdict.
 
-    The stored bars are reduced to one MACD state per ticker whenever the job starts. Each micro-batch then
-    updates the tickers that traded, from that state and the live bars after it.
+    The stored bars are reduced to one MACD state per ticker when the job starts, and again when a nightly run has
+    stored a new day of signals. Each micro-batch updates the tickers that traded, from that state and the live bars
+    after it. A day's live bars go into the state once no more trades can come for it, so the work stays bounded.
     """
     output = output_folder(spark, output_dir)
-    stored_bars = Deliveries.intraday(read_table(spark, data_dir, "intraday_bars")).closes()
-    opening = layouts.OPENING_MACD.within(spark, output).replace(last_macd_states(stored_bars)).read()
-    signals = board.signal_values(latest_signals(spark, data_dir, output))
-    bars, verdicts = layouts.SESSION_BARS.within(spark, output), layouts.LIVE_VERDICTS.within(spark, output)
-
-    def apply_batch(batch: DataFrame, step: Step) -> None:
-        with cached(trades.partial_bars(batch, trades.bar_start())) as traded:
-            bars.merge(traded, trades.combine_partial_bars, step)
-            if bars.has_taken(step):
-                affected = signals.join(traded.select("ticker").distinct(), "ticker", "left_semi")
-                renewed = _live_verdicts(affected, opening, bars.read(), settings)
-                verdicts.merge(renewed, lambda stored, new: replace_rows(stored, new, ["ticker"]), step)
-
-    verdicts.replace(_live_verdicts(signals, opening, bars.read(), settings))
+    screen = _LiveScreen(spark, data_dir, output, settings)
     feed = timely_trades(pace.read(spark, data_dir, "trade_ticks"), settings)
-    run_stream(feed, apply_batch, output, "live_verdicts", pace, output_mode="update")
-    return verdicts.read()
+    run_stream(feed, screen.take_trades, output, "live_verdicts", pace, output_mode="update")
+    return screen.verdicts.read()
+
+
+class _LiveScreen:
+    """The tables of the live screen. `states` covers the stored bars and the live bars of the `closed_days`."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, settings: Settings):
+        self.settings = settings
+        self.read_signals = partial(latest_signals, spark, data_dir, output)
+        self.read_stored_bars = partial(read_table, spark, data_dir, "intraday_bars")
+        self.states = layouts.OPENING_MACD.within(spark, output)
+        self.bars = layouts.SESSION_BARS.within(spark, output)
+        self.verdicts = layouts.LIVE_VERDICTS.within(spark, output)
+        self._start_from(self.read_signals())
+
+    def take_trades(self, batch: DataFrame, step: Step) -> None:
+        with cached(batch) as timely:
+            traded = trades.partial_bars(timely, trades.bar_start())
+            self.bars.merge(traded, trades.combine_partial_bars, step)
+            if not self.bars.has_taken(step):
+                return
+            signals = self.read_signals()
+            reopened = self.closed_days and self.closed_days.intersection(self.bars.periods_of(traded))
+            if reopened or _trade_date(signals) != self.signal_date:
+                self._start_from(signals)
+            else:
+                renewed = self._judge(materialize(timely.select("ticker").distinct(), "traded-tickers"))
+                self.verdicts.merge(renewed, partial(replace_rows, key=["ticker"]), step)
+            self._close_days(timely)
+
+    def _start_from(self, signals: DataFrame) -> None:
+        self.signals, self.signal_date, self.closed_days = board.signal_values(signals), _trade_date(signals), set()
+        self.states.replace(last_macd_states(Deliveries.intraday(self.read_stored_bars()).closes()))
+        self.verdicts.replace(_live_verdicts(self.signals, self.states.read(), self.bars.read(), self.settings))
+
+    def _judge(self, tickers: DataFrame) -> DataFrame:
+        inputs = (self.signals, self.states.read(), self.bars.read(self._open_days()))
+        return _live_verdicts(*(rows.join(tickers, "ticker", "left_semi") for rows in inputs), self.settings)
+
+    def _close_days(self, timely: DataFrame) -> None:
+        """Trades come in the order of their arrival, so none can be older than the last arrival less the delay."""
+        horizon = F.expr(f"max(received_at) - INTERVAL {self.settings.max_trade_delay_minutes} MINUTES AS bar_ts")
+        for first_open in self.bars.periods_of(timely.agg(horizon).dropna()):
+            if closed := [day for day in self._open_days() if int(day) < int(first_open)]:
+                extended = _with_live_bars(self.states.read(), self.bars.read(closed))
+                self.states.replace(advance_states(extended, [MACD], "bar_ts"))
+                self.closed_days.update(closed)
+
+    def _open_days(self) -> list[str]:
+        return [day for day in self.bars.periods if day not in self.closed_days]
 
 
 def _take_deliveries(saved: DataFrame, deliveries: Deliveries) -> DataFrame:
@@ -112,15 +150,23 @@ def _settle(earlier: DataFrame, timeline: Series) -> DataFrame:
     return advance_long_macd(LongSeries(closed, ("ticker",), ("bar_ts",)), states)
 
 
-def _live_verdicts(signals: DataFrame, opening: DataFrame, partial_bars: DataFrame, settings: Settings) -> DataFrame:
+def _live_verdicts(signals: DataFrame, states: DataFrame, partial_bars: DataFrame, settings: Settings) -> DataFrame:
     """The verdicts of the tickers in `signals` that have enough stored and live bars together."""
-    closes = trades.finish_bars(partial_bars).selectExpr("ticker", "bar_ts", "close_px AS close")
-    # Live bars lie on the clock's quarter hours, so a ticker has at most 96 a day however much it trades.
-    live = Series(closes, ("ticker",), ("bar_ts",)).packed(["close"])
     daily_values = signals.select("ticker", "stoch_k", "nvi_black", "nvi_red")
-    joined = daily_values.join(opening, "ticker", "left").join(live, "ticker", "left")
-    after_stored = f"filter(coalesce({PACKED}, array()), b -> bar_ts IS NULL OR b.bar_ts > bar_ts)"
-    extended = joined.withColumn(PACKED, F.expr(after_stored))
+    extended = daily_values.join(_with_live_bars(states, partial_bars), "ticker")
     long_enough = extended.where(f"coalesce(bars, 0) + size({PACKED}) >= {settings.min_bars}")
     readings = with_readings(advance_states(long_enough, [MACD], "bar_ts"), [MACD])
     return readings.withColumns(in_cents(*MACD.readings)).withColumn("verdict", rules.verdict(settings))
+
+
+def _with_live_bars(states: DataFrame, partial_bars: DataFrame) -> DataFrame:
+    """Per ticker with either: its state, and packed, its live bars after that."""
+    closes = trades.finish_bars(partial_bars).selectExpr("ticker", "bar_ts", "close_px AS close")
+    # Live bars lie on the clock's quarter hours, so a ticker has at most 96 a day however much it trades.
+    joined = states.join(Series(closes, ("ticker",), ("bar_ts",)).packed(["close"]), "ticker", "full")
+    after_state = f"filter(coalesce({PACKED}, array()), b -> bar_ts IS NULL OR b.bar_ts > bar_ts)"
+    return joined.withColumn(PACKED, F.expr(after_state))
+
+
+def _trade_date(signals: DataFrame) -> Row | None:
+    return signals.select("trade_date").first()

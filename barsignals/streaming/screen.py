@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.board import signal_values
+from barsignals.operators.calendar import Span
 from barsignals.operators.screen import Screen
 from barsignals.operators.upsert import upsert
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import layouts
 from barsignals.sources.schemas import DAILY, INTRADAY
 from barsignals.sources.scratch import materialize, output_folder
-from barsignals.sources.tables import Step
+from barsignals.sources.tables import Step, Table
 from barsignals.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -24,26 +25,30 @@ def stream_screen_refresh(
 ) -> DataFrame:
     """Keep a signals table current for all tickers as bars arrive, and return its rows on the final run date.
 
-    Complete deliveries are appended to two narrow logs, so late and revised bars always count. Within a day,
-    only the tickers that got a bar are screened again. A new run date moves everyone's lookback, so then all are.
+    Two narrow tables keep the latest complete version of every bar, so late and revised bars always count, and
+    only their periods within the lookbacks are read. Within a day, only the tickers that got a bar are screened
+    again. A new run date moves everyone's lookback, so then all are.
     """
     output = output_folder(spark, output_dir)
-    daily_log = layouts.DAILY_DELIVERIES.within(spark, output)
-    intraday_log = layouts.INTRADAY_DELIVERIES.within(spark, output)
+    daily_bars = layouts.DAILY_DELIVERIES.within(spark, output)
+    intraday_bars = layouts.INTRADAY_DELIVERIES.within(spark, output)
     signals = layouts.LIVE_SIGNALS.within(spark, output)
 
     def current_screen() -> Screen:
-        run_date = daily_log.read(daily_log.periods[-1:]).agg(F.max("bar_date")).first()[0]
-        daily = Deliveries(daily_log.read(), DAILY, "bar_date", "close")
-        return Screen.over(daily, Deliveries(intraday_log.read(), INTRADAY, "bar_ts", "close"), settings, run_date)
+        run_date = daily_bars.read(daily_bars.periods[-1:]).agg(F.max("bar_date")).first()[0]
+        years = Span.looking_back(run_date, settings.daily_months).periods("%Y")
+        months = Span.looking_back(run_date, settings.intraday_months).periods("%Y%m")
+        daily = Deliveries(daily_bars.read(years), DAILY, "bar_date", "close")
+        intraday = Deliveries(intraday_bars.read(months), INTRADAY, "bar_ts", "close")
+        return Screen.over(daily, intraday, settings, run_date)
 
     def rows_of(screen: Screen) -> DataFrame:
         return signals.read(signals.periods[-1:]).where(F.col("trade_date") == screen.run_date)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         is_daily = F.col("bar_size") == DAILY
-        daily_log.append(batch.where(is_daily).withColumn("bar_date", F.col("bar_ts").cast("date")), step)
-        intraday_log.append(batch.where(~is_daily), step)
+        _take_versions(daily_bars, batch.where(is_daily).withColumn("bar_date", F.col("bar_ts").cast("date")), step)
+        _take_versions(intraday_bars, batch.where(~is_daily), step)
         screen = current_screen()
         if not rows_of(screen).isEmpty():
             screen = screen.narrowed_to(materialize(batch.select("ticker").distinct(), "fresh-tickers"))
@@ -55,6 +60,14 @@ def stream_screen_refresh(
     return signal_values(rows_of(current_screen()))
 
 
+def _take_versions(table: Table, delivered: DataFrame, step: Step) -> None:
+    def latest(versions: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "row_id").alias(name) for name in ("close", "volume", "row_id")]
+        return versions.groupBy(*table.layout.key).agg(*values)
+
+    table.merge(latest(delivered), lambda stored, new: latest(stored.unionByName(new)), step)
+
+
 def _narrowed(deliveries: Deliveries) -> DataFrame:
     close = F.col(deliveries.close).alias("close")
     return deliveries.complete().select(*deliveries.sized_key(), close, "volume", "row_id")
