@@ -83,6 +83,16 @@ class Deliveries:
         """Run steps that all group by ticker, and maybe more, in one shuffle."""
         return in_one_shuffle(self.rows, "ticker", lambda rows: steps(replace(self, rows=rows)), self.census)
 
+    def recent(self, count: int) -> Deliveries:
+        """At least the versions of each ticker's last `count` bars. Every task drops older ones before the shuffle.
+
+        A crowded ticker is left whole, as the copies of its last bars would meet in one task; `current` merges them.
+        """
+        complete = self.complete().select("ticker", self.time, "row_id", self.close, "volume")
+        others, crowded = (complete, complete.limit(0)) if self.census.crowded is None else self.census.split(complete)
+        age = F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.desc(self.time)))
+        return replace(self, rows=others.withColumn("age", age).where(F.col("age") <= count).drop("age").union(crowded))
+
     def current(self, *values: str) -> DataFrame:
         """The latest complete version of every bar, so an incomplete re-delivery never erases a good bar.
 
@@ -153,10 +163,7 @@ def roll_up_days(bars: DataFrame) -> DataFrame:
 
 
 def latest_change(closes: DataFrame, key: str) -> DataFrame:
-    """For each key with two or more daily closes: the last two, and the percent change between them.
-
-    Each task drops all but its last two closes of a key before the shuffle.
-    """
+    """For each key with two or more daily closes: the last two, and the percent change between them."""
     age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("bar_date")))
     last_two = closes.withColumn("age", age).where("age <= 2")
     ends = last_two.groupBy(key).agg(

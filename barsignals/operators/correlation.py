@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.functions import formulas
+from barsignals.operators.bars import Deliveries
 from barsignals.operators.series import PACKED, Series
 from barsignals.operators.skew import salted_lookup
 from barsignals.sources.scratch import materialize
@@ -31,10 +32,17 @@ def daily_returns(closes: Series) -> Series:
     return changes.with_rows(changes.rows.where("gain IS NOT NULL").select(*closes.keys, *closes.order, "gain"))
 
 
-def sensitivity_to_indices(closes: Series, index_closes: DataFrame, min_days: int = MIN_INDEX_DAYS) -> DataFrame:
-    """Correlation and beta of each ticker against each index, over the days on which both have a return."""
+def sensitivity_to_indices(daily: Deliveries, index_closes: DataFrame, min_days: int = MIN_INDEX_DAYS) -> DataFrame:
+    """Correlation and beta of each ticker against each index, over the days on which both have a return.
+
+    Of the bars before the indices' first return, only each ticker's last one is shuffled.
+    """
     levels = Series(index_closes.dropna(), ("index_ticker",), ("bar_date",))
     index_returns = materialize(daily_returns(levels).rows.withColumnRenamed("gain", "index_gain"), "index-returns")
+    first_day, last_day = index_returns.agg(F.min("bar_date"), F.max("bar_date")).first()
+    before = daily.where(F.col("bar_date") < first_day).recent(1)
+    during = daily.where(F.col("bar_date").between(first_day, last_day))
+    closes = Series(before.current_closes().union(during.current_closes()), ("ticker",), ("bar_date",))
     moments = (
         daily_returns(closes)
         .rows.join(index_returns, "bar_date")
@@ -66,11 +74,13 @@ def comovement_links(
 
     Pairs never become rows. A list is cut into blocks of about `block_tickers`, and each pair of blocks is a tile
     that one task correlates with a few matrix products. A tile returns one edge per linked ticker, so even a list
-    whose members all move alike gives few edges. `lists` has a `list_id` and an array of `tickers`.
+    whose members all move alike gives few edges. `lists` has a `list_id` and an array of `tickers`; lists with the
+    same members are worked out once.
     """
     returns = daily_returns(closes).packed(["gain"], F.count("*").alias("days")).where(F.col("days") >= min_days)
-    members = lists.selectExpr(
-        "list_id", f"int(ceil(size(tickers) / {block_tickers})) AS blocks", "explode(array_distinct(tickers)) AS ticker"
+    same_members = lists.groupBy(F.sort_array(F.array_distinct("tickers")).alias("tickers"))
+    members = same_members.agg(F.min("list_id").alias("list_id")).selectExpr(
+        "list_id", f"int(ceil(size(tickers) / {block_tickers})) AS blocks", "explode(tickers) AS ticker"
     )
     blocked = salted_lookup(members, returns, "ticker", salt_from="list_id").selectExpr(
         "*", "int(pmod(xxhash64(ticker), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"

@@ -10,9 +10,11 @@ from datetime import date
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsignals.functions import rules
 from barsignals.functions.numbers import in_cents
 from barsignals.functions.recurrences import Recurrence
 from barsignals.functions.sql import computed_once
@@ -22,6 +24,7 @@ from barsignals.operators.history import History
 from barsignals.operators.last_bar import advance_states, long_readings, reading_names, with_readings
 from barsignals.operators.screen import DAILY_INDICATORS, DAILY_VALUES, INTRADAY_INDICATORS, INTRADAY_VALUES
 from barsignals.operators.series import PACKED, LongSeries
+from barsignals.operators.signal_history import ABSENT
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.schemas import SIGNAL_KEY, SIGNAL_VALUES
 
@@ -73,6 +76,25 @@ def in_batches(runs: Sequence[Run], size: int = RUNS_PER_BATCH) -> Iterator[Sequ
     return (runs[start : start + size] for start in range(0, len(runs), size))
 
 
+def run_dates(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    """Each run's `as_of` and `trade_date`. There is at most one run per day, so they are marked for broadcast."""
+    dates = {name: pa.array([getattr(run, name) for run in runs], pa.date32()) for name in ("as_of", "trade_date")}
+    return F.broadcast(spark.createDataFrame(pa.table(dates)))
+
+
+def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Where two versions of past runs disagree about a buy or sell signal. A row that one lacks is ABSENT there."""
+    key, values = ["replay_date", *SIGNAL_KEY], [name for name in SIGNAL_VALUES if name != "price"]
+    compared = old.alias("old").join(new.alias("new"), key, "full").selectExpr(
+        *key,
+        *(f"coalesce({side}.verdict, '{ABSENT}') AS {side}_verdict" for side in ("old", "new")),
+        *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in values),
+    )
+    signalled = list(rules.VERDICTS.values())
+    matters = F.col("old_verdict").isin(signalled) | F.col("new_verdict").isin(signalled)
+    return compared.where("old_verdict != new_verdict").where(matters)
+
+
 def signal_rows_of_runs(
     daily: Deliveries, intraday: Deliveries, runs: Sequence[Run], settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.operators import coverage, quality, trades
+from barsignals.operators import coverage, quality, spikes, trades
 from barsignals.operators.bars import adjusted_bars, implied_actions, latest_change
 from barsignals.operators.screen import Screen
 from barsignals.operators.upsert import upsert
@@ -14,7 +14,7 @@ from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources import bar_files, layouts
 from barsignals.sources.inputs import read_table
 from barsignals.sources.schemas import BAR_VALUES
-from barsignals.sources.scratch import cached, output_folder
+from barsignals.sources.scratch import cached, output_folder, temporary_results
 
 
 def bar_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,12 +74,14 @@ def download_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return coverage.needed_downloads(tickers, *both_bar_sizes(spark, data_dir), settings)
 
 
+@temporary_results()
 def tick_bars_15m(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write 15-minute bars built from the trade feed, late trades included."""
     bars = trades.build_bars(read_table(spark, data_dir, "trade_ticks"), trades.bar_start())
     return layouts.INTRADAY_TRADE_BARS.within(spark, output_folder(spark, output_dir)).replace(bars).read()
 
 
+@temporary_results()
 def tick_bars_1d(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write daily bars built from the trade feed, late trades included."""
     bars = trades.build_bars(read_table(spark, data_dir, "trade_ticks"), trades.bar_day())
@@ -113,7 +115,7 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's last close and its percent change from the close before."""
-    return daily_bars(spark, data_dir).per_ticker(lambda bars: latest_change(bars.current_closes(), "ticker"))
+    return latest_change(daily_bars(spark, data_dir).recent(2).current_closes(), "ticker")
 
 
 def feed_delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -121,6 +123,12 @@ def feed_delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings
     return trades.delay_quantiles(read_table(spark, data_dir, "trade_ticks"), settings)
 
 
+def trade_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades far from their neighbours' prices, and what the highs and lows of their bars would be without them."""
+    ticks = read_table(spark, data_dir, "trade_ticks")
+    return spikes.with_bar_extremes(spikes.find_spikes(ticks), ticks)
+
+
 def active_ticker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many tickers trade in each quarter hour and so far that day, to spot holes in the feed."""
     return trades.active_tickers(read_table(spark, data_dir, "trade_ticks"))

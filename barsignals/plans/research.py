@@ -8,12 +8,12 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.operators import board, correlation, learning, track_record, turning_points
+from barsignals.operators import backtest, board, correlation, learning, rank_correlation, track_record, turning_points
 from barsignals.operators.calendar import Span
 from barsignals.operators.components import connected_components
 from barsignals.operators.indicators import MacdLengths
 from barsignals.operators.universe import latest_lists
-from barsignals.plans.loading import daily_bars, intraday_bars
+from barsignals.plans.loading import both_bar_sizes, daily_bars, intraday_bars
 from barsignals.settings import DEFAULTS, Settings
 from barsignals.sources.inputs import read_table
 from barsignals.sources.scratch import materialize
@@ -67,6 +67,20 @@ def top_pick_returns(
     return track_record.pick_returns(read_signals(spark, data_dir, output_dir), daily_bars(spark, data_dir), settings)
 
 
+def signal_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Trade the stored verdicts: buy on a rebound, hold until a collapse, and list each position with its outcome."""
+    positions = backtest.find_positions(read_signals(spark, data_dir, output_dir), settings)
+    return backtest.trade_positions(positions, daily_bars(spark, data_dir))
+
+
+def indicator_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of the screen's measures, used or not, ranks the market's tickers by their coming return."""
+    daily, intraday = map(rank_correlation.measures_and_returns, both_bar_sizes(spark, data_dir))
+    return rank_correlation.spearman(daily.union(intraday), ("bar_size", "bar_ts", "measure"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Other stochastic thresholds compared with the screen's own over all stored history."""
     return track_record.compare_thresholds(read_signals(spark, data_dir, output_dir), daily_bars(spark, data_dir))
@@ -84,7 +98,7 @@ def index_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each ticker follows each world index shown next to the screen."""
     closes = board.index_closes(read_table(spark, data_dir, "index_quotes"))
     shown = closes.join(read_table(spark, data_dir, "world_indices"), "index_ticker", "left_semi")
-    return correlation.sensitivity_to_indices(daily_bars(spark, data_dir).closes().series(), shown)
+    return correlation.sensitivity_to_indices(daily_bars(spark, data_dir), shown)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

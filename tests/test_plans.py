@@ -59,5 +59,10 @@ def test_ranked_groups_are_cut_before_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
 
 
+def test_only_each_ticker_s_last_two_bars_reach_the_shuffle(plan_of):
+    steps = re.findall(r"^\(\d+\) Exchange|dense_rank\(.*\), 2, Partial", plan_of(bars.latest_price_change), re.MULTILINE)
+    assert ["Partial" in step for step in steps] == [True, False]
+
+
 def test_checking_lists_needs_no_shuffle(plan_of):
     assert nodes(plan_of(symbols.symbol_list_checks), "Exchange") == 0

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from barsignals.plans.screen import screen_resume
 from barsignals.sources import scratch
 
 
@@ -28,6 +29,21 @@ def test_results_lie_in_the_shared_folder_and_a_block_removes_only_its_own(spark
     assert earlier.exists() and not inside.exists()
 
 
+def test_a_kept_result_lasts_until_the_enclosing_block_ends(spark):
+    with scratch.temporary_results():
+        with scratch.temporary_results() as keep:
+            kept = file_of(keep(spark.range(3), "kept"))
+        assert kept.exists()
+    assert not kept.exists()
+
+
+def test_a_job_that_writes_tables_leaves_no_intermediate_results(spark, odd_market, tmp_path):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
+    before = set(shared.glob("*/*"))
+    screen_resume(spark, odd_market, str(tmp_path))
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark, without_shared_folder):
     assert scratch.materialize(spark.range(3), "local").count() == 3
 
