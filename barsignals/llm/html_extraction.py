@@ -1,12 +1,14 @@
 """The main text of web pages, by wrapper induction.
 
-The pages of a host are aligned into its wrapper. A text that nearly all of them have at the same place is template;
-the places where texts vary are slots for content. A page's article is the element that holds most of what varies.
+The pages of a host are aligned into its wrapper. A text that nearly all of them have at the same place is template,
+and so is a box that only rotates a few texts. The places where texts vary are slots for content. A page's article is
+the element that holds most of what varies.
 
 Induction covers every page. Only outlines of the pages are shuffled, and they are merged level by level in groups of
 bounded size, so a host of any size is spread over tasks.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -27,6 +29,9 @@ MIN_PAGES_ALONE, MIN_PAGES_AMONG_VARYING = 2, 5
 MIN_OWN_SHARE = 0.3
 # The search for the article goes down into an element that holds more than this share of what varies.
 MAIN_SHARE = 0.5
+# A box of links may have a title of fewer characters than this.
+MENU_TITLE_CHARS = 40
+BOX_TAGS = ("div", "section")
 MERGE_WIDTH = 256
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -44,75 +49,98 @@ def extract_main_text(pages: DataFrame, merge_width: int = MERGE_WIDTH) -> DataF
     # Pages without a host get different names that no host can have, so that they don't crowd the join.
     rows = rows.withColumn("host", F.expr("coalesce(host, concat('/', xxhash64(page_id, url)))"))
     joined = lookup(rows, known, "host", F.struct("page_id", "url"), "left", F.length("host") + F.length("wrapper"))
-    texts = joined.select("page_id", "url", "html", "wrapper").mapInArrow(_extract, "page_id long, url string, text string")
+    texts = joined.drop("host").mapInArrow(_extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(page: Node, wrapper: Slot | None) -> str:
     """The article of a parsed page, given the wrapper of its host."""
-    own = wrappers.page_wrapper([page])
-    partners = {ours: theirs for theirs, ours in wrappers.match(wrapper, own)} if wrapper else {}
-    weights: dict[Slot, float] = {}
-    varying: set[Node] = set()
-    _weigh(own, partners, weights, varying)
-    inside = {node for slot in _article(own, weights) for below in slot.walk() for node in below.nodes}
-    return "\n\n".join(node.text for node in page.walk() if node in varying and node in inside)
-
-
-def _weigh(slot: Slot, partners: dict[Slot, Slot], weights: dict[Slot, float], varying: set[Node]) -> float:
-    """Note the page's texts that aren't template, and how much varying text an average page has below each slot."""
-    if slot.label == TEXT:
-        known = partners.get(slot, slot)
-        constant = {text for text, pages in known.texts.items() if pages >= CONSTANT_SHARE * known.pages}
-        if known.pages < (MIN_PAGES_ALONE if len(constant) == len(known.texts) else MIN_PAGES_AMONG_VARYING):
-            constant = set()
-        content = [node for node in slot.nodes if not constant or wrappers.text_hash(node.text) not in constant]
-        varying.update(content)
-        weights[slot] = known.own_chars / known.pages if content else 0
-    elif _is_menu(slot):
-        weights[slot] = 0
-    else:
-        weights[slot] = sum(_weigh(child, partners, weights, varying) for child in slot.children)
-    return weights[slot]
+    aligned = _AlignedPage(page, wrapper)
+    inside = {node for slot in aligned.article() for below in slot.walk() for node in below.nodes}
+    return "\n\n".join(node.text for node in page.walk() if node in aligned.varying and node in inside)
 
 
-def _is_menu(slot: Slot) -> bool:
-    if slot.nodes[0].tag not in ("ul", "ol", "div", "section", "table", "td"):
-        return False
-    leaves = [node for below in slot.walk() if below.label == TEXT for node in below.nodes]
-    linked = [leaf for leaf in leaves if leaf.own_chars < MIN_OWN_SHARE * len(leaf.text)]
-    # A box of links may have a short title.
-    others = [len(leaf.text) for leaf in leaves if leaf.own_chars >= MIN_OWN_SHARE * len(leaf.text)]
-    return not others or (len(linked) > 1 and len(others) == 1 and leaves[0] not in linked and others[0] < 40)
-
-
-def _article(slot: Slot, weights: dict[Slot, float]) -> list[Slot]:
-    """The innermost element with most of the varying text, and the headline that comes last before it."""
-    headlines: list[Slot] = []
-    while slot.nodes[0].tag != "article" and slot.children:
-        heaviest = max(slot.children, key=weights.get)
-        tag = heaviest.nodes[0].tag
-        among_prose = any(child.nodes[0].tag == "p" and weights[child] for child in slot.children)
-        is_part = tag == TEXT or tag in PROSE_TAGS or len(heaviest.nodes) > 1 or _has_twin(heaviest, slot)
-        if is_part or (among_prose and tag == "table") or weights[heaviest] <= MAIN_SHARE * weights[slot]:
-            break
-        earlier = slot.children[: slot.children.index(heaviest)]
-        headlines += [below for child in earlier for below in child.walk() if _is_headline(below, weights)]
-        slot = heaviest
-    return [slot] if any(_is_headline(below, weights) for below in slot.walk()) else [*headlines[-1:], slot]
-
+class _AlignedPage:
+    """A page's own slots, matched with those of its host's wrapper.
 
-def _has_twin(child: Slot, parent: Slot) -> bool:
-    """Whether it is one of several sections, or of several bare blocks of text, which then make up the article."""
-
-    def kind(slot: Slot) -> tuple[str, bool]:
-        return slot.label, slot.label == "section" or all(below.label == TEXT for below in slot.children)
+    Attributes:
+        varying: The page's texts that are neither template nor menu.
+        weights: For each slot, how much such text an average page has below it.
+    """
 
-    return kind(child)[1] and sum(kind(sibling) == kind(child) for sibling in parent.children) > 1
+    def __init__(self, page: Node, wrapper: Slot | None):
+        self.root = wrappers.page_wrapper([page])
+        self.partners = {ours: theirs for theirs, ours in wrappers.match(wrapper, self.root)} if wrapper else {}
+        self.varying: set[Node] = set()
+        self.weights: dict[Slot, float] = defaultdict(float)
+        self._weigh(self.root, self.root)
+
+    def article(self) -> list[Slot]:
+        """The parts of the innermost element with most of the varying text, and the last headline before it."""
+        slot, headlines = self.root, []
+        while (inner := self._main_child(slot)) and not self._is_part_of_article(inner, slot):
+            headlines += self._headlines(slot.children[: slot.children.index(inner)])
+            slot = inner
+        parts = [child for child in slot.children if not (inner and self._is_appendix(child, inner, slot))]
+        return parts if self._headlines(parts) else headlines[-1:] + parts
+
+    def _weigh(self, slot: Slot, parent: Slot) -> float:
+        if slot.label == TEXT:
+            known = self.partners.get(slot, slot)
+            constant = _constant_texts(known)
+            content = [node for node in slot.nodes if not constant or wrappers.text_hash(node.text) not in constant]
+            if content and not (parent.tag in BOX_TAGS and _rotates(known)):
+                self.varying.update(content)
+                self.weights[slot] = known.own_chars / known.pages
+        elif not _is_menu(slot):
+            self.weights[slot] = sum(self._weigh(child, slot) for child in slot.children)
+        return self.weights[slot]
+
+    def _main_child(self, slot: Slot) -> Slot | None:
+        heavy = (child for child in slot.children if self.weights[child] > MAIN_SHARE * self.weights[slot])
+        return None if slot.tag == "article" else next(heavy, None)
+
+    def _is_part_of_article(self, slot: Slot, parent: Slot) -> bool:
+        """Whether it is prose, or one of several sections or bare blocks of text, rather than what holds those."""
+
+        def kind(of: Slot) -> tuple[str, bool]:
+            return of.label, of.label == "section" or all(below.label == TEXT for below in of.children)
+
+        has_twin = kind(slot)[1] and sum(kind(sibling) == kind(slot) for sibling in parent.children) > 1
+        in_prose = slot.tag == "table" and any(other.tag == "p" and self.weights[other] for other in parent.children)
+        return slot.tag == TEXT or slot.tag in PROSE_TAGS or len(slot.nodes) > 1 or has_twin or in_prose
+
+    def _is_appendix(self, slot: Slot, prose: Slot, parent: Slot) -> bool:
+        """Whether it is a box that the host puts after the prose of its articles, as it does with readers' comments."""
+        pages, all_pages = (self.partners.get(each, each).pages for each in (slot, parent))
+        if slot.tag not in BOX_TAGS or prose.tag != "p" or pages < max(MIN_PAGES_AMONG_VARYING, all_pages / 2):
+            return False
+        siblings = parent.nodes[0].children
+        return siblings.index(slot.nodes[0]) > siblings.index(prose.nodes[-1])
+
+    def _headlines(self, slots: list[Slot]) -> list[Slot]:
+        found = (below for slot in slots for below in slot.walk() if below.tag == "h1")
+        return [slot for slot in found if not self.varying.isdisjoint(slot.nodes[0].walk())]
+
+
+def _constant_texts(known: Slot) -> set[str]:
+    constant = {text for text, pages in known.texts.items() if pages >= CONSTANT_SHARE * known.pages}
+    needed = MIN_PAGES_ALONE if len(constant) == len(known.texts) else MIN_PAGES_AMONG_VARYING
+    return constant if known.pages >= needed else set()
+
+
+def _rotates(known: Slot) -> bool:
+    """Whether a slot has about one text on each page, and nearly always one that other pages have there, too."""
+    repeats = sum(pages for pages in known.texts.values() if pages > 1)
+    return MIN_PAGES_AMONG_VARYING <= known.pages > known.blocks / 2 and repeats >= CONSTANT_SHARE * known.blocks
 
 
-def _is_headline(slot: Slot, weights: dict[Slot, float]) -> bool:
-    return slot.nodes[0].tag == "h1" and bool(weights.get(slot))
+def _is_menu(slot: Slot) -> bool:
+    if slot.tag not in (*BOX_TAGS, "ul", "ol", "table", "td"):
+        return False
+    leaves = [node for below in slot.walk() if below.label == TEXT for node in below.nodes]
+    unlinked = [leaf for leaf in leaves if leaf.own_chars >= MIN_OWN_SHARE * len(leaf.text)]
+    return not unlinked or (len(leaves) > 2 and unlinked == leaves[:1] and len(leaves[0].text) < MENU_TITLE_CHARS)
 
 
 def _induce_wrappers(pages: DataFrame, merge_width: int) -> DataFrame:
@@ -150,7 +178,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _article_signature(wrapper: Slot) -> str:
     """The hashes of the page's headlines and of the texts of its fullest slot."""
     slots = list(wrapper.walk())
-    headlines = [below for slot in slots if slot.nodes[0].tag == "h1" for below in slot.children]
+    headlines = [below for slot in slots if slot.tag == "h1" for below in slot.children]
     return " ".join(text for slot in [*headlines, max(slots, key=lambda slot: slot.own_chars)] for text in slot.texts)
 
 

@@ -48,6 +48,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE_NAME = re.compile("article|entry|post|story", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -95,7 +96,7 @@ def _drop_furniture(node: Node, page_chars: int, in_article: bool) -> None:
     kept = []
     for child in node.children:
         if child.is_marked and not _wraps_article(child, page_chars):
-            if in_article and "header" in child.label.lower():
+            if "header" in child.label.lower() and (in_article or _ARTICLE_NAME.search(child.label)):
                 kept += [below for below in child.walk() if below.tag == "h1" and below.children]
             continue
         if child.children:

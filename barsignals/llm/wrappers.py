@@ -29,6 +29,7 @@ class Slot:
 
     Attributes:
         pages: The number of pages that have it.
+        blocks: For a text slot, the sum over those pages of their different texts there.
         own_chars: For a text slot, the characters outside links that all those pages have there.
         texts: For a text slot, the number of pages with each text, by its hash.
         nodes: In the wrapper of a single page, the nodes that it stands for.
@@ -36,11 +37,16 @@ class Slot:
 
     label: str
     pages: int = 1
+    blocks: int = 0
     own_chars: int = 0
     texts: dict[str, int] = field(default_factory=dict)
     children: list[Slot] = field(default_factory=list)
     nodes: list[Node] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(".")[0]
+
     def walk(self) -> Iterator[Slot]:
         yield self
         for child in self.children:
@@ -57,6 +63,7 @@ def page_wrapper(nodes: list[Node]) -> Slot:
     if slot.label == TEXT:
         slot.own_chars = sum(node.own_chars for node in nodes)
         slot.texts = {text_hash(node.text): 1 for node in nodes}
+        slot.blocks = len(slot.texts)
         return slot
     rows: list[list[Node]] = []
     latest: dict[str, list[Node]] = {}
@@ -103,6 +110,7 @@ def merge(wrapper: Slot, other: Slot) -> Slot:
     grown = False
     for theirs, ours in partners.items():
         ours.pages += theirs.pages
+        ours.blocks += theirs.blocks
         ours.own_chars += theirs.own_chars
         _add_texts(ours, theirs.texts)
         previous = None
@@ -121,7 +129,7 @@ def dumps(wrapper: Slot) -> bytes:
 
 
 def loads(data: bytes) -> Slot:
-    return _from_lists(*json.loads(zlib.decompress(data)))
+    return _from_lists(json.loads(zlib.decompress(data)))
 
 
 def _add_texts(slot: Slot, texts: dict[str, int]) -> None:
@@ -146,8 +154,8 @@ def _forget_rare(wrapper: Slot, limit: int) -> None:
 
 
 def _as_lists(slot: Slot) -> list:
-    return [slot.label, slot.pages, slot.own_chars, slot.texts, [_as_lists(child) for child in slot.children]]
+    return [slot.label, slot.pages, slot.blocks, slot.own_chars, slot.texts, list(map(_as_lists, slot.children))]
 
 
-def _from_lists(label: str, pages: int, own_chars: int, texts: dict[str, int], children: list) -> Slot:
-    return Slot(label, pages, own_chars, texts, [_from_lists(*child) for child in children])
+def _from_lists(fields: list) -> Slot:
+    return Slot(*fields[:-1], children=list(map(_from_lists, fields[-1])))
