@@ -58,6 +58,24 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = B
             yield batch.slice(start, end - start)
 
 
+def sized_arrays(batches: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """`sized_batches` for a single column."""
+    tables = (pa.record_batch({"values": values}) for values in batches)
+    return (batch["values"] for batch in sized_batches(tables, "values", limit))
+
+
+def filled_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """`sized_batches` that also joins small batches."""
+    waiting, size = [], 0
+    for batch in sized_batches(batches, column, -(-limit // 8)):
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes, without the last of each, add up to less than `limit`."""
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
@@ -116,7 +134,8 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def strings_from(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `string_bytes`."""
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+    buffers = map(pa.py_buffer, (offsets.astype(np.int64), data))
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

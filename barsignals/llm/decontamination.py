@@ -24,7 +24,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignals.llm.frames import broadcast_if_small, keyed_texts, lookup, without, workspace
+from barsignals.llm.frames import broadcast_if_small, keyed_texts, lookup, shuffle_partitions, without, workspace
 from barsignals.sources.scratch import materialize
 
 BITS = 64
@@ -122,8 +122,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, options: DecontaminationOpti
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with workspace(spark) as keep:
         items = benchmark.select(F.col("item_id").cast("long"), _words("text").alias("words")).where("size(words) > 0")
-        numbered = {"item": F.monotonically_increasing_id(), "width": F.least(F.size("words"), F.lit(options.shingle_words))}
-        items = materialize(items.distinct().withColumns(numbered), "items")
+        items = items.distinct().withColumn("width", F.least(F.size("words"), F.lit(options.shingle_words)))
+        items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
         # Items of N words in all have fewer than the square root of 2 N different sizes.
         shapes = items.groupBy("width").agg(F.collect_set(F.expr("size(words) - width + 1"))).collect()
         found = [
@@ -131,7 +131,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, options: DecontaminationOpti
             for width, sizes in shapes
         ]
         best = F.min(F.struct((-F.col("similarity")).alias("distance"), "first_word")).alias("best")
-        matches = reduce(DataFrame.union, found or [spark.createDataFrame([], _MATCHES)]).groupBy("key", "item_id").agg(best)
+        windows = reduce(DataFrame.union, found or [spark.createDataFrame([], _MATCHES)])
+        matches = windows.groupBy("key", "item_id").agg(best)
         return keep(matches.selectExpr("key", "item_id", "-best.distance AS similarity", "best.first_word"), "matches")
 
 
@@ -142,7 +143,8 @@ def _matches_of_width(
     uses = _shingles(items, width, "item", "item_id").groupBy("item", "item_id", "shingle").count()
     weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight")
     weights = broadcast_if_small(materialize(uses.groupBy("shingle").agg(weight), "weights"))
-    weighted = materialize(uses.join(weights, "shingle").withColumn("weight", F.expr("count * weight")), "item-shingles")
+    weighted = uses.join(weights, "shingle").withColumn("weight", F.expr("count * weight"))
+    weighted = materialize(weighted, "item-shingles")
     totals = weighted.groupBy("item", "item_id").agg(
         F.sum("count").cast("int").alias("size"), F.sum("weight").alias("item_weight"), *map(F.expr, _bit_sums())
     )
@@ -150,7 +152,9 @@ def _matches_of_width(
 
     places = _suspect_passages(texts, weights, width, sizes, options)
     distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
-    passages = _with_running_sums(distinct, weights, width)
+    # A passage is few bytes but many windows, so adaptive execution would give them too few tasks.
+    spread = distinct.repartition(shuffle_partitions(texts.sparkSession), "passage")
+    passages = _with_running_sums(spread, weights, width)
     candidates = within_radius(_windows(passages, sizes, options), prints, options)
     verified = materialize(_verified(candidates, weighted, options), "verified-passages")
     found = lookup(places.drop("words"), verified, "passage", "key", extra_bytes=48 * F.size("items"))
@@ -204,7 +208,8 @@ def _windows(passages: DataFrame, sizes: list[int], options: DecontaminationOpti
         .withColumns({"before": F.expr("sums[start]"), "after": F.expr("sums[start + size]")})
         .where(f"100 * (after.hits - before.hits) >= {options.min_percent} * size")
         .withColumn("fingerprint", _fingerprint("after.b{0} > before.b{0}"))
-        .selectExpr("passage", "fanout", "shingles", "start", "size", "fingerprint", "after.total - before.total AS total")
+        .withColumn("total", F.expr("after.total - before.total"))
+        .select("passage", "fanout", "shingles", "start", "size", "fingerprint", "total")
     )
 
 
@@ -212,7 +217,8 @@ def _verified(candidates: DataFrame, item_shingles: DataFrame, options: Decontam
     """Per passage: the `items` in it, each with the `similarity` and `start` of its best window."""
     pair = ["passage", "fanout", "start", "total", "item", "item_id", "item_weight"]
     window = F.expr("slice(shingles, start + 1, size) AS window")
-    shingles = materialize(candidates.select(*pair, window), "candidates").select(*pair, F.explode("window").alias("shingle"))
+    stored = materialize(candidates.select(*pair, window), "candidates")
+    shingles = stored.select(*pair, F.explode("window").alias("shingle"))
     in_item = broadcast_if_small(item_shingles.select("item", "shingle", "count", "weight"))
     shared = (
         shingles.join(in_item, ["item", "shingle"])

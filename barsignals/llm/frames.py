@@ -54,6 +54,10 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(table: DataFrame, extra_bytes: Column | int = 0) -> bool:
     """Measure whether a stored table may be broadcast. `extra_bytes` is the size of a row's texts and lists."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))

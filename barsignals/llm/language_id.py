@@ -146,7 +146,9 @@ def select_mixtures(evidence: Evidence, penalty: float) -> tuple[np.ndarray, np.
     return shares / shares.sum(axis=0), (odds * chosen).sum(axis=0) / odds.sum(axis=0)
 
 
-def _identify(profiles: LanguageProfiles, penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _identify(
+    profiles: LanguageProfiles, penalty: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     names = pa.array([UNDETERMINED, *profiles.languages])
     for batch in arrays.sized_batches(batches, "text", min(arrays.BATCH_BYTES, BATCH_CELLS // len(names))):
         shares, confidence = np.zeros((len(batch), len(names))), np.zeros(len(batch))

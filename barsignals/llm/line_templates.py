@@ -122,12 +122,13 @@ def _parse(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         data, offsets = arrays.string_bytes(tokens.distinct)
         is_word = (np.diff(arrays.offsets_of((data >= ord("0")) & (data <= ord("9")))[offsets]) == 0)[tokens.codes]
         path = arrays.segment_sums(cells * (is_word & (places < leading_tokens)), counts)
+        word_counts = np.diff(arrays.offsets_of(is_word)[tokens.offsets])
         parsed = {
             "key": batch["key"].take(arrays.owners_of(line_counts)),
             "line_no": arrays.positions_of(line_counts).astype(np.int32),
             "leaf": (arrays.mix(counts) + path).view(np.int64),
             "line": arrays.segment_sums(cells, counts).view(np.int64),
             "n_tokens": counts.astype(np.int32),
-            "cells": arrays.as_lists(cells[is_word].astype(np.int32), np.diff(arrays.offsets_of(is_word)[tokens.offsets])),
+            "cells": arrays.as_lists(cells[is_word].astype(np.int32), word_counts),
         }
         yield pa.record_batch(parsed).filter(counts > 0)

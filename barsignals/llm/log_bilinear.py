@@ -63,12 +63,15 @@ def log_probabilities(model: Parameters, noise: np.ndarray, contexts: np.ndarray
         extended[:, -1] = -np.einsum("ij,ij->i", extended, by_unit.take(targets[rows], axis=0))
         scores = extended @ weights
         with np.errstate(over="ignore"):
-            totals = np.exp(scores, out=scores) @ ones
-        result[rows] = -np.log(totals) if np.isfinite(totals).all() else -np.logaddexp.reduce(extended @ weights, axis=1)
+            result[rows] = -np.log(np.exp(scores, out=scores) @ ones)
+        if not np.isfinite(result[rows]).all():
+            result[rows] = -np.logaddexp.reduce(extended @ weights, axis=1)
     return result
 
 
-def contrastive_gradients(model: Parameters, contexts: np.ndarray, targets: np.ndarray, drawn: np.ndarray) -> Parameters:
+def contrastive_gradients(
+    model: Parameters, contexts: np.ndarray, targets: np.ndarray, drawn: np.ndarray
+) -> Parameters:
     """The gradients of the log-likelihood of telling each target from the noise units `drawn`, which all rows share."""
     stacked = _stacked(model, contexts)
     predicted = stacked @ model.positions

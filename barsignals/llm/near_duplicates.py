@@ -56,7 +56,7 @@ def find_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptio
     `kept` tells that the two ids are the same. A text without words is linked with nothing. Rows are linked by their
     texts, not by a repeated id, and a null id names a component only if it has no other.
     """
-    grouped = _with_leaders(docs, options).select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    grouped = _with_leaders(docs, options).selectExpr("key.doc_id", "n_shingles", "leader.doc_id AS component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -110,8 +110,9 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, stars: DataFrame, options: Mi
 
 
 def _confirmed(stars: DataFrame, sets: DataFrame, options: MinHashOptions) -> DataFrame:
-    centres = sets.where("fanout > 0").selectExpr("node AS centre", "shingles AS others", "size AS other_size", "fanout")
-    pairs = lookup(stars.join(sets.drop("fanout"), "node"), centres, "centre", "node", extra_bytes=F.expr("8 * other_size"))
+    centres = sets.selectExpr("node AS centre", "shingles AS others", "size AS other_size", "fanout")
+    leaves = stars.join(sets.drop("fanout"), "node")
+    pairs = lookup(leaves, centres.where("fanout > 0"), "centre", "node", extra_bytes=F.expr("8 * other_size"))
     # With s shared shingles, the union has size + other_size - s.
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     alike = (100 + options.min_percent) * shared >= options.min_percent * F.expr("size + other_size")

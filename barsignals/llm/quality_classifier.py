@@ -179,23 +179,18 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, options: ClassifierOpt
 
 
 def _indicator_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in _sized(batches):
+    for texts in arrays.sized_arrays(batches):
         yield arrays.as_lists(*indicators(texts))
 
 
 def _score(model: QualityModel, text: Column) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _sized(batches):
+        for texts in arrays.sized_arrays(batches):
             yield pa.array(model.scores(texts))
 
     return F.arrow_udf(score, "double")(text)
 
 
-def _sized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    tables = (pa.record_batch({"text": texts}) for texts in batches)
-    return (batch["text"] for batch in arrays.sized_batches(tables, "text"))
-
-
 def _shape_hashes(words: pa.Array) -> np.ndarray:
     codes = np.arange(len(words))
     for pattern, mark in SHAPE_RULES:

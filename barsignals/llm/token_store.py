@@ -84,8 +84,10 @@ class TokenStore:
 
         `ids` is binary: unsigned 32-bit integers, little-endian, including the end id.
         """
-        by_part = _with_hashes(keys.select("doc_id", "copy"), self.parts).repartition("part").sortWithinPartitions("part")
-        found = by_part.mapInArrow(self._find, "doc_id long, copy long, start long, offset long, shard int, n_tokens int")
+        by_part = _with_hashes(keys.select("doc_id", "copy"), self.parts).repartition("part")
+        found = by_part.sortWithinPartitions("part").mapInArrow(
+            self._find, "doc_id long, copy long, start long, offset long, shard int, n_tokens int"
+        )
         by_shard = found.repartition("shard").sortWithinPartitions("shard", "offset")
         return by_shard.mapInArrow(self._fetch, "doc_id long, copy long, start long, n_tokens long, ids binary")
 
