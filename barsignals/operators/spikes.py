@@ -27,7 +27,8 @@ def find_spikes(ticks: DataFrame) -> DataFrame:
     columns = ("trade_id", "ticker", "traded_at", "price")
     surrounded = days.select(lambda series: series.nearby(_with_neighbours, NEIGHBOURS, NEIGHBOURS), *columns, "around")
 
-    ordered = surrounded.where(F.size("around") >= NEIGHBOURS).selectExpr(*columns, computed_once(px="sort_array(around)"))
+    comparable = surrounded.where(F.size("around") >= NEIGHBOURS)
+    ordered = comparable.selectExpr(*columns, computed_once(px="sort_array(around)"))
     far = ordered.withColumn("median_px", F.expr(_median("px"))).where(_beyond(f"{MAX_SHARE} * median_px"))
     distances = computed_once(distances="sort_array(transform(px, other -> abs(other - median_px)))")
     spikes = far.selectExpr("*", distances).where(_beyond(f"{MAX_SPREADS} * {_median('distances')}"))

@@ -1,7 +1,8 @@
 -- uses: indicator_history
 WITH wide AS (
-    SELECT *, 100 * (lead(price, 5) OVER (PARTITION BY ticker, bar_size ORDER BY bar_ts) - price) / nullif(price, 0) AS gain
+    SELECT *, 100 * (lead(price, 5) OVER own - price) / nullif(price, 0) AS gain
     FROM indicator_history
+    WINDOW own AS (PARTITION BY ticker, bar_size ORDER BY bar_ts)
 ), pairs AS (
     SELECT bar_size, bar_ts, round_even(10000 * gain, 0) AS y,
            unnest(['rsi_2', 'rsi_14', 'stoch_k', 'stoch_d', 'macd_gap', 'nvi_gap']) AS measure,

@@ -60,7 +60,7 @@ def test_ranked_groups_are_cut_before_the_shuffle(plan_of, job):
 
 
 def test_only_each_ticker_s_last_two_bars_reach_the_shuffle(plan_of):
-    steps = re.findall(r"^\(\d+\) Exchange|dense_rank\(.*\), 2, Partial", plan_of(bars.latest_price_change), re.MULTILINE)
+    steps = re.findall(r"\n\(\d+\) Exchange|dense_rank\(.*\), 2, Partial", plan_of(bars.latest_price_change))
     assert ["Partial" in step for step in steps] == [True, False]
 
 

@@ -22,13 +22,15 @@ def at(n: int, minute: int = 0) -> datetime:
 
 def bar_rows(*series: tuple) -> list[dict]:
     """Rows for either bar table, from (ticker, closes from day 0 on, other columns). A close of None has no row."""
-    placed = [(ticker, n, close, *other) for ticker, closes, *other in series for n, close in enumerate(closes) if close]
-    return [
-        {"row_id": row_id, "ticker": ticker, "bar_date": day(n), "bar_ts": at(n), "volume": 1000 - n, "fetched_at": at(n)}
+    rows = [
+        {"ticker": ticker, "bar_date": day(n), "bar_ts": at(n), "volume": 1000 - n, "fetched_at": at(n)}
         | dict.fromkeys(("open_px", "high_px", "low_px", "close_px", "adj_close"), close)
         | dict(*other)
-        for row_id, (ticker, n, close, *other) in enumerate(placed)
+        for ticker, closes, *other in series
+        for n, close in enumerate(closes)
+        if close is not None
     ]
+    return [row | {"row_id": row_id} for row_id, row in enumerate(rows)]
 
 
 def signal(ticker: str, n: int, side: str, stoch_k: float | None = None) -> dict:
@@ -91,7 +93,8 @@ def test_list_breadth_counts_a_member_from_the_day_it_joins_to_the_day_before_it
 def test_hit_rates_count_no_change_as_a_miss(run):
     closes = bar_rows((A, [100, 110, 99]), (B, [100, 100, 102]), (C, [100, 96]))
     result = run(research.signal_hit_rates, NO_EXTRAS, daily_bars=closes, daily_signals=signals(A="bs", B="bs", C="bs"))
-    assert_same_rows(tuples(result), [("BUY", "STABLE", 1, 3, 1 / 3, 2.0, 0.0), ("SELL", "WEAK", 1, 2, 0.5, -4.0, -4.0)])
+    expected = [("BUY", "STABLE", 1, 3, 1 / 3, 2.0, 0.0), ("SELL", "WEAK", 1, 2, 0.5, -4.0, -4.0)]
+    assert_same_rows(tuples(result), expected)
 
 
 def test_top_pick_returns_follow_the_most_oversold_and_compound(run):
