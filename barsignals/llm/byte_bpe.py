@@ -15,7 +15,7 @@ from barsignals.llm.vocabularies import Vocabulary
 
 # A task remembers the ids of the words that it has met until they take this many bytes.
 MEMORY_BYTES = 24 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 32
 
 
 class ByteEncoder:
@@ -35,7 +35,7 @@ class ByteEncoder:
         # The first bytes of all white-space characters, and of special tokens, before which the library cuts by itself.
         unsafe = [chr(code) for code in range(0x3001) if chr(code).isspace()] + vocabulary.special_tokens()
         self._starts_word = ~np.isin(np.arange(256), [text.encode()[0] for text in unsafe])
-        self._vocabulary, self._tokenizer = vocabulary, None
+        self._vocabulary = vocabulary
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +63,13 @@ class ByteEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in each call, and share out the ids by the bytes that they stand for."""
-        self._tokenizer = self._tokenizer or self._vocabulary.tokenizer()
+        encode = self._vocabulary.tokenizer.encode_batch_fast
         data, offsets = arrays.string_bytes(words)
         starts = offsets[:-1]
         can_follow = (np.diff(offsets) > 1) & (data[starts] == ord(" "))
         can_follow &= self._starts_word[data.take(starts + 1, mode="clip")]
         can_follow[::WORDS_PER_CALL] = False
         runs = arrays.strings_from(data, np.append(starts[~can_follow], len(data))).to_pylist()
-        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        encoded = (encode([run], add_special_tokens=False)[0].ids for run in runs)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         return arrays.as_lists(ids, np.diff(np.searchsorted(arrays.offsets_of(self._piece_bytes[ids]), offsets)))

@@ -4,6 +4,8 @@ Jobs that learn leave a fixed part of the documents out of training and mark it
 show how well the model does on texts that it has not seen.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from barsignals.sources.scratch import output_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text(encoding="utf-8")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,13 +85,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its number of tokens, and digests of the ids and of their text."""
     vocabulary = read_vocabulary(WORD_TOKENIZER, tokenizer_dir)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        }
+    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return decode_ids(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def template_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:

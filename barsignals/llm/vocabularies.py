@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -16,9 +17,13 @@ class Vocabulary:
 
     definition: str
 
+    def __getstate__(self) -> dict[str, str]:
+        return {"definition": self.definition}
+
     def settings(self) -> dict:
         return json.loads(self.definition)
 
+    @cached_property
     def tokenizer(self) -> Tokenizer:
         """A tokenizer that neither truncates nor pads, and leaves running things in parallel to Spark."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -1,8 +1,15 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces.
 
-A tokenizer that drops white space gives a word the same ids wherever it stands. So Spark splits the texts into
-words, each different word is encoded once, and its ids are joined back to the positions where it stands. The most
-frequent words would crowd that join, so their rows of the table are sent to the tasks; only rare words are shuffled.
+A tokenizer that drops white space gives a word the same ids wherever it stands. So encoding takes three stages:
+
+1. A task splits a block of texts into words. It lists the block's different words, and keeps an outline that has,
+   for every position, the number of its word in that list.
+2. The lists are shuffled by word, into buckets. Each bucket is a part of the word table: it encodes every word once,
+   however many blocks ask for it, and joins the ids to their requests.
+3. The answers are shuffled back to their block, whose outline puts them in position.
+
+A block asks for a word once, so frequent words can't crowd a bucket. Requests, answers and outlines travel as
+compressed packets. With a row for every word or token instead, the shuffles would be several times the corpus.
 """
 
 from collections.abc import Iterator
@@ -12,138 +19,122 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm import arrays
-from barsignals.llm.frames import keyed_texts, workspace
+from barsignals.llm import arrays, packets
+from barsignals.llm.frames import shuffle_partitions, texts_of
 from barsignals.llm.vocabularies import Vocabulary
-from barsignals.sources.scratch import materialize
 
-COMMON_WORDS = 1 << 19
-# Longer words are never sent to all tasks, so the number of those that are bounds their size.
-MAX_COMMON_BYTES = 32
-RARE = 0
+BLOCK_BYTES = 16 << 20
+# The slot of a packet is where its words start in its block's list, or else this.
+OUTLINE = -1
+WORDS_PER_CALL = 1024
 # Tokenizers whose ids depend on the white space between words give themselves away on this text.
-PROBE = "One two\nthree, 4  é"
-WORDS_PER_CALL = 2048
+PROBE = "One two\nthree, 4 \té"
+
+_PACKETS = "bucket long, block binary, slot long, doc_ids array<long>, data binary"
+_PACKET_SCHEMA = pa.schema(
+    dict(bucket=pa.int64(), block=pa.binary(), slot=pa.int64(), doc_ids=pa.list_(pa.int64()), data=pa.binary())
+)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: `doc_id` and `ids`, as the tokenizer gives them for the whole text without special tokens.
 
-    A text without words has no ids. `common_words` changes only how the work is divided, never the result.
+    A text without words has no ids. The word table has two buckets for each shuffle partition. Their number and
+    `block_bytes` change only how the work is divided, never the result.
     """
     _check_ignores_white_space(vocabulary)
-    words = keyed_texts(docs).select("key", F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ").alias("words"))
-    placed = words.select("key", F.posexplode_outer("words").alias("position", "word"))
-    with workspace(docs.sparkSession) as keep:
-        encode = partial(_encode_words, vocabulary)
-        table = placed.groupBy("word").count().mapInArrow(encode, "word string, count long, ids array<int>")
-        table = materialize(table, "word-table")
-        common = materialize(_most_frequent(table, common_words), "common-words")
-        rare = placed.join(F.broadcast(common.select("word")), "word", "left_anti").join(table, "word")
-        rare = materialize(rare.select("key", "position", "ids"), "rare-words")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare_ids = keep(rare.groupBy("key").agg(in_order.alias("rare_ids")), "rare-ids")
-        common = common.toArrow().combine_chunks()
-    outlines = words.mapInArrow(partial(_outline, common["word"]), "key struct<doc_id long, text_hash long>, outline binary")
-    joined = outlines.join(rare_ids, "key", "left").select("key.doc_id", "outline", "rare_ids")
-    return joined.mapInArrow(partial(_fill_in, common["ids"]), "doc_id long, ids array<int>")
+    buckets = 2 * shuffle_partitions(docs.sparkSession)
+    # With its rows in a fixed order, a task that has to be repeated makes the same blocks again.
+    ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
+    requests = ordered.mapInArrow(partial(_split, buckets, block_bytes), _PACKETS)
+    answers = requests.groupBy("bucket").applyInArrow(lambda bucket: _answer(vocabulary, bucket), _PACKETS)
+    return answers.groupBy("block").applyInArrow(_assemble, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, output: str = "decoded") -> DataFrame:
-    """Replace the column `ids` by its text: the pieces, special ones included, joined by spaces.
+    """Add the text of the column `ids`: their pieces, special ones included, joined by spaces.
 
-    Unknown and null ids are left out, and a null list gives an empty text. Other columns pass through, unless one is
-    named like `output`. The pieces are broadcast, so a row's tokens stay together and in order, without a shuffle.
+    Unknown and null ids are left out, and a null list gives an empty text. The vocabulary bounds the table of pieces,
+    so every task gets it and joins its ids to it without a shuffle.
     """
     if vocabulary.settings()["decoder"]:
         raise ValueError("this needs a tokenizer without a decoder of its own")
-    numbers = vocabulary.tokenizer().get_vocab()
-    pieces = pa.table({"id": pa.array(list(numbers.values()), pa.int32()), "piece": list(numbers)})
-    others = encoded.drop("ids", output)
-    # A row's other columns ride on its first token.
-    carried = F.struct(*(encoded[f"`{name}`"] for name in others.columns), F.lit("").alias(output))
-    tokens = encoded.select(carried.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    named = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    marked = named.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
-    return marked.mapInArrow(_join_pieces, marked.schema["row"].dataType.toNullable())
+    by_id = {number: piece for piece, number in vocabulary.tokenizer.get_vocab().items()}
+    pieces = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in arrays.sized_arrays(batches, arrays.BATCH_BYTES // 4):
+            rows = np.minimum(ids.flatten().fill_null(-1).to_numpy().view(np.uint32), len(pieces) - 1)
+            joined, counts = pieces.take(rows), ids.value_lengths().fill_null(0).to_numpy()
+            if joined.null_count:
+                counts = arrays.segment_sums(joined.is_valid().cast(pa.int64()).to_numpy(), counts)
+            yield pc.binary_join(arrays.as_lists(joined.drop_null(), counts), " ")
+
+    return encoded.withColumn(output, F.arrow_udf(decode, "string")(encoded["ids"].cast("array<int>")))
 
 
 def _check_ignores_white_space(vocabulary: Vocabulary) -> None:
-    encode = partial(vocabulary.tokenizer().encode, add_special_tokens=False)
+    encode = partial(vocabulary.tokenizer.encode, add_special_tokens=False)
     probe = " ".join([PROBE, *vocabulary.special_tokens()])
     if encode(probe).ids != [number for word in probe.split() for number in encode(word).ids]:
         raise ValueError("this needs a tokenizer that drops white space")
 
 
-def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` short words. The cut comes from the number of words with each count, so nothing is sorted."""
-    short = table.where(F.octet_length("word") <= MAX_COMMON_BYTES)
-    taken, least = 0, 0
-    # N words in all have fewer than the square root of 2 N different counts.
-    for count, words in sorted(short.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        if (taken := taken + words) > limit:
-            least = count + 1
-            break
-    return short.where(F.col("count") >= least).select("word", "ids")
-
-
-def _encode_words(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
-    for batch in batches:
-        tokenizer = tokenizer or vocabulary.tokenizer()
-        for start in range(0, len(batch), WORDS_PER_CALL):
-            rows = batch.slice(start, WORDS_PER_CALL)
-            encoded = tokenizer.encode_batch_fast(rows["word"].to_pylist(), add_special_tokens=False)
-            yield rows.append_column("ids", pa.array([word.ids for word in encoded], pa.list_(pa.int32())))
-
-
-def _outline(common_words: pa.ChunkedArray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink each text for the shuffle to its words' numbers among the common ones, from 1, or else `RARE`."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for batch in arrays.sized_batches(batches, "words", arrays.BATCH_BYTES):
-        numbers = pc.index_in(batch["words"].flatten(), common_words).fill_null(-1).to_numpy() + 1
-        number_bytes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
-        offsets = arrays.offsets_of(batch["words"].value_lengths().to_numpy())
-        # The numbers' high bytes are mostly 0, and compress best side by side.
-        outlines = [compressor.compress(number_bytes[start:end].T.tobytes()) for start, end in pairwise(offsets)]
-        yield pa.record_batch({"key": batch["key"], "outline": outlines})
-
-
-def _fill_in(common_ids: pa.ChunkedArray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put each word's ids in its place. The rare words' ids arrive in the order of their positions."""
-    decompressor = zstandard.ZstdDecompressor()
-    id_lists = pa.list_(pa.int32())
-    common = common_ids.cast(id_lists).chunks
-    for batch in arrays.sized_batches(batches, "outline", arrays.BATCH_BYTES // 8):
-        planes = [np.frombuffer(decompressor.decompress(o), np.uint8).reshape(4, -1) for o in batch["outline"].to_pylist()]
-        numbers = np.hstack(planes).T.copy().view("<i4").ravel()
-        rare = batch["rare_ids"].flatten().cast(id_lists)
-        numbers[numbers == RARE] = len(common_ids) + 1 + np.arange(len(rare))
-        by_word = pa.concat_arrays([*common, rare]).take(numbers - 1)
-        offsets = by_word.offsets.take(arrays.offsets_of(np.array([plane.shape[1] for plane in planes])))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, by_word.values)})
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather tokens until there are enough to work on, and cut where a row starts."""
-    waiting, size = [], 0
-    for batch in batches:
-        if size >= arrays.BATCH_BYTES // 32 and (start := pc.index(batch["row"].is_valid(), True).as_py()) >= 0:
-            yield _decoded_rows(pa.concat_batches([*waiting, batch[:start]]))
-            waiting, size, batch = [], 0, batch[start:]
-        waiting.append(batch)
-        size += len(batch)
-    if size:
-        yield _decoded_rows(pa.concat_batches(waiting))
-
-
-def _decoded_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
-    known = arrays.offsets_of(tokens["piece"].is_valid().to_numpy(zero_copy_only=False))
-    pieces = arrays.as_lists(tokens["piece"].drop_null(), np.diff(known[np.append(starts, len(tokens))]))
-    rows = pa.RecordBatch.from_struct_array(tokens["row"].take(starts))
-    return rows.set_column(rows.num_columns - 1, rows.schema.names[-1], pc.binary_join(pieces, " "))
+def _split(buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, a request to every bucket that has some of its words, and its outline."""
+    for number, block in enumerate(arrays.filled_batches(batches, "text", block_bytes)):
+        words = arrays.split_words(block["text"])
+        homes = (arrays.hash_strings(words.distinct) % np.uint64(buckets)).astype(np.int64)
+        # Frequent words get small numbers, which compress well.
+        by_frequency = np.argsort(homes - buckets * np.bincount(words.codes), kind="stable")
+        numbers, homes = np.argsort(by_frequency).astype(np.uint32), homes[by_frequency]
+        listed = words.distinct.take(by_frequency[np.argsort(homes, kind="stable")])
+        letters, offsets = arrays.string_bytes(listed)
+        outline = packets.pack(words.counts, homes, numbers[words.codes])
+        name = xxhash.xxh3_128(outline + letters.tobytes(), seed=TaskContext.get().partitionId() << 32 | number)
+
+        asked, sizes = np.unique(homes, return_counts=True)
+        rows = [(name.intdigest() % buckets, name.digest(), OUTLINE, block["doc_id"].to_pylist(), outline)]
+        for bucket, (first, last) in zip(asked.tolist(), pairwise(arrays.offsets_of(sizes).tolist())):
+            request = packets.pack(np.diff(offsets[first : last + 1]), letters[offsets[first] : offsets[last]])
+            rows.append((bucket, name.digest(), first, None, request))
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_PACKET_SCHEMA)
+
+
+def _answer(vocabulary: Vocabulary, bucket: pa.Table) -> pa.Table:
+    """Replace the words of a bucket's requests by their ids. Outlines are only passing through."""
+    data, asking = bucket["data"].to_pylist(), np.flatnonzero(bucket["slot"].to_numpy() != OUTLINE)
+    if not len(asking):
+        return bucket
+    lengths, letters = zip(*(packets.unpack(data[row]) for row in asking))
+    words = arrays.strings_from(np.concatenate(letters), arrays.offsets_of(np.concatenate(lengths))).dictionary_encode()
+    joined = _encode_words(vocabulary, words.dictionary).take(words.indices)
+    ids, offsets = joined.values.to_numpy(), joined.offsets.to_numpy()
+    for row, (first, last) in zip(asking, pairwise(arrays.offsets_of(np.array(list(map(len, lengths)))))):
+        data[row] = packets.pack(np.diff(offsets[first : last + 1]), ids[offsets[first] : offsets[last]])
+    return bucket.set_column(bucket.schema.get_field_index("data"), "data", [data])
+
+
+def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
+    encode = partial(vocabulary.tokenizer.encode_batch_fast, add_special_tokens=False)
+    calls = (encode(words[at : at + WORDS_PER_CALL].to_pylist()) for at in range(0, len(words), WORDS_PER_CALL))
+    return pa.concat_arrays([pa.array([word.ids for word in call], pa.list_(pa.int32())) for call in calls])
+
+
+def _assemble(block: pa.Table) -> pa.Table:
+    block = block.sort_by("slot")
+    (counts, homes, numbers), *answers = map(packets.unpack, block["data"].to_pylist())
+    nothing = np.zeros(0, np.int32)
+    lengths, ids = (np.concatenate(parts, dtype=np.int32, casting="unsafe") for parts in zip((nothing,) * 2, *answers))
+    if len(lengths) != len(homes):
+        raise RuntimeError("a block lacks answers; its task was repeated on other rows than the first time")
+    slots = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)
+    placed = arrays.as_lists(ids, lengths).take(slots[numbers])
+    by_text = pa.ListArray.from_arrays(placed.offsets.take(arrays.offsets_of(counts)), placed.values)
+    whole = pa.record_batch({"doc_id": block["doc_ids"][0].values, "ids": by_text})
+    return pa.Table.from_batches(arrays.sized_batches([whole], "ids", arrays.BATCH_BYTES // 4))

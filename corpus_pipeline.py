@@ -41,8 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `token_ids`, and `decoded_sha256`, a digest of the text they decode to."""
     vocabulary = read_vocabulary(WORD_TOKENIZER)
-    encoded = encode_texts(docs, vocabulary).selectExpr("*", "bigint(size(ids)) AS n_tokens", "ids AS token_ids")
-    return decode_ids(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return decode_ids(encode_texts(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

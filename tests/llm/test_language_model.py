@@ -45,7 +45,9 @@ def test_context_helps_on_unseen_texts_and_not_on_a_jumble_of_languages(session,
     jumble = " ".join(word for words in zip(*(text.split() for _, text in UNSEEN)) for word in words)
     scored = score_texts(documents(session, [*UNSEEN, (0, jumble)]), model)
     gains = dict(tuples(scored.selectExpr("doc_id", "(score - base_score) / n_tokens")))
-    assert gains.pop(0) < 0 and min(gains.values()) > 0.2
+    # Knowing a word's language gains at most minus the log of its share. The long odd row adds to the first one's.
+    possible = {500: -math.log10(0.6), 501: -math.log10(0.2), 502: -math.log10(0.2)}
+    assert gains.pop(0) < 0 and all(gain > possible[n] / 3 for n, gain in gains.items())
 
 
 def test_all_known_tokens_and_one_unknown_for_each_shared_unit_have_probability_one(model):
