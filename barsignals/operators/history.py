@@ -98,7 +98,7 @@ class History:
             return rows
         place = (*self.keys, *self.order)
         latest = [F.expr(f"max_by({name}, {self.version}) AS {name}") for name in rows.columns if name not in place]
-        return rows.groupBy(*place).agg(*latest)
+        return rows.groupBy(*place).agg(*latest) if latest else rows.distinct()
 
     def _sorted(self, split: _Split) -> Series:
         """The rows that count, found in the sort that the windows need anyway."""
