@@ -63,7 +63,8 @@ def find_contamination(
     """Per document: `doc_id`, `contaminated`, the `n_items` of `benchmark` (`item_id`, `text`) in it, and the closest.
 
     That one's `item_id` and `first_word` (from 0) are null, and its `similarity` 0, in a clean document. Ties go to
-    the earlier place, then the lower id. Items without words match nothing, and repeated ones count once.
+    the earlier place, then the lower id. Items without words match nothing, and repeated ones count once. A text with
+    fewer words than an item has no window of its size, and so never holds it.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "first_word", "item_id")).alias("closest")
     found = _matches(docs, benchmark, options).groupBy("key").agg(F.count("*").alias("n_items"), closest)
@@ -153,10 +154,9 @@ def _matches_of_width(
     places = _suspect_passages(texts, weights, width, sizes, options)
     distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
     # A passage is few bytes but many windows, so adaptive execution would give them too few tasks.
-    spread = distinct.repartition(shuffle_partitions(texts.sparkSession), "passage")
-    passages = _with_running_sums(spread, weights, width)
-    candidates = within_radius(_windows(passages, sizes, options), prints, options)
-    verified = materialize(_verified(candidates, weighted, options), "verified-passages")
+    passages = distinct.repartition(shuffle_partitions(texts.sparkSession), "passage")
+    candidates = within_radius(_windows(_running_sums(passages, weights, width), sizes, options), prints, options)
+    verified = materialize(_verified(candidates.join(passages, "passage"), weighted, width, options), "verified")
     found = lookup(places.drop("words"), verified, "passage", "key", extra_bytes=48 * F.size("items"))
     return found.select("key", "offset", F.inline("items")).selectExpr(
         "key", "item_id", "similarity", "offset + start AS first_word"
@@ -186,39 +186,37 @@ def _suspect_passages(
     return materialize(found.select("key", "offset", words).withColumn("passage", passage), "passages")
 
 
-def _with_running_sums(passages: DataFrame, weights: DataFrame, width: int) -> DataFrame:
-    """Per passage: its `shingles`, and `sums`, whose entry n is about its first n shingles."""
-    shingles = _shingles(passages, width, "passage", "fanout").join(weights, "shingle", "left")
+def _running_sums(passages: DataFrame, weights: DataFrame, width: int) -> DataFrame:
+    """Per passage: `sums`, whose entry n is about its first n shingles."""
+    shingles = _shingles(passages, width, "passage").join(weights, "shingle", "left")
     shingles = shingles.withColumns({"hit": F.isnotnull("weight"), "weight": F.coalesce("weight", F.lit(FULL_WEIGHT))})
     so_far = "OVER (PARTITION BY passage ORDER BY position ROWS UNBOUNDED PRECEDING)"
     sums = [f"count_if(hit) {so_far} AS hits", f"sum(weight) {so_far} AS total", *_bit_sums(so_far)]
-    summed = shingles.selectExpr("passage", "fanout", "position", "shingle", *sums)
-    fields = summed.columns[2:]
+    summed = shingles.selectExpr("passage", "position", *sums)
+    fields = summed.columns[1:]
     before_start = F.expr(f"array(struct({', '.join(f'0 AS {name}' for name in fields)}))")
-    packed = summed.groupBy("passage", "fanout").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("steps"))
-    columns = [F.col("steps.shingle").alias("shingles"), F.concat(before_start, "steps").alias("sums")]
-    return packed.select("passage", "fanout", *columns)
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return summed.groupBy("passage").agg(F.concat(before_start, in_order).alias("sums"))
 
 
 def _windows(passages: DataFrame, sizes: list[int], options: DecontaminationOptions) -> DataFrame:
+    """The `fingerprint` and `total` weight of each window, by `start` and `size`, that has enough known shingles."""
     return (
         passages.withColumn("size", F.explode(F.lit(sizes)))
-        .where("size <= size(shingles)")
-        .withColumn("start", F.expr("explode(sequence(0, size(shingles) - size))"))
+        .where("size < size(sums)")
+        .withColumn("start", F.expr("explode(sequence(0, size(sums) - size - 1))"))
         .withColumns({"before": F.expr("sums[start]"), "after": F.expr("sums[start + size]")})
         .where(f"100 * (after.hits - before.hits) >= {options.min_percent} * size")
         .withColumn("fingerprint", _fingerprint("after.b{0} > before.b{0}"))
-        .withColumn("total", F.expr("after.total - before.total"))
-        .select("passage", "fanout", "shingles", "start", "size", "fingerprint", "total")
+        .selectExpr("passage", "start", "size", "fingerprint", "after.total - before.total AS total")
     )
 
 
-def _verified(candidates: DataFrame, item_shingles: DataFrame, options: DecontaminationOptions) -> DataFrame:
+def _verified(pairs: DataFrame, item_shingles: DataFrame, width: int, options: DecontaminationOptions) -> DataFrame:
     """Per passage: the `items` in it, each with the `similarity` and `start` of its best window."""
     pair = ["passage", "fanout", "start", "total", "item", "item_id", "item_weight"]
-    window = F.expr("slice(shingles, start + 1, size) AS window")
-    stored = materialize(candidates.select(*pair, window), "candidates")
-    shingles = stored.select(*pair, F.explode("window").alias("shingle"))
+    windows = pairs.withColumn("words", F.expr(f"slice(words, start + 1, size + {width - 1})"))
+    shingles = _shingles(windows, width, *pair)
     in_item = broadcast_if_small(item_shingles.select("item", "shingle", "count", "weight"))
     shared = (
         shingles.join(in_item, ["item", "shingle"])

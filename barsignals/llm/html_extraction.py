@@ -125,7 +125,7 @@ class _AlignedPage:
 
 def _constant_texts(known: Slot) -> set[str]:
     constant = {text for text, pages in known.texts.items() if pages >= CONSTANT_SHARE * known.pages}
-    needed = MIN_PAGES_ALONE if len(constant) == len(known.texts) else MIN_PAGES_AMONG_VARYING
+    needed = MIN_PAGES_ALONE if sum(map(known.texts.get, constant)) == known.blocks else MIN_PAGES_AMONG_VARYING
     return constant if known.pages >= needed else set()
 
 
@@ -183,10 +183,12 @@ def _article_signature(wrapper: Slot) -> str:
 
 
 def _merge(group: pa.Table) -> pa.Table:
-    outlines = (wrappers.loads(data.as_py()) for data in group.sort_by("part")["wrapper"])
-    merged = group.select(["host", "group", "groups"])[:1].rename_columns(["host", "part", "groups"])
-    merged = merged.append_column("wrapper", [[wrappers.dumps(reduce(wrappers.merge, outlines))]])
-    return merged.append_column("pages", [[sum(group["pages"].to_pylist())]])
+    """A group's wrappers as one, which is the host's own if it has no other group."""
+    wrapper = reduce(wrappers.merge, (wrappers.loads(data.as_py()) for data in group.sort_by("part")["wrapper"]))
+    host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
+    data = wrappers.dumps(wrappers.finished(wrapper) if groups == 1 else wrapper)
+    pages = sum(group["pages"].to_pylist())
+    return pa.Table.from_pylist([{"host": host, "part": number, "groups": groups, "wrapper": data, "pages": pages}])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

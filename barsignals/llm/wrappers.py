@@ -124,6 +124,13 @@ def merge(wrapper: Slot, other: Slot) -> Slot:
     return wrapper
 
 
+def finished(wrapper: Slot) -> Slot:
+    """Once no more pages come, the texts that only one page has are of no use, and they are most of the size."""
+    for slot in wrapper.walk():
+        slot.texts = {text: pages for text, pages in slot.texts.items() if pages > 1}
+    return wrapper
+
+
 def dumps(wrapper: Slot) -> bytes:
     return zlib.compress(json.dumps(_as_lists(wrapper), separators=(",", ":")).encode(), 1)
 
