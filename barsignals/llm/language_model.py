@@ -57,9 +57,9 @@ class LanguageModelOptions:
     dimensions: int = 16
     input_units: int = 2048
     output_units: int = 512
-    noise_samples: int = 16
+    noise_samples: int = 32
     step_tokens: int = 1024
-    learning_rate: float = 0.2
+    learning_rate: float = 0.07
     phases: int = 3
     common_tokens: int = 1 << 18
 
