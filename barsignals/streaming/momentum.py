@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barsignals.functions import rules
 from barsignals.functions.numbers import in_cents
 from barsignals.functions.recurrences import MACD
-from barsignals.functions.sql import columns
 from barsignals.operators import board, trades
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.history import History
