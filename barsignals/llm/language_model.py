@@ -12,6 +12,7 @@ share of the texts, and Spark averages the results.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -138,9 +139,8 @@ def fit_language_model(docs: DataFrame, options: LanguageModelOptions = Language
     with workspace(docs.sparkSession) as keep:
         partial_counts = texts.select("text").mapInArrow(_count_tokens, "token string, count long")
         counts = keep(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
-        by_frequency = counts.where(F.octet_length("token") <= MAX_COMMON_BYTES).orderBy(F.desc("count"), "token")
         own_units = max(options.input_units, options.output_units) // 2
-        top = by_frequency.limit(max(options.common_tokens, own_units)).toArrow()
+        top = _most_frequent(counts, max(options.common_tokens, own_units))
         units = Units(pa.array(top["token"][:own_units].to_pylist(), pa.string()), options)
         totals, distinct = _unit_totals(counts, units)
         unknown = np.arange(options.output_units) >= options.output_units // 2
@@ -184,6 +184,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The top rows in order. Their least count is found first, or every task would send that many to be merged."""
+    short = counts.where(F.octet_length("token") <= MAX_COMMON_BYTES)
+    # N tokens in all have fewer than the square root of 2 N different counts.
+    levels = sorted(short.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    so_far = accumulate(tokens for _, tokens in levels)
+    least = next((count for (count, _), tokens in zip(levels, so_far) if tokens >= limit), 0)
+    return short.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(limit).toArrow()
+
+
 def _unit_totals(counts: DataFrame, units: Units) -> np.ndarray:
     """Two rows: for each output unit, the number of its training tokens, and of the different ones."""
 
