@@ -49,6 +49,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(is_word)[parts.offsets.to_numpy()])
 
 
+def join_words(parts: Iterable[Words]) -> Words:
+    """The words of several batches as those of one."""
+    distinct, codes, counts = zip(*((part.distinct, part.codes, part.counts) for part in parts))
+    coded = pa.concat_arrays(distinct).dictionary_encode()
+    recoded = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, distinct))))
+    joined = np.concatenate([new[old] for new, old in zip(recoded, codes)])
+    return Words(coded.dictionary, joined, offsets_of(np.concatenate(counts)))
+
+
 def sized_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to about `limit` bytes of a text column, or items of a list column. Rows are never cut."""
     for batch in batches:

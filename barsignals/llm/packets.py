@@ -1,30 +1,46 @@
-"""Several arrays of whole numbers, none negative, as one compressed value that crosses a shuffle."""
+"""Several arrays of unsigned 32-bit numbers as one compressed value that crosses a shuffle.
+
+A number takes a byte for every seven bits that it needs, with the top bit telling that more follow. The first bytes
+of an array's numbers are compressed together, then the second bytes, and so on, as each has statistics of its own.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import zstandard
 
 _SIZE_BYTES = 4
+_MORE = 128
 
 
 def pack(*parts: np.ndarray) -> bytes:
-    """Each array takes the narrowest type that holds it. Its low and high bytes differ, and are compressed apart."""
-    compressor, packet = zstandard.ZstdCompressor(level=1), bytearray()
-    for part in parts:
-        width = np.min_scalar_type(part.max(initial=0)).itemsize
-        packet.append(width)
-        for plane in part.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T:
-            frame = compressor.compress(plane.tobytes())
-            packet += len(frame).to_bytes(_SIZE_BYTES) + frame
-    return bytes(packet)
+    compressor = zstandard.ZstdCompressor(level=1)
+    frames = (compressor.compress(plane) for part in parts for plane in _planes(part.astype(np.uint32)))
+    return b"".join(len(frame).to_bytes(_SIZE_BYTES) + frame for frame in frames)
 
 
 def unpack(packet: bytes) -> list[np.ndarray]:
-    decompressor, parts, at = zstandard.ZstdDecompressor(), [], 0
-    while at < len(packet):
-        width, planes, at = packet[at], [], at + 1
-        for _ in range(width):
-            start = at + _SIZE_BYTES
-            at = start + int.from_bytes(packet[at:start])
-            planes.append(np.frombuffer(decompressor.decompress(packet[start:at]), np.uint8))
-        parts.append(np.stack(planes, axis=1).ravel().view(f"<u{width}"))
-    return parts
+    planes = _decompressed(packet)
+    return [_numbers(first, planes) for first in planes]
+
+
+def _planes(numbers: np.ndarray) -> Iterator[bytes]:
+    longer = numbers >= _MORE
+    yield (numbers.astype(np.uint8) | longer * np.uint8(_MORE)).tobytes()
+    if longer.any():
+        yield from _planes(numbers.compress(longer) >> 7)
+
+
+def _numbers(plane: np.ndarray, later_planes: Iterator[np.ndarray]) -> np.ndarray:
+    numbers, longer = (plane & _MORE - 1).astype(np.uint32), np.flatnonzero(plane >= _MORE)
+    if len(longer):
+        numbers[longer] |= _numbers(next(later_planes), later_planes) << 7
+    return numbers
+
+
+def _decompressed(packet: bytes) -> Iterator[np.ndarray]:
+    decompressor, end = zstandard.ZstdDecompressor(), 0
+    while end < len(packet):
+        start = end + _SIZE_BYTES
+        end = start + int.from_bytes(packet[end:start])
+        yield np.frombuffer(decompressor.decompress(packet[start:end]), np.uint8)

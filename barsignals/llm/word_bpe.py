@@ -18,7 +18,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,6 +30,10 @@ from barsignals.llm.vocabularies import Vocabulary
 BLOCK_BYTES = 16 << 20
 # The slot of a packet is where its words start in its block's list, or else this.
 OUTLINE = -1
+# In an outline, words count from 1 by frequency. Those that a block has once come last, in order, and share this.
+NEXT_SINGLE = 0
+# Within a block, this many bytes or words are worked on at once.
+SLICE_ITEMS = 1 << 19
 WORDS_PER_CALL = 1024
 # Tokenizers whose ids depend on the white space between words give themselves away on this text.
 PROBE = "One two\nthree, 4 \té"
@@ -65,17 +68,12 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, output: str = "decode
     if vocabulary.settings()["decoder"]:
         raise ValueError("this needs a tokenizer without a decoder of its own")
     by_id = {number: piece for piece, number in vocabulary.tokenizer.get_vocab().items()}
-    pieces = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in arrays.sized_arrays(batches, arrays.BATCH_BYTES // 4):
-            rows = np.minimum(ids.flatten().fill_null(-1).to_numpy().view(np.uint32), len(pieces) - 1)
-            joined, counts = pieces.take(rows), ids.value_lengths().fill_null(0).to_numpy()
-            if joined.null_count:
-                counts = arrays.segment_sums(joined.is_valid().cast(pa.int64()).to_numpy(), counts)
-            yield pc.binary_join(arrays.as_lists(joined.drop_null(), counts), " ")
-
-    return encoded.withColumn(output, F.arrow_udf(decode, "string")(encoded["ids"].cast("array<int>")))
+    table = encoded.sparkSession.createDataFrame(pa.table({"pieces": [list(map(by_id.get, range(max(by_id) + 1)))]}))
+    pieces = F.transform("ids", lambda number: F.get(F.col(output), number))
+    # A subquery may not stand inside a lambda, so it is a column first. The one-row generator fences off earlier
+    # projections, so that Catalyst always merges these two, and the table is never copied into the rows.
+    fenced = encoded.withColumn("ids", F.explode(F.array("ids")))
+    return fenced.withColumn(output, table.scalar()).withColumn(output, F.concat_ws(" ", pieces))
 
 
 def _check_ignores_white_space(vocabulary: Vocabulary) -> None:
@@ -86,15 +84,14 @@ def _check_ignores_white_space(vocabulary: Vocabulary) -> None:
 
 
 def _split(buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, a request to every bucket that has some of its words, and its outline."""
+    """For each block, its outline and a request to every bucket that has some of its words."""
     for number, block in enumerate(arrays.filled_batches(batches, "text", block_bytes)):
-        words = arrays.split_words(block["text"])
-        homes = (arrays.hash_strings(words.distinct) % np.uint64(buckets)).astype(np.int64)
-        # Frequent words get small numbers, which compress well.
-        by_frequency = np.argsort(homes - buckets * np.bincount(words.codes), kind="stable")
-        numbers, homes = np.argsort(by_frequency).astype(np.uint32), homes[by_frequency]
-        listed = words.distinct.take(by_frequency[np.argsort(homes, kind="stable")])
-        letters, offsets = arrays.string_bytes(listed)
+        words = arrays.join_words(map(arrays.split_words, arrays.sized_arrays([block["text"]], SLICE_ITEMS)))
+        repeats = np.bincount(words.codes)
+        by_frequency = np.argsort(-repeats, kind="stable")
+        numbers = np.where(repeats > 1, np.argsort(by_frequency) + 1, NEXT_SINGLE).astype(np.uint32)
+        homes = (arrays.hash_strings(words.distinct) % np.uint64(buckets)).astype(np.uint32)[by_frequency]
+        letters, offsets = arrays.string_bytes(words.distinct.take(by_frequency[np.argsort(homes, kind="stable")]))
         outline = packets.pack(words.counts, homes, numbers[words.codes])
         name = xxhash.xxh3_128(outline + letters.tobytes(), seed=TaskContext.get().partitionId() << 32 | number)
 
@@ -112,7 +109,8 @@ def _answer(vocabulary: Vocabulary, bucket: pa.Table) -> pa.Table:
     if not len(asking):
         return bucket
     lengths, letters = zip(*(packets.unpack(data[row]) for row in asking))
-    words = arrays.strings_from(np.concatenate(letters), arrays.offsets_of(np.concatenate(lengths))).dictionary_encode()
+    asked = arrays.strings_from(np.concatenate(letters, dtype=np.uint8), arrays.offsets_of(np.concatenate(lengths)))
+    words = asked.dictionary_encode()
     joined = _encode_words(vocabulary, words.dictionary).take(words.indices)
     ids, offsets = joined.values.to_numpy(), joined.offsets.to_numpy()
     for row, (first, last) in zip(asking, pairwise(arrays.offsets_of(np.array(list(map(len, lengths)))))):
@@ -126,15 +124,17 @@ def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([pa.array([word.ids for word in call], pa.list_(pa.int32())) for call in calls])
 
 
-def _assemble(block: pa.Table) -> pa.Table:
-    block = block.sort_by("slot")
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = pa.Table.from_batches(batches).sort_by("slot")
     (counts, homes, numbers), *answers = map(packets.unpack, block["data"].to_pylist())
-    nothing = np.zeros(0, np.int32)
-    lengths, ids = (np.concatenate(parts, dtype=np.int32, casting="unsafe") for parts in zip((nothing,) * 2, *answers))
+    lengths, ids = (np.concatenate(parts, dtype=np.int32) for parts in zip([homes[:0]] * 2, *answers))
     if len(lengths) != len(homes):
         raise RuntimeError("a block lacks answers; its task was repeated on other rows than the first time")
-    slots = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)
-    placed = arrays.as_lists(ids, lengths).take(slots[numbers])
-    by_text = pa.ListArray.from_arrays(placed.offsets.take(arrays.offsets_of(counts)), placed.values)
-    whole = pa.record_batch({"doc_id": block["doc_ids"][0].values, "ids": by_text})
-    return pa.Table.from_batches(arrays.sized_batches([whole], "ids", arrays.BATCH_BYTES // 4))
+    singles = np.flatnonzero(numbers == NEXT_SINGLE)
+    numbers[singles] = np.arange(len(homes) - len(singles), len(homes)) + 1
+    table = arrays.as_lists(ids, lengths).take(np.argsort(np.argsort(homes, kind="stable")))
+    doc_ids, offsets = block["doc_ids"][0].values, arrays.offsets_of(counts)
+    for first, last in arrays.spans(counts, SLICE_ITEMS):
+        placed = table.take(numbers[offsets[first] : offsets[last]] - 1)
+        by_text = pa.ListArray.from_arrays(placed.offsets.take(arrays.offsets_of(counts[first:last])), placed.values)
+        yield pa.record_batch({"doc_id": doc_ids[first:last], "ids": by_text})
