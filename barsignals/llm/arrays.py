@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,7 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = B
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for start, end in spans(measure(values).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, end - start)
+        release_memory()
 
 
 def sized_arrays(batches: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
@@ -73,16 +74,21 @@ def sized_arrays(batches: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Itera
     return (batch["values"] for batch in sized_batches(tables, "values", limit))
 
 
-def filled_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """`sized_batches` that also joins small batches."""
-    waiting, size = [], 0
-    for batch in sized_batches(batches, column, -(-limit // 8)):
-        waiting.append(batch)
-        if (size := size + batch.nbytes) >= limit:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+def grouped_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Consecutive batches in groups of about `limit` bytes. Each group has to be used up before the next."""
+    ends = [0]
+
+    def group_of(batch: pa.RecordBatch) -> int:
+        ends.append(ends[-1] + batch.nbytes)
+        return ends.pop(0) // limit
+
+    return (group for _, group in groupby(batches, group_of))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each keep the most they ever had."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

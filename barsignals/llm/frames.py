@@ -24,17 +24,25 @@ WORKSPACE_OPTIONS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a step's result is in the shared folder, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
+# On its way to Python a batch is copied several times, all outside the heap. Spark's default lets it have 64 MB.
+BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A block of eager steps whose files go when it ends. It is given a function that stores a result for longer."""
+    limit_batches(spark)
     with session_options(spark, WORKSPACE_OPTIONS), temporary_results() as keep:
         yield keep
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python, unless the session has a bound. It stays set, as results are lazy."""
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, which is never null."""
     return docs.select(_doc_id(docs).alias("doc_id"), _text(docs).alias("text"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm import arrays
-from barsignals.llm.frames import texts_of
+from barsignals.llm.frames import limit_batches, texts_of
 
 UNDETERMINED = "und"
 GRAM_BITS = 16
@@ -97,6 +97,7 @@ class Evidence:
 
 def fit_language_profiles(labelled: DataFrame) -> LanguageProfiles:
     """Count the n-grams of all rows (`text`, `lang`). Rows without a language or without a letter add nothing."""
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different languages")
@@ -119,6 +120,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
     The score is the main language's share, times the probability that the best single language is in the set.
     A text without a letter, and any text if no language was learned, is `und` with score 0 and no mixture.
     """
+    limit_batches(docs.sparkSession)
     return texts_of(docs).mapInArrow(partial(_identify, profiles, penalty), SCHEMA)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm import arrays
-from barsignals.llm.frames import texts_of, workspace
+from barsignals.llm.frames import limit_batches, texts_of, workspace
 from barsignals.sources.scratch import materialize
 
 FEATURE_BITS = 20
@@ -75,16 +75,9 @@ def fit_quality_model(
     labels not at all. Without any label, every text scores 0.5; with one class only, every text gets that class.
     """
     with workspace(docs.sparkSession):
-        sample = _labelled_sample(texts_of(docs), labels, options).toArrow()
-    order = pc.sort_indices(sample, [("draw", "ascending"), ("text_hash", "ascending")]).to_pylist()
-    rows = [sample["features"][index].values.to_numpy() for index in order]
-    signs = 2.0 * sample["quality"].to_numpy()[order] - 1
-    if len(set(signs)) < 2:
-        nothing = np.zeros(FEATURES, np.float32)
-        return QualityModel(nothing, nothing, float(np.sign(signs.sum())))
-    ratios = log_count_ratios(rows, signs, options.smoothing)
-    weights, bias = dual_coordinate_descent(rows, [_unit(ratios[row]) for row in rows], signs, options)
-    return QualityModel(ratios, weights.astype(np.float32), bias)
+        model = _fit(_labelled_sample(texts_of(docs), labels, options).toArrow(), options)
+    arrays.release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -92,13 +85,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A text without words is scored by the intercept alone.
     """
-    scored = texts_of(docs).select("doc_id", _score(model, F.col("text")).alias("score"))
+    texts = texts_of(docs)
+    scored = texts.select("doc_id", _score(model, texts).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that the model accepts, with all their columns."""
-    return docs.where(_score(model, docs["text"]) >= ACCEPT_FROM)
+    return docs.where(_score(model, docs) >= ACCEPT_FROM)
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +151,18 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
+def _fit(sample: pa.Table, options: ClassifierOptions) -> QualityModel:
+    order = pc.sort_indices(sample, [("draw", "ascending"), ("text_hash", "ascending")]).to_pylist()
+    rows = [sample["features"][index].values.to_numpy() for index in order]
+    signs = 2.0 * sample["quality"].to_numpy()[order] - 1
+    if len(set(signs)) < 2:
+        nothing = np.zeros(FEATURES, np.float32)
+        return QualityModel(nothing, nothing, float(np.sign(signs.sum())))
+    ratios = log_count_ratios(rows, signs, options.smoothing)
+    weights, bias = dual_coordinate_descent(rows, [_unit(ratios[row]) for row in rows], signs, options)
+    return QualityModel(ratios, weights.astype(np.float32), bias)
+
+
 def _labelled_sample(texts: DataFrame, labels: DataFrame, options: ClassifierOptions) -> DataFrame:
     """The features and labels to fit on. Only ids are shuffled; the sample's ids are sent to the texts."""
     agreed = (
@@ -179,16 +185,17 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, options: ClassifierOpt
 
 
 def _indicator_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in arrays.sized_arrays(batches):
+    for texts in arrays.sized_arrays(batches, arrays.BATCH_BYTES // 4):
         yield arrays.as_lists(*indicators(texts))
 
 
-def _score(model: QualityModel, text: Column) -> Column:
+def _score(model: QualityModel, docs: DataFrame) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in arrays.sized_arrays(batches):
+        for texts in arrays.sized_arrays(batches, arrays.BATCH_BYTES // 4):
             yield pa.array(model.scores(texts))
 
-    return F.arrow_udf(score, "double")(text)
+    limit_batches(docs.sparkSession)
+    return F.arrow_udf(score, "double")(docs["text"])
 
 
 def _shape_hashes(words: pa.Array) -> np.ndarray:

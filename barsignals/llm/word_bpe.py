@@ -14,7 +14,7 @@ compressed packets. With a row for every word or token instead, the shuffles wou
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm import arrays, packets
-from barsignals.llm.frames import shuffle_partitions, texts_of
+from barsignals.llm.frames import limit_batches, shuffle_partitions, texts_of
 from barsignals.llm.vocabularies import Vocabulary
 
 BLOCK_BYTES = 16 << 20
@@ -51,6 +51,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLO
     `block_bytes` change only how the work is divided, never the result.
     """
     _check_ignores_white_space(vocabulary)
+    limit_batches(docs.sparkSession)
     buckets = 2 * shuffle_partitions(docs.sparkSession)
     # With its rows in a fixed order, a task that has to be repeated makes the same blocks again.
     ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
@@ -84,27 +85,40 @@ def _check_ignores_white_space(vocabulary: Vocabulary) -> None:
 
 
 def _split(buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, its outline and a request to every bucket that has some of its words."""
-    for number, block in enumerate(arrays.filled_batches(batches, "text", block_bytes)):
-        words = arrays.join_words(map(arrays.split_words, arrays.sized_arrays([block["text"]], SLICE_ITEMS)))
-        repeats = np.bincount(words.codes)
-        by_frequency = np.argsort(-repeats, kind="stable")
-        numbers = np.where(repeats > 1, np.argsort(by_frequency) + 1, NEXT_SINGLE).astype(np.uint32)
-        homes = (arrays.hash_strings(words.distinct) % np.uint64(buckets)).astype(np.uint32)[by_frequency]
-        letters, offsets = arrays.string_bytes(words.distinct.take(by_frequency[np.argsort(homes, kind="stable")]))
-        outline = packets.pack(words.counts, homes, numbers[words.codes])
-        name = xxhash.xxh3_128(outline + letters.tobytes(), seed=TaskContext.get().partitionId() << 32 | number)
-
-        asked, sizes = np.unique(homes, return_counts=True)
-        rows = [(name.intdigest() % buckets, name.digest(), OUTLINE, block["doc_id"].to_pylist(), outline)]
-        for bucket, (first, last) in zip(asked.tolist(), pairwise(arrays.offsets_of(sizes).tolist())):
-            request = packets.pack(np.diff(offsets[first : last + 1]), letters[offsets[first] : offsets[last]])
-            rows.append((bucket, name.digest(), first, None, request))
-        yield pa.record_batch(list(map(list, zip(*rows))), schema=_PACKET_SCHEMA)
+    slices = arrays.sized_batches(batches, "text", min(SLICE_ITEMS, block_bytes))
+    for number, block in enumerate(arrays.grouped_batches(slices, block_bytes)):
+        yield _block_packets(block, buckets, seed=TaskContext.get().partitionId() << 32 | number)
+        arrays.release_memory()
+
+
+def _block_packets(block: Iterator[pa.RecordBatch], buckets: int, seed: int) -> pa.RecordBatch:
+    """A block's outline, and a request to every bucket that has some of its words."""
+    doc_ids, words = _read_block(block)
+    arrays.release_memory()
+    repeats = np.bincount(words.codes)
+    by_frequency = np.argsort(-repeats, kind="stable")
+    numbers = np.where(repeats > 1, np.argsort(by_frequency) + 1, NEXT_SINGLE).astype(np.uint32)
+    homes = (arrays.hash_strings(words.distinct) % np.uint64(buckets)).astype(np.uint32)[by_frequency]
+    letters, offsets = arrays.string_bytes(words.distinct.take(by_frequency[np.argsort(homes, kind="stable")]))
+    outline = packets.pack(words.counts, homes, numbers[words.codes])
+    name = xxhash.xxh3_128(outline + letters.tobytes(), seed)
+
+    asked, sizes = np.unique(homes, return_counts=True)
+    rows = [(name.intdigest() % buckets, name.digest(), OUTLINE, doc_ids, outline)]
+    for bucket, (first, last) in zip(asked.tolist(), pairwise(arrays.offsets_of(sizes).tolist())):
+        request = packets.pack(np.diff(offsets[first : last + 1]), letters[offsets[first] : offsets[last]])
+        rows.append((bucket, name.digest(), first, None, request))
+    return pa.record_batch(list(map(list, zip(*rows))), schema=_PACKET_SCHEMA)
+
+
+def _read_block(block: Iterator[pa.RecordBatch]) -> tuple[list[int | None], arrays.Words]:
+    doc_ids, words = zip(*((batch["doc_id"].to_pylist(), arrays.split_words(batch["text"])) for batch in block))
+    return list(chain.from_iterable(doc_ids)), arrays.join_words(words)
 
 
 def _answer(vocabulary: Vocabulary, bucket: pa.Table) -> pa.Table:
     """Replace the words of a bucket's requests by their ids. Outlines are only passing through."""
+    arrays.release_memory()
     data, asking = bucket["data"].to_pylist(), np.flatnonzero(bucket["slot"].to_numpy() != OUTLINE)
     if not len(asking):
         return bucket
@@ -125,6 +139,7 @@ def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    arrays.release_memory()
     block = pa.Table.from_batches(batches).sort_by("slot")
     (counts, homes, numbers), *answers = map(packets.unpack, block["data"].to_pylist())
     lengths, ids = (np.concatenate(parts, dtype=np.int32) for parts in zip([homes[:0]] * 2, *answers))

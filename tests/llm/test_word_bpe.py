@@ -43,6 +43,11 @@ def test_tables_without_any_word(session, vocabulary, rows):
     assert sorted(tuples(decoded)) == [(n, [], "") for n, _ in rows]
 
 
+def test_the_table_of_pieces_is_not_copied_into_every_row(session, vocabulary, capsys):
+    decode_ids(session.range(3).selectExpr("array(int(id)) AS ids"), vocabulary).explain()
+    assert "lambdafunction(Subquery" in capsys.readouterr().out
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(session):
     with pytest.raises(ValueError, match="drops white space"):
         encode_texts(documents(session, []), read_vocabulary(BYTE_TOKENIZER))
