@@ -76,8 +76,11 @@ def drop_template_lines(
 
 
 def _lines_in_shared_leaves(texts: DataFrame, options: TemplateOptions) -> DataFrame:
-    """The lines of leaves that are large enough to hold a recurring template, with their `leaf_size`."""
-    lines = materialize(texts.mapInArrow(partial(_parse, options.leading_tokens), _LINES), "lines")
+    """The lines of leaves that are large enough to hold a recurring template, with their `leaf_size`.
+
+    The texts are parsed twice, to size the leaves and to pick their lines. Stored, all lines would be a second corpus.
+    """
+    lines = texts.mapInArrow(partial(_parse, options.leading_tokens), _LINES)
     leaf_size = F.count_distinct("line", "key.text_hash").alias("leaf_size")
     leaves = lines.groupBy("leaf").agg(leaf_size, F.count("*").alias("fanout"))
     shared = materialize(leaves.where(F.col("leaf_size") >= options.min_texts), "leaves")
