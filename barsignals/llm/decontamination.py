@@ -64,7 +64,8 @@ def find_contamination(
 
     That one's `item_id` and `first_word` (from 0) are null, and its `similarity` 0, in a clean document. Ties go to
     the earlier place, then the lower id. Items without words match nothing, and repeated ones count once. A text with
-    fewer words than an item has no window of its size, and so never holds it.
+    fewer words than an item has no window of its size, and so never holds it; a null text is clean.
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "first_word", "item_id")).alias("closest")
     found = _matches(docs, benchmark, options).groupBy("key").agg(F.count("*").alias("n_items"), closest)

@@ -41,7 +41,8 @@ def extract_main_text(pages: DataFrame, merge_width: int = MERGE_WIDTH) -> DataF
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
     line. A null or empty page gives an empty text. Copies of an article count as one page in induction. A page
-    without a host, or alone on its host, has no template but what its markup names. Other columns are ignored.
+    without a host, or alone on its host, has no template but what its markup names.
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))

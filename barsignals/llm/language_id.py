@@ -118,7 +118,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
     The mixture lists the text's languages with their shares of its words, largest first; ties go by the alphabet.
     Each further language has to raise the log-likelihood by `penalty` times the log of 1 plus the number of words.
     The score is the main language's share, times the probability that the best single language is in the set.
-    A text without a letter, and any text if no language was learned, is `und` with score 0 and no mixture.
+    A null text, one without a letter, and any if no language was learned, is `und` with score 0 and no mixture.
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     limit_batches(docs.sparkSession)
     return texts_of(docs).mapInArrow(partial(_identify, profiles, penalty), SCHEMA)

@@ -54,6 +54,7 @@ def drop_template_lines(
 
     Lines end at line feeds, and tokens at any ASCII white space. Lines without tokens stay, as do those repeated only
     within one text. A text may end up empty; a null text stays null. A column named like the count is replaced.
+    Repeated rows lose the same lines and all stay, also with null ids; no rows give no rows.
     """
     with workspace(docs.sparkSession) as keep:
         lines = _with_templates(_lines_in_shared_leaves(keyed_texts(docs), options), options)

@@ -53,8 +53,9 @@ class MinHashOptions:
 def find_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` (the least id linked to it, if through others) and `kept`.
 
-    `kept` tells that the two ids are the same. A text without words is linked with nothing. Rows are linked by their
-    texts, not by a repeated id, and a null id names a component only if it has no other.
+    `kept` tells that the two ids are the same. A text that is null or has no words is linked with nothing. Rows are
+    linked by their texts, not by a repeated id, and a null id names a component only if it has no other.
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     grouped = _with_leaders(docs, options).selectExpr("key.doc_id", "n_shingles", "leader.doc_id AS component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -83,7 +83,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per document: `doc_id`, `score` (0 to 1, higher is better) and `predicted` (1 from 0.5 on, else 0).
 
-    A text without words is scored by the intercept alone.
+    A text that is null or has no words is scored by the intercept alone.
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     texts = texts_of(docs)
     scored = texts.select("doc_id", _score(model, texts).alias("score"))

@@ -100,9 +100,11 @@ class LabelModel:
 def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, keep_from: float = 0.5) -> DataFrame:
     """Per document: the columns of `measure_texts`, the rules' `votes`, `p_good`, `base_failed` and `kept`.
 
-    `base_failed` marks texts of under 50 words, so also empty ones, and texts of which more than half is repetition.
+    `base_failed` marks texts of under 50 words, so also null ones, and texts of which more than half is repetition.
     Any other text is kept if `p_good` is at least `keep_from`, however many rules vote against it. If all rules
     abstain, `p_good` is the corpus's share of good texts.
+
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give 1 to {MAX_RULES} rules")

@@ -127,8 +127,9 @@ class TokenStore:
 def write_token_store(docs: DataFrame, path: str, vocabulary: Vocabulary, end_id: int) -> TokenStore:
     """Encode every row with a byte-level tokenizer, append `end_id` to each, and write a new store at `path`.
 
-    An empty text is just the end id. Null ids come last, and rows that share an id in the order of a hash of their
-    texts. Ids take two bytes if all of the vocabulary's fit, else four. A path that exists is refused.
+    A null or empty text is just the end id. Null ids come last, and rows that share an id in the order of a hash of
+    their texts. Other columns are ignored, and no rows give an empty store. Ids take two bytes if all of the
+    vocabulary's fit, else four. A path that exists is refused.
     """
     spark, encoder = docs.sparkSession, ByteEncoder(vocabulary)
     folder = Location(spark, path)

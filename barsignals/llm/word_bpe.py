@@ -47,8 +47,9 @@ _PACKET_SCHEMA = pa.schema(
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: `doc_id` and `ids`, as the tokenizer gives them for the whole text without special tokens.
 
-    A text without words has no ids. The word table has two buckets for each shuffle partition. Their number and
-    `block_bytes` change only how the work is divided, never the result.
+    A text that is null or has no words has no ids. The word table has two buckets for each shuffle partition. Their
+    number and `block_bytes` change only how the work is divided, never the result.
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     _check_ignores_white_space(vocabulary)
     limit_batches(docs.sparkSession)
