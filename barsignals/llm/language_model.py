@@ -149,11 +149,13 @@ def fit_language_model(docs: DataFrame, options: LanguageModelOptions = Language
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document: `doc_id` and the columns below. An empty text has one token, its end.
+    """Per document: `doc_id` and the columns below. A null or empty text has one token, its end.
 
     * `n_tokens`; `n_known`, those of them that the training texts have; `train_tokens`, all tokens of those texts;
     * `base_score`, the text's log10 probability by the counts alone, each plus 1;
     * `score`, its log10 probability under the model, and the `perplexity` per token that follows from it.
+
+    Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     with workspace(docs.sparkSession) as keep:
         scored = texts_of(docs).mapInArrow(partial(_score, model.network, model.common), _PARTIAL_SCORES)
@@ -229,7 +231,8 @@ def _improve(
 ) -> Iterator[pa.RecordBatch]:
     """Take AdaGrad steps over a task's texts, and give out the new state in slices."""
     options, random, seen = network.units.options, np.random.default_rng(seed), 0
-    state = state.copy()
+    # An unpickled array has its own copy of its type, with which `np.add.at` takes a path many times slower.
+    state = state.astype(np.float32)
     weights, squares = np.split(state, 2)
     model = log_bilinear.shaped_like(network.parameters, weights)
     for batch in arrays.sized_batches(batches, "text"):
@@ -284,8 +287,8 @@ def _score(network: Network, common: pa.Table, batches: Iterator[pa.RecordBatch]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.sized_batches(batches, "text", 2 * arrays.BATCH_BYTES):
-        tokens = _tokens(batch["text"])
+    for group in arrays.grouped_batches(arrays.sized_batches(batches, "text"), 4 * arrays.BATCH_BYTES):
+        tokens = arrays.join_words(_tokens(batch["text"]) for batch in group)
         yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 

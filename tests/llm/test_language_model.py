@@ -42,7 +42,8 @@ def test_counts_and_base_scores_equal_those_of_a_plain_loop(session, model):
 
 
 def test_context_helps_on_unseen_texts_and_not_on_a_jumble_of_languages(session, model):
-    jumble = " ".join(word for words in zip(*(text.split() for _, text in UNSEEN)) for word in words)
+    words = [word for _, text in UNSEEN for word in text.split()]
+    jumble = " ".join(np.random.default_rng(0).permutation(words))
     scored = score_texts(documents(session, [*UNSEEN, (0, jumble)]), model)
     gains = dict(tuples(scored.selectExpr("doc_id", "(score - base_score) / n_tokens")))
     # Knowing a word's language gains at most minus the log of its share. The long odd row adds to the first one's.
