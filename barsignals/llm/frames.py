@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignals.llm.arrays import release_memory
 from barsignals.operators.skew import piece_rows
 from barsignals.session import session_options
 from barsignals.sources.scratch import materialize, temporary_results
@@ -33,6 +34,7 @@ BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A block of eager steps whose files go when it ends. It is given a function that stores a result for longer."""
     limit_batches(spark)
+    release_memory()
     with session_options(spark, WORKSPACE_OPTIONS), temporary_results() as keep:
         yield keep
 

@@ -34,7 +34,7 @@ class ClassifierOptions:
 
     Attributes:
         max_rows: The most labelled rows to fit on. They are picked by a hash of their id.
-        max_indicators: The most n-gram indicators in those rows together. Fitting needs 8 bytes for each.
+        max_indicators: The most n-gram indicators in those rows together. Fitting needs 4 bytes for each.
         smoothing: Added to every n-gram's count in each class.
         cost: The weight of the hinge loss against the size of the model.
         max_epochs: The most passes of coordinate descent.
@@ -118,7 +118,7 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def log_count_ratios(rows: list[np.ndarray], signs: np.ndarray, smoothing: float) -> np.ndarray:
     """For each feature, the log of its share among good rows over its share among bad ones; 0 if no row has it."""
-    good, bad = np.zeros(FEATURES), np.zeros(FEATURES)
+    good, bad = np.zeros((2, FEATURES), np.int32)
     for row, sign in zip(rows, signs):
         (good if sign > 0 else bad)[row] += 1
     seen = good + bad > 0
@@ -129,23 +129,25 @@ def log_count_ratios(rows: list[np.ndarray], signs: np.ndarray, smoothing: float
 
 
 def dual_coordinate_descent(
-    rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, options: ClassifierOptions
+    rows: list[np.ndarray], scales: np.ndarray, signs: np.ndarray, options: ClassifierOptions
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimise half their squared length plus `cost` times the hinge loss.
 
-    Each step solves for the dual variable of one sparse row. The intercept is the weight of a constant feature.
+    A row's vector has the `scales` of its features, brought to length 1. Each step solves for the dual variable of
+    one row. The intercept is the weight of a constant feature.
     """
-    weights, bias, duals = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
-    curvatures = [float(value @ value) + 1 for value in values]
+    weights, bias, duals = np.zeros(len(scales)), 0.0, np.zeros(len(rows))
+    lengths = [float(np.linalg.norm(scales[row])) for row in rows]
     random = np.random.default_rng(0)
     for _ in range(options.max_epochs):
         steepest = 0.0
         for i in random.permutation(len(rows)).tolist():
-            gradient = signs[i] * (weights.take(rows[i]) @ values[i] + bias) - 1
-            dual = min(max(duals[i] - gradient / curvatures[i], 0.0), options.cost)
+            vector = scales.take(rows[i]) / (lengths[i] or 1)
+            gradient = signs[i] * (weights.take(rows[i]) @ vector + bias) - 1
+            dual = min(max(duals[i] - gradient / (2 if lengths[i] else 1), 0.0), options.cost)
             if dual != duals[i]:
                 step = (dual - duals[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * vector
                 bias, duals[i], steepest = bias + step, dual, max(steepest, abs(gradient))
         if steepest <= options.tolerance:
             break
@@ -160,7 +162,7 @@ def _fit(sample: pa.Table, options: ClassifierOptions) -> QualityModel:
         nothing = np.zeros(FEATURES, np.float32)
         return QualityModel(nothing, nothing, float(np.sign(signs.sum())))
     ratios = log_count_ratios(rows, signs, options.smoothing)
-    weights, bias = dual_coordinate_descent(rows, [_unit(ratios[row]) for row in rows], signs, options)
+    weights, bias = dual_coordinate_descent(rows, ratios, signs, options)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 
@@ -205,7 +207,3 @@ def _shape_hashes(words: pa.Array) -> np.ndarray:
         coded = pc.replace_substring_regex(words, pattern, mark).dictionary_encode()
         words, codes = coded.dictionary, coded.indices.to_numpy()[codes]
     return arrays.hash_strings(words)[codes]
-
-
-def _unit(vector: np.ndarray) -> np.ndarray:
-    return vector / (np.linalg.norm(vector) or 1)

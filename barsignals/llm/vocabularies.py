@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -23,6 +24,13 @@ class Vocabulary:
     def settings(self) -> dict:
         return json.loads(self.definition)
 
+    def pieces(self) -> pa.Array:
+        """The piece of every id, special ones included; null where an id is unused."""
+        settings = self.settings()
+        by_id = {number: piece for piece, number in settings["model"]["vocab"].items()}
+        by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
+
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """A tokenizer that neither truncates nor pads, and leaves running things in parallel to Spark."""

@@ -12,6 +12,7 @@ A block asks for a word once, so frequent words can't crowd a bucket. Requests,
 compressed packets. With a row for every word or token instead, the shuffles would be several times the corpus.
 """
 
+import gc
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -22,6 +23,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barsignals.llm import arrays, packets
 from barsignals.llm.frames import limit_batches, shuffle_partitions, texts_of
@@ -48,10 +50,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLO
     """Per document: `doc_id` and `ids`, as the tokenizer gives them for the whole text without special tokens.
 
     A text that is null or has no words has no ids. The word table has two buckets for each shuffle partition. Their
-    number and `block_bytes` change only how the work is divided, never the result.
+    number and `block_bytes` change only how the work is divided, never the result. Only tasks load the tokenizer;
+    they fail if it keeps white space.
     Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
-    _check_ignores_white_space(vocabulary)
     limit_batches(docs.sparkSession)
     buckets = 2 * shuffle_partitions(docs.sparkSession)
     # With its rows in a fixed order, a task that has to be repeated makes the same blocks again.
@@ -69,8 +71,8 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, output: str = "decode
     """
     if vocabulary.settings()["decoder"]:
         raise ValueError("this needs a tokenizer without a decoder of its own")
-    by_id = {number: piece for piece, number in vocabulary.tokenizer.get_vocab().items()}
-    table = encoded.sparkSession.createDataFrame(pa.table({"pieces": [list(map(by_id.get, range(max(by_id) + 1)))]}))
+    by_id = vocabulary.pieces()
+    table = encoded.sparkSession.createDataFrame(pa.table({"pieces": arrays.as_lists(by_id, np.array([len(by_id)]))}))
     pieces = F.transform("ids", lambda number: F.get(F.col(output), number))
     # A subquery may not stand inside a lambda, so it is a column first. The one-row generator fences off earlier
     # projections, so that Catalyst always merges these two, and the table is never copied into the rows.
@@ -78,9 +80,9 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, output: str = "decode
     return fenced.withColumn(output, table.scalar()).withColumn(output, F.concat_ws(" ", pieces))
 
 
-def _check_ignores_white_space(vocabulary: Vocabulary) -> None:
-    encode = partial(vocabulary.tokenizer.encode, add_special_tokens=False)
-    probe = " ".join([PROBE, *vocabulary.special_tokens()])
+def _check_ignores_white_space(tokenizer: Tokenizer) -> None:
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    probe = " ".join([PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
     if encode(probe).ids != [number for word in probe.split() for number in encode(word).ids]:
         raise ValueError("this needs a tokenizer that drops white space")
 
@@ -119,7 +121,7 @@ def _read_block(block: Iterator[pa.RecordBatch]) -> tuple[list[int | None], arra
 
 def _answer(vocabulary: Vocabulary, bucket: pa.Table) -> pa.Table:
     """Replace the words of a bucket's requests by their ids. Outlines are only passing through."""
-    arrays.release_memory()
+    _forget_earlier_tasks()
     data, asking = bucket["data"].to_pylist(), np.flatnonzero(bucket["slot"].to_numpy() != OUTLINE)
     if not len(asking):
         return bucket
@@ -134,13 +136,14 @@ def _answer(vocabulary: Vocabulary, bucket: pa.Table) -> pa.Table:
 
 
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
+    _check_ignores_white_space(vocabulary.tokenizer)
     encode = partial(vocabulary.tokenizer.encode_batch_fast, add_special_tokens=False)
     calls = (encode(words[at : at + WORDS_PER_CALL].to_pylist()) for at in range(0, len(words), WORDS_PER_CALL))
     return pa.concat_arrays([pa.array([word.ids for word in call], pa.list_(pa.int32())) for call in calls])
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    arrays.release_memory()
+    _forget_earlier_tasks()
     block = pa.Table.from_batches(batches).sort_by("slot")
     (counts, homes, numbers), *answers = map(packets.unpack, block["data"].to_pylist())
     lengths, ids = (np.concatenate(parts, dtype=np.int32) for parts in zip([homes[:0]] * 2, *answers))
@@ -154,3 +157,9 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         placed = table.take(numbers[offsets[first] : offsets[last]] - 1)
         by_text = pa.ListArray.from_arrays(placed.offsets.take(arrays.offsets_of(counts[first:last])), placed.values)
         yield pa.record_batch({"doc_id": doc_ids[first:last], "ids": by_text})
+
+
+def _forget_earlier_tasks() -> None:
+    """A tokenizer is large but looks small to Python, which would be slow to collect those of earlier tasks."""
+    gc.collect()
+    arrays.release_memory()

@@ -69,7 +69,10 @@ def test_ratios_compare_a_feature_s_shares_of_the_classes():
 
 
 def test_descent_finds_the_widest_margin():
-    rows, values = [np.array([0])] * 3, [np.array([x]) for x in (3.0, 5.0, 1.0)]
-    exact = ClassifierOptions(cost=100, max_epochs=2000, tolerance=1e-9)
-    weights, bias = dual_coordinate_descent(rows, values, np.array([1, 1, -1]), exact)
-    assert (weights[0], bias) == pytest.approx((1, -2))
+    """The vectors are (0.6, 0.8), (0, 1) and nothing."""
+    rows = [np.array(features, int) for features in ([0, 1], [1], [])]
+    exact = ClassifierOptions(cost=100, max_epochs=5000, tolerance=1e-10)
+    weights, bias = dual_coordinate_descent(rows[::2], np.array([3.0, 4.0]), np.array([1, -1]), exact)
+    assert (*weights, bias) == pytest.approx((1.2, 1.6, -1))
+    weights, bias = dual_coordinate_descent(rows, np.array([3.0, 4.0]), np.array([1, 1, -1]), exact)
+    assert (*weights, bias) == pytest.approx((2 / 3, 2, -1))

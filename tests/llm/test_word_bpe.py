@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from barsignals.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from barsignals.llm.vocabularies import read_vocabulary
@@ -49,5 +50,5 @@ def test_the_table_of_pieces_is_not_copied_into_every_row(session, vocabulary, c
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused(session):
-    with pytest.raises(ValueError, match="drops white space"):
-        encode_texts(documents(session, []), read_vocabulary(BYTE_TOKENIZER))
+    with pytest.raises(PythonException, match="drops white space"):
+        encode_texts(documents(session, [(1, "text")]), read_vocabulary(BYTE_TOKENIZER)).collect()
