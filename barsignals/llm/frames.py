@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.llm.arrays import release_memory
+from barsignals.llm.sieves import Sieve
 from barsignals.operators.skew import piece_rows
 from barsignals.session import session_options
 from barsignals.sources.scratch import materialize, temporary_results
@@ -70,14 +71,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_small(table: DataFrame, extra_bytes: Column | int = 0) -> bool:
     """Measure whether a stored table may be broadcast. `extra_bytes` is the size of a row's texts and lists."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
-    return (table.agg(F.sum(F.lit(ROW_BYTES) + extra_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(F.lit(ROW_BYTES) + extra_bytes)).first()[0] or 0) <= _broadcast_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     return F.broadcast(table) if is_small(table, extra_bytes) else table
 
 
+def pick(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", extra_bytes: Column | int = 0) -> DataFrame:
+    """The inner or semi join of very many `rows` with a stored table that has the `key` of only a few of them.
+
+    If the table is too large to broadcast, a sieve of its keys keeps nearly all other rows out of the shuffle.
+    """
+    if is_small(table, extra_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    sieve = Sieve.of(table, key, _broadcast_bytes(table.sparkSession))
+    return (sieve.passing(rows, rows[key]) if sieve else rows).join(table, key, how)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, salt: Column | str, how: str = "inner", extra_bytes: Column | int = 0
 ) -> DataFrame:
@@ -98,9 +109,23 @@ def lookup(
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_key` is not the `key` of a row of a stored table."""
-    keys = broadcast_if_small(unwanted.select("key"))
-    return docs.join(keys, doc_key(docs) == keys["key"], "left_anti")
+    """The rows of `docs`, with all their columns, whose `doc_key` is not the `key` of a row of a stored table.
+
+    If the keys are too many to broadcast, only the rows that pass a sieve of them are shuffled.
+    """
+    keys = unwanted.select("key")
+    is_listed = doc_key(docs) == keys["key"]
+    if is_small(keys):
+        return docs.join(F.broadcast(keys), is_listed, "left_anti")
+    sieve = Sieve.of(keys, "key", _broadcast_bytes(docs.sparkSession))
+    if sieve is None:
+        return docs.join(keys, is_listed, "left_anti")
+    cleared = sieve.passing(docs, doc_key(docs)).join(keys, is_listed, "left_anti")
+    return sieve.stopped(docs, doc_key(docs)).union(cleared)
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _doc_id(docs: DataFrame) -> Column:

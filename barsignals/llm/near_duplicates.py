@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm import arrays, minhash
-from barsignals.llm.frames import broadcast_if_small, doc_key, keyed_texts, lookup, without, workspace
+from barsignals.llm.frames import doc_key, keyed_texts, lookup, pick, without, workspace
 from barsignals.llm.graphs import components, spanning_stars
 from barsignals.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptio
     if repeated.isEmpty():
         return without(docs, surplus)
     packed = docs.select(doc_key(docs).alias("key"), F.struct("*").alias("row"))
-    once = packed.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"])
+    once = pick(packed, repeated, "key", "left_semi").dropDuplicates(["key"])
     return without(docs, surplus).union(once.select("row.*"))
 
 
@@ -104,7 +104,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, stars: DataFrame, options: Mi
     """For each `node` of a star: its `shingles`, worked out again, and as `fanout` its number of leaves."""
     ends = stars.selectExpr("stack(2, node, 0, centre, 1) AS (node, leaves)")
     wanted = ends.groupBy("node").agg(F.sum("leaves").alias("fanout")).join(nodes.select("node", "first.key"), "node")
-    found = texts.join(broadcast_if_small(materialize(wanted, "candidates")), "key").dropDuplicates(["node"])
+    found = pick(texts, materialize(wanted, "candidates"), "key").dropDuplicates(["node"])
     shingle = partial(_shingle, options.shingle_words)
     sets = found.select("node", "fanout", "text").mapInArrow(shingle, "node long, fanout long, shingles array<long>")
     return materialize(sets.withColumn("size", F.size("shingles").cast("long")), "shingle-sets")

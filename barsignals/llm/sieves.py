@@ -1,0 +1,68 @@
+"""A Bloom filter in built-in Spark functions, which spares a shuffle the rows that can't find a partner in it.
+
+A key sets a few bits within one 64-bit word (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom
+Filters", 2007). That takes a byte or two where its row in a broadcast table would take a hundred.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barsignals.sources.scratch import materialize
+
+# With one byte for each key, about 1 in 30 other keys gets through; with two, 1 in 200.
+MIN_KEY_BYTES, MAX_KEY_BYTES = 1, 2
+KEY_BITS = 4
+PAGE_WORDS = 128
+PAGE_BYTES = 8 * PAGE_WORDS
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A stored table of `page_count` rows, each with the number of a `page` and its `words`."""
+
+    pages: DataFrame
+    page_count: int
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str, max_bytes: int) -> Sieve | None:
+        """The sieve of a stored table's keys, or None if one of `max_bytes` would be too full to be of use."""
+        keys = table.count()
+        page_count = min(keys * MAX_KEY_BYTES // PAGE_BYTES + 1, max_bytes // PAGE_BYTES)
+        if page_count * PAGE_BYTES <= keys * MIN_KEY_BYTES:
+            return None
+        blank = table.sparkSession.range(page_count * PAGE_WORDS).selectExpr("id AS word", "0L AS bits")
+        marked = blank.union(table.select(*_place(F.col(key), page_count)))
+        words = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")
+        pages = words.groupBy(_page_of(F.col("word")).alias("page")).agg(in_order)
+        return cls(materialize(pages, "sieve"), page_count)
+
+    def passing(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All rows with one of the table's keys, and a few others. `key` must be of the same type as the table's."""
+        return self._join(rows, key, "left_semi")
+
+    def stopped(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows that aren't `passing`. None has a key of the table."""
+        return self._join(rows, key, "left_anti")
+
+    def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        word, bits = _place(key, self.page_count)
+        all_set = self.pages["words"][(word % PAGE_WORDS).cast("int")].bitwiseAND(bits) == bits
+        return rows.join(F.broadcast(self.pages), (_page_of(word) == self.pages["page"]) & all_set, how)
+
+
+def _place(key: Column, page_count: int) -> tuple[Column, Column]:
+    """The number of a key's word, and its bits there. A shift reads only the lowest six bits of its distance."""
+    hashed = F.xxhash64(key)
+    distances = (F.shiftrightunsigned(hashed, 58 - 6 * n).cast("int") for n in range(KEY_BITS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
+    return F.pmod(hashed, F.lit(page_count * PAGE_WORDS)), reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+
+def _page_of(word: Column) -> Column:
+    return (word / PAGE_WORDS).cast("long")
