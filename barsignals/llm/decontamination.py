@@ -24,7 +24,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignals.llm.frames import broadcast_if_small, keyed_texts, lookup, shuffle_partitions, without, workspace
+from barsignals.llm.frames import broadcast_if_small, keyed_texts, lookup, pick, shuffle_partitions, without, workspace
 from barsignals.sources.scratch import materialize
 
 BITS = 64
@@ -44,12 +44,15 @@ class DecontaminationOptions:
         min_percent: The least weighted Jaccard similarity of a window and an item, in percent.
         blocks: The parts of a fingerprint.
         block_flips: The index lists the values within this many bits of an item's blocks.
+        passage_starts: A long stretch of suspect text is cut into overlapping passages, in each of which this many
+            windows start. It bounds the size of a row, and never changes the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     blocks: int = 6
     block_flips: int = 2
+    passage_starts: int = 512
 
     @property
     def radius(self) -> int:
@@ -64,7 +67,7 @@ def find_contamination(
 
     That one's `item_id` and `first_word` (from 0) are null, and its `similarity` 0, in a clean document. Ties go to
     the earlier place, then the lower id. Items without words match nothing, and repeated ones count once. A text with
-    fewer words than an item has no window of its size, and so never holds it; a null text is clean.
+    fewer words than an item is judged as if unrelated words followed it; a null text is clean.
     Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "first_word", "item_id")).alias("closest")
@@ -144,7 +147,8 @@ def _matches_of_width(
     """The matches of the items whose shingles have `width` words. `sizes` lists their numbers of shingles."""
     uses = _shingles(items, width, "item", "item_id").groupBy("item", "item_id", "shingle").count()
     weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight")
-    weights = broadcast_if_small(materialize(uses.groupBy("shingle").agg(weight), "weights"))
+    known = materialize(uses.groupBy("shingle").agg(weight), "weights")
+    weights = broadcast_if_small(known)
     weighted = uses.join(weights, "shingle").withColumn("weight", F.expr("count * weight"))
     weighted = materialize(weighted, "item-shingles")
     totals = weighted.groupBy("item", "item_id").agg(
@@ -152,7 +156,7 @@ def _matches_of_width(
     )
     prints = totals.select("item", "item_id", "size", "item_weight", _fingerprint("b{0} > 0").alias("item_print"))
 
-    places = _suspect_passages(texts, weights, width, sizes, options)
+    places = _suspect_passages(texts, known, width, sizes, options)
     distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
     # A passage is few bytes but many windows, so adaptive execution would give them too few tasks.
     passages = distinct.repartition(shuffle_partitions(texts.sparkSession), "passage")
@@ -165,13 +169,13 @@ def _matches_of_width(
 
 
 def _suspect_passages(
-    texts: DataFrame, weights: DataFrame, width: int, sizes: list[int], options: DecontaminationOptions
+    texts: DataFrame, known: DataFrame, width: int, sizes: list[int], options: DecontaminationOptions
 ) -> DataFrame:
     """The stretches of `words`, from `offset` in the document `key`, in which a window could be similar enough."""
     least_hits = math.ceil(sizes[0] * options.min_percent / 100)
     most_misses = sizes[-1] - math.ceil(sizes[-1] * options.min_percent / 100)
     shingles = _shingles(texts.select("key", _words("text").alias("words")), width, "key")
-    hits = shingles.join(weights, "shingle", "left_semi").select("key", "position").distinct()
+    hits = pick(shingles, known, "shingle", "left_semi").select("key", "position").distinct()
     along = Window.partitionBy("key").orderBy("position")
     after_gap = F.col("position") - F.lag("position").over(along) > most_misses + 1
     stretches = (
@@ -179,12 +183,24 @@ def _suspect_passages(
         .groupBy("key", "stretch")
         .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.count("*").alias("hits"))
         .where(F.col("hits") >= least_hits)
-        .selectExpr("key", f"greatest(first - {most_misses}, 0) AS offset", f"last + {most_misses + width} AS stop")
     )
-    found = texts.join(broadcast_if_small(materialize(stretches, "stretches")), "key")
-    words = F.slice(_words("text"), F.col("offset") + 1, F.col("stop") - F.col("offset")).alias("words")
-    passage = F.unhex(F.md5(F.concat_ws(" ", "words")))
-    return materialize(found.select("key", "offset", words).withColumn("passage", passage), "passages")
+    offset = F.expr(f"explode(sequence(greatest(first - {most_misses}, 0), last, {options.passage_starts}))")
+    length = F.expr(f"least(last - offset + {most_misses}, {options.passage_starts + sizes[-1] - 2}) + {width}")
+    spans = F.collect_list(F.struct("offset", length.alias("length"))).alias("spans")
+    wanted = materialize(stretches.withColumn("offset", offset).groupBy("key").agg(spans), "stretches")
+    return materialize(_cut_out(texts, wanted, overhang=most_misses), "passages")
+
+
+def _cut_out(texts: DataFrame, wanted: DataFrame, overhang: int) -> DataFrame:
+    """The `words` of all `spans` of each text, and their hash as `passage`. A text is split once, however many it has.
+
+    Spans may overhang the end of their text. Negative numbers fill them up, as no word has a minus sign.
+    """
+    filled_up = F.concat(_words("text"), F.expr(f"CAST(sequence(-1, {-1 - overhang}) AS array<string>)"))
+    found = pick(texts, wanted, "key", extra_bytes=32 * F.size("spans"))
+    spans = found.select("key", "spans", filled_up.alias("words")).select("key", "words", F.inline("spans"))
+    passages = spans.selectExpr("key", "offset", "slice(words, offset + 1, length) AS words")
+    return passages.withColumn("passage", F.unhex(F.md5(F.concat_ws(" ", "words"))))
 
 
 def _running_sums(passages: DataFrame, weights: DataFrame, width: int) -> DataFrame:

@@ -44,6 +44,10 @@ ROWS = [
     (9, "so it goes " * 5),
     (10, prose(108, 15)),
     *[(11, f"{prose(11, 5)} {prose(100, 20)}")] * 8,
+    (12, prose(101, 88)),
+    (13, prose(101, 90).split(maxsplit=2)[2]),
+    (14, prose(101, 75)),
+    (15, " ".join(text or "" for _, text in ITEMS * 4)),
     (None, prose(101, 90)),
     *ODD_ROWS,
 ]
@@ -64,7 +68,8 @@ def closest_items(text: str | None) -> list[tuple[float, int, int | None]]:
 
     found = []
     for item_id, item in items.items():
-        own, size = shingles(words(text), len(next(iter(item)))), item.total()
+        size = item.total()
+        own = shingles([*words(text), *(f"unrelated{n}" for n in range(size))], len(next(iter(item))))
         starts = range(len(own) - size + 1) if item.keys() & own else []
         windows = ((Counter(own[start : start + size]), start) for start in starts)
         best = min(((-weight(bag & item) / weight(bag | item), start) for bag, start in windows), default=(0, 0))
@@ -72,14 +77,17 @@ def closest_items(text: str | None) -> list[tuple[float, int, int | None]]:
     return sorted(found)
 
 
-def test_the_same_items_are_found_as_by_brute_force(cramped):
+@pytest.mark.parametrize(("limits", "passage_starts"), [("cramped", 512), ("session", 7)])
+def test_the_same_items_are_found_as_by_brute_force(request, limits, passage_starts):
+    spark, options = request.getfixturevalue(limits), DecontaminationOptions(passage_starts=passage_starts)
     expected = [
         (n, True, len(found), found[0][2], -found[0][0], found[0][1]) if found else (n, False, 0, None, 0.0, None)
         for n, text in ROWS
         for found in [closest_items(text)]
     ]
-    assert {n for n, contaminated, *_ in expected if contaminated} == {0, 1, 2, 3, 5, 7, 8, 10, 11, None}
-    assert_same_rows(tuples(find_contamination(documents(cramped, ROWS), frame(cramped, BENCHMARK, ITEMS))), expected)
+    assert {n for n, contaminated, *_ in expected if contaminated} == {0, 1, 2, 3, 5, 7, 8, 10, 11, 12, 13, 15, None}
+    result = find_contamination(documents(spark, ROWS), frame(spark, BENCHMARK, ITEMS), options)
+    assert_same_rows(tuples(result), expected)
 
 
 def test_the_blocks_find_each_fingerprint_within_the_radius_once(session):
