@@ -4,17 +4,21 @@ Every stage takes the session, the documents that the stage before it kept, and
 but the last return the columns that they were given. Null texts count as empty, and an empty table stays empty.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.llm.decontamination import drop_contaminated
-from barsignals.llm.frames import workspace
 from barsignals.llm.jobs import WORD_TOKENIZER, read_corpus_table
 from barsignals.llm.line_templates import drop_template_lines
 from barsignals.llm.near_duplicates import drop_near_duplicates
 from barsignals.llm.quality_classifier import drop_low_quality, fit_quality_model
+from barsignals.llm.stages import resume_stages, run_stages
 from barsignals.llm.vocabularies import read_vocabulary
 from barsignals.llm.word_bpe import decode_ids, encode_texts
+from barsignals.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,12 +59,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table. Each result goes to the shared folder as Parquet and is read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    with workspace(spark) as keep_result:
-        for number, (name, stage) in enumerate(STAGES, start=1):
-            with workspace(spark) as keep:
-                store = keep_result if number == len(STAGES) else keep
-                docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table. Each result is written as Parquet and read back by the next.
+
+    They go to the shared folder, or else stay in `output_dir`, where a later run skips the stages that are finished.
+    """
+    if output_dir is None:
+        return run_stages(spark, STAGES, sf_dir)
+    return resume_stages(spark, STAGES, sf_dir, output_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids. A stopped run can be run again.")
+    parser.add_argument("--data", required=True, metavar="DIR", help="the folder of the input tables")
+    parser.add_argument("--output", required=True, metavar="DIR", help="the folder for the result of each stage")
+    given = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barsignals").setLevel(logging.INFO)
+    run(build_session("corpus pipeline"), given.data, given.output)
+
+
+if __name__ == "__main__":
+    main()
