@@ -175,7 +175,7 @@ def _suspect_passages(
     least_hits = math.ceil(sizes[0] * options.min_percent / 100)
     most_misses = sizes[-1] - math.ceil(sizes[-1] * options.min_percent / 100)
     shingles = _shingles(texts.select("key", _words("text").alias("words")), width, "key")
-    hits = pick(shingles, known, "shingle", "left_semi").select("key", "position").distinct()
+    hits = pick(shingles, known.select("shingle"), "shingle", salt="key").select("key", "position").distinct()
     along = Window.partitionBy("key").orderBy("position")
     after_gap = F.col("position") - F.lag("position").over(along) > most_misses + 1
     stretches = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsignals.llm.arrays import release_memory
 from barsignals.llm.sieves import Sieve
-from barsignals.operators.skew import piece_rows
+from barsignals.operators.skew import piece_rows, spread_join
 from barsignals.session import session_options
 from barsignals.sources.scratch import materialize, temporary_results
 
@@ -78,15 +78,19 @@ def broadcast_if_small(table: DataFrame, extra_bytes: Column | int = 0) -> DataF
     return F.broadcast(table) if is_small(table, extra_bytes) else table
 
 
-def pick(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", extra_bytes: Column | int = 0) -> DataFrame:
-    """The inner or semi join of very many `rows` with a stored table that has the `key` of only a few of them.
+def pick(
+    rows: DataFrame, table: DataFrame, key: str, salt: str | None = None, extra_bytes: Column | int = 0
+) -> DataFrame:
+    """Join very many `rows` with a stored table that has one row for each key, and the keys of only a few of them.
 
-    If the table is too large to broadcast, a sieve of its keys keeps nearly all other rows out of the shuffle.
+    If the table is too large to broadcast, a sieve of its keys keeps nearly all other rows out of the shuffle. Where
+    many rows may share a key, name a column that varies among them as `salt`.
     """
     if is_small(table, extra_bytes):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), key)
     sieve = Sieve.of(table, key, _broadcast_bytes(table.sparkSession))
-    return (sieve.passing(rows, rows[key]) if sieve else rows).join(table, key, how)
+    likely = sieve.passing(rows, rows[key]) if sieve else rows
+    return spread_join(likely, table, key, salt) if salt else likely.join(table, key)
 
 
 def lookup(

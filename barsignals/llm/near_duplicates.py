@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptio
     if repeated.isEmpty():
         return without(docs, surplus)
     packed = docs.select(doc_key(docs).alias("key"), F.struct("*").alias("row"))
-    once = pick(packed, repeated, "key", "left_semi").dropDuplicates(["key"])
+    once = pick(packed, repeated, "key").dropDuplicates(["key"])
     return without(docs, surplus).union(once.select("row.*"))
 
 

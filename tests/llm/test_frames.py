@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsignals.llm.frames import lookup
+from barsignals.llm.frames import lookup, pick
 from tests.llm.corpora import in_order
 from tests.support import tuples
 
@@ -15,3 +15,11 @@ def test_a_salted_lookup_equals_a_plain_join(cramped, how, capsys):
     assert in_order(tuples(joined)) == in_order(tuples(rows.join(table.drop("fanout"), "name", how)))
     joined.explain()
     assert "_salt" in capsys.readouterr().out
+
+
+def test_picking_salts_a_key_that_many_rows_share(cramped, capsys):
+    rows = cramped.range(0, 300, 1, 2).selectExpr("if(id % 3 = 0, 0, id) AS name", "struct(id) AS place")
+    picked = pick(rows, cramped.range(0, 3, 1, 1).toDF("name"), "name", salt="place")
+    assert sorted(tuples(picked.select("place.id"))) == [(n,) for n in range(300) if n < 3 or n % 3 == 0]
+    picked.explain()
+    assert "_salt" in capsys.readouterr().out

@@ -34,8 +34,8 @@ def test_a_sieve_keeps_to_its_size_or_is_not_made(session):
 
 
 def test_sieved_joins_pick_and_drop_exactly_the_listed_rows(sieving, capsys):
-    docs, keys = documents(sieving, LISTED + OTHERS), keyed_texts(documents(sieving, LISTED)).select("key")
-    picked, rest = pick(keyed_texts(docs), keys, "key", "left_semi"), without(docs, keys)
+    docs, keys = documents(sieving, LISTED + OTHERS), keyed_texts(documents(sieving, LISTED)).select("key").distinct()
+    picked, rest = pick(keyed_texts(docs), keys, "key"), without(docs, keys)
     assert in_order(tuples(picked.select("key.doc_id", "text"))) == in_order((n, text or "") for n, text in LISTED)
     assert in_order(tuples(rest)) == in_order((*row, *CLASHING) for row in OTHERS)
     for result in (picked, rest):
