@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm import arrays, log_bilinear
-from barsignals.llm.frames import texts_of, workspace
+from barsignals.llm.frames import lookup, texts_of, workspace
 from barsignals.llm.log_bilinear import Parameters
 from barsignals.sources.scratch import materialize
 
@@ -160,10 +160,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         scored = texts_of(docs).mapInArrow(partial(_score, model.network, model.common), _PARTIAL_SCORES)
         rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        # The frequent tokens, which would crowd this join, were looked up in the tasks.
+        # Frequent tokens were looked up in the tasks, but for long ones, such as an address in many footers.
+        asked = rows.select("row", F.explode("rare_tokens").alias("token"))
+        counts = model.counts.withColumn("fanout", F.col("count"))
         rare = (
-            rows.select("row", F.explode("rare_tokens").alias("token"))
-            .join(model.counts, "token")
+            lookup(asked, counts, "token", "row", extra_bytes=F.octet_length("token"))
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
         )

@@ -8,7 +8,10 @@ import pyarrow as pa
 import pytest
 
 from barsignals.llm import log_bilinear
+from barsignals.llm.frames import BROADCAST_BYTES_OPTION
 from barsignals.llm.language_model import LanguageModelOptions, fit_language_model, score_texts
+from barsignals.operators.skew import PIECE_ROWS_OPTION
+from barsignals.session import session_options
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, plain_words, prose
 from tests.support import assert_same_rows, tuples
 
@@ -27,7 +30,8 @@ def tokens(text: str | None) -> list[str | None]:
     return [*plain_words(text, lower=True), None]
 
 
-def test_counts_and_base_scores_equal_those_of_a_plain_loop(session, model):
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES_OPTION: "0", PIECE_ROWS_OPTION: "5"}], ids=["sent", "salted"])
+def test_counts_and_base_scores_equal_those_of_a_plain_loop(session, model, limits):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     total = counts.total()
     expected = [
@@ -36,7 +40,8 @@ def test_counts_and_base_scores_equal_those_of_a_plain_loop(session, model):
         for doc_id, text in ODD_ROWS + UNSEEN
         for own in [tokens(text)]
     ]
-    scored = tuples(score_texts(documents(session, ODD_ROWS + UNSEEN), model))
+    with session_options(session, limits):
+        scored = tuples(score_texts(documents(session, ODD_ROWS + UNSEEN), model))
     assert_same_rows([row[:5] for row in scored], expected)
     assert all(-math.inf < score < 0 for *_, score, _ in scored)
 
