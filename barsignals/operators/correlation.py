@@ -19,6 +19,8 @@ MIN_INDEX_DAYS = 20
 MIN_SHARED_DAYS = 260
 MIN_CORRELATION = 0.8
 BLOCK_TICKERS = 512
+# Small lists share a pack of about a block's tickers divided by this. Most pairs of a pack are of no use.
+PACKS_PER_BLOCK = 4
 # A one-pass variance or correlation that is this close to its limit is worked out again in two passes.
 DOUBT = 1e-7
 
@@ -75,28 +77,25 @@ def comovement_links(
     Pairs never become rows. A list is cut into blocks of about `block_tickers`, and each pair of blocks is a tile
     that one task correlates with a few matrix products. A tile returns one edge per linked ticker, so even a list
     whose members all move alike gives few edges. `lists` has a `list_id` and an array of `tickers`; lists with the
-    same members are worked out once.
+    same members are worked out once, and small lists share a tile.
     """
     returns = daily_returns(closes).packed(["gain"], F.count("*").alias("days")).where(F.col("days") >= min_days)
-    same_members = lists.groupBy(F.sort_array(F.array_distinct("tickers")).alias("tickers"))
-    members = same_members.agg(F.min("list_id").alias("list_id")).selectExpr(
-        "list_id", f"int(ceil(size(tickers) / {block_tickers})) AS blocks", "explode(tickers) AS ticker"
-    )
-    blocked = salted_lookup(members, returns, "ticker", salt_from="list_id").selectExpr(
+    blocked = salted_lookup(_pack_members(lists, block_tickers), returns, "ticker", salt_from="pack").selectExpr(
         "*", "int(pmod(xxhash64(ticker), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
     tiled = blocked.selectExpr(
-        "list_id",
+        "pack",
         "least(block, other) AS low_block",
         "greatest(block, other) AS high_block",
         "block <= other AS is_row",
         "block >= other AS is_column",
         "ticker",
+        "lists",
         f"{PACKED}.bar_date AS days",
         f"{PACKED}.gain AS gains",
     )
     link = partial(_link_tile, min_days=min_days, min_correlation=min_correlation)
-    tiles = tiled.groupBy("list_id", "low_block", "high_block")
+    tiles = tiled.groupBy("pack", "low_block", "high_block")
     return tiles.applyInArrow(lambda tile: link(tile), "ticker string, linked_ticker string")
 
 
@@ -113,10 +112,28 @@ def group_tickers(tickers: DataFrame, followers: DataFrame) -> DataFrame:
     )
 
 
+def _pack_members(lists: DataFrame, block_tickers: int) -> DataFrame:
+    """Per `pack`, which is a large list or several small ones: its `blocks`, and each `ticker` with its `lists`."""
+    same_members = lists.groupBy(F.sort_array(F.array_distinct("tickers")).alias("tickers"))
+    distinct = materialize(same_members.agg(F.min("list_id").alias("list_id")), "distinct-lists")
+    size, pack_tickers = F.size("tickers"), max(block_tickers // PACKS_PER_BLOCK, 1)
+    is_small = size <= pack_tickers
+    packs = distinct.where(is_small).agg(F.floor(F.sum(size) / pack_tickers) + 1).first()[0] or 1
+    number = F.when(is_small, F.pmod(F.xxhash64("list_id"), F.lit(packs))).otherwise(F.col("list_id"))
+    members = distinct.select(
+        F.struct(is_small.alias("is_shared"), number.alias("number")).alias("pack"),
+        F.ceil(size / block_tickers).cast("int").alias("blocks"),
+        F.explode("tickers").alias("ticker"),
+        "list_id",
+    )
+    return members.groupBy("pack", "blocks", "ticker").agg(F.collect_list("list_id").alias("lists"))
+
+
 def _link_tile(tile: pa.Table, min_days: int, min_correlation: float) -> pa.Table:
-    gains = _gain_matrix(tile)
+    gains, lists = _gain_matrix(tile), _list_matrix(tile)
     rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
-    row_places, column_places = np.nonzero(_are_linked(gains[rows], gains[columns], min_days, min_correlation))
+    correlated = _are_linked(gains[rows], gains[columns], min_days, min_correlation)
+    row_places, column_places = np.nonzero(correlated & (lists[rows] @ lists[columns].T))
     roots = _spanning_roots(len(gains), rows[row_places], columns[column_places])
     followers = np.flatnonzero(roots != np.arange(len(gains)))
     return pa.table({"ticker": tile["ticker"].take(followers), "linked_ticker": tile["ticker"].take(roots[followers])})
@@ -131,6 +148,15 @@ def _gain_matrix(tile: pa.Table) -> np.ndarray:
     return matrix
 
 
+def _list_matrix(tile: pa.Table) -> np.ndarray:
+    """One row per ticker and one column per list, true where the ticker is on the list."""
+    lists = tile["lists"].combine_chunks()
+    ids, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    matrix = np.zeros((tile.num_rows, len(ids)), bool)
+    matrix[lists.value_parent_indices().to_numpy(), places] = True
+    return matrix
+
+
 def _are_linked(left: np.ndarray, right: np.ndarray, min_days: int, min_correlation: float) -> np.ndarray:
     """For each row of `left` and of `right`, whether they correlate highly over enough days that both have."""
     has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from barsignals.operators.components import connected_components
 from barsignals.operators.correlation import comovement_links
@@ -30,7 +31,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert sorted(tuples(components)) == sorted(plain_components(edges).items())
 
 
-def test_tiles_link_what_all_pairs_would(spark):
+@pytest.mark.parametrize(("list_size", "block_tickers"), [(63, 8), (13, 160)])
+def test_tiles_link_what_all_pairs_of_each_list_would(spark, list_size, block_tickers):
     chance, days = np.random.default_rng(23), [date(2025, 1, 1) + timedelta(days=n) for n in range(80)]
     themes = chance.normal(0, 0.02, (6, len(days)))
     prices = {
@@ -41,10 +43,12 @@ def test_tiles_link_what_all_pairs_would(spark):
 
     returns = closes.apply(lambda series: series.dropna().pct_change())
     correlations = returns.corr(min_periods=73).stack()
-    expected = plain_components(correlations[correlations >= 0.8].index)
+    listed = [list(prices)[first : first + list_size] for first in range(0, len(prices), list_size - 1)]
+    pairs = correlations[correlations >= 0.8].index
+    expected = plain_components(pair for pair in pairs if any(set(pair) <= set(tickers) for tickers in listed))
 
     bars = frame(spark, "bar_date date, ticker string, close double", closes.stack().reset_index().values.tolist())
-    members = [(1, [*prices, "T00", "ABSENT"]), (2, []), (3, None)]
+    members = list(enumerate([*([*tickers, tickers[0], "ABSENT"] for tickers in listed), [], None]))
     lists = spark.createDataFrame(members, "list_id int, tickers array<string>")
     links = tuples(comovement_links(Series(bars, ("ticker",), ("bar_date",)), lists, min_days=73, block_tickers=8))
     assert 5 < len(expected) < 54 and plain_components(links) == expected
