@@ -30,6 +30,8 @@ from barsignals.llm.frames import limit_batches, shuffle_partitions, texts_of
 from barsignals.llm.vocabularies import Vocabulary
 
 BLOCK_BYTES = 16 << 20
+# A task holds a whole bucket of the word table, so there is at least one for this many bytes of text.
+BUCKET_BYTES = 32 << 20
 # The slot of a packet is where its words start in its block's list, or else this.
 OUTLINE = -1
 # In an outline, words count from 1 by frequency. Those that a block has once come last, in order, and share this.
@@ -49,13 +51,12 @@ _PACKET_SCHEMA = pa.schema(
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: `doc_id` and `ids`, as the tokenizer gives them for the whole text without special tokens.
 
-    A text that is null or has no words has no ids. The word table has two buckets for each shuffle partition. Their
-    number and `block_bytes` change only how the work is divided, never the result. Only tasks load the tokenizer;
-    they fail if it keeps white space.
+    A text that is null or has no words has no ids. The number of buckets and `block_bytes` change only how the work
+    is divided, never the result. Only tasks load the tokenizer; they fail if it keeps white space.
     Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     limit_batches(docs.sparkSession)
-    buckets = 2 * shuffle_partitions(docs.sparkSession)
+    buckets = bucket_count(docs)
     # With its rows in a fixed order, a task that has to be repeated makes the same blocks again.
     ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
     requests = ordered.mapInArrow(partial(_split, buckets, block_bytes), _PACKETS)
@@ -63,6 +64,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLO
     return answers.groupBy("block").applyInArrow(_assemble, "doc_id long, ids array<int>")
 
 
+def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """The parts of the word table: two for each shuffle partition, or as many more as the measured texts need."""
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(2 * shuffle_partitions(docs.sparkSession), text_bytes // bucket_bytes + 1)
+
+
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, output: str = "decoded") -> DataFrame:
     """Add the text of the column `ids`: their pieces, special ones included, joined by spaces.
 

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 
 from barsignals.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from barsignals.llm.vocabularies import read_vocabulary
-from barsignals.llm.word_bpe import decode_ids, encode_texts
+from barsignals.llm.word_bpe import bucket_count, decode_ids, encode_texts
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.support import tuples
 
@@ -52,3 +52,8 @@ def test_the_table_of_pieces_is_not_copied_into_every_row(session, vocabulary, c
 def test_a_tokenizer_that_keeps_white_space_is_refused(session):
     with pytest.raises(PythonException, match="drops white space"):
         encode_texts(documents(session, [(1, "text")]), read_vocabulary(BYTE_TOKENIZER)).collect()
+
+
+def test_the_word_table_has_more_buckets_for_more_text_however_few_the_partitions(session):
+    docs = documents(session, [(n, "é" * 50) for n in range(100)] + [(None, None)])
+    assert [bucket_count(docs, bucket_bytes) for bucket_bytes in (1 << 20, 300)] == [4, 34]
