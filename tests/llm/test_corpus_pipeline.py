@@ -38,19 +38,21 @@ def runs(request, spark, tmp_path_factory):
     corpora = {"odd": (docs + ODD_ROWS, labels, [(0, ITEM)]), "empty": ([], [], [])}
     folders = {name: write_corpus(tmp_path_factory.mktemp(name), *tables) for name, tables in corpora.items()}
 
-    def run(corpus: str) -> list[tuple]:
-        return tuples(corpus_pipeline.run(new_session(spark, FEW_TASKS), folders[corpus]).select("doc_id", "token_ids"))
+    def run(corpus: str, keep_stages: bool) -> list[tuple]:
+        output_dir = f"{folders[corpus]}/stages" if keep_stages else None
+        result = corpus_pipeline.run(new_session(spark, FEW_TASKS), folders[corpus], output_dir)
+        return tuples(result.select("doc_id", "token_ids"))
 
     yield from side_by_side(request, run)
 
 
-@pytest.mark.parametrize("corpus", ["odd"])
-def test_the_clean_documents_come_out_once_each_as_tokens(runs, corpus):
+@pytest.mark.parametrize(("corpus", "keep_stages"), [("odd", False)])
+def test_the_clean_documents_come_out_once_each_as_tokens(runs, corpus, keep_stages):
     tokenizer = read_vocabulary(WORD_TOKENIZER).tokenizer
     expected = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids) for n, text in {*CLEAN, *ODD_ROWS}]
-    assert in_order(runs[(corpus,)].result()) == in_order(expected)
+    assert in_order(runs[corpus, keep_stages].result()) == in_order(expected)
 
 
-@pytest.mark.parametrize("corpus", ["empty"])
-def test_empty_tables_give_no_rows(runs, corpus):
-    assert runs[(corpus,)].result() == []
+@pytest.mark.parametrize(("corpus", "keep_stages"), [("empty", False), ("empty", True)])
+def test_empty_tables_give_no_rows(runs, corpus, keep_stages):
+    assert runs[corpus, keep_stages].result() == []
