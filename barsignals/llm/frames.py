@@ -1,8 +1,9 @@
 """What the operators share on the Spark side: row keys, intermediate tables, and joins that stand hot keys."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,28 @@ BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A block of eager steps whose files go when it ends. It is given a function that stores a result for longer."""
     limit_batches(spark)
-    release_memory()
+    release_application_memory(spark)
     with session_options(spark, WORKSPACE_OPTIONS), temporary_results() as keep:
         yield keep
+    release_application_memory(spark)
+
+
+def release_application_memory(spark: SparkSession) -> None:
+    """Give back to the system what this process and its JVM have freed.
+
+    Compiling plan after plan leaves hundreds of megabytes with the JVM's allocator, outside the heap, where they count
+    against the container's limit. A JVM that lacks the command for this keeps them.
+    """
+    release_memory()
+    jvm = spark._jvm
+    command = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    command[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    command[1] = "systemTrimNativeHeap"
+    # The class that manages the beans is closed to reflection, so the call goes through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), command)
 
 
 def limit_batches(spark: SparkSession) -> None:
