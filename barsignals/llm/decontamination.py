@@ -158,8 +158,9 @@ def _matches_of_width(
 
     places = _suspect_passages(texts, known, width, sizes, options)
     distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
-    # A passage is few bytes but many windows, so adaptive execution would give them too few tasks.
-    passages = distinct.repartition(shuffle_partitions(texts.sparkSession), "passage")
+    # A passage is few bytes but many windows, so adaptive execution would give them too few tasks. They are stored
+    # first, as Spark drops a repartitioning that directly follows an aggregation by the same key.
+    passages = materialize(distinct, "distinct-passages").repartition(shuffle_partitions(texts.sparkSession), "passage")
     candidates = within_radius(_windows(_running_sums(passages, weights, width), sizes, options), prints, options)
     verified = materialize(_verified(candidates.join(passages, "passage"), weighted, width, options), "verified")
     found = lookup(places.drop("words"), verified, "passage", "key", extra_bytes=48 * F.size("items"))
