@@ -12,12 +12,15 @@ documents, and is compared with the items in three steps:
 
 A window can be that similar only if as large a share of its shingles is somewhere in the benchmark. So the others,
 nearly all of a corpus, are never fingerprinted, and nothing is lost by that.
+
+A document may also quote just a part of an item. So every span of 13 consecutive words of an item is indexed as well,
+and goes through the same steps. It has to appear word for word, which makes its radius 0.
 """
 
 import math
 import operator
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
@@ -46,6 +49,7 @@ class DecontaminationOptions:
         block_flips: The index lists the values within this many bits of an item's blocks.
         passage_starts: A long stretch of suspect text is cut into overlapping passages, in each of which this many
             windows start. It bounds the size of a row, and never changes the result.
+        span_words: So many consecutive words of an item count as the item, however little else of it is there.
     """
 
     shingle_words: int = 5
@@ -53,6 +57,11 @@ class DecontaminationOptions:
     blocks: int = 6
     block_flips: int = 2
     passage_starts: int = 512
+    span_words: int = 13
+
+    def __post_init__(self) -> None:
+        if self.span_words < self.shingle_words:
+            raise ValueError("span_words must be at least shingle_words")
 
     @property
     def radius(self) -> int:
@@ -68,6 +77,7 @@ def find_contamination(
     That one's `item_id` and `first_word` (from 0) are null, and its `similarity` 0, in a clean document. Ties go to
     the earlier place, then the lower id. Items without words match nothing, and repeated ones count once. A text with
     fewer words than an item is judged as if unrelated words followed it; a null text is clean.
+    `similarity` is always to the whole item, so it may be far below `min_percent` where only a span is found.
     Every row is answered, also with a null or repeated id; other columns are ignored; no rows give no rows.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "first_word", "item_id")).alias("closest")
@@ -145,35 +155,63 @@ def _matches_of_width(
     texts: DataFrame, items: DataFrame, width: int, sizes: list[int], options: DecontaminationOptions
 ) -> DataFrame:
     """The matches of the items whose shingles have `width` words. `sizes` lists their numbers of shingles."""
-    uses = _shingles(items, width, "item", "item_id").groupBy("item", "item_id", "shingle").count()
+    uses = _uses(items, width)
     weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight")
     known = materialize(uses.groupBy("shingle").agg(weight), "weights")
     weights = broadcast_if_small(known)
-    weighted = uses.join(weights, "shingle").withColumn("weight", F.expr("count * weight"))
-    weighted = materialize(weighted, "item-shingles")
-    totals = weighted.groupBy("item", "item_id").agg(
-        F.sum("count").cast("int").alias("size"), F.sum("weight").alias("item_weight"), *map(F.expr, _bit_sums())
-    )
-    prints = totals.select("item", "item_id", "size", "item_weight", _fingerprint("b{0} > 0").alias("item_print"))
+    weighted = _weighted(uses, weights)
+    prints = _prints(weighted).withColumn("whole_weight", F.col("item_weight"))
 
     places = _suspect_passages(texts, known, width, sizes, options)
     distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
     # A passage is few bytes but many windows, so adaptive execution would give them too few tasks. They are stored
     # first, as Spark drops a repartitioning that directly follows an aggregation by the same key.
     passages = materialize(distinct, "distinct-passages").repartition(shuffle_partitions(texts.sparkSession), "passage")
-    candidates = within_radius(_windows(_running_sums(passages, weights, width), sizes, options), prints, options)
-    verified = materialize(_verified(candidates.join(passages, "passage"), weighted, width, options), "verified")
+    sums = _running_sums(passages, weights, width)
+    candidates = within_radius(_windows(sums, sizes, options), prints, options)
+    similar = _verified(candidates.join(passages, "passage"), weighted, width, options)
+    if (span_size := options.span_words - width + 1) < sizes[-1]:
+        verbatim = replace(options, min_percent=100, blocks=1, block_flips=0)
+        spans = _weighted(_uses(_spans(items, options.span_words), width), weights)
+        wholes = weighted.groupBy(F.col("item").alias("whole")).agg(F.sum("weight").alias("whole_weight"))
+        span_prints = _prints(spans).withColumn("whole", F.col("item.whole")).join(wholes, "whole")
+        quotes = within_radius(_windows(sums, [span_size], verbatim), span_prints, verbatim)
+        similar = similar.union(_verified(quotes.join(passages, "passage"), spans, width, verbatim))
+    verified = materialize(_best_windows(similar), "verified")
     found = lookup(places.drop("words"), verified, "passage", "key", extra_bytes=48 * F.size("items"))
     return found.select("key", "offset", F.inline("items")).selectExpr(
         "key", "item_id", "similarity", "offset + start AS first_word"
     )
 
 
+def _spans(items: DataFrame, length: int) -> DataFrame:
+    """Every run of `length` words of the longer items, as an item of its own under the same `item_id`."""
+    longer = items.where(F.size("words") > length)
+    return longer.withColumn("start", F.expr(f"explode(sequence(0, size(words) - {length}))")).selectExpr(
+        "struct(item AS whole, start) AS item", "item_id", f"slice(words, start + 1, {length}) AS words"
+    )
+
+
+def _uses(items: DataFrame, width: int) -> DataFrame:
+    return _shingles(items, width, "item", "item_id").groupBy("item", "item_id", "shingle").count()
+
+
+def _weighted(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    return materialize(uses.join(weights, "shingle").withColumn("weight", F.expr("count * weight")), "item-shingles")
+
+
+def _prints(item_shingles: DataFrame) -> DataFrame:
+    totals = item_shingles.groupBy("item", "item_id").agg(
+        F.sum("count").cast("int").alias("size"), F.sum("weight").alias("item_weight"), *map(F.expr, _bit_sums())
+    )
+    return totals.select("item", "item_id", "size", "item_weight", _fingerprint("b{0} > 0").alias("item_print"))
+
+
 def _suspect_passages(
     texts: DataFrame, known: DataFrame, width: int, sizes: list[int], options: DecontaminationOptions
 ) -> DataFrame:
     """The stretches of `words`, from `offset` in the document `key`, in which a window could be similar enough."""
-    least_hits = math.ceil(sizes[0] * options.min_percent / 100)
+    least_hits = min(math.ceil(sizes[0] * options.min_percent / 100), options.span_words - width + 1)
     most_misses = sizes[-1] - math.ceil(sizes[-1] * options.min_percent / 100)
     shingles = _shingles(texts.select("key", _words("text").alias("words")), width, "key")
     hits = pick(shingles, known.select("shingle"), "shingle", salt="key").select("key", "position").distinct()
@@ -231,22 +269,27 @@ def _windows(passages: DataFrame, sizes: list[int], options: DecontaminationOpti
 
 
 def _verified(pairs: DataFrame, item_shingles: DataFrame, width: int, options: DecontaminationOptions) -> DataFrame:
-    """Per passage: the `items` in it, each with the `similarity` and `start` of its best window."""
-    pair = ["passage", "fanout", "start", "total", "item", "item_id", "item_weight"]
+    """The pairs of a window and an item or span that are similar enough, with the weight that they have `shared`."""
+    pair = ["passage", "fanout", "start", "total", "item", "item_id", "item_weight", "whole_weight"]
     windows = pairs.withColumn("words", F.expr(f"slice(words, start + 1, size + {width - 1})"))
     shingles = _shingles(windows, width, *pair)
     in_item = broadcast_if_small(item_shingles.select("item", "shingle", "count", "weight"))
-    shared = (
+    return (
         shingles.join(in_item, ["item", "shingle"])
         .groupBy(*pair, "shingle", "count", "weight")
         .agg(F.expr("least(count(*), count) * weight DIV count AS shared"))
         .groupBy(*pair)
         .agg(F.sum("shared").alias("shared"))
         .where(f"100 * shared >= {options.min_percent} * (total + item_weight - shared)")
+        .drop("item")
     )
-    best = F.expr("min(struct(-shared / (total + item_weight - shared) AS distance, start)) AS best")
+
+
+def _best_windows(pairs: DataFrame) -> DataFrame:
+    """Per passage: the `items` in it, each with the `similarity` and `start` of its best window."""
+    best = F.expr("min(struct(-shared / (total + whole_weight - shared) AS distance, start)) AS best")
     items = F.expr("collect_list(struct(item_id, -best.distance AS similarity, best.start)) AS items")
-    return shared.groupBy("passage", "fanout", "item_id").agg(best).groupBy("passage", "fanout").agg(items)
+    return pairs.groupBy("passage", "fanout", "item_id").agg(best).groupBy("passage", "fanout").agg(items)
 
 
 def _words(text: str) -> Column:

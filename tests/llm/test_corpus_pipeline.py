@@ -18,6 +18,9 @@ JUNK = [(n, "$$$ ".join(prose(n, 50).split())) for n in range(20, 26)]
 ITEM = prose(99, 30)
 # The last one is a near copy only once its footer is gone.
 SPOILED = [(30, f"{prose(30, 50)} {ITEM}"), (31, prose(0, 100)), (None, prose(1, 100)), (32, prose(2, 99))]
+# Its middle line recurs in the three documents, and so is gone before they are searched for the item.
+THREE_LINES = "\n".join(prose(n, 18) for n in (95, 96, 97))
+QUOTING = [(n, f"{prose(n, 45)} {THREE_LINES} {prose(n + 10, 45)}") for n in (40, 41, 42)]
 
 
 def write_corpus(folder: Path, docs: list, labels: list, items: list) -> str:
@@ -36,6 +39,7 @@ def runs(request, spark, tmp_path_factory):
     docs = [(n, f"{text}\n{prose(98, 60)}" if n in (10, 11, 32) else text) for n, text in CLEAN + JUNK + SPOILED]
     labels = [(n, 1) for n, _ in CLEAN[:15] + ODD_ROWS] + [(n, 0) for n, _ in JUNK[:4]]
     corpora = {"odd": (docs + ODD_ROWS, labels, [(0, ITEM)]), "empty": ([], [], [])}
+    corpora["quoting"] = (CLEAN + JUNK + QUOTING, labels, [(0, THREE_LINES)])
     folders = {name: write_corpus(tmp_path_factory.mktemp(name), *tables) for name, tables in corpora.items()}
 
     def run(corpus: str, keep_stages: bool) -> list[tuple]:
@@ -53,6 +57,11 @@ def test_the_clean_documents_come_out_once_each_as_tokens(runs, corpus, keep_sta
     assert in_order(runs[corpus, keep_stages].result()) == in_order(expected)
 
 
+@pytest.mark.parametrize(("corpus", "keep_stages"), [("quoting", False)])
+def test_an_item_is_still_found_once_line_dedup_took_its_middle(runs, corpus, keep_stages):
+    assert sorted(n for n, _ in runs[corpus, keep_stages].result()) == [n for n, _ in CLEAN]
+
+
 @pytest.mark.parametrize(("corpus", "keep_stages"), [("empty", False), ("empty", True)])
 def test_empty_tables_give_no_rows(runs, corpus, keep_stages):
     assert runs[corpus, keep_stages].result() == []

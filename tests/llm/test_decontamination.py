@@ -61,6 +61,7 @@ def closest_items(text: str | None) -> list[tuple[float, int, int | None]]:
         return list(zip(*(of[n:] for n in range(width))))
 
     items = {n: Counter(shingles(own, min(len(own), 5))) for n, item in ITEMS if (own := words(item))}
+    spans = {n: set(shingles(shingles(words(item), 5), 9)) for n, item in ITEMS}
     holders = Counter(shingle for item in items.values() for shingle in item)
 
     def weight(bag: Counter) -> int:
@@ -73,7 +74,9 @@ def closest_items(text: str | None) -> list[tuple[float, int, int | None]]:
         starts = range(len(own) - size + 1) if item.keys() & own else []
         windows = ((Counter(own[start : start + size]), start) for start in starts)
         best = min(((-weight(bag & item) / weight(bag | item), start) for bag, start in windows), default=(0, 0))
-        found += [(*best, item_id)] * (best[0] <= -0.8)
+        quotes = ((Counter(run), start) for start, run in enumerate(shingles(own, 9)) if run in spans[item_id])
+        matches = [best] * (best[0] <= -0.8) + [(-weight(bag) / weight(item), start) for bag, start in quotes]
+        found += [(*min(matches), item_id)] if matches else []
     return sorted(found)
 
 
@@ -85,11 +88,22 @@ def test_the_same_items_are_found_as_by_brute_force(request, limits, passage_sta
         for n, text in ROWS
         for found in [closest_items(text)]
     ]
-    assert {n for n, contaminated, *_ in expected if contaminated} == {0, 1, 2, 3, 5, 7, 8, 10, 11, 12, 13, 15, None}
+    whole, in_part = {0, 1, 2, 3, 5, 7, 8, 10, 11, 12, 13, 15, None}, {4, 9, 14}
+    assert {n for n, *_, similarity, _ in expected if similarity >= 0.8} == whole
+    assert {n for n, contaminated, *_ in expected if contaminated} == whole | in_part
     result = find_contamination(documents(spark, ROWS), frame(spark, BENCHMARK, ITEMS), options)
     assert_same_rows(tuples(result), expected)
 
 
+def test_any_thirteen_consecutive_words_of_an_item_are_found_but_not_twelve(session):
+    item = prose(101, 90).split()
+    quotes = [item[first : first + length] for length in (12, 13) for first in range(len(item) - length + 1)]
+    rows = [(n, f"just before {' '.join(quote)} afterwards") for n, quote in enumerate(quotes)]
+    found = find_contamination(documents(session, rows), frame(session, BENCHMARK, [(1, " ".join(item))]))
+    expected = [(n, 1, 2) if len(quote) == 13 else (n, None, None) for n, quote in enumerate(quotes)]
+    assert sorted(tuples(found.select("doc_id", "item_id", "first_word"))) == expected
+
+
 def test_the_blocks_find_each_fingerprint_within_the_radius_once(session):
     chance, options = random.Random(7), DecontaminationOptions()
     item = chance.getrandbits(64)
