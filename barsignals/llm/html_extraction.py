@@ -4,8 +4,9 @@ The pages of a host are aligned into its wrapper. A text that nearly all of them
 and so is a box that only rotates a few texts. The places where texts vary are slots for content. A page's article is
 the element that holds most of what varies.
 
-Induction covers every page. Only outlines of the pages are shuffled, and they are merged level by level in groups of
-bounded size, so a host of any size is spread over tasks.
+Induction covers every page, slot and text. The pages of a host with the same tree share a layout. Layouts are merged
+level by level in groups of bounded size, so a host of any size is spread over tasks, and the subtrees that one wrapper
+has no room for are merged into further ones. That gives every slot a place, and Spark counts the texts of each place.
 """
 
 from collections import defaultdict
@@ -13,11 +14,13 @@ from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barsignals.llm import arrays, wrappers
-from barsignals.llm.frames import lookup, workspace
+from barsignals.llm.frames import is_small, lookup, workspace
 from barsignals.llm.html_tree import PROSE_TAGS, TEXT, Node, parse_page
 from barsignals.llm.wrappers import Slot
 from barsignals.sources.scratch import materialize
@@ -33,8 +36,22 @@ MAIN_SHARE = 0.5
 MENU_TITLE_CHARS = 40
 BOX_TAGS = ("div", "section")
 MERGE_WIDTH = 256
+BATCH_SLOTS = 50_000
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+# Lists about the slots of a tree are in the order of its walk, which also gives each slot its number.
+_SLOTS = pa.list_(pa.struct({"own_chars": pa.int64(), "texts": pa.list_(pa.string())}))
+_OUTLINES = "host string, page long, part long, shape binary, slots array<struct<own_chars long, texts array<string>>>"
+_ALIGNED = pa.schema(
+    {
+        "layout": pa.int64(),
+        "numbers": pa.list_(pa.int32()),
+        "places": pa.list_(pa.int64()),
+        "scope": pa.int64(),
+        "shape": pa.binary(),
+    }
+)
+
 
 def extract_main_text(pages: DataFrame, merge_width: int = MERGE_WIDTH) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: `page_id`, `url`, the article's `text` and its `n_chars`.
@@ -46,11 +63,18 @@ def extract_main_text(pages: DataFrame, merge_width: int = MERGE_WIDTH) -> DataF
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    known = _induce_wrappers(rows.select("host", "html").dropna(), merge_width)
-    # Pages without a host get different names that no host can have, so that they don't crowd the join.
-    rows = rows.withColumn("host", F.expr("coalesce(host, concat('/', xxhash64(page_id, url)))"))
-    joined = lookup(rows, known, "host", F.struct("page_id", "url"), "left", F.length("host") + F.length("wrapper"))
-    texts = joined.drop("host").mapInArrow(_extract, "page_id long, url string, text string")
+    # Pages that take no part in induction get different keys, so that they don't crowd the join.
+    key = "if(host IS NULL OR html IS NULL, xxhash64(page_id, url), xxhash64(host, html))"
+    rows = rows.withColumn("page", F.expr(key))
+    members, known = _learn_layouts(rows.select("host", "page", "html").dropna(subset=["host", "html"]), merge_width)
+    salt, size = F.struct("page_id", "url"), F.length("wrapper")
+    if is_small(known, size):
+        joined = lookup(rows, members, "page", salt, "left").join(F.broadcast(known), "layout", "left")
+    else:
+        by_page = materialize(lookup(members, known, "layout", "page", extra_bytes=size), "page-wrappers")
+        joined = lookup(rows, by_page, "page", salt, "left", size)
+    joined = joined.select("page_id", "url", "html", "wrapper")
+    texts = joined.mapInArrow(_extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -71,7 +95,8 @@ class _AlignedPage:
 
     def __init__(self, page: Node, wrapper: Slot | None):
         self.root = wrappers.page_wrapper([page])
-        self.partners = {ours: theirs for theirs, ours in wrappers.match(wrapper, self.root)} if wrapper else {}
+        pairs = wrappers.match(wrapper, self.root) if wrapper else []
+        self.partners = {ours: theirs for theirs, ours in pairs if theirs.pages > 1}
         self.varying: set[Node] = set()
         self.weights: dict[Slot, float] = defaultdict(float)
         self._weigh(self.root, self.root)
@@ -132,7 +157,7 @@ def _constant_texts(known: Slot) -> set[str]:
 
 def _rotates(known: Slot) -> bool:
     """Whether a slot has about one text on each page, and nearly always one that other pages have there, too."""
-    repeats = sum(pages for pages in known.texts.values() if pages > 1)
+    repeats = known.other_repeats + sum(pages for pages in known.texts.values() if pages > 1)
     return MIN_PAGES_AMONG_VARYING <= known.pages > known.blocks / 2 and repeats >= CONSTANT_SHARE * known.blocks
 
 
@@ -144,52 +169,162 @@ def _is_menu(slot: Slot) -> bool:
     return not unlinked or (len(leaves) > 2 and unlinked == leaves[:1] and len(leaves[0].text) < MENU_TITLE_CHARS)
 
 
-def _induce_wrappers(pages: DataFrame, merge_width: int) -> DataFrame:
-    """The `wrapper` of each `host` with several articles, and as `fanout` its number of pages."""
+def _learn_layouts(pages: DataFrame, merge_width: int) -> tuple[DataFrame, DataFrame]:
+    """The `layout` of each `page`, and the `wrapper` of each layout: its tree, with the counts of its whole host."""
     with workspace(pages.sparkSession) as keep:
-        outlines = pages.mapInArrow(_outline, "host string, part long, wrapper binary")
-        articles = outlines.groupBy("host", "part").agg(F.min("wrapper").alias("wrapper"), F.count("*").alias("pages"))
-        parts, finished = materialize(articles, "outlines"), []
-        while not finished or not parts.isEmpty():
-            counts = parts.groupBy("host").agg(F.count("*").alias("fanout"))
-            counts = counts if finished else counts.where("fanout > 1")
-            hosts = materialize(counts.withColumn("groups", F.ceil(F.col("fanout") / merge_width)), "hosts")
-            dealt = lookup(parts, hosts, "host", "part").withColumn("group", F.expr("pmod(part, groups)"))
-            merged = dealt.groupBy("host", "group").applyInArrow(
-                _merge, "host string, part long, groups long, wrapper binary, pages long"
-            )
-            merged = materialize(merged, "wrappers")
-            finished.append(merged.where("groups = 1").selectExpr("host", "wrapper", "pages AS fanout"))
-            parts = merged.where("groups > 1").drop("groups")
-        return keep(reduce(DataFrame.union, finished), "wrappers")
+        outlines = pages.mapInArrow(_outline, _OUTLINES).withColumn("layout", F.xxhash64("host", "shape"))
+        outlines, fanout = materialize(outlines, "outlines"), F.count("*").alias("fanout")
+        layouts = outlines.groupBy("layout", "host", "shape", F.size("slots").alias("size")).agg(fanout)
+        layouts = materialize(layouts, "layouts")
+        places = _place_slots(layouts, merge_width)
+        counts = _count_texts(_article_slots(outlines, layouts, places), places)
+        counted = lookup(places, counts, "place", "layout", extra_bytes=48 * F.size("texts"))
+        slot = F.struct("number", "pages", "blocks", "own_chars", "texts", "other_repeats")
+        filled = layouts.join(counted.groupBy("layout").agg(F.collect_list(slot).alias("counts")), "layout", "left")
+        filled = filled.select("layout", "fanout", "shape", "counts")
+        known = filled.mapInArrow(_fill_in_counts, "layout long, fanout long, wrapper binary")
+        members = outlines.groupBy("page").agg(F.min("layout").alias("layout"), fanout)
+        return keep(members, "page-layouts"), keep(known, "wrappers")
+
+
+def _place_slots(layouts: DataFrame, merge_width: int) -> DataFrame:
+    """For each slot of each `layout`, by `number`: its `place`, which it shares with the slots aligned with it.
+
+    The trees of a scope are merged into one wrapper. The first scopes are the hosts. What their wrappers leave out is
+    split into smaller scopes, by parent and label, until every slot is placed.
+    """
+    trees = layouts.selectExpr("layout", "sequence(0, size - 1) AS numbers", "xxhash64(host) AS scope", "shape")
+    placed = []
+    while not placed or not trees.isEmpty():
+        known = _induce_wrappers(trees.selectExpr("scope", "layout AS part", "shape AS wrapper"), merge_width)
+        joined = lookup(trees, known, "scope", "layout", "left", F.length("wrapper"))
+        aligned = materialize(joined.mapInArrow(_align, from_arrow_schema(_ALIGNED)), "aligned")
+        placed.append(aligned.selectExpr("layout", "inline(arrays_zip(numbers, places)) AS (number, place)"))
+        trees = aligned.where("places IS NULL").drop("places")
+    return reduce(DataFrame.union, placed)
+
+
+def _induce_wrappers(trees: DataFrame, merge_width: int) -> DataFrame:
+    """The `wrapper` of each `scope` with several trees, and as `fanout` their number."""
+    parts, finished = trees.withColumn("trees", F.lit(1)), []
+    while not finished or not parts.isEmpty():
+        counts = parts.groupBy("scope").agg(F.count("*").alias("fanout"))
+        counts = counts if finished else counts.where("fanout > 1")
+        scopes = materialize(counts.withColumn("groups", F.ceil(F.col("fanout") / merge_width)), "scopes")
+        dealt = lookup(parts, scopes, "scope", "part").withColumn("group", F.expr("pmod(part, groups)"))
+        merged = dealt.groupBy("scope", "group").applyInArrow(
+            _merge, "scope long, part long, groups long, wrapper binary, trees long"
+        )
+        merged = materialize(merged, "wrappers")
+        finished.append(merged.where("groups = 1").selectExpr("scope", "wrapper", "trees AS fanout"))
+        parts = merged.where("groups > 1").drop("groups")
+    return reduce(DataFrame.union, finished)
+
+
+def _article_slots(outlines: DataFrame, layouts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `place`, `own_chars` and `texts` of each slot of one page of every article."""
+    articles = outlines.groupBy("host", "part").agg(F.min(F.struct("layout", "slots")).alias("first"))
+    lists = places.groupBy("layout").agg(F.expr("sort_array(collect_list(struct(number, place))).place AS places"))
+    lists = materialize(lists.join(layouts.select("layout", "fanout"), "layout"), "places")
+    joined = lookup(articles.select("part", "first.*"), lists, "layout", "part", extra_bytes=8 * F.size("places"))
+    slots = joined.selectExpr("inline(arrays_zip(places, slots)) AS (place, slot)")
+    return materialize(slots.select("place", "slot.*"), "article-slots")
+
+
+def _count_texts(slots: DataFrame, places: DataFrame) -> DataFrame:
+    """The exact counts of each `place` that several articles have, and as `fanout` its number of layouts.
+
+    Only texts that are common enough to be constant are needed by name, so a row is about as large as a page's slot.
+    """
+    totals = slots.groupBy("place").agg(
+        F.count("*").alias("pages"), F.sum(F.size("texts")).alias("blocks"), F.sum("own_chars").alias("own_chars")
+    )
+    totals = materialize(totals.where("pages > 1"), "place-totals")
+    repeated = slots.select("place", F.explode("texts").alias("text")).groupBy("place", "text").count()
+    repeated = lookup(repeated.where("count > 1"), totals.withColumnRenamed("blocks", "fanout"), "place", "text")
+    common = F.col("count") >= CONSTANT_SHARE * F.col("pages")
+    tallies = repeated.groupBy("place").agg(
+        F.collect_list(F.when(common, F.struct("text", "count"))).alias("texts"),
+        F.sum(F.when(~common, F.col("count"))).alias("other_repeats"),
+    )
+    counts = totals.join(tallies, "place", "left").withColumn("texts", F.coalesce("texts", F.array()))
+    fanouts = places.groupBy("place").agg(F.count("*").alias("fanout"))
+    return materialize(counts.fillna(0, "other_repeats").join(fanouts, "place"), "place-counts")
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's wrapper, and as `part` a hash that the copies of an article have in common."""
+    """Each page's `shape`, what its `slots` hold, and as `part` a hash that the copies of an article have in common."""
     for batch in arrays.sized_batches(batches, "html"):
-        articles, outlines = [], []
+        articles, shapes, slots = [], [], []
         for html in batch["html"].to_pylist():
             wrapper = wrappers.page_wrapper([parse_page(html)])
             articles.append(_article_signature(wrapper))
-            outlines.append(wrappers.dumps(wrapper))
+            shapes.append(wrappers.dumps(wrappers.shape(wrapper)))
+            slots.append([(slot.own_chars, list(slot.texts)) for slot in wrapper.walk()])
         parts = arrays.hash_strings(pa.array(articles)).view("int64")
-        yield pa.record_batch({"host": batch["host"], "part": parts, "wrapper": outlines})
+        outlines = {"part": parts, "shape": shapes, "slots": pa.array(slots, _SLOTS)}
+        yield pa.record_batch({"host": batch["host"], "page": batch["page"], **outlines})
 
 
 def _article_signature(wrapper: Slot) -> str:
-    """The hashes of the page's headlines and of the texts of its fullest slot."""
+    """The hashes of the page's headlines, and of the texts of its fullest slot and of its fullest paragraphs.
+
+    The paragraphs tell articles apart where the fullest slot is a long list that the whole host has.
+    """
     slots = list(wrapper.walk())
     headlines = [below for slot in slots if slot.tag == "h1" for below in slot.children]
-    return " ".join(text for slot in [*headlines, max(slots, key=lambda slot: slot.own_chars)] for text in slot.texts)
+    paragraphs = [below for slot in slots if slot.tag == "p" for below in slot.children]
+    fullest = [max(among, key=lambda slot: slot.own_chars) for among in (slots, paragraphs) if among]
+    return " ".join(text for slot in headlines + fullest for text in slot.texts)
 
 
 def _merge(group: pa.Table) -> pa.Table:
-    """A group's wrappers as one, which is the host's own if it has no other group."""
+    """A group's wrappers as one, which is the scope's own if it has no other group."""
     wrapper = reduce(wrappers.merge, (wrappers.loads(data.as_py()) for data in group.sort_by("part")["wrapper"]))
-    host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
-    data = wrappers.dumps(wrappers.finished(wrapper) if groups == 1 else wrapper)
-    pages = sum(group["pages"].to_pylist())
-    return pa.Table.from_pylist([{"host": host, "part": number, "groups": groups, "wrapper": data, "pages": pages}])
+    scope, number, groups = (group[name][0].as_py() for name in ("scope", "group", "groups"))
+    data, trees = wrappers.dumps(wrapper), sum(group["trees"].to_pylist())
+    return pa.Table.from_pylist([{"scope": scope, "part": number, "groups": groups, "wrapper": data, "trees": trees}])
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(maxsize=128)(wrappers.loads)
+    for batch in arrays.sized_batches(batches, "numbers", BATCH_SLOTS):
+        rows = [row for tree in batch.to_pylist() for row in _aligned(tree, load(tree["wrapper"] or tree["shape"]))]
+        yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
+
+
+def _aligned(tree: dict, wrapper: Slot) -> Iterator[dict]:
+    """A row with the `places` of a tree's slots that the wrapper has, and the rest as trees of smaller scopes."""
+    root, layout = wrappers.loads(tree["shape"]), tree["layout"]
+    numbers = dict(zip(root.walk(), tree["numbers"]))
+    theirs = {slot: number for number, slot in enumerate(wrapper.walk())}
+    partners = {ours: slot for slot, ours in wrappers.match(wrapper, root)}
+    places = {ours: _id_within(tree["scope"], theirs[slot]) for ours, slot in partners.items()}
+    own = {numbers[slot]: place for slot, place in places.items() if numbers[slot] is not None}
+    yield {"layout": layout, "numbers": list(own), "places": list(own.values())}
+    for parent, row in wrappers.unmatched(partners):
+        # The parent has its place already. It comes along without a number, to hold the row together.
+        shape = wrappers.dumps(Slot(parent.label, children=row))
+        rest = [None, *(numbers[slot] for child in row for slot in child.walk())]
+        yield {"layout": layout, "numbers": rest, "scope": _id_within(places[parent], row[0].label), "shape": shape}
+
+
+def _id_within(outer: int, name: int | str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{outer} {name}") - 2**63
+
+
+def _fill_in_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        filled = []
+        for shape, counts in zip(batch["shape"], batch["counts"]):
+            slots = list(wrappers.loads(shape.as_py()).walk())
+            for count in counts.as_py() or []:
+                slot = slots[count["number"]]
+                slot.pages, slot.blocks, slot.own_chars = count["pages"], count["blocks"], count["own_chars"]
+                slot.texts = {each["text"]: each["count"] for each in count["texts"]}
+                slot.other_repeats = count["other_repeats"]
+            filled.append(wrappers.dumps(slots[0]))
+        yield batch.select(["layout", "fanout"]).append_column("wrapper", pa.array(filled, pa.binary()))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

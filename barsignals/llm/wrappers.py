@@ -1,7 +1,7 @@
 """A host's wrapper: the trees of its pages laid over each other, with a tally of the texts at each place.
 
 Trees are aligned by simple tree matching (Yang, 1991). A page is a wrapper of one page, and two wrappers merge into
-one of bounded size, so the pages of a large host can be worked on in parts.
+one with a bounded number of slots. Tallies are never cut, so many pages are merged as shapes, which have none.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ import xxhash
 
 from barsignals.llm.html_tree import PROSE_TAGS, TEXT, Node
 
-# A slot's tally is cut back to its most frequent texts when it has twice as many. Counts can only err too low.
-MAX_TEXTS = 32
-# Beyond this size, a wrapper forgets the slots that the fewest pages have. Their texts then count as varying.
+# A wrapper grows to this size, or that of its largest page. Its rarer slots are left for further wrappers to take.
 MAX_SLOTS = 1000
 # In long rows of siblings, a node is matched only with those this close to its own relative position.
 BAND = 64
@@ -32,6 +30,7 @@ class Slot:
         blocks: For a text slot, the sum over those pages of their different texts there.
         own_chars: For a text slot, the characters outside links that all those pages have there.
         texts: For a text slot, the number of pages with each text, by its hash.
+        other_repeats: The sum of those numbers for the texts that several pages have, but that `texts` doesn't list.
         nodes: In the wrapper of a single page, the nodes that it stands for.
     """
 
@@ -40,6 +39,7 @@ class Slot:
     blocks: int = 0
     own_chars: int = 0
     texts: dict[str, int] = field(default_factory=dict)
+    other_repeats: int = 0
     children: list[Slot] = field(default_factory=list)
     nodes: list[Node] = field(default_factory=list)
 
@@ -79,6 +79,11 @@ def page_wrapper(nodes: list[Node]) -> Slot:
     return slot
 
 
+def shape(wrapper: Slot) -> Slot:
+    """Just the tree of labels."""
+    return Slot(wrapper.label, children=list(map(shape, wrapper.children)))
+
+
 def match(one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
     """A largest matching of two trees' slots that keeps labels, parents and the order of siblings."""
     if one.label != other.label:
@@ -107,28 +112,32 @@ def match(one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
 def merge(wrapper: Slot, other: Slot) -> Slot:
     """Add the pages of `other` to `wrapper`. Slots without a match are put in after their nearest matched sibling."""
     partners = {theirs: ours for ours, theirs in match(wrapper, other)}
-    grown = False
+    grown, size = False, max(MAX_SLOTS, *(len(list(each.walk())) for each in (wrapper, other)))
     for theirs, ours in partners.items():
         ours.pages += theirs.pages
         ours.blocks += theirs.blocks
         ours.own_chars += theirs.own_chars
-        _add_texts(ours, theirs.texts)
+        for text, pages in theirs.texts.items():
+            ours.texts[text] = ours.texts.get(text, 0) + pages
         previous = None
         for child in theirs.children:
             if child not in partners:
                 ours.children.insert(ours.children.index(previous) + 1 if previous else 0, child)
                 grown = True
             previous = partners.get(child, child)
-    if grown and len(pages := sorted((slot.pages for slot in wrapper.walk()), reverse=True)) > MAX_SLOTS:
-        _forget_rare(wrapper, pages[MAX_SLOTS])
+    if grown and len(pages := sorted((slot.pages for slot in wrapper.walk()), reverse=True)) > size:
+        _leave_out_rare(wrapper, size, pages[size])
     return wrapper
 
 
-def finished(wrapper: Slot) -> Slot:
-    """Once no more pages come, the texts that only one page has are of no use, and they are most of the size."""
-    for slot in wrapper.walk():
-        slot.texts = {text: pages for text, pages in slot.texts.items() if pages > 1}
-    return wrapper
+def unmatched(partners: dict[Slot, Slot]) -> Iterator[tuple[Slot, list[Slot]]]:
+    """The subtrees of a page that found no partner, in rows of siblings with one label, each with its parent."""
+    for parent in partners:
+        rows: dict[str, list[Slot]] = {}
+        for child in parent.children:
+            if child not in partners:
+                rows.setdefault(child.label, []).append(child)
+        yield from ((parent, row) for row in rows.values())
 
 
 def dumps(wrapper: Slot) -> bytes:
@@ -139,16 +148,9 @@ def loads(data: bytes) -> Slot:
     return _from_lists(json.loads(zlib.decompress(data)))
 
 
-def _add_texts(slot: Slot, texts: dict[str, int]) -> None:
-    for text, pages in texts.items():
-        slot.texts[text] = slot.texts.get(text, 0) + pages
-    if len(slot.texts) > 2 * MAX_TEXTS:
-        slot.texts = dict(sorted(slot.texts.items(), key=lambda item: item[1])[-MAX_TEXTS:])
-
-
-def _forget_rare(wrapper: Slot, limit: int) -> None:
+def _leave_out_rare(wrapper: Slot, size: int, limit: int) -> None:
     """Keep the slots with more pages than `limit`, and of those with just as many, the ones nearest the root."""
-    room = MAX_SLOTS - sum(slot.pages > limit for slot in wrapper.walk())
+    room = size - sum(slot.pages > limit for slot in wrapper.walk())
     waiting = [wrapper]
     for slot in waiting:
         kept = []
@@ -161,7 +163,8 @@ def _forget_rare(wrapper: Slot, limit: int) -> None:
 
 
 def _as_lists(slot: Slot) -> list:
-    return [slot.label, slot.pages, slot.blocks, slot.own_chars, slot.texts, list(map(_as_lists, slot.children))]
+    counts = [slot.pages, slot.blocks, slot.own_chars, slot.texts, slot.other_repeats]
+    return [slot.label, *counts, list(map(_as_lists, slot.children))]
 
 
 def _from_lists(fields: list) -> Slot:

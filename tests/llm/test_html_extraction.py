@@ -63,6 +63,27 @@ def test_all_pages_of_all_hosts_also_when_merged_in_several_levels(cramped):
     assert in_order(tuples(result)) == in_order(expected)
 
 
+def test_template_is_known_however_many_texts_and_slots_a_host_has(session):
+    def notice(seed: int, entries: int) -> str:
+        return "".join(f"<li>{prose(-1000 * seed - k, 12)}</li>" for k in range(entries))
+
+    def boxes(section: int) -> str:
+        names = (prose(1000 * section + k, 4).replace(" ", "") for k in range(60))
+        return "".join(f'<div class="{name}">{prose(section + k, 12)}</div>' for k, name in enumerate(names))
+
+    sites = [("notice", n, f"<ul>{notice(900, 100)}</ul>") for n in range(8)]
+    sites += [("rotating", n, f'<div class="x">{prose(10**6 + n % 100, 9)}</div>') for n in range(256)]
+    sites += [("sections", n, boxes(n % 20)) for n in range(60)]
+    sites += [("columns", n, f"<div>{boxes(n % 20)}</div><div>Printed here</div>") for n in range(60)]
+    made = [(f"https://{host}.example/{n}", furniture, page("flat", n)[1]) for host, n, furniture in sites]
+    rows = [
+        (n, url, f"<article>{furniture}<p>{article.replace('\n\n', '</p><p>')}</p></article>")
+        for n, (url, furniture, article) in enumerate(made)
+    ]
+    found = dict(tuples(extract_main_text(frame(session, PAGES, rows).coalesce(2)).select("url", "text")))
+    assert {url.split("/")[2] for url, _, article in made if found[url] != article} == set()
+
+
 def test_an_empty_table_gives_no_rows(session):
     assert extract_main_text(frame(session, PAGES, [])).isEmpty()
 
