@@ -20,12 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm import arrays
-from barsignals.llm.frames import broadcast_if_small, doc_key, keyed_texts, lookup, workspace
+from barsignals.llm import arrays, minhash
+from barsignals.llm.frames import broadcast_if_small, doc_key, keyed_texts, lookup, pick, workspace
+from barsignals.llm.near_duplicates import MinHashOptions
 from barsignals.sources.scratch import materialize
 
 # A cell is the hash of a token without digits together with its place in the line.
 _LINES = "key struct<doc_id long, text_hash long>, line_no int, leaf long, line long, n_tokens int, cells array<int>"
+_SHINGLES = "key struct<doc_id long, text_hash long>, fanout long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class TemplateOptions:
         constant_share: A constant token is in `min_texts` of its leaf's lines, and in at least this share of them.
         min_similarity: The share of a line's tokens that must be constants or numbers for it to be generalised.
         min_constants: And the share that must be constants. Any other line is its own template, token for token.
+        passage_tokens: A line with more tokens than this is a passage, and recurs from two different texts on. While
+            fewer than `min_texts` have it, it stays in the one with the least id, and in that one's exact copies.
+        near_copies: If given, two texts that are this alike both keep the passages they share. A later search for near
+            duplicates can then drop one of them whole, where it would no longer recognise what is left of it.
     """
 
     min_texts: int = 3
@@ -45,6 +51,8 @@ class TemplateOptions:
     constant_share: float = 0.1
     min_similarity: float = 0.7
     min_constants: float = 0.3
+    passage_tokens: int = 50
+    near_copies: MinHashOptions | None = None
 
 
 def drop_template_lines(
@@ -58,22 +66,64 @@ def drop_template_lines(
     """
     with workspace(docs.sparkSession) as keep:
         lines = _with_templates(_lines_in_shared_leaves(keyed_texts(docs), options), options)
-        uses = lines.groupBy("template").agg(F.count_distinct("key.text_hash").alias("n"), F.count("*").alias("fanout"))
-        recurring = materialize(uses.where(F.col("n") >= options.min_texts), "recurring-templates")
-        dropped = lookup(lines, recurring, "template", "key").groupBy("key").agg(F.collect_set("line_no").alias("gone"))
-        dropped = keep(dropped, "dropped-lines")
+        surplus = _surplus_lines(lines, options)
+        if options.near_copies:
+            surplus = _spare_near_copies(keyed_texts(docs), materialize(surplus, "surplus-lines"), options.near_copies)
+        dropped = keep(_numbers_by_text(surplus), "dropped-lines")
 
     rows = docs.drop(count_column) if count_column else docs
     packed = rows.select(doc_key(rows).alias("key"), F.struct("*").alias("row"))
     joined = packed.join(broadcast_if_small(dropped, 4 * F.size("gone")), "key", "left")
-    split = joined.withColumn("lines", F.when(F.isnotnull("gone"), F.split("row.text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
-    text = F.when(F.isnull("gone"), F.col("row.text")).otherwise(shortened)
-    columns = [(text if name == "text" else F.col("row")[name]).alias(name) for name in rows.columns]
+    columns = [(F.col("text") if name == "text" else F.col("row")[name]).alias(name) for name in rows.columns]
     if count_column:
         columns.append(F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias(count_column))
-    return split.select(*columns)
+    return _shortened(joined, F.col("row.text")).select(*columns)
+
+
+def _numbers_by_text(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("key").agg(F.collect_set("line_no").alias("gone"))
+
+
+def _shortened(rows: DataFrame, text: Column) -> DataFrame:
+    """The rows with a `text` that lacks the lines whose numbers are in `gone`."""
+    split = rows.withColumn("lines", F.when(F.isnotnull("gone"), F.split(text, "\n")))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    return split.withColumn("text", F.when(F.isnull("gone"), text).otherwise(shortened))
+
+
+def _recurs(texts: str, options: TemplateOptions) -> Column:
+    return F.expr(f"{texts} >= {options.min_texts} OR ({texts} >= 2 AND n_tokens > {options.passage_tokens})")
+
+
+def _surplus_lines(lines: DataFrame, options: TemplateOptions) -> DataFrame:
+    """`key` and `line_no` of the lines to drop, and as `keeper` the key of the text in which a passage stays."""
+    uses = lines.groupBy("template").agg(
+        F.count_distinct("key.text_hash").alias("n"),
+        F.count("*").alias("fanout"),
+        F.max("n_tokens").alias("n_tokens"),
+        F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first"),
+    )
+    keeper = F.when(F.col("n") < options.min_texts, F.col("first")).alias("keeper")
+    recurring = uses.where(_recurs("n", options)).select("template", "fanout", keeper)
+    found = lookup(lines, materialize(recurring, "recurring-templates"), "template", "key")
+    return found.where("NOT keeper.text_hash <=> key.text_hash").select("key", "line_no", "keeper")
+
+
+def _spare_near_copies(texts: DataFrame, surplus: DataFrame, options: MinHashOptions) -> DataFrame:
+    """The surplus lines, less the passages of texts that are near copies of their keepers once boilerplate is gone."""
+    pairs = surplus.where("keeper IS NOT NULL").select("key", "keeper").distinct()
+    ends = pairs.selectExpr("explode(array(key, keeper)) AS key").groupBy("key").agg(F.count("*").alias("fanout"))
+    wanted = materialize(ends.join(_numbers_by_text(surplus.where("keeper IS NULL")), "key", "left"), "sharing-texts")
+    found = pick(texts, wanted, "key", extra_bytes=F.expr("4 * coalesce(array_size(gone), 0)")).dropDuplicates(["key"])
+    cleaned = _shortened(found, F.col("text")).select("key", "fanout", "text")
+    sets = materialize(cleaned.mapInArrow(partial(_shingle, options.shingle_words), _SHINGLES), "shingle-sets")
+    pairs = lookup(pairs, sets, "key", "keeper", extra_bytes=8 * F.size("shingles"))
+    pairs = lookup(pairs, sets.toDF("keeper", "fanout", "others"), "keeper", "key", extra_bytes=8 * F.size("others"))
+    shared = F.size(F.array_intersect("shingles", "others")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("others")
+    alike = pairs.where((100 + options.min_percent) * shared >= options.min_percent * both).select("key", "keeper")
+    return surplus.join(materialize(alike, "near-copies"), ["key", "keeper"], "left_anti")
 
 
 def _lines_in_shared_leaves(texts: DataFrame, options: TemplateOptions) -> DataFrame:
@@ -83,13 +133,13 @@ def _lines_in_shared_leaves(texts: DataFrame, options: TemplateOptions) -> DataF
     """
     lines = texts.mapInArrow(partial(_parse, options.leading_tokens), _LINES)
     leaf_size = F.count_distinct("line", "key.text_hash").alias("leaf_size")
-    leaves = lines.groupBy("leaf").agg(leaf_size, F.count("*").alias("fanout"))
-    shared = materialize(leaves.where(F.col("leaf_size") >= options.min_texts), "leaves")
+    leaves = lines.groupBy("leaf").agg(leaf_size, F.count("*").alias("fanout"), F.max("n_tokens").alias("n_tokens"))
+    shared = materialize(leaves.where(_recurs("leaf_size", options)).drop("n_tokens"), "leaves")
     return materialize(lookup(lines, shared, "leaf", "key"), "shared-lines")
 
 
 def _with_templates(lines: DataFrame, options: TemplateOptions) -> DataFrame:
-    """`key`, `line_no` and a hash of the `template`: the leaf's main one if the line is like it, else its own."""
+    """`key`, `line_no`, `n_tokens` and a hash of the `template`: the leaf's main one if it fits, else its own."""
     variants = lines.groupBy("leaf", "leaf_size", "line", "cells").agg(
         F.count_distinct("key.text_hash").alias("texts"), F.count("*").alias("uses")
     )
@@ -114,7 +164,14 @@ def _with_templates(lines: DataFrame, options: TemplateOptions) -> DataFrame:
         return F.expr(f"{with_numbers} AND size({tokens}) >= {options.min_constants} * n_tokens")
 
     template = F.when(fits("main"), F.col("leaf")).when(fits("constants"), F.xxhash64("leaf", "constants"))
-    return materialize(matched.select("key", "line_no", F.coalesce(template, "line").alias("template")), "templates")
+    template = F.coalesce(template, "line").alias("template")
+    return materialize(matched.select("key", "line_no", "n_tokens", template), "templates")
+
+
+def _shingle(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.sized_batches(batches, "text"):
+        shingles, counts = minhash.shingle_sets(batch["text"], length)
+        yield batch.drop_columns("text").append_column("shingles", arrays.as_lists(shingles.view(np.int64), counts))
 
 
 def _parse(leading_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

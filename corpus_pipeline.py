@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from barsignals.llm.decontamination import drop_contaminated
 from barsignals.llm.jobs import WORD_TOKENIZER, read_corpus_table
-from barsignals.llm.line_templates import drop_template_lines
-from barsignals.llm.near_duplicates import drop_near_duplicates
+from barsignals.llm.line_templates import TemplateOptions, drop_template_lines
+from barsignals.llm.near_duplicates import MinHashOptions, drop_near_duplicates
 from barsignals.llm.quality_classifier import drop_low_quality, fit_quality_model
 from barsignals.llm.stages import resume_stages, run_stages
 from barsignals.llm.vocabularies import read_vocabulary
@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines whose templates recur across documents, and count `n_chars` anew. Every row stays."""
-    shortened = drop_template_lines(docs, count_column=None)
+    shortened = drop_template_lines(docs, TemplateOptions(near_copies=MinHashOptions()), count_column=None)
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
 

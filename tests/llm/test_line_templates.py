@@ -1,6 +1,9 @@
 """Boilerplate lines go, also with variable fields, and all other text stays as it is."""
 
-from barsignals.llm.line_templates import drop_template_lines
+import pytest
+
+from barsignals.llm.line_templates import TemplateOptions, drop_template_lines
+from barsignals.llm.near_duplicates import MinHashOptions
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order, prose
 from tests.support import tuples
 
@@ -31,5 +34,21 @@ def test_recurring_templates_go_and_nothing_else(cramped):
     assert in_order(tuples(result)) == in_order((n, text, *CLASHING, count) for n, text, count in expected)
 
 
+@pytest.mark.parametrize("near_copies", [None, MinHashOptions()])
+def test_a_passage_of_two_texts_stays_only_in_the_first_unless_near_copies_are_spared(session, near_copies):
+    passage, shorter, footer = prose(2, 51), prose(3, 50), prose(4, 40)
+    first = f"{prose(5, 30)}\n{passage}"
+    cases = [
+        *((n, first, first) for n in (1, 9)),
+        *((n, f"{passage}\n{prose(6, 30)}", prose(6, 30)) for n in (None, 2)),
+        *((n, f"{shorter}\n{prose(n, 30)}\n{footer}", f"{shorter}\n{prose(n, 30)}") for n in (13, 14)),
+        (20, f"{PASSAGE}\nOne ending", f"{PASSAGE}\nOne ending"),
+        (21, f"{PASSAGE}\nAnother\n{footer}", f"{PASSAGE}\nAnother" if near_copies else "Another"),
+    ]
+    docs = documents(session, [(n, text) for n, text, _ in cases])
+    result = drop_template_lines(docs, TemplateOptions(near_copies=near_copies))
+    assert in_order(tuples(result.select("doc_id", "text"))) == in_order((n, text) for n, _, text in cases)
+
+
 def test_an_empty_table_gives_no_rows(session):
     assert drop_template_lines(documents(session, [])).isEmpty()
