@@ -256,13 +256,17 @@ def _running_sums(passages: DataFrame, weights: DataFrame, width: int) -> DataFr
 
 
 def _windows(passages: DataFrame, sizes: list[int], options: DecontaminationOptions) -> DataFrame:
-    """The `fingerprint` and `total` weight of each window, by `start` and `size`, that has enough known shingles."""
+    """The `fingerprint` and `total` weight of each window, by `start` and `size`, that has enough known shingles.
+
+    A window's row gets only the sums at its two ends. Spark may hold all rows that it makes from one passage at once,
+    and with the passage's whole `sums` in each, those take gigabytes.
+    """
+    enough_hits = f"100 * (sums[n + size].hits - sums[n].hits) >= {options.min_percent} * size"
+    starts = f"filter(sequence(0, size(sums) - size - 1), n -> {enough_hits})"
+    ends = f"inline(transform({starts}, n -> struct(n AS start, sums[n] AS before, sums[n + size] AS after)))"
     return (
-        passages.withColumn("size", F.explode(F.lit(sizes)))
-        .where("size < size(sums)")
-        .withColumn("start", F.expr("explode(sequence(0, size(sums) - size - 1))"))
-        .withColumns({"before": F.expr("sums[start]"), "after": F.expr("sums[start + size]")})
-        .where(f"100 * (after.hits - before.hits) >= {options.min_percent} * size")
+        passages.withColumn("size", F.explode(F.filter(F.lit(sizes), lambda size: size < F.size("sums"))))
+        .selectExpr("passage", "size", ends)
         .withColumn("fingerprint", _fingerprint("after.b{0} > before.b{0}"))
         .selectExpr("passage", "start", "size", "fingerprint", "after.total - before.total AS total")
     )

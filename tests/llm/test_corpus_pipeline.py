@@ -9,7 +9,7 @@ import corpus_pipeline
 from barsignals.llm.jobs import WORD_TOKENIZER
 from barsignals.llm.vocabularies import read_vocabulary
 from tests.llm.conftest import FEW_TASKS
-from tests.llm.corpora import ODD_ROWS, in_order, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.support import arrow_table, new_session, side_by_side, tuples
 
 DOCUMENTS = "doc_id bigint, text string, key string, row string, n_chars bigint"
@@ -65,3 +65,11 @@ def test_an_item_is_still_found_once_line_dedup_took_its_middle(runs, corpus, ke
 @pytest.mark.parametrize(("corpus", "keep_stages"), [("empty", False), ("empty", True)])
 def test_empty_tables_give_no_rows(runs, corpus, keep_stages):
     assert runs[corpus, keep_stages].result() == []
+
+
+def test_a_document_that_lists_the_benchmark_is_dropped_without_exhausting_memory(session, tmp_path):
+    items = [(n, prose(200 + n, 20 + n)) for n in range(60)]
+    pq.write_table(arrow_table("item_id bigint, text string", items), tmp_path / "benchmark.parquet")
+    docs = documents(session, [(99, " ".join(text for _, text in items)), *CLEAN])
+    kept = corpus_pipeline.decontaminate(session, docs, str(tmp_path))
+    assert sorted(tuples(kept.select("doc_id", "text"))) == CLEAN
