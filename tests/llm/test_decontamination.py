@@ -104,6 +104,12 @@ def test_any_thirteen_consecutive_words_of_an_item_are_found_but_not_twelve(sess
     assert sorted(tuples(found.select("doc_id", "item_id", "first_word"))) == expected
 
 
+def test_every_item_of_a_long_run_of_items_of_many_sizes_is_counted(session):
+    items = [(n, prose(200 + n, 20 + n)) for n in range(60)]
+    listing = documents(session, [(1, " ".join(text for _, text in items))])
+    assert tuples(find_contamination(listing, frame(session, BENCHMARK, items))) == [(1, True, 60, 0, 1.0, 0)]
+
+
 def test_the_blocks_find_each_fingerprint_within_the_radius_once(session):
     chance, options = random.Random(7), DecontaminationOptions()
     item = chance.getrandbits(64)
