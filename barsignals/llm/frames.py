@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.llm.arrays import release_memory
-from barsignals.llm.sieves import Sieve
 from barsignals.operators.skew import piece_rows, spread_join
 from barsignals.session import session_options
 from barsignals.sources.scratch import materialize, temporary_results
+from barsignals.sources.sieves import Sieve
 
 WORD = r"[^\x20\x09-\x0D]+"
 

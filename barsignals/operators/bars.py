@@ -101,6 +101,15 @@ class Deliveries:
         latest = [F.expr(f"max_by({name}, row_id) AS {name}") for name in values]
         return self.complete().groupBy("ticker", self.time).agg(*latest)
 
+    def current_in_order(self, *values: str) -> DataFrame:
+        """The rows of `current` for whole histories, in which few versions collapse, by ticker and time.
+
+        The number of tasks follows that of the rows, and each sorts its share once, so none has to spill.
+        """
+        versions = self.complete().select(*dict.fromkeys(("ticker", self.time, "row_id", *values)))
+        history = History(versions, ("ticker",), (self.time,), version="row_id", census=self.census)
+        return history.apply(lambda series: series.rows.select("ticker", self.time, *values))
+
     def current_closes(self) -> DataFrame:
         """The `close` and `volume` of every current bar."""
         return self.current(self.close, "volume").withColumnRenamed(self.close, "close")
@@ -128,7 +137,8 @@ class Deliveries:
 
 def adjusted_bars(daily: Deliveries) -> DataFrame:
     """Current daily bars with all prices scaled by `factor`, the adjusted close over the close as traded."""
-    bars = daily.current(*BAR_VALUES, "adj_close").withColumn("factor", F.try_divide("adj_close", "close_px"))
+    current = daily.current_in_order(*BAR_VALUES, "adj_close")
+    bars = current.withColumn("factor", F.try_divide("adj_close", "close_px"))
     scaled = [f"{name} * factor AS {name}" for name in ("open_px", "high_px", "low_px")]
     return bars.selectExpr("ticker", "bar_date", *scaled, "adj_close AS close_px", "volume", "factor")
 

@@ -37,7 +37,7 @@ def bar_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     daily, intraday = both_bar_sizes(spark, data_dir)
     clean_daily = adjusted_bars(daily).select(*daily.sized_key(), *BAR_VALUES)
-    clean_intraday = intraday.current(*BAR_VALUES).select(*intraday.sized_key(), *BAR_VALUES)
+    clean_intraday = intraday.current_in_order(*BAR_VALUES).select(*intraday.sized_key(), *BAR_VALUES)
     store = layouts.BAR_STORE.within(spark, output_folder(spark, output_dir)).seed(clean_daily.union(clean_intraday))
     merged = upsert(store, bar_files.newest_bars(bar_files.parse_lines(read_table(spark, data_dir, "bar_files"))))
     return store.read().select(*store.layout.key, *BAR_VALUES, merged.outcome())
@@ -52,7 +52,7 @@ def daily_bars_adjusted(spark: SparkSession, data_dir: str, output_dir: str | No
 def intraday_bars_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the latest complete version of every 15-minute bar."""
     table = layouts.CLEAN_INTRADAY_BARS.within(spark, output_folder(spark, output_dir))
-    return table.replace(intraday_bars(spark, data_dir).current(*BAR_VALUES, "row_id")).read()
+    return table.replace(intraday_bars(spark, data_dir).current_in_order(*BAR_VALUES, "row_id")).read()
 
 
 def bars_lookback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

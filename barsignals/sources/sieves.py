@@ -6,7 +6,7 @@ Filters", 2007). That takes a byte or two where its row in a broadcast table wou
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ PAGE_BYTES = 8 * PAGE_WORDS
 
 @dataclass(frozen=True)
 class Sieve:
-    """A stored table of `page_count` rows, each with the number of a `page` and its `words`."""
+    """A table of `page_count` rows, each with the number of a `page` and its `words`."""
 
     pages: DataFrame
     page_count: int
@@ -31,16 +31,21 @@ class Sieve:
     @classmethod
     def of(cls, table: DataFrame, key: str, max_bytes: int) -> Sieve | None:
         """The sieve of a stored table's keys, or None if one of `max_bytes` would be too full to be of use."""
-        keys = table.count()
+        sieve = cls.planned(table, F.col(key), table.count(), max_bytes)
+        return sieve and replace(sieve, pages=materialize(sieve.pages, "sieve"))
+
+    @classmethod
+    def planned(cls, table: DataFrame, key: Column, keys: int, max_bytes: int) -> Sieve | None:
+        """The same for a table with so many `keys`, but without any files: each query that uses it works it out."""
         page_count = min(keys * MAX_KEY_BYTES // PAGE_BYTES + 1, max_bytes // PAGE_BYTES)
         if page_count * PAGE_BYTES <= keys * MIN_KEY_BYTES:
             return None
         blank = table.sparkSession.range(page_count * PAGE_WORDS).selectExpr("id AS word", "0L AS bits")
-        marked = blank.union(table.select(*_place(F.col(key), page_count)))
+        marked = blank.union(table.select(*_place(F.xxhash64(key), page_count)))
         words = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
         in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")
         pages = words.groupBy(_page_of(F.col("word")).alias("page")).agg(in_order)
-        return cls(materialize(pages, "sieve"), page_count)
+        return cls(pages, page_count)
 
     def passing(self, rows: DataFrame, key: Column) -> DataFrame:
         """All rows with one of the table's keys, and a few others. `key` must be of the same type as the table's."""
@@ -51,14 +56,16 @@ class Sieve:
         return self._join(rows, key, "left_anti")
 
     def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        word, bits = _place(key, self.page_count)
+        # Without the generator, Catalyst would hash the key anew wherever the condition uses it.
+        hashed = rows.withColumn("_hashed", F.explode(F.array(F.xxhash64(key))))
+        word, bits = _place(F.col("_hashed"), self.page_count)
         all_set = self.pages["words"][(word % PAGE_WORDS).cast("int")].bitwiseAND(bits) == bits
-        return rows.join(F.broadcast(self.pages), (_page_of(word) == self.pages["page"]) & all_set, how)
+        on_page = _page_of(word) == self.pages["page"]
+        return hashed.join(F.broadcast(self.pages), on_page & all_set, how).drop("_hashed")
 
 
-def _place(key: Column, page_count: int) -> tuple[Column, Column]:
-    """The number of a key's word, and its bits there. A shift reads only the lowest six bits of its distance."""
-    hashed = F.xxhash64(key)
+def _place(hashed: Column, page_count: int) -> tuple[Column, Column]:
+    """The number of a hash's word, and its bits there. A shift reads only the lowest six bits of its distance."""
     distances = (F.shiftrightunsigned(hashed, 58 - 6 * n).cast("int") for n in range(KEY_BITS))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
     return F.pmod(hashed, F.lit(page_count * PAGE_WORDS)), reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from barsignals.sources.locations import Location
 from barsignals.sources.scratch import cached
+from barsignals.sources.sieves import Sieve
 
 PERIOD = "period"
 WHOLE_TABLE = "all"
@@ -34,6 +35,10 @@ MAX_FOLDERS = 64
 PATCH = "-patch"
 # This many patches of a period are made one. Once they amount to this share of its other files, it is rewritten.
 MAX_PATCHES, REWRITE_SHARE = 8, 0.25
+# Spark broadcasts the keys of a change with fewer rows, or of patches with fewer bytes. Larger ones get a sieve, which
+# keeps the stored rows that they don't touch out of the shuffle.
+MIN_SIEVED_ROWS, MIN_SIEVED_BYTES = 20_000, 1 << 20
+MAX_SIEVE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -124,8 +129,7 @@ class Table:
         rows = self._scan([folder for base, patches in chosen if not patches for folder in base])
         if all_patches := [folder for _, patches in chosen for folder in patches]:
             covered = self._scan([folder for base, patches in chosen if patches for folder in base])
-            visible = covered.join(self._scan(all_patches), list(self.layout.key), "left_anti")
-            return rows.unionByName(visible).union(self._newest(all_patches))
+            return rows.unionByName(self._visible(covered, all_patches)).union(self._newest(all_patches))
         return rows
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> Table:
@@ -162,7 +166,7 @@ class Table:
             if not touched or self.has_taken(step):
                 return 0
             stored, key = self.read(touched), list(self.layout.key)
-            changed = combine(stored.join(rows, key, "left_semi"), rows).to(self.schema)
+            changed = combine(self._matching(stored, rows, sum(touched.values())), rows).to(self.schema)
             if self.exists:
                 added, kept = self._write(changed, PATCH), self.commit.folders
                 self._publish(kept | {period: kept.get(period, []) + added[period] for period in added}, step)
@@ -191,6 +195,29 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _matching(self, stored: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+        """The stored rows that have the key of one of `count` other rows."""
+        key = list(self.layout.key)
+        sieve = self._sieve(rows, count) if count >= MIN_SIEVED_ROWS else None
+        return (sieve.passing(stored, F.struct(*key)) if sieve else stored).join(rows, key, "left_semi")
+
+    def _visible(self, covered: DataFrame, patches: list[str]) -> DataFrame:
+        """The rows that no patch hides."""
+        key, hiding = list(self.layout.key), self._scan(patches)
+        sieve = self._sieve(hiding, hiding.count()) if self._size(patches) >= MIN_SIEVED_BYTES else None
+        if sieve is None:
+            return covered.join(hiding, key, "left_anti")
+        cleared = sieve.passing(covered, F.struct(*key)).join(hiding, key, "left_anti")
+        return sieve.stopped(covered, F.struct(*key)).unionByName(cleared)
+
+    def _sieve(self, rows: DataFrame, count: int) -> Sieve | None:
+        keys = rows.to(StructType([self.schema[name] for name in self.layout.key]))
+        return Sieve.planned(keys, F.struct(*self.layout.key), count, MAX_SIEVE_BYTES)
+
+    def _size(self, folders: list[str]) -> int:
+        root = Location(self.spark, self.path)
+        return sum((root / folder).size() for folder in folders)
+
     def _newest(self, patches: list[str]) -> DataFrame:
         """Each key's row from the latest of some patches. Their names start with the table's version."""
         if len({folder.split("/")[1] for folder in patches}) == 1:
@@ -203,9 +230,7 @@ class Table:
         base, patches = self._layers(period)
         if len(patches) < MAX_PATCHES:
             return
-        root = Location(self.spark, self.path)
-        base_size, patch_size = (sum((root / folder).size() for folder in layer) for layer in (base, patches))
-        if patch_size >= REWRITE_SHARE * base_size:
+        if self._size(patches) >= REWRITE_SHARE * self._size(base):
             folders = self._write(self.read([period]))[period]
         else:
             folders = base + self._write(self._newest(patches), PATCH)[period]

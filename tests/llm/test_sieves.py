@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsignals.llm.frames import BROADCAST_BYTES_OPTION, keyed_texts, pick, without
-from barsignals.llm.sieves import PAGE_BYTES, Sieve
+from barsignals.sources.sieves import PAGE_BYTES, Sieve
 from tests.llm.conftest import FEW_TASKS
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order
 from tests.support import new_session, tuples

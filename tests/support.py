@@ -95,6 +95,22 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that it writes to shuffles."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return written(execution.executedPlan())
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-7) -> None:
     """Equal but for order and for differences between doubles up to `tolerance`. NaN never matches."""
 

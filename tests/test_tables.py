@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators.upsert import replace_rows
 from barsignals.sources.tables import ConcurrentWriteError, Layout, Step
-from tests.support import frame, tuples
+from tests.support import frame, new_session, shuffled_rows, tuples
 
 COLUMNS = "year int, name string, amount int"
 AMOUNTS = Layout("amounts", COLUMNS, key=("year", "name"), period="year")
@@ -53,6 +53,21 @@ def test_merges_write_what_they_change_until_that_is_a_good_part_of_a_period(spa
     assert len(AMOUNTS.within(spark, tmp_path).commit.folders["2025"]) == 1
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_few_of_the_rows_that_it_leaves_alone(spark, tmp_path):
+    def amounts(first: int, end: int, amount: int):
+        return session.range(first, end).selectExpr("2025 AS year", "md5(string(id)) AS name", f"{amount} AS amount")
+
+    def replace_matching(old, new):
+        assert shuffled_rows(old) < 150_000 and old.count() == 30_000
+        return by_key(old, new)
+
+    session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = AMOUNTS.within(session, tmp_path).replace(amounts(0, 400_000, 0))
+    table.merge(amounts(370_000, 410_000, 1), replace_matching)
+    assert shuffled_rows(table.read()) < 150_000
+    assert sorted(tuples(table.read().groupBy("amount").count())) == [(0, 370_000), (1, 40_000)]
+
+
 def test_a_write_that_fails_half_way_changes_nothing(spark, table, tmp_path):
     def failing(old, new):
         amount = F.when(F.col("year") == 2025, F.raise_error("stopped")).otherwise(0)
