@@ -10,12 +10,12 @@ of the bars as a few separate sums, and goes bar by bar with its whole state onl
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from barsignals.functions import formulas
+from barsignals.functions import formulas, lockstep
 from barsignals.functions.formulas import MACD_FAST, MACD_SIGNAL, MACD_SLOW, NVI_AVERAGE, STOCH_RANGE
 from barsignals.functions.sql import double, struct
 
 # Decayed sums below this are close to underflowing.
-NEARLY_SPENT = double(1e-200)
+NEARLY_SPENT = 1e-200
 # The volume index is averaged over this many bars at a time, so that undoing their decay can't overflow.
 NVI_STRETCH = 10_000
 # From this bar on, all lines of the MACD are seeded.
@@ -32,11 +32,13 @@ class Recurrence:
         steps: Successive projections that advance the state. Besides it, they see `bars` and `price`, the number
             and the last close of the bars so far, and the arrays `new_bars` and `closes`, in time order.
         readings: The indicator's values by name, from the state and `bars`.
+        fold: The same state from the first bar on, for jobs that fold each series many times.
     """
 
     start: Mapping[str, str]
     steps: Sequence[Mapping[str, str]]
     readings: Mapping[str, str]
+    fold: lockstep.Fold
 
 
 def macd_stretch(closes: str) -> dict[str, str]:
@@ -87,6 +89,7 @@ def _macd() -> Recurrence:
             "macd_black": f"if(bars >= {MACD_SLOW}, ema_fast - ema_slow, NULL)",
             "macd_red": f"if(bars >= {MACD_SEEDED_AT}, macd_signal, NULL)",
         },
+        fold=lockstep.macd(),
     )
 
 
@@ -116,7 +119,7 @@ def _rsi(length: int, kept: int = 1) -> Recurrence:
         return f"{decay} * {total} - if(move < 0D, move, 0D)"
 
     def is_spent(pair: str) -> str:
-        return f"{pair}.rises + {pair}.falls < {NEARLY_SPENT}"
+        return f"{pair}.rises + {pair}.falls < {double(NEARLY_SPENT)}"
 
     def step(pair: str) -> str:
         """A flat stretch shrinks both sums alike. Stop before they underflow, or their ratio would be lost."""
@@ -142,6 +145,7 @@ def _rsi(length: int, kept: int = 1) -> Recurrence:
             {state: after_newest},
         ],
         readings={f"rsi_{length}": f"{_recent_rsi(length)}[0]"},
+        fold=lockstep.rsi(state, formulas.wilder_decay(length), kept, NEARLY_SPENT),
     )
 
 
@@ -190,6 +194,7 @@ def _nvi() -> Recurrence:
             },
         ],
         readings={"nvi_black": "nvi.level", "nvi_red": f"if(bars >= {NVI_AVERAGE}, nvi.average, NULL)"},
+        fold=lockstep.nvi(),
     )
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsignals.functions import rules
+from barsignals.functions.lockstep import Lookback, fold_lookbacks
 from barsignals.functions.numbers import in_cents
 from barsignals.functions.recurrences import Recurrence
-from barsignals.functions.sql import computed_once
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.calendar import NO_DAYS, Span
 from barsignals.operators.history import History
-from barsignals.operators.last_bar import advance_states, long_readings, reading_names, with_readings
+from barsignals.operators.last_bar import long_readings, reading_names, with_readings
 from barsignals.operators.screen import DAILY_INDICATORS, DAILY_VALUES, INTRADAY_INDICATORS, INTRADAY_VALUES
 from barsignals.operators.series import PACKED, LongSeries
 from barsignals.operators.signal_history import ABSENT
@@ -126,18 +126,20 @@ def _readings(
     run_type = f"struct<as_of: date, trade_date: date, span_start: {time_type}, span_end: {time_type}>"
     each_run = f"inline(CAST(array({listed}) AS array<{run_type}>))"
     columns = (*RUN_KEY, "price", *reading_names(indicators))
-
-    def is_seen(bar: str) -> str:
-        in_span = f"{bar}{deliveries.time} < span_end AND {bar}{deliveries.time} >= span_start"
-        return f"{in_span} AND {bar}known_from <= as_of AND {bar}known_until > as_of" if days_known else in_span
+    is_seen = f"{deliveries.time} < span_end AND {deliveries.time} >= span_start"
+    if days_known:
+        is_seen += " AND known_from <= as_of AND known_until > as_of"
 
     def from_arrays(packed: DataFrame) -> DataFrame:
-        seen = computed_once(**{PACKED: f"filter({PACKED}, b -> {is_seen('b.')})"})
-        per_run = packed.selectExpr("*", each_run).selectExpr(*RUN_KEY, seen).where(F.size(PACKED) >= min_bars)
-        return with_readings(advance_states(per_run, indicators, deliveries.time), indicators).select(*columns)
+        lookbacks = [Lookback(run.as_of, span.start, span.end) for run, span in zip(runs, spans)]
+        folds = [each.fold for each in indicators]
+        fields = ["as_of date, ticker string, trade_date date, bars bigint, price double", *(f.fields for f in folds)]
+        fold = partial(fold_lookbacks, time=deliveries.time, lookbacks=lookbacks, folds=folds, min_bars=min_bars)
+        states = packed.select("ticker", PACKED).mapInArrow(fold, ", ".join(fields))
+        return with_readings(states, indicators).select(*columns)
 
     def from_rows(series: LongSeries) -> DataFrame:
-        per_run = LongSeries(series.rows.selectExpr("*", each_run).where(is_seen("")), RUN_KEY, (deliveries.time,))
+        per_run = LongSeries(series.rows.selectExpr("*", each_run).where(is_seen), RUN_KEY, (deliveries.time,))
         return long_readings(per_run, indicators).where(F.col("bars") >= min_bars).select(*columns)
 
     return bars.summarize(from_arrays, from_rows)
