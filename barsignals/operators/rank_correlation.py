@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.indicators import with_all_indicators
@@ -17,28 +20,42 @@ MIN_TICKERS = 3
 
 
 def measures_and_returns(bars: Deliveries) -> DataFrame:
-    """Per bar and `measure` for which both are known: its `value`, and the `gain` in percent over the next bars.
+    """Per bar: each of the `MEASURES`, and the `gain` in percent over the next bars; null or NaN where unknown.
 
-    Both are rounded to four decimals, so that values which differ only by rounding noise are ties.
+    All are rounded to four decimals, so that values which differ only by rounding noise are ties.
     """
     values = MEASURES | {"gain": "try_divide(100 * (later - close), close)"}
     rounded = [F.expr(f"rint(10000 * {value}) / 10000 + 0 AS {name}") for name, value in values.items()]
-    wide = bars.closes().select(
+    return bars.closes().select(
         lambda series: with_all_indicators(series.shifted(HORIZON, later="close")), *bars.sized_key(), *rounded
     )
-    return wide.unpivot(["bar_size", "bar_ts", "gain"], list(MEASURES), "measure", "value").dropna()
 
 
-def spearman(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group of enough `tickers`: the `rank_correlation` of `value` and `gain`; null if either is constant.
+def spearman(rows: DataFrame, groups: Sequence[str], measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
+    """Per group and `measure`: its `rank_correlation` with `gain`, if enough `tickers` have both.
 
-    Equal values share their mean rank. A group has one row per ticker, and both rankings share its one shuffle.
+    Equal values share their mean rank, and the correlation is null if either side is constant. A group has one row per
+    ticker, however long the history. A row crosses the shuffle once, and all its measures are ranked in the same task.
     """
-    ranks = {}
-    for name in ("value", "gain"):
-        up_to_ties = Window.partitionBy(*groups).orderBy(name)
-        ranks[name] = (F.rank().over(up_to_ties) + F.count("*").over(up_to_ties)) / 2
-    correlation = F.try_divide(F.covar_pop("value", "gain"), F.stddev_pop("value") * F.stddev_pop("gain"))
-    summed = pairs.withColumns(ranks).groupBy(*groups).agg(F.count("*").alias("tickers"), correlation.alias("r"))
-    within_bounds = "if(abs(r) > 1, signum(r), r) AS rank_correlation"
-    return summed.where(F.col("tickers") >= MIN_TICKERS).selectExpr(*groups, "tickers", within_bounds)
+
+    def centred_ranks(values: np.ndarray) -> np.ndarray:
+        _, places, ties = np.unique(values, return_inverse=True, return_counts=True)
+        return (np.cumsum(ties) - (ties + len(values)) / 2)[places]
+
+    def correlate(values: np.ndarray, gains: np.ndarray) -> tuple[int, float | None]:
+        known = ~(np.isnan(values) | np.isnan(gains))
+        x, y = centred_ranks(values[known]), centred_ranks(gains[known])
+        spread = np.sqrt((x * x).sum() * (y * y).sum())
+        return len(x), (np.clip((x * y).sum() / spread, -1, 1) if spread else None)
+
+    def of_group(group: pa.Table) -> pa.Table:
+        gains = group["gain"].to_numpy()
+        tickers, correlations = zip(*(correlate(group[name].to_numpy(), gains) for name in measures))
+        keys = {name: pa.repeat(group[name][0], len(measures)) for name in groups}
+        results = {"tickers": pa.array(tickers, pa.int64()), "rank_correlation": pa.array(correlations, pa.float64())}
+        return pa.table({**keys, "measure": list(measures), **results})
+
+    added = StructType.fromDDL("measure string, tickers bigint, rank_correlation double")
+    schema = StructType([*rows.select(*groups).schema, *added])
+    correlated = rows.select(*groups, "gain", *measures).groupBy(*groups).applyInArrow(of_group, schema)
+    return correlated.where(F.col("tickers") >= MIN_TICKERS)

@@ -78,7 +78,9 @@ def signal_backtest(
 def indicator_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of the screen's measures, used or not, ranks the market's tickers by their coming return."""
     daily, intraday = map(rank_correlation.measures_and_returns, both_bar_sizes(spark, data_dir))
-    return rank_correlation.spearman(daily.union(intraday), ("bar_size", "bar_ts", "measure"))
+    # Sorting into groups is fastest with the more varied column first.
+    correlations = rank_correlation.spearman(daily.union(intraday), ("bar_ts", "bar_size"))
+    return correlations.select("bar_size", "bar_ts", "measure", "tickers", "rank_correlation")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
