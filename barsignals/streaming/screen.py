@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barsignals.operators.bars import Deliveries
 from barsignals.operators.board import signal_values
 from barsignals.operators.calendar import Span
+from barsignals.operators.history import History
 from barsignals.operators.screen import Screen
 from barsignals.operators.upsert import upsert
 from barsignals.settings import DEFAULTS, Settings
@@ -61,11 +62,16 @@ def stream_screen_refresh(
 
 
 def _take_versions(table: Table, delivered: DataFrame, step: Step) -> None:
-    def latest(versions: DataFrame) -> DataFrame:
-        values = [F.max_by(name, "row_id").alias(name) for name in ("close", "volume", "row_id")]
-        return versions.groupBy(*table.layout.key).agg(*values)
+    """A backlog may be of any size, so its versions are sorted out in as many tasks as its rows call for."""
+    key, values = list(table.layout.key), ("close", "volume", "row_id")
 
-    table.merge(latest(delivered), lambda stored, new: latest(stored.unionByName(new)), step)
+    def later(stored: DataFrame, new: DataFrame) -> DataFrame:
+        chosen = [f"if(stored.row_id > new.row_id, stored.{name}, new.{name}) AS {name}" for name in values]
+        return new.alias("new").join(stored.alias("stored"), key, "left").selectExpr(*key, *chosen)
+
+    ticker, time = key
+    versions = History(delivered.select(*key, *values), (ticker,), (time,), version="row_id")
+    table.merge(versions.apply(lambda series: series.rows), later, step)
 
 
 def _narrowed(deliveries: Deliveries) -> DataFrame:
