@@ -34,6 +34,8 @@ BITS = 64
 # Weights are whole numbers, so that sums are exact and equal windows get equal fingerprints.
 FULL_WEIGHT = 100
 WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
+# A task compares passages of about this many words. Each word takes kilobytes there, for its sums and its windows.
+TASK_WORDS = 20_000
 
 _MATCHES = "key struct<doc_id long, text_hash long>, item_id long, similarity double, first_word int"
 
@@ -163,20 +165,17 @@ def _matches_of_width(
     prints = _prints(weighted).withColumn("whole_weight", F.col("item_weight"))
 
     places = _suspect_passages(texts, known, width, sizes, options)
-    distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
-    # A passage is few bytes but many windows, so adaptive execution would give them too few tasks. They are stored
-    # first, as Spark drops a repartitioning that directly follows an aggregation by the same key.
-    passages = materialize(distinct, "distinct-passages").repartition(shuffle_partitions(texts.sparkSession), "passage")
+    passages = _distinct_passages(places)
     sums = _running_sums(passages, weights, width)
     candidates = within_radius(_windows(sums, sizes, options), prints, options)
-    similar = _verified(candidates.join(passages, "passage"), weighted, width, options)
+    similar = _verified(candidates, passages, weighted, width, options)
     if (span_size := options.span_words - width + 1) < sizes[-1]:
         verbatim = replace(options, min_percent=100, blocks=1, block_flips=0)
         spans = _weighted(_uses(_spans(items, options.span_words), width), weights)
         wholes = weighted.groupBy(F.col("item").alias("whole")).agg(F.sum("weight").alias("whole_weight"))
         span_prints = _prints(spans).withColumn("whole", F.col("item.whole")).join(wholes, "whole")
         quotes = within_radius(_windows(sums, [span_size], verbatim), span_prints, verbatim)
-        similar = similar.union(_verified(quotes.join(passages, "passage"), spans, width, verbatim))
+        similar = similar.union(_verified(quotes, passages, spans, width, verbatim))
     verified = materialize(_best_windows(similar), "verified")
     found = lookup(places.drop("words"), verified, "passage", "key", extra_bytes=48 * F.size("items"))
     return found.select("key", "offset", F.inline("items")).selectExpr(
@@ -242,6 +241,18 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, overhang: int) -> DataFrame:
     return passages.withColumn("passage", F.unhex(F.md5(F.concat_ws(" ", "words"))))
 
 
+def _distinct_passages(places: DataFrame) -> DataFrame:
+    """Each passage's `words` once, with its number of places as `fanout`, spread over as many tasks as they need.
+
+    A passage is few bytes but many windows, so adaptive execution would give them too few tasks. They are stored
+    first, as Spark drops a repartitioning that directly follows an aggregation by the same key.
+    """
+    distinct = places.groupBy("passage").agg(F.first("words").alias("words"), F.count("*").alias("fanout"))
+    passages = materialize(distinct, "distinct-passages")
+    words = passages.agg(F.sum(F.size("words"))).first()[0] or 0
+    return passages.repartition(max(shuffle_partitions(places.sparkSession), words // TASK_WORDS + 1), "passage")
+
+
 def _running_sums(passages: DataFrame, weights: DataFrame, width: int) -> DataFrame:
     """Per passage: `sums`, whose entry n is about its first n shingles."""
     shingles = _shingles(passages, width, "passage").join(weights, "shingle", "left")
@@ -272,10 +283,14 @@ def _windows(passages: DataFrame, sizes: list[int], options: DecontaminationOpti
     )
 
 
-def _verified(pairs: DataFrame, item_shingles: DataFrame, width: int, options: DecontaminationOptions) -> DataFrame:
+def _verified(
+    pairs: DataFrame, passages: DataFrame, item_shingles: DataFrame, width: int, options: DecontaminationOptions
+) -> DataFrame:
     """The pairs of a window and an item or span that are similar enough, with the weight that they have `shared`."""
     pair = ["passage", "fanout", "start", "total", "item", "item_id", "item_weight", "whole_weight"]
-    windows = pairs.withColumn("words", F.expr(f"slice(words, start + 1, size + {width - 1})"))
+    # A task needs only its own few passages, so they are neither broadcast nor sorted.
+    worded = pairs.join(passages.hint("shuffle_hash"), "passage")
+    windows = worded.withColumn("words", F.expr(f"slice(words, start + 1, size + {width - 1})"))
     shingles = _shingles(windows, width, *pair)
     in_item = broadcast_if_small(item_shingles.select("item", "shingle", "count", "weight"))
     return (

@@ -6,8 +6,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsignals.llm.decontamination import DecontaminationOptions, find_contamination, within_radius
+from barsignals.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
@@ -110,6 +112,23 @@ def test_every_item_of_a_long_run_of_items_of_many_sizes_is_counted(session):
     assert tuples(find_contamination(listing, frame(session, BENCHMARK, items))) == [(1, True, 60, 0, 1.0, 0)]
 
 
+def test_many_different_quotations_are_compared_a_few_at_a_time_and_never_broadcast(session, monkeypatch):
+    def watched(rows, purpose):
+        stored = materialize(rows, purpose)
+        if purpose == "verified":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            shares.extend(count for _, count in tuples(stored.groupBy(F.input_file_name()).count()))
+        return stored
+
+    plans, shares, item = [], [], prose(101, 60)
+    monkeypatch.setattr("barsignals.llm.decontamination.materialize", watched)
+    rows = [(n, f"before{n} {item} after{n}") for n in range(1500)]
+    found = find_contamination(documents(session, rows), frame(session, BENCHMARK, [(1, item)]))
+    assert sorted(tuples(found)) == [(n, True, 1, 1, 1.0, 1) for n, _ in rows]
+    assert sum(shares) == len(rows) and max(shares) < 400
+    assert not any("BroadcastHashJoin [passage" in plan for plan in plans)
+
+
 def test_the_blocks_find_each_fingerprint_within_the_radius_once(session):
     chance, options = random.Random(7), DecontaminationOptions()
     item = chance.getrandbits(64)
