@@ -132,6 +132,11 @@ class Table:
             return rows.unionByName(self._visible(covered, all_patches)).union(self._newest(all_patches))
         return rows
 
+    def read_with_replaced(self) -> DataFrame:
+        """All rows and those that patches hide. That spares the join for a reader that groups by key anyway."""
+        folders = [folder for period in self.periods for folder in self.commit.folders[period]]
+        return self._scan(folders) if self.exists else self.read()
+
     def replace(self, rows: DataFrame, step: Step | None = None) -> Table:
         """Make `rows` the whole table."""
         if not self.has_taken(step):

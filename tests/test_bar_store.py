@@ -1,7 +1,11 @@
-"""The screen reads the same bars from the store when its patches are laid over it through a sieve."""
+"""The screen reads the same bars from the store however large its patches are."""
 
+from datetime import datetime
+
+from barsignals.operators.bars import Deliveries
+from barsignals.operators.screen import Screen
 from barsignals.plans.screen import screen_from_store
-from tests.support import assert_matches_definition, new_session
+from tests.support import INF, assert_matches_definition, frame, new_session, shuffled_rows, tuples
 
 
 def test_the_screen_of_a_sieved_store_matches_its_definition(spark, odd_market, monkeypatch):
@@ -9,3 +13,41 @@ def test_the_screen_of_a_sieved_store_matches_its_definition(spark, odd_market,
     monkeypatch.setattr("barsignals.sources.tables.MIN_SIEVED_BYTES", 0)
     session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert assert_matches_definition(screen_from_store(session, odd_market), "screen_from_store", odd_market)
+
+
+def test_the_screen_scans_a_store_with_large_patches_without_a_shuffle(spark, odd_market, tmp_path, monkeypatch):
+    def watched(daily, intraday, *others):
+        shuffled.extend(shuffled_rows(bars.rows) for bars in (daily, intraday))
+        return over(daily, intraday, *others)
+
+    shuffled, over = [], Screen.over
+    monkeypatch.setattr("barsignals.sources.tables.MIN_SIEVED_BYTES", 0)
+    monkeypatch.setattr(Screen, "over", watched)
+    first = screen_from_store(spark, odd_market, str(tmp_path))
+    assert assert_matches_definition(first, "screen_from_store", odd_market)
+    again = screen_from_store(spark, odd_market, str(tmp_path))
+    assert sorted(tuples(again.drop("outcome"))) == sorted(tuples(first.drop("outcome")))
+    assert shuffled == [0] * 4
+
+
+def test_the_last_written_bar_counts_and_an_incomplete_one_erases_those_before_it(spark):
+    writes = {
+        "KEPT": [(None, 1.0)],
+        "REPLACED": [(None, 1.0), (10, 3.0), (2, 2.0)],
+        "ERASED": [(None, 1.0), (2, 2.0), (3, INF)],
+        "EMPTIED": [(None, 1.0), (2, None)],
+        "RESTORED": [(None, 1.0), (2, INF), (3, 4.0)],
+    }
+    rows = [
+        (ticker, size, datetime(2025, 1, 1), close, 1, version)
+        for ticker, versions in writes.items()
+        for version, close in versions
+        for size in (["1d"] if version else ["1d", "15m"])
+    ]
+    columns = "ticker string, bar_size string, bar_ts timestamp_ntz, close_px double, volume bigint, changed_in bigint"
+    daily, intraday = (
+        sorted(tuples(bars.closes().select(lambda series: series, "ticker", "close")))
+        for bars in Deliveries.from_store(frame(spark, columns, rows))
+    )
+    assert daily == [("KEPT", 1.0), ("REPLACED", 3.0), ("RESTORED", 4.0)]
+    assert intraday == [(ticker, 1.0) for ticker in sorted(writes)]
