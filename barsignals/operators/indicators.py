macd_length_sweep: keep generated code small enough for the JIT

Symptom: Comparing 18 sets of MACD lengths took 2089 CPU seconds per GB, nearly all in the one stage after the shuffle.
Evidence: 54% of the task samples lay in two generated methods of 8,157 and 9,268 bytes, which repeated the seeding and rounding for every candidate; the JVM only interprets methods above 8,000 bytes.
Fix: Averages with the same length and start share their seed factors, the MACD lines are no longer carried through the windows, and rounding happens inside the aggregates. The arithmetic is the same, and the largest method has 5,630 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 363 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 63 -> 18 s, peak JVM execution memory of a task 705 -> 269 MB; at 6 GB of input CPU 5222 -> 1408 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 72 -> 19 s, peak JVM execution memory of a task 739 -> 269 MB; with hot keys, at 1 GB of input CPU 1000 -> 349 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 65 -> 16 s, peak JVM execution memory of a task 705 -> 269 MB.

@@ -54,8 +54,8 @@ def with_macd_variants(bars: Series, variants: Mapping[str, MacdLengths]) -> Ser
     """Add `<name>_black` and `<name>_red` for each variant, working out the averages they share once."""
     averages = {name: total for lengths in variants.values() for name, total in lengths.averages().items()}
     lines = {f"{name}_black": lengths.line() for name, lengths in variants.items()}
-    signals = {f"{name}_red": lengths.signal_of(f"{name}_black") for name, lengths in variants.items()}
-    return with_decayed_sums(with_decayed_sums(bars, **averages).with_columns(**lines), **signals)
+    signals = {f"{name}_red": lengths.signal_of(lengths.line()) for name, lengths in variants.items()}
+    return with_decayed_sums(with_decayed_sums(bars, **averages), **signals).with_columns(**lines)
 
 
 def with_moves(bars: Series) -> Series:

@@ -46,18 +46,22 @@ def ema(value: str, length: int, from_row: int = 1) -> DecayedSum:
     seeded = from_row + length - 1
     decay = formulas.ema_decay(length)
     # A seed value is scaled up by the decay it will undergo until the seed is complete.
-    term = (
-        f"CASE WHEN {ROW_NO} > {seeded} THEN {double(formulas.ema_gain(length))} * {value} "
-        f"WHEN {ROW_NO} >= {from_row} THEN {value} / {double(length)} * pow({double(decay)}, {ROW_NO} - {seeded}) END"
+    factor = (
+        f"CASE WHEN {ROW_NO} > {seeded} THEN {double(formulas.ema_gain(length))} "
+        f"WHEN {ROW_NO} >= {from_row} THEN pow({double(decay)}, {ROW_NO} - {seeded}) END"
     )
-    return DecayedSum(term, decay, first_row=seeded)
+    divisor = f"if({ROW_NO} > {seeded}, 1D, {double(length)})"
+    # Neither depends on the value, so Spark works them out once for all averages with this length and start.
+    return DecayedSum(f"({value}) / {divisor} * {factor}", decay, first_row=seeded)
 
 
 def with_decayed_sums(series: Series, **sums: DecayedSum) -> Series:
     """Add one column per sum. Sums added in one call are worked out in the same passes over the rows."""
     numbered = series.numbered()
     summed = _sum_in_pieces(numbered, sums) if isinstance(series, LongSeries) else _sum(numbered, sums)
-    return summed.with_columns(**{name: f"if({ROW_NO} >= {s.first_row}, {name}, NULL)" for name, s in sums.items()})
+    # The sums stay outside the `if`, because Spark doesn't share common subexpressions that stand in a branch.
+    defined = {name: f"{name} * if({ROW_NO} >= {s.first_row}, 1D, NULL)" for name, s in sums.items()}
+    return summed.with_columns(**defined)
 
 
 def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:

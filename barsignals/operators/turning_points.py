@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.functions import rules
@@ -66,16 +66,19 @@ def compare_macd_lengths(bars: History, candidates: Sequence[MacdLengths]) -> Da
         *("ticker", next_return, F.expr("next_close > close AS rose"), *lines),
     )
 
-    def tally(name: str, lengths: MacdLengths) -> str:
-        counts = f"{name}_black > {name}_red AND next_return IS NOT NULL"
-        return f"""named_struct(
-            'fast_length', {lengths.fast}, 'slow_length', {lengths.slow}, 'signal_length', {lengths.signal},
-            'bullish_bars', count_if({counts}),
-            'rises', count_if({counts} AND rose),
-            'mean_return', avg(if({counts}, next_return, NULL)))"""
-
-    tallies = F.expr(f"array({', '.join(tally(name, lengths) for name, lengths in variants.items())}) AS tallies")
-    return per_bar.withColumns(in_cents(*lines)).groupBy("ticker").agg(tallies).select("ticker", F.inline("tallies"))
+    def tally(name: str, lengths: MacdLengths) -> Column:
+        # Rounded here, as Spark gives each aggregate a method of its own. One for all lines is too large for the JIT.
+        black, red = in_cents(f"{name}_black", f"{name}_red").values()
+        counts = (black > red) & F.isnotnull("next_return")
+        return F.struct(
+            *(F.lit(length).alias(f"{average}_length") for average, length in lengths._asdict().items()),
+            F.count(F.when(counts, 1)).alias("bullish_bars"),
+            F.count(F.when(counts & F.col("rose"), 1)).alias("rises"),
+            F.avg(F.when(counts, F.col("next_return"))).alias("mean_return"),
+        )
+
+    tallies = F.array(*(tally(name, lengths) for name, lengths in variants.items())).alias("tallies")
+    return per_bar.groupBy("ticker").agg(tallies).select("ticker", F.inline("tallies"))
 
 
 def _with_rounded_macd(bars: Series) -> Series:
