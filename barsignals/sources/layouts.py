@@ -14,7 +14,7 @@ def _month(time: str) -> str:
     return f"{_year(time)} * 100 + month({time})"
 
 
-def _day(time: str) -> str:
+def day_period(time: str) -> str:
     return f"({_month(time)}) * 100L + day({time})"
 
 
@@ -89,7 +89,7 @@ LIVE_BARS = Layout(
     f"ticker string, bar_ts timestamp_ntz, first_trade {_TRADE}, last_trade {_TRADE}, high_px double, "
     "low_px double, volume bigint, trades bigint",
     key=("ticker", "bar_ts"),
-    period=_day("bar_ts"),
+    period=day_period("bar_ts"),
 )
 SESSION_BARS = replace(LIVE_BARS, name="session_bars")
 

@@ -39,6 +39,17 @@ class Location:
         """The bytes of this file, or of all files in this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def listing(self) -> set[tuple[str, int, int]]:
+        """The path, bytes and modification time of this file, or of every file below this folder or pattern."""
+        files, pending = set(), list(self._files.globStatus(self._path) or [])
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending.extend(self._files.listStatus(status.getPath()))
+            else:
+                files.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return files
+
     def delete(self) -> None:
         self._files.delete(self._path, True)
 

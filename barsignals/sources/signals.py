@@ -13,6 +13,7 @@ from barsignals.functions.numbers import nan_as_null
 from barsignals.sources import database
 from barsignals.sources.inputs import read_table, table_path
 from barsignals.sources.layouts import SIGNALS
+from barsignals.sources.locations import Location
 from barsignals.sources.schemas import INPUT_SCHEMAS, SIGNAL_VALUES
 from barsignals.sources.tables import Table
 
@@ -33,6 +34,12 @@ def latest_signals(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_latest_day(spark, table.path if table and table.exists else table_path(data_dir, "daily_signals"))
 
 
+def signals_version(spark: SparkSession, data_dir: str, output_dir: str) -> object:
+    """A value that changes whenever the rows of `read_signals` do. No rows are read for it."""
+    table = SIGNALS.within(spark, output_dir)
+    return table.commit if table.exists else Location(spark, table_path(data_dir, "daily_signals")).listing()
+
+
 def signals_table(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
     """The signals table in `output_dir`, which starts as a copy of the input table. The input is never changed."""
     first_rows = read_table(spark, data_dir, "daily_signals").withColumns(nan_as_null(*SIGNAL_VALUES))

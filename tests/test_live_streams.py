@@ -1,18 +1,21 @@
 """What streams read per micro-batch, what they notice while they run, and what they report."""
 
+import os
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
 from barsignals import Settings
 from barsignals.sources import layouts
 from barsignals.sources.schemas import INPUT_SCHEMAS
+from barsignals.sources.signals import latest_signals, signals_version
 from barsignals.sources.tables import Table
 from barsignals.streaming.bars import stream_bars_15m
 from barsignals.streaming.momentum import stream_live_verdicts, stream_macd
 from barsignals.streaming.runner import Pace
 from barsignals.streaming.screen import stream_screen_refresh
-from tests.support import frame, land, new_session, tuples
+from tests.support import frame, land, new_session, tuples, write_tables
 
 NOON = datetime(2025, 3, 3, 12)
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -87,6 +90,62 @@ def test_live_verdicts_close_past_days_and_take_up_new_signals(session, tmp_path
     assert sorted(tuples(result.select("ticker", "price", "stoch_k"))) == [("A.NS", 5.0, 20.0), ("B.NS", 2.0, 20.0)]
 
 
+def test_live_verdicts_and_the_closing_of_days_share_one_read_of_the_live_bars(session, tmp_path, periods_read):
+    output_dir = str(tmp_path / "out")
+    ticks = [trade(1, 0), trade(2, 1), trade(3, 2), trade(4, 2, "B.NS")]
+    data_dir = write_tables(tmp_path, trade_ticks=ticks, daily_signals=signal_rows(days=-1, stoch_k=10))
+    result = stream_live_verdicts(session, data_dir, output_dir, Settings(min_bars=1))
+    assert [day for days in periods_read["session_bars"] for day in days] == ["20250303", "20250304", "20250305"]
+    assert sorted(tuples(result.select("ticker", "price"))) == [("A.NS", 3.0), ("B.NS", 4.0)]
+    states = layouts.OPENING_MACD.within(session, output_dir).read()
+    assert tuples(states.select("ticker", "bars", "price")) == [("A.NS", 2, 2.0)]
+
+
+def test_live_verdicts_search_the_signals_again_only_after_they_have_changed(session, tmp_path, monkeypatch):
+    merge, events = Table.merge, []
+
+    def merge_beside_a_delivery(table, rows, combine, step):
+        if table.layout is layouts.SESSION_BARS:
+            events.append(step.number)
+            if step.number == 1:
+                land(tmp_path, "daily_signals", signal_rows(days=0, stoch_k=20))
+        return merge(table, rows, combine, step)
+
+    def search(*arguments):
+        events.append("search")
+        return latest_signals(*arguments)
+
+    monkeypatch.setattr(Table, "merge", merge_beside_a_delivery)
+    monkeypatch.setattr("barsignals.streaming.momentum.latest_signals", search)
+    data_dir = write_tables(tmp_path, trade_ticks=[trade(1, 0)], daily_signals=signal_rows(days=-1, stoch_k=10))
+    for rows in ([trade(2, 1, "B.NS")], [trade(3, 1)]):
+        land(tmp_path, "trade_ticks", rows)
+    result = stream_live_verdicts(session, data_dir, settings=Settings(min_bars=1), pace=FILE_BY_FILE)
+    assert events == ["search", 0, 1, "search", 2]
+    assert sorted(tuples(result.select("ticker", "price", "stoch_k"))) == [("A.NS", 3.0, 20.0), ("B.NS", 2.0, 20.0)]
+
+
+def test_signals_have_a_new_version_when_their_file_appears_or_is_overwritten(session, tmp_path):
+    file, version = tmp_path / "daily_signals.parquet", partial(signals_version, session, tmp_path, tmp_path / "out")
+    missing = version()
+    file.write_text("one")
+    os.utime(file, (0, 0))
+    first = version()
+    assert missing != first == version()
+    file.write_text("two")
+    assert version() != first
+
+
+def test_live_verdicts_pass_over_copies_broken_trades_and_empty_files(session, tmp_path):
+    data_dir = write_tables(tmp_path, intraday_bars=[bar(1), bar(1)], daily_signals=signal_rows(days=-1, stoch_k=10))
+    # Made up for the test: trades without a ticker, and one without any values.
+    broken = [trade(5, 2, None), trade(6, 2, ""), (7, "B.NS", None, None, None, NOON + timedelta(2))]
+    for rows in ([trade(2, 0), trade(3, 1), trade(3, 1), trade(4, 2, "B.NS"), *broken], [trade(4, 2, "B.NS")]):
+        land(tmp_path, "trade_ticks", rows)
+    result = stream_live_verdicts(session, data_dir, settings=Settings(min_bars=2), pace=FILE_BY_FILE)
+    assert tuples(result.select("ticker", "bar_ts", "price")) == [("A.NS", NOON + timedelta(1), 3.0)]
+
+
 def test_the_refreshed_screen_reads_only_its_lookbacks(session, tmp_path, periods_read):
     for table in ("daily_bars", "intraday_bars"):
         land(tmp_path, table, [bar(0, days=-2000), bar(1, days=-100), bar(2)])
