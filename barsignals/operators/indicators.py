@@ -13,7 +13,7 @@ from barsignals.functions.formulas import RSI_LONG, RSI_SHORT, STOCH_D, STOCH_K,
 from barsignals.functions.numbers import finite_or_null
 from barsignals.functions.sql import double
 from barsignals.operators.series import LAST_KNOWN, PRODUCT, ROW_NO, Series
-from barsignals.operators.smoothing import DecayedSum, ema, with_decayed_sums, with_rolling
+from barsignals.operators.smoothing import DecayedSum, ema, ordered_for, with_decayed_sums, with_rolling
 
 INDICATOR_VALUES = ("macd_black", "macd_red", "rsi_2", "rsi_14", "stoch_k", "stoch_d", "nvi_black", "nvi_red")
 RSI_LENGTHS = (RSI_SHORT, RSI_LONG)
@@ -55,7 +55,8 @@ def with_macd_variants(bars: Series, variants: Mapping[str, MacdLengths]) -> Ser
     averages = {name: total for lengths in variants.values() for name, total in lengths.averages().items()}
     lines = {f"{name}_black": lengths.line() for name, lengths in variants.items()}
     signals = {f"{name}_red": lengths.signal_of(lengths.line()) for name, lengths in variants.items()}
-    return with_decayed_sums(with_decayed_sums(bars, **averages), **signals).with_columns(**lines)
+    averaged = with_decayed_sums(ordered_for(bars, signals), **averages)
+    return with_decayed_sums(averaged, **signals).with_columns(**lines)
 
 
 def with_moves(bars: Series) -> Series:
@@ -85,8 +86,10 @@ def with_stochastic(bars: Series, value: str = f"rsi_{RSI_LONG}") -> Series:
     def compute(near: Series) -> Series:
         ranged = with_rolling(near, low=("min", value, STOCH_RANGE), high=("max", value, STOCH_RANGE))
         raw = ranged.with_columns(stoch_raw=formulas.stochastic(value, "low", "high"))
-        lines = formulas.stochastic_lines(lambda age: f"lag(stoch_raw, {age}) {near.over()}" if age else "stoch_raw")
-        return raw.with_columns(**lines)
+        # Spark works out a window function as often as it is written, so each earlier value gets a column.
+        earlier = {f"_raw_{age}": f"lag(stoch_raw, {age}) {near.over()}" for age in range(1, STOCH_K + STOCH_D - 1)}
+        lines = formulas.stochastic_lines(lambda age: f"_raw_{age}" if age else "stoch_raw")
+        return raw.with_rows(raw.with_columns(**earlier).with_columns(**lines).rows.drop(*earlier))
 
     return bars.nearby(compute, behind=STOCH_RANGE + STOCH_K + STOCH_D)
 

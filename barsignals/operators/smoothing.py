@@ -4,10 +4,10 @@ The recurrence y[t] = x[t] + q * y[t-1] isn't a window function, but its closed
 y[t] = sum(x[i] * q^(n-i)) / q^(n-t), for any n. The weights stay within the range of a double only over a block of n
 rows. So a longer series is summed block by block, and the recurrence itself, run over the blocks' totals, carries
 the state from each block into the next. The pieces of a `LongSeries` are joined up in the same way. No row is ever
-left out. All windows here want the same sort order, so any number of smoothers share one shuffle and one sort.
+left out. Any number of smoothers share one shuffle and one sort; series of many blocks take a second sort, by block.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from barsignals.functions import formulas
@@ -18,8 +18,12 @@ from barsignals.operators.series import ROW_NO, SO_FAR, LongSeries, Series
 BLOCK_ROWS = (62_500, 2_500, 500, 1)
 # Weights lie between this and 1. So no price overflows with them, and any above 1e-58 keeps all its digits.
 LEAST_WEIGHT = 1e-250
+# Up to this many further running sums are taken to spare the sort and the passes that windows by block need.
+MAX_EXTRA_SUMS = 10
 WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _BLOCK_COLUMNS = tuple(f"_block_{rows}" for rows in BLOCK_ROWS)
+_BLOCK_ORDER = (*_BLOCK_COLUMNS, ROW_NO)
+_PLACE = f"({ROW_NO} - 1)"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,13 @@ class DecayedSum:
         """The longest block whose weights stay in range."""
         return next(rows for rows in BLOCK_ROWS if self.decay ** (rows - 1) >= LEAST_WEIGHT)
 
+    def later_blocks(self, rows: int) -> int:
+        """The number of blocks after the first in a series of so many rows."""
+        return max(rows - 1, 0) // self.block_rows
+
+    def weighted(self, weight: str) -> str:
+        return f"coalesce({self.term}, 0D) * {weight}"
+
 
 def ema(value: str, length: int, from_row: int = 1) -> DecayedSum:
     """Exponential moving average of the values from `from_row` on, seeded with the mean of the first `length`."""
@@ -64,6 +75,13 @@ def with_decayed_sums(series: Series, **sums: DecayedSum) -> Series:
     return summed.with_columns(**defined)
 
 
+def ordered_for(series: Series, later_sums: Mapping[str, DecayedSum]) -> Series:
+    """If sums to come will need a sort by block, take it now, before other columns have made the rows wide."""
+    if isinstance(series, LongSeries) or not _goes_by_block(series, later_sums):
+        return series
+    return _in_blocks(series.numbered(), _PLACE)
+
+
 def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:
     """Add moving aggregates, each given as (SQL function, column, rows).
 
@@ -71,11 +89,13 @@ def with_rolling(series: Series, **windows: tuple[str, str, int]) -> Series:
     """
 
     def compute(near: Series) -> Series:
-        columns = {}
+        counts, aggregates, if_full = {}, {}, {}
         for name, (function, value, rows) in windows.items():
             window = near.over(f"ROWS {rows - 1} PRECEDING")
-            columns[name] = f"if(count({value}) {window} = {rows}, {function}({value}) {window}, NULL)"
-        return near.with_columns(**columns)
+            count = counts.setdefault(f"count({value}) {window}", f"_count_{name}")
+            aggregates[name], if_full[name] = f"{function}({value}) {window}", f"if({count} = {rows}, {name}, NULL)"
+        rolled = near.with_columns(**aggregates, **{name: count for count, name in counts.items()})
+        return rolled.with_rows(rolled.with_columns(**if_full).rows.drop(*counts.values()))
 
     return series.nearby(compute, behind=max(rows for _, _, rows in windows.values()) - 1)
 
@@ -94,19 +114,53 @@ def _sum_in_pieces(series: LongSeries, sums: Mapping[str, DecayedSum]) -> Series
     return series.with_rows(joined.withColumns(columns(**whole)).drop(*carried))
 
 
-def _sum(series: Series, sums: Mapping[str, DecayedSum], place: str = f"({ROW_NO} - 1)") -> Series:
-    """The sums over rows that `place` counts from 0. Where all series are known to fit one block, none is carried."""
-    longer = {name: s for name, s in sums.items() if series.most_rows is None or series.most_rows > s.block_rows}
-    if longer:
-        series = _in_blocks(series, place)
-    weights, within_block = {}, {}
+def _sum(series: Series, sums: Mapping[str, DecayedSum], place: str = _PLACE) -> Series:
+    """The sums over rows that `place` counts from 0. Series that are known to have few blocks take a single pass."""
+    shared, weights = {}, {}
     for name, total in sums.items():
-        rows, block = total.block_rows, _blocks(series, total) if name in longer else series
+        weight = f"pow({double(total.decay)}, {total.block_rows - 1} - {place} % {total.block_rows})"
         # Sums with the same decay share their weights.
-        weight = weights.setdefault(f"pow({double(total.decay)}, {rows - 1} - {place} % {rows})", f"_weight_{name}")
-        within_block[name] = f"sum(coalesce({total.term}, 0D) * {weight}) {block.over(SO_FAR)} / {weight}"
-    summed = series.with_columns(**{name: value for value, name in weights.items()}).with_columns(**within_block)
-    summed = summed.with_rows(summed.rows.drop(*weights.values()))
+        weights[name] = shared.setdefault(weight, f"_weight_{name}")
+    weighted = series.with_columns(**{name: value for value, name in shared.items()})
+    method = _sum_by_block if _goes_by_block(series, sums) else _sum_side_by_side
+    summed = method(weighted, sums, weights, place)
+    return summed.with_rows(summed.rows.drop(*shared.values()))
+
+
+def _goes_by_block(series: Series, sums: Mapping[str, DecayedSum]) -> bool:
+    if series.most_rows is None or series.order == _BLOCK_ORDER:
+        return True
+    return sum(total.later_blocks(series.most_rows) for total in sums.values()) > MAX_EXTRA_SUMS
+
+
+def _sum_side_by_side(series: Series, sums: Mapping[str, DecayedSum], weights: Mapping[str, str], place: str) -> Series:
+    """Each block has a running sum of its own over the whole series. After the block, that stays at its total."""
+    terms, running, whole = {}, {}, {}
+    for name, total in sums.items():
+        rows, term, weight = total.block_rows, f"_term_{name}", weights[name]
+        terms[term] = total.weighted(weight)
+        if not (later := total.later_blocks(series.most_rows)):
+            running[name] = f"sum({term}) {series.over(SO_FAR)} / {weight}"
+            continue
+        block, parts = f"{place} DIV {rows}", [f"_part_{n}_{name}" for n in range(later + 1)]
+        running |= {part: f"sum(if({block} = {n}, {term}, 0D)) {series.over(SO_FAR)}" for n, part in enumerate(parts)}
+        states = ["0D"]
+        for part in parts[:-1]:
+            states.append(f"({states[-1]} * {double(total.decay**rows)} + {part})")
+        own = f"{_choose(block, parts)} / {weight}"
+        whole[name] = _plus_earlier(own, total, _choose(block, states), f"{place} % {rows}")
+    summed = series.with_columns(**terms).with_columns(**running).with_columns(**whole)
+    return summed.with_rows(summed.rows.drop(*terms, *(running.keys() - sums.keys())))
+
+
+def _sum_by_block(series: Series, sums: Mapping[str, DecayedSum], weights: Mapping[str, str], place: str) -> Series:
+    """Each block is a window of its own, however many there are."""
+    longer = {name: s for name, s in sums.items() if series.most_rows is None or s.later_blocks(series.most_rows)}
+    series, within_block = _in_blocks(series, place), {}
+    for name, total in sums.items():
+        block = _blocks(series, total) if name in longer else series
+        within_block[name] = f"sum({total.weighted(weights[name])}) {block.over(SO_FAR)} / {weights[name]}"
+    summed = series.with_columns(**within_block)
     return _with_earlier_blocks(summed, longer, place) if longer else summed
 
 
@@ -125,18 +179,21 @@ def _with_earlier_blocks(series: Series, sums: Mapping[str, DecayedSum], place:
     return carried.with_rows(carried.rows.drop(*totals))
 
 
-def _plus_earlier(name: str, total: DecayedSum, state: str, place: str) -> str:
+def _plus_earlier(own: str, total: DecayedSum, state: str, place: str) -> str:
     """A stretch's own sum at its row `place`, from 0, plus what is left there of the state before the stretch."""
-    return f"{name} + coalesce({state}, 0D) * pow({double(total.decay)}, {place} + 1)"
+    return f"{own} + coalesce({state}, 0D) * pow({double(total.decay)}, {place} + 1)"
+
+
+def _choose(index: str, values: Sequence[str]) -> str:
+    return f"CASE {index} {' '.join(f'WHEN {n} THEN {value}' for n, value in enumerate(values))} END"
 
 
 def _in_blocks(series: Series, place: str) -> Series:
     """The same order, spelled out by blocks, so that Spark sees that windows by block need no further sort."""
-    order = (*_BLOCK_COLUMNS, ROW_NO)
-    if series.order == order:
+    if series.order == _BLOCK_ORDER:
         return series
     blocks = {name: f"{place} DIV {rows}" for name, rows in zip(_BLOCK_COLUMNS, BLOCK_ROWS)}
-    return replace(series.with_columns(**blocks), order=order)
+    return replace(series.with_columns(**blocks), order=_BLOCK_ORDER)
 
 
 def _blocks(series: Series, total: DecayedSum) -> Series:

@@ -30,15 +30,22 @@ def deliveries(*series: tuple[str | None, list[float | None]]) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    ("bars", "piece_rows"), [*((bars, DEFAULT_PIECE_ROWS) for bars in (100, 700, 1_600, 3_000)), (200, 150)]
+    ("lengths", "piece_rows"),
+    [*(([bars], DEFAULT_PIECE_ROWS) for bars in (100, 700, 1_600, 3_000)), ([200], 150), ([700, 1_600], 1_500)],
 )
-def test_the_generated_code_is_small_enough_to_be_compiled(spark, tmp_path, capsys, bars, piece_rows):
+def test_the_generated_code_is_small_enough_to_be_compiled(spark, tmp_path, capsys, lengths, piece_rows):
     session = new_session(spark, {"spark.sql.adaptive.enabled": "false", PIECE_ROWS_OPTION: str(piece_rows)})
-    data_dir = write_tables(tmp_path, intraday_bars=deliveries(("A.NS", wave(bars))))
+    data_dir = write_tables(tmp_path, intraday_bars=deliveries(*((f"A{bars}.NS", wave(bars)) for bars in lengths)))
     macd_length_sweep(session, data_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= JIT_LIMIT
 
 
+def test_a_sort_by_block_comes_before_the_averages_widen_the_rows(spark, tmp_path, capsys):
+    macd_length_sweep(spark, write_tables(tmp_path, intraday_bars=deliveries(("A.NS", wave(1_600))))).explain()
+    _, sorted_rows = re.split(r"Sort \[ticker[^,]*, _block", capsys.readouterr().out)
+    assert "sum(" not in sorted_rows
+
+
 @pytest.mark.parametrize("options", [{}, SMALL_PIECES])
 def test_odd_bars_count_as_defined(spark, tmp_path, options):
     bars = deliveries(
